@@ -1,0 +1,132 @@
+"""Builds the whole warehouse in dependency order: histories, then feeds, then profits and stock."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillflow.feeds import DELIVERIES, FEEDS, ORDERS, SALES, Feed
+from tillflow.feeds.monitors import HEALTH_METRICS, INVALID_SUMMARY
+from tillflow.jobs.feed import feed_job
+from tillflow.jobs.history import history_job, history_table
+from tillflow.jobs.profits import PROFITS, store_profits
+from tillflow.jobs.stock import PROCESSES, process_named, stage_movements
+from tillflow.master.dimensions import COSTS, DIMENSIONS, PRICES, PRODUCTS, Dimension, open_versions
+from tillflow.master.lookups import MasterData
+from tillflow.operators.joins import union_all
+from tillflow.session import in_parallel
+from tillflow.sources.drops import FeedSource, RecordTable
+from tillflow.sources.side_tables import Appendable, FolderTable, Readable
+from tillflow.sources.tables import DataFolder, Streamable
+from tillflow.streaming.flows import StreamJob
+from tillflow.streaming.store import Store
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """Everything outside the warehouse, by feed, master-data set or stock process name.
+
+    A stock process without an entry in ``inventory_staging`` stages into a folder of the warehouse.
+    """
+
+    feeds: Mapping[str, FeedSource]
+    updates: Mapping[str, Streamable]
+    thresholds: Readable
+    marks: Readable
+    inventory_staging: Mapping[str, Appendable] = field(default_factory=dict)
+
+    @classmethod
+    def from_folder(cls, data: DataFolder) -> Inputs:
+        return cls(
+            feeds={name: RecordTable(data[feed.source_name]) for name, feed in FEEDS.items()},
+            updates={name: data[dimension.updates_table] for name, dimension in DIMENSIONS.items()},
+            thresholds=data["safety_thresholds"],
+            marks=data["process_watermarks"],
+        )
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """One environment's tables, with a folder per job under ``path``. Later jobs read what earlier ones stored."""
+
+    spark: SparkSession
+    inputs: Inputs
+    path: str
+
+    def folder(self, job: str) -> str:
+        return f"{self.path.rstrip('/')}/{job}"
+
+    def store(self, job: str) -> Store:
+        return Store(self.spark, self.folder(job))
+
+    def history(self, dimension: Dimension) -> DataFrame:
+        return self.store(dimension.name).read(history_table(dimension))
+
+    def gold(self, feed: Feed) -> DataFrame:
+        return self.store(feed.name).read(feed.gold_table)
+
+    def master(self, feed: Feed) -> MasterData:
+        """The stored master data that a feed is checked against."""
+        return MasterData(
+            open_versions(self.history(PRODUCTS)),
+            None if feed is SALES else open_versions(self.history(COSTS)),
+            self.inputs.thresholds.read(self.spark) if feed is ORDERS else None,
+        )
+
+    def staging_folder(self, dimension: Dimension) -> str:
+        return self.folder(f"{dimension.name}_uploads")
+
+    def inventory_staging(self, process_name: str) -> Appendable:
+        own = FolderTable(self.folder(f"stock_{process_name}"), process_named(process_name).staging_table)
+        return self.inputs.inventory_staging.get(process_name, own)
+
+    def history_job(self, dimension: Dimension) -> StreamJob:
+        """It also takes in the set's workbooks, once any have been staged in this warehouse."""
+        staging = self.staging_folder(dimension)
+        has_uploads = Store(self.spark, staging).files.exists(staging)
+        updates = self.inputs.updates.get(dimension.name)
+        return history_job(self.spark, dimension, updates, self.folder(dimension.name), staging if has_uploads else None)
+
+    def feed_job(self, feed: Feed) -> StreamJob:
+        return feed_job(self.spark, feed, self.inputs.feeds[feed.name], partial(self.master, feed), self.folder(feed.name))
+
+    def store_profits(self, day: dt.date | None = None) -> None:
+        store_profits(self.gold(SALES), self.gold(DELIVERIES), self.folder("profits"), day)
+
+    def stage_movements(self, process_name: str, day: dt.date | None = None) -> None:
+        gold, marks = self.gold(process_named(process_name).feed), self.inputs.marks.read(self.spark)
+        stage_movements(process_name, gold, marks, self.inventory_staging(process_name), day)
+
+    def refresh(self) -> None:
+        """Bring every table up to date. Jobs of one step run side by side; a failure stops the later steps."""
+        in_parallel(self.spark, *(self.history_job(dimension).run for dimension in DIMENSIONS.values()))
+        in_parallel(self.spark, *(self.feed_job(feed).run for feed in FEEDS.values()))
+        in_parallel(self.spark, self.store_profits, *(partial(self.stage_movements, name) for name in PROCESSES))
+
+    def row_counts(self) -> DataFrame:
+        """The size of every table that a refresh writes, under the name of the query that returns its rows."""
+        readers = {
+            "product_master_job": partial(self.history, PRODUCTS),
+            "product_price_history_job": partial(self.history, PRICES),
+            "supplier_cost_history_job": partial(self.history, COSTS),
+            "daily_profits_job": partial(self.store("profits").read, PROFITS),
+        }
+        for feed in FEEDS.values():
+            readers[f"{feed.source_name}_job"] = partial(self.gold, feed)
+            for table in (feed.bronze_table, feed.silver_table, feed.quarantine_table, INVALID_SUMMARY.table, HEALTH_METRICS.table):
+                readers[f"{feed.name}_{table.name}"] = partial(self.store(feed.name).read, table)
+        for name, process in PROCESSES.items():
+            readers[f"stock_movements_{process.feed.name}_job"] = partial(self._staged_movements, name)
+        tables = in_parallel(self.spark, *readers.values())
+        return union_all(
+            *(rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count")) for name, rows in zip(readers, tables))
+        )
+
+    def _staged_movements(self, process_name: str) -> DataFrame:
+        staged = self.inventory_staging(process_name).read(self.spark)
+        return staged.where(F.col("process_type") == process_named(process_name).process_type)

@@ -1,0 +1,32 @@
+"""Plain DuckDB SQL for what each query returns, written apart from the Spark code so that tests can compare the two.
+
+Each file in ``sql/`` defines one relation, and may select from the input tables and from other files by name.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+SQL_FOLDER = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """One self-contained statement for a relation, over the input tables."""
+    return with_relations(f"SELECT * FROM {name}")
+
+
+def with_relations(statement: str) -> str:
+    """Put the definitions of the relations that a SELECT statement uses in front of it."""
+    definitions: dict[str, str] = {}
+
+    def define_all_in(sql: str) -> None:
+        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql):
+            file = SQL_FOLDER / f"{name}.sql"
+            if name not in definitions and file.exists():
+                body = file.read_text(encoding="utf-8").strip()
+                define_all_in(body)
+                definitions[name] = body
+
+    define_all_in(statement)
+    return "WITH " + ",\n".join(f"{name} AS (\n{body}\n)" for name, body in definitions.items()) + f"\n{statement}"
