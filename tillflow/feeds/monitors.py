@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.feeds.base import FINDING, Feed
+from tillflow.feeds.base import Feed
 from tillflow.functions.dates import london_now
 from tillflow.operators.rules import broken_count, holds
 from tillflow.streaming.tables import Table
@@ -109,8 +109,8 @@ def expectation_counts(feed: Feed, checked: DataFrame) -> DataFrame:
 INVALID_SUMMARY = Monitor(
     Table(
         "invalid_summary",
-        f"""{FINDING}, invalid_count bigint, first_seen timestamp_ntz, last_seen timestamp_ntz,
-            affected_files bigint, file_sketch binary""",
+        """date_category string, invalidation_type string, reason string, invalid_count bigint,
+           first_seen timestamp_ntz, last_seen timestamp_ntz, affected_files bigint, file_sketch binary""",
         cluster_by=_SUMMARY_KEYS,
     ),
     invalid_summary,
