@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillflow.plans.reference_sql import with_relations
+from tillflow.plans.expected_sql import with_relations
 from tillflow.sources.schemas import TABLES
 
 

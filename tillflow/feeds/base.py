@@ -1,7 +1,7 @@
 """What all feeds have in common.
 
-A feed's bronze rows are unpacked into lines and looked up in the master data *once*. Silver,
-quarantine, the monitors and the list of lost records are all predicates over those *checked*
+A feed's bronze rows are unpacked into lines, and the master data is attached to them with left
+joins. Silver, quarantine and the list of lost records are all predicates over those *checked*
 rows, so no rule needs a scan or a join of its own. Every step is DataFrame to DataFrame.
 """
 
@@ -27,7 +27,8 @@ FINDING = "invalidation_type string, reason string, date_category string"
 
 def explode_lines(records: DataFrame, lines: str) -> DataFrame:
     """One row per element of the list ``lines``, as ``line``; a null or empty list gives one row without a line."""
-    rows = records.withColumn("has_list", F.col(lines).isNotNull()).select("*", F.posexplode_outer(lines).alias("position", "line"))
+    elements = F.posexplode_outer(lines).alias("position", "line")
+    rows = records.withColumn("has_list", F.col(lines).isNotNull()).select("*", elements)
     marks = {"is_line": F.col("position").isNotNull(), "is_first": F.coalesce("position", F.lit(0)) == 0}
     return rows.withColumns(marks).drop(lines, "position")
 
@@ -47,6 +48,9 @@ class Feed(ABC):
     silver_table: ClassVar[Table]
     quarantine_table: ClassVar[Table]
     gold_table: ClassVar[Table]
+    # Which master data the rules need beside the products.
+    checks_costs: ClassVar[bool] = False
+    checks_thresholds: ClassVar[bool] = False
     # Warn-only conditions by name, as SQL. They are counted and never remove a row.
     expectations: ClassVar[Mapping[str, str]]
     # How the health metrics name rows for which no date can be told.

@@ -46,10 +46,14 @@ class DeliveriesFeed(TotalledFeed):
     name = "deliveries"
     source_name = "inbound_deliveries"
     record_id = "receipt_id"
+    checks_costs = True
 
     bronze_table = Table("bronze", f"{schemas.DELIVERY}, {schemas.LOAD}", _BY_DAY, ("store_id",))
     silver_table = Table(
-        "silver", f"{_RECEIPT}, {schemas.PRODUCT_DETAILS}, {_AMOUNTS}, {schemas.LOAD}", _BY_DAY, ("store_id", "product_id")
+        "silver",
+        f"{_RECEIPT}, {schemas.PRODUCT_DETAILS}, {_AMOUNTS}, {schemas.LOAD}",
+        _BY_DAY,
+        ("store_id", "product_id"),
     )
     # It also keeps what the master data said, which settles disputes and lets a replay count each row once.
     quarantine_table = Table(

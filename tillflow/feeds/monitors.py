@@ -1,47 +1,43 @@
-"""Monitor tables of a feed. Each is made from one batch's checked rows and can be merged with earlier batches."""
+"""Monitor tables of a feed. Each is measured on one batch and then folded into what earlier batches left."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.feeds.base import Feed
+from tillflow.functions import named, sums
 from tillflow.functions.dates import london_now
 from tillflow.operators.rules import broken_count, holds
+from tillflow.streaming.store import Commit
 from tillflow.streaming.tables import Table
 
 _SUMMARY_KEYS = ("date_category", "invalidation_type", "reason")
-_EXPECTATION_COUNTS = ("rows_checked", "rows_failed", "silver_checked", "silver_failed")
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """``measure`` gives a batch's rows of ``table``; ``combine`` folds rows that share a key."""
+    """A monitor table, and how rows that share a key are combined into one."""
 
     table: Table
-    measure: Callable[[Feed, DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
 
-    def merge(self, stored: DataFrame, added: DataFrame) -> DataFrame:
-        return self.combine(stored.unionByName(added))
+    def add(self, commit: Commit, measured: DataFrame) -> None:
+        commit.upsert(self.table, measured, lambda stored, added: self.combine(stored.unionByName(added)))
 
 
-def _sums(*columns: str) -> list[Column]:
-    return [F.sum(column).alias(column) for column in columns]
-
-
-def invalid_summary(feed: Feed, checked: DataFrame) -> DataFrame:
+def invalid_summary(quarantine: DataFrame) -> DataFrame:
     """Rejected rows by day, type and reason.
 
     The files behind a group are kept as a HyperLogLog sketch, so its size does not grow with their number.
     """
-    per_file = (
-        feed.findings(checked)
-        .groupBy(*_SUMMARY_KEYS, F.xxhash64("source_file").alias("file"))
-        .agg(F.count("*").alias("invalid_count"), F.min("load_timestamp").alias("first_seen"), F.max("load_timestamp").alias("last_seen"))
+    per_file = quarantine.groupBy(*_SUMMARY_KEYS, F.xxhash64("source_file").alias("file")).agg(
+        F.count("*").alias("invalid_count"),
+        F.min("load_timestamp").alias("first_seen"),
+        F.max("load_timestamp").alias("last_seen"),
     )
     return _summarize(per_file, F.hll_sketch_agg("file"))
 
@@ -50,7 +46,7 @@ def _summarize(rows: DataFrame, sketch: Column) -> DataFrame:
     return (
         rows.groupBy(*_SUMMARY_KEYS)
         .agg(
-            *_sums("invalid_count"),
+            *sums("invalid_count"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             sketch.alias("file_sketch"),
@@ -59,51 +55,71 @@ def _summarize(rows: DataFrame, sketch: Column) -> DataFrame:
     )
 
 
-def health_metrics(feed: Feed, checked: DataFrame) -> DataFrame:
-    """Accepted against quarantined rows per day. A row that breaks two rules counts twice."""
-    accepted, rejections = holds(feed.accepted()), broken_count(feed.rules())
-    sides = F.array(
-        F.struct(feed.own_date().alias("day"), accepted.cast("int").alias("valid_records"), F.lit(0).alias("invalid_records")),
-        F.struct(
-            F.when(rejections > 0, feed.date_category()).alias("day"),
-            F.lit(0).alias("valid_records"),
-            rejections.alias("invalid_records"),
-        ),
-    )
-    counted = checked.select(F.inline(sides)).where("valid_records + invalid_records > 0")
-    category = F.when(F.col("day") == "", feed.undated_category).otherwise(F.col("day"))
-    return _rate(counted.withColumn("date_category", category))
+def health_metrics(feed: Feed, silver: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Accepted against quarantined rows per day. A record that breaks two rules counts twice."""
+    valid = silver.select(*_tally(feed, feed.own_date(), valid=F.lit(1), invalid=F.lit(0)))
+    invalid = quarantine.select(*_tally(feed, F.col("date_category"), valid=F.lit(0), invalid=F.lit(1)))
+    return _success_rates(valid.unionByName(invalid))
+
 
+def health_of_checked(feed: Feed, checked: DataFrame) -> DataFrame:
+    """The same as :func:`health_metrics` in a single pass, for when silver and quarantine are not stored."""
+    verdicts = checked.withColumns({"accepted": holds(feed.accepted()), "rejections": broken_count(feed.rules())})
+    accepted = F.col("accepted")
+    day = F.when(accepted, feed.own_date()).otherwise(feed.date_category())
+    tally = _tally(feed, day, valid=accepted.cast("int"), invalid=F.col("rejections"))
+    return _success_rates(verdicts.select(*tally))
 
-def _rate(counts: DataFrame) -> DataFrame:
+
+def _tally(feed: Feed, day: Column, valid: Column, invalid: Column) -> list[Column]:
+    category = F.when(day == "", feed.undated_category).otherwise(day)
+    return named(date_category=category, valid_records=valid, invalid_records=invalid)
+
+
+def _success_rates(tallies: DataFrame) -> DataFrame:
     # In whole hundredths of a percent, so that a rate exactly halfway always rounds up.
     hundredths = F.expr("(20000 * valid_records + total_records) DIV (2 * total_records)")
     return (
-        counts.groupBy("date_category")
-        .agg(*_sums("valid_records", "invalid_records"))
+        tallies.groupBy("date_category")
+        .agg(*sums("valid_records", "invalid_records"))
         .withColumn("total_records", F.col("valid_records") + F.col("invalid_records"))
+        .where("total_records > 0")
         .withColumns({"success_rate": hundredths / 100, "refreshed_at": london_now()})
     )
 
 
-def expectation_counts(feed: Feed, checked: DataFrame) -> DataFrame:
-    """Per expectation, how many lines were checked and failed, before validation and in silver."""
-    failed = {name: ~holds(F.expr(condition)) for name, condition in feed.expectations.items()}
-    raw = checked.where("is_line").withColumns(
-        {"in_silver": holds(feed.accepted()), **{f"raw_{name}": fails for name, fails in failed.items()}}
-    )
+def expectation_counts(feed: Feed, rows: DataFrame) -> DataFrame:
+    """Per expectation, how many rows were checked and how many failed."""
+    counts = {name: named(rows_checked=F.count("*"), rows_failed=F.count_if(fails)) for name, fails in _failures(feed)}
+    return _row_per_rule(rows, counts)
+
+
+def expectation_report(feed: Feed, checked: DataFrame) -> DataFrame:
+    """The expectation counts of all lines beside those of the lines in silver, in a single pass."""
     in_silver = F.col("in_silver")
-    report = [
-        F.struct(
-            F.lit(name).alias("rule_name"),
-            F.count("*").alias("rows_checked"),
-            F.count_if(f"raw_{name}").alias("rows_failed"),
-            F.count_if(in_silver).alias("silver_checked"),
-            F.count_if(in_silver & fails).alias("silver_failed"),
+    # Silver rounds and replaces some values, so each line is judged before and after it is enriched.
+    before = {f"failed_{name}": fails for name, fails in _failures(feed)}
+    lines = feed.enrich(checked.where("is_line").withColumns({"in_silver": holds(feed.accepted()), **before}))
+    counts = {
+        name: named(
+            rows_checked=F.count("*"),
+            rows_failed=F.count_if(f"failed_{name}"),
+            silver_checked=F.count_if(in_silver),
+            silver_failed=F.count_if(in_silver & fails),
         )
-        for name, fails in failed.items()
-    ]
-    return feed.enrich(raw).agg(F.array(*report).alias("report")).select(F.inline("report"))
+        for name, fails in _failures(feed)
+    }
+    return _row_per_rule(lines, counts)
+
+
+def _failures(feed: Feed) -> list[tuple[str, Column]]:
+    """A row fails an expectation unless its condition is true, so a null operand fails a comparison."""
+    return [(name, ~holds(F.expr(condition))) for name, condition in feed.expectations.items()]
+
+
+def _row_per_rule(rows: DataFrame, counts: Mapping[str, list[Column]]) -> DataFrame:
+    report = [F.struct(F.lit(name).alias("rule_name"), *columns) for name, columns in counts.items()]
+    return rows.agg(F.array(*report).alias("report")).select(F.inline("report"))
 
 
 INVALID_SUMMARY = Monitor(
@@ -113,7 +129,6 @@ INVALID_SUMMARY = Monitor(
            first_seen timestamp_ntz, last_seen timestamp_ntz, affected_files bigint, file_sketch binary""",
         cluster_by=_SUMMARY_KEYS,
     ),
-    invalid_summary,
     lambda rows: _summarize(rows, F.hll_union_agg("file_sketch")),
 )
 
@@ -123,14 +138,10 @@ HEALTH_METRICS = Monitor(
         """date_category string, valid_records bigint, invalid_records bigint, total_records bigint,
            success_rate double, refreshed_at timestamp_ntz""",
     ),
-    health_metrics,
-    _rate,
+    _success_rates,
 )
 
 EXPECTATIONS = Monitor(
-    Table("expectations", "rule_name string, " + ", ".join(f"{count} bigint" for count in _EXPECTATION_COUNTS)),
-    expectation_counts,
-    lambda rows: rows.groupBy("rule_name").agg(*_sums(*_EXPECTATION_COUNTS)),
+    Table("expectations", "rule_name string, rows_checked bigint, rows_failed bigint"),
+    lambda rows: rows.groupBy("rule_name").agg(*sums("rows_checked", "rows_failed")),
 )
-
-MONITORS = (INVALID_SUMMARY, HEALTH_METRICS, EXPECTATIONS)

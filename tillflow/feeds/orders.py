@@ -52,6 +52,8 @@ class OrdersFeed(Feed):
     name = "orders"
     source_name = "supplier_orders"
     record_id = "order_id"
+    checks_costs = True
+    checks_thresholds = True
     undated_category = ""
 
     bronze_table = Table("bronze", f"{schemas.ORDER}, {schemas.LOAD}", _BY_DAY, ("order_id",))

@@ -25,6 +25,8 @@ _REQUIRED = {
     "store_id": "StoreID is null",
     "payment_method": "PaymentMethod is null",
 }
+# Lines carry their basket's text up to this many bytes. Beyond that its copies would grow with the square of its size.
+_SHORT_BASKET_BYTES = 512
 
 LINE_COLUMNS = f"{_SALE}, product_id string, {_AMOUNTS}, payment_method string, {schemas.LOAD}"
 
@@ -44,8 +46,12 @@ def sold_at() -> Column:
     return F.col("transaction_date_time").try_cast("timestamp_ntz")
 
 
+def _is_long_basket() -> Column:
+    return F.octet_length("product_details_json") > _SHORT_BASKET_BYTES
+
+
 def _basket_digest() -> Column:
-    return F.unhex(F.sha2("product_details_json", 256)).alias("basket_digest")
+    return F.unhex(F.sha2("product_details_json", 256))
 
 
 class SalesFeed(TotalledFeed):
@@ -89,10 +95,16 @@ class SalesFeed(TotalledFeed):
         return super().bronze(records).withColumn("transaction_date", day)
 
     def unpack(self, bronze: DataFrame) -> DataFrame:
-        """Parse each basket once. Lines keep a digest of its text, as the text itself would grow with their square."""
-        baskets = bronze.select("*", _basket_digest(), F.from_json("product_details_json", schemas.BASKET).alias("basket"))
+        """The lines of a long basket keep a digest in place of its text."""
+        baskets = bronze.withColumns(
+            {
+                "basket": F.from_json("product_details_json", schemas.BASKET),
+                "basket_digest": F.when(_is_long_basket(), _basket_digest()),
+                "product_details_json": F.when(~_is_long_basket(), F.col("product_details_json")),
+            }
+        )
         fields = {name: F.col("line")[schemas.sender_name(name)] for name in _LINE_FIELDS}
-        return with_amount(explode_lines(baskets, "basket").withColumns(fields).drop("product_details_json", "line"))
+        return with_amount(explode_lines(baskets, "basket").withColumns(fields).drop("line"))
 
     def look_up(self, lines: DataFrame, master: MasterData) -> DataFrame:
         return master.with_product(lines)
@@ -137,10 +149,22 @@ class SalesFeed(TotalledFeed):
         return F.when(all_present(*_REQUIRED), F.when(F.col("is_line"), "BAD_DATE").otherwise("EMPTY_LIST"))
 
     def quarantine(self, checked: DataFrame, bronze: DataFrame) -> DataFrame:
+        """Every row shows its whole basket; only the long ones have to be fetched from ``bronze`` again."""
         about_line = F.col("invalidation_type").isin([each.invalidation_type for each in self._line_rules()])
-        findings = self.findings(checked).withColumns({name: F.when(about_line, F.col(name)) for name in _LINE_FIELDS})
-        baskets = bronze.select("product_details_json").distinct().select("*", _basket_digest())
-        return conform(lookup(findings, baskets, ["basket_digest"]), self.quarantine_table.columns)
+        findings = (
+            self.findings(checked)
+            .withColumns({name: F.when(about_line, F.col(name)) for name in _LINE_FIELDS})
+            # Short baskets get a digest too, or they would all meet in the task of the null key.
+            .withColumn("basket_digest", F.coalesce("basket_digest", _basket_digest()))
+        )
+        long_baskets = (
+            bronze.where(_is_long_basket())
+            .select(_basket_digest().alias("basket_digest"), F.col("product_details_json").alias("long_text"))
+            .distinct()
+        )
+        text = F.coalesce("product_details_json", "long_text")
+        restored = lookup(findings, long_baskets, ["basket_digest"]).withColumn("product_details_json", text)
+        return conform(restored, self.quarantine_table.columns)
 
 
 SALES = SalesFeed()

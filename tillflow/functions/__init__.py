@@ -10,3 +10,12 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def named(**columns: Column) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def sums(*columns: str) -> list[Column]:
+    """Each column's sum, under the column's own name."""
+    return [F.sum(column).alias(column) for column in columns]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,27 +12,25 @@ from tillflow.streaming.store import Commit, Store
 from tillflow.streaming.tables import Table
 
 
-def data_files(store: Store, table: Table) -> dict[str, int]:
-    """The number of files in each partition folder of a table."""
-    return {folder: len(store.files.children(f"{store.path}/{table.name}/{folder}")) for folder in store.partitions(table)}
-
-
-def compact(store: Store, table: Table) -> None:
-    """Rewrite each partition that has several files into as few as its size allows, clustered as the table declares.
+def compact(store: Store, table: Table, since: dt.date | None = None) -> None:
+    """Rewrite each day of a table into as few files as its size allows, clustered as the table declares.
 
-    The old files stay in place until all new ones are written, so a stop loses and doubles nothing.
+    With ``since``, earlier days are left alone. The old files stay in place until all new ones are
+    written, so a stop loses and doubles nothing.
     """
 
     def rewrite(commit: Commit) -> None:
-        if scattered := [folder for folder, files in data_files(store, table).items() if files > 1]:
-            commit.replace(table, commit.stored(table, scattered), scattered)
+        days = [folder for folder in store.partitions(table) if not since or folder >= table.partition.folder(since)]
+        if days:
+            commit.replace(table, commit.stored(table, days), days)
 
     store.commit(rewrite)
 
 
 def silver_sales_days(store: Store) -> DataFrame:
     """Each day of a sales job's silver table: its lines, stores, products, takings and data files."""
-    lines = store.read(SALES.silver_table).withColumn("file", F.col("_metadata.file_path"))
+    file = F.col("_metadata.file_name") if store.keeps(SALES.silver_table) else F.lit(None)
+    lines = store.read(SALES.silver_table).withColumn("file", file)
     return lines.groupBy("transaction_date").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("store_id").alias("store_count"),

@@ -1,70 +1,80 @@
-"""Runs a feed from arriving files to its bronze, silver, quarantine, gold and monitor tables."""
+"""Runs a feed from arriving files to its bronze, silver, quarantine, gold and monitor tables.
+
+:func:`feed_job` keeps all of them. The other jobs here keep a single table, for teams that need no more.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from functools import partial
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.feeds import monitors
 from tillflow.feeds.base import Feed, TotalledFeed
-from tillflow.feeds.monitors import MONITORS
 from tillflow.master.lookups import MasterData
 from tillflow.session import in_parallel
 from tillflow.sources.drops import FeedSource
-from tillflow.streaming.flows import Flow, StreamJob
+from tillflow.streaming.flows import BatchStep, Flow, StreamJob
 from tillflow.streaming.store import Commit, Store
-from tillflow.streaming.tables import Table
 
-# Called for every batch, so that a running job sees changes to the master data.
-MasterSource = Callable[[], MasterData]
 
+@dataclass(frozen=True)
+class FeedStream:
+    """A feed, where it arrives, and the master data that it is checked against.
+
+    ``master`` is called for every batch, so that a running job sees changes to the master data.
+    """
+
+    spark: SparkSession
+    feed: Feed
+    source: FeedSource
+    master: Callable[[Feed], MasterData]
+
+    def check(self, bronze: DataFrame) -> DataFrame:
+        return self.feed.check(bronze, self.master(self.feed))
+
+    def flow(self, step: BatchStep) -> Flow:
+        """A flow that hands each batch's bronze rows to ``step``."""
 
-def feed_tables(feed: Feed) -> list[Table]:
-    layers = [feed.bronze_table, feed.silver_table, feed.quarantine_table, feed.gold_table]
-    return [*layers, *(monitor.table for monitor in MONITORS)]
+        def ingest(batch: DataFrame, commit: Commit) -> None:
+            step(self.feed.bronze(self.source.records(batch, commit)), commit)
 
+        return Flow(self.feed.name, self.source.stream(self.spark), ingest)
 
-def feed_job(
-    spark: SparkSession,
-    feed: Feed,
-    source: FeedSource,
-    master: MasterSource | None,
-    output: str,
-    tables: Collection[Table] | None = None,
-) -> StreamJob:
-    """Keep all of a feed's tables under ``output``, or just the given ones. Bronze alone needs no master data.
+    def silver_flow(self, step: BatchStep) -> Flow:
+        """A flow that hands each batch's accepted rows to ``step``."""
+        return self.flow(lambda bronze, commit: step(self.feed.silver(self.check(bronze)), commit))
 
-    Each batch is parsed and looked up once, and all its tables are committed together, so they
-    always agree with one another.
+    def job(self, output: str, step: BatchStep) -> StreamJob:
+        return StreamJob(Store(self.spark, output), [self.flow(step)])
+
+
+def feed_job(stream: FeedStream, output: str) -> StreamJob:
+    """Keep all of a feed's tables under ``output``. A batch changes them together, so they always agree.
+
+    Each layer is made from the files just written for the layer before. Nothing is cached, so the
+    size of a batch is not limited by the executors, and losing one costs only its running tasks.
     """
-    kept = feed_tables(feed) if tables is None else list(tables)
-    derived = [table for table in kept if table != feed.bronze_table]
-
-    def load(batch: DataFrame, commit: Commit) -> None:
-        bronze = feed.bronze(source.records(batch, commit))
-        if feed.bronze_table in kept:
-            staged = commit.append(feed.bronze_table, bronze)
-            bronze = staged.read() if derived else bronze
-        if derived:
-            checked = feed.check(bronze, master())
-            if len(derived) > 1:
-                checked = commit.cache(checked)
-            in_parallel(commit.spark, *(partial(_write, commit, feed, table, checked, bronze) for table in derived))
-
-    return StreamJob(Store(spark, output), [Flow(feed.name, source.stream(spark), load)])
-
-
-def _write(commit: Commit, feed: Feed, table: Table, checked: DataFrame, bronze: DataFrame) -> None:
-    if table == feed.silver_table:
-        commit.append(table, feed.silver(checked))
-    elif table == feed.quarantine_table:
-        commit.append(table, feed.quarantine(checked, bronze))
-    elif table == feed.gold_table:
-        add_to_gold(commit, feed, feed.silver(checked))
-    else:
-        monitor = {each.table: each for each in MONITORS}[table]
-        commit.upsert(table, monitor.measure(feed, checked), monitor.merge)
+    feed = stream.feed
+
+    def load(arrived: DataFrame, commit: Commit) -> None:
+        bronze = commit.append(feed.bronze_table, arrived).read()
+        checked = stream.check(bronze)
+        silver, quarantine = in_parallel(
+            commit.spark,
+            lambda: commit.append(feed.silver_table, feed.silver(checked)).read(),
+            lambda: commit.append(feed.quarantine_table, feed.quarantine(checked, bronze)).read(),
+        )
+        in_parallel(
+            commit.spark,
+            lambda: add_to_gold(commit, feed, silver),
+            lambda: monitors.INVALID_SUMMARY.add(commit, monitors.invalid_summary(quarantine)),
+            lambda: monitors.HEALTH_METRICS.add(commit, monitors.health_metrics(feed, silver, quarantine)),
+            lambda: monitors.EXPECTATIONS.add(commit, monitors.expectation_counts(feed, silver)),
+        )
+
+    return stream.job(output, load)
 
 
 def add_to_gold(commit: Commit, feed: Feed, silver: DataFrame) -> None:
@@ -75,12 +85,42 @@ def add_to_gold(commit: Commit, feed: Feed, silver: DataFrame) -> None:
         commit.append(feed.gold_table, feed.gold(silver))
 
 
-def silver_flow(
-    spark: SparkSession, feed: Feed, source: FeedSource, master: MasterSource, apply: Callable[[DataFrame, Commit], object]
-) -> Flow:
-    """A flow that hands each batch's accepted rows to ``apply``, for jobs that keep tables of their own."""
+def bronze_job(stream: FeedStream, output: str) -> StreamJob:
+    """Keep the records as they came, with their load time and source file. No master data is read."""
+    return stream.job(output, lambda bronze, commit: commit.append(stream.feed.bronze_table, bronze))
+
+
+def silver_job(stream: FeedStream, output: str) -> StreamJob:
+    """Keep the accepted lines, enriched from the master data."""
+
+    def load(bronze: DataFrame, commit: Commit) -> None:
+        commit.append(stream.feed.silver_table, stream.feed.silver(stream.check(bronze)))
+
+    return stream.job(output, load)
+
+
+def quarantine_job(stream: FeedStream, output: str) -> StreamJob:
+    """Keep the rejected records and lines, each with its failure type and reason."""
+
+    def load(bronze: DataFrame, commit: Commit) -> None:
+        commit.append(stream.feed.quarantine_table, stream.feed.quarantine(stream.check(bronze), bronze))
+
+    return stream.job(output, load)
+
+
+def invalid_summary_job(stream: FeedStream, output: str) -> StreamJob:
+    """Keep the counts of rejected rows by day, type and reason."""
+
+    def load(bronze: DataFrame, commit: Commit) -> None:
+        monitors.INVALID_SUMMARY.add(commit, monitors.invalid_summary(stream.feed.findings(stream.check(bronze))))
+
+    return stream.job(output, load)
+
+
+def health_metrics_job(stream: FeedStream, output: str) -> StreamJob:
+    """Keep the daily success rate."""
 
-    def validate(batch: DataFrame, commit: Commit) -> None:
-        apply(feed.silver(feed.check(feed.bronze(source.records(batch, commit)), master())), commit)
+    def load(bronze: DataFrame, commit: Commit) -> None:
+        monitors.HEALTH_METRICS.add(commit, monitors.health_of_checked(stream.feed, stream.check(bronze)))
 
-    return Flow(feed.name, source.stream(spark), validate)
+    return stream.job(output, load)

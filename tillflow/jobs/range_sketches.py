@@ -43,8 +43,9 @@ def store_sketches(sales_silver: DataFrame, output: str) -> Store:
 
 def distinct_products(sketches: DataFrame) -> DataFrame:
     """Estimates per store and week; a null store or week stands for all of them."""
+    products = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.withColumn("week_start", week_start("transaction_date"))
         .cube("store_id", "week_start")
-        .agg(F.sum("line_count").alias("line_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("products"))
+        .agg(F.sum("line_count").alias("line_count"), products.alias("products"))
     )

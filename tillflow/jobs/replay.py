@@ -1,17 +1,17 @@
 """Recovers rows that were quarantined only because the master data was behind when they were loaded.
 
 A replay works on a feed job's output folder. In one commit it moves the rows that pass now from
-quarantine to silver, adds them to gold, and lists them in ``recovered``; a second replay therefore
-finds nothing. The monitor tables keep describing the loads as they happened.
+quarantine to silver, adds them to gold if the folder has one, and lists them in ``recovered``; a
+second replay therefore finds nothing. The monitor tables keep describing the loads as they happened.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.feeds import DELIVERIES, SALES, Feed, sales
@@ -25,10 +25,15 @@ from tillflow.streaming.tables import Table
 
 @dataclass(frozen=True)
 class Replay:
-    """What a newer master can cure in one feed. This one fits sales, where only the product can be at fault."""
-
-    feed: Feed = SALES
-    curable: tuple[str, ...] = ("PRODUCT_NOT_FOUND",)
+    """What newer master data can cure in one feed."""
+
+    feed: Feed
+    curable_types: tuple[str, ...]
+    # Gives quarantine rows the shape that the feed looks up.
+    as_lines: Callable[[DataFrame], DataFrame]
+    # A SQL condition that holds for exactly one of a record's curable quarantine rows.
+    stands_for_record: str = "true"
+    # What ``recovered`` shows beside the silver columns.
     audit_columns: str = "rejected_as string"
 
     @property
@@ -36,51 +41,47 @@ class Replay:
         silver = self.feed.silver_table
         return replace(silver, name="recovered", columns=f"{silver.columns}, {self.audit_columns}")
 
-    def as_lines(self, rejected: DataFrame) -> DataFrame:
-        """Quarantine rows in the shape that the feed looks up."""
-        return sales.with_amount(rejected)
-
-    def stands_for_record(self) -> Column:
-        """True on exactly one of a record's curable quarantine rows."""
-        return F.lit(True)
-
-    def run(self, store: Store, master: MasterData, tables: Collection[Table] | None = None) -> Store:
-        """Replay against ``master``. ``tables`` names those that the feed job keeps, if it does not keep all."""
-        store.commit(partial(self._replay, master, tables is None or self.feed.gold_table in tables))
+    def run(self, store: Store, master: MasterData) -> Store:
+        store.commit(partial(self._recover, master))
         return store
 
-    def _replay(self, master: MasterData, keeps_gold: bool, commit: Commit) -> None:
+    def _recover(self, master: MasterData, commit: Commit) -> None:
         feed, quarantine = self.feed, self.feed.quarantine_table
-        curable = F.col("invalidation_type").isin(*self.curable)
-
-        def recheck(rejected: DataFrame) -> DataFrame:
-            lines = self.as_lines(rejected.select("*", F.struct(*rejected.columns).alias("as_stored")))
-            return feed.look_up(lines, master).withColumn("cured", holds(feed.accepted()))
-
-        cured = recheck(commit.stored(quarantine).where(curable)).where(F.col("cured") & self.stands_for_record())
-        staged = commit.append(self.recovered_table, feed.enrich(cured).withColumn("rejected_as", F.col("invalidation_type")))
-        if days := staged.partitions():
-            recovered = staged.read()
-            remaining = recheck(commit.stored(quarantine, days)).where(~(curable & F.col("cured"))).select("as_stored.*")
-            writes = [partial(commit.append, feed.silver_table, recovered), partial(commit.replace, quarantine, remaining, days)]
-            if keeps_gold:
-                writes.append(partial(add_to_gold, commit, feed, recovered))
-            in_parallel(commit.spark, *writes)
-
-
-@dataclass(frozen=True)
-class DeliveriesReplay(Replay):
-    """A delivery can also wait for a new supplier price, or for both."""
-
-    feed: Feed = DELIVERIES
-    curable: tuple[str, ...] = ("PRODUCT_NOT_FOUND", "SUPPLIER_PRICE_MISMATCH")
-    audit_columns: str = "rejected_as string, price_at_load double"
-
-    def as_lines(self, rejected: DataFrame) -> DataFrame:
-        return rejected.withColumnsRenamed({"product_known": "known_at_load", "supplier_price": "price_at_load"})
-
-    def stands_for_record(self) -> Column:
-        return (F.col("invalidation_type") == "PRODUCT_NOT_FOUND") | F.col("known_at_load")
-
-
-REPLAYS = {replay.feed.name: replay for replay in (Replay(), DeliveriesReplay())}
+        cured = self._recheck(commit.stored(quarantine), master).where(f"cured AND ({self.stands_for_record})")
+        lines = feed.enrich(cured).withColumn("rejected_as", F.col("invalidation_type"))
+        staged = commit.append(self.recovered_table, lines)
+        days = staged.partitions()
+        if not days:
+            return
+        recovered = staged.read()
+        remaining = self._recheck(commit.stored(quarantine, days), master).where("NOT cured").select("as_stored.*")
+        writes = [
+            partial(commit.append, feed.silver_table, recovered),
+            partial(commit.replace, quarantine, remaining, days),
+        ]
+        if commit.store.keeps(feed.gold_table):
+            writes.append(partial(add_to_gold, commit, feed, recovered))
+        in_parallel(commit.spark, *writes)
+
+    def _recheck(self, rejected: DataFrame, master: MasterData) -> DataFrame:
+        """Quarantine rows looked up anew, with ``cured`` and the untouched row ``as_stored``."""
+        lines = self.as_lines(rejected.withColumn("as_stored", F.struct(*rejected.columns)))
+        cured = F.col("invalidation_type").isin(*self.curable_types) & holds(self.feed.accepted())
+        return self.feed.look_up(lines, master).withColumn("cured", cured)
+
+
+def _keep_what_was_known(rejected: DataFrame) -> DataFrame:
+    return rejected.withColumnsRenamed({"product_known": "known_at_load", "supplier_price": "price_at_load"})
+
+
+REPLAYS = {
+    SALES.name: Replay(SALES, ("PRODUCT_NOT_FOUND",), sales.with_amount),
+    # A delivery can also wait for a new supplier price, or for both.
+    DELIVERIES.name: Replay(
+        DELIVERIES,
+        ("PRODUCT_NOT_FOUND", "SUPPLIER_PRICE_MISMATCH"),
+        _keep_what_was_known,
+        stands_for_record="invalidation_type = 'PRODUCT_NOT_FOUND' OR known_at_load",
+        audit_columns="rejected_as string, price_at_load double",
+    ),
+}

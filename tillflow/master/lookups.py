@@ -55,7 +55,8 @@ class MasterData:
         return self.products.select("product_id", details, F.lit(True).alias("product_known"), *carried)
 
     def _terms(self, *carried: str) -> DataFrame:
-        return self.costs.select("product_id", F.col("supplier_id").alias("agreed_supplier_id"), "supplier_price", *carried)
+        supplier = F.col("supplier_id").alias("agreed_supplier_id")
+        return self.costs.select("product_id", supplier, "supplier_price", *carried)
 
 
 class MasterDataAtLoad(MasterData):

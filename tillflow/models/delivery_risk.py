@@ -24,7 +24,7 @@ _PRIOR_EXAMPLES = 3.0
 
 
 def _with_features(items: DataFrame) -> DataFrame:
-    """What is known when ordering: who supplies, how much time they are given, and the weekday that the goods are due."""
+    """What is known when ordering: who supplies, how much time they get, and the weekday that the goods are due."""
     lead = F.datediff("expected_delivery_date", "order_date").cast("string")
     return items.withColumns(
         {
@@ -36,15 +36,19 @@ def _with_features(items: DataFrame) -> DataFrame:
 
 
 def fit(examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Learn a logistic regression from items with the outcome ``missed``; gives a function that adds ``risk`` to items."""
+    """Learn a logistic regression from items with the outcome ``missed``; gives a function that adds ``risk``."""
+    labelled = _with_features(examples).withColumn("label", F.col("missed").cast("double"))
     # Equal examples are merged into weighted ones, so the iterations do not grow with the order history.
-    cases = materialize(_with_features(examples).groupBy(*_FEATURES, F.col("missed").cast("double").alias("label")).count())
-    total, missed = cases.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum(F.col("count") * F.col("label")))).first()
+    cases = materialize(labelled.groupBy(*_FEATURES, "label").count())
+    weight = F.col("count")
+    total, missed = cases.agg(F.zeroifnull(F.sum(weight)), F.zeroifnull(F.sum(weight * F.col("label")))).first()
     if missed in (0, total):
         return lambda items: items.withColumn("risk", F.lit((missed + 1) / (total + 2)))
 
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
-    learner = LogisticRegression(weightCol="count", regParam=_PRIOR_EXAMPLES / total, standardization=False, maxIter=20, tol=1e-4)
+    learner = LogisticRegression(
+        weightCol="count", regParam=_PRIOR_EXAMPLES / total, standardization=False, maxIter=20, tol=1e-4
+    )
     model = learner.fit(hasher.transform(cases))
 
     def add_risk(items: DataFrame) -> DataFrame:

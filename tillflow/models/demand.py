@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions import named
 from tillflow.reports.sales import daily_units
 from tillflow.session import materialize
 
@@ -40,7 +41,7 @@ class DemandModel:
     weekday_factors: tuple[float, ...]
 
     def levels(self, daily: DataFrame, *also: Column) -> DataFrame:
-        """Per pair that sold before the origin: its rates, expected units per day as ``level``, and further aggregates."""
+        """Per pair that sold before the origin: its rates, expected units per day as ``level``, and ``also``."""
         blend = sum((weight * F.col(rate) for weight, rate in zip(self.weights, RATE_DAYS)), F.lit(self.intercept))
         return _rates(daily, self.first_day, self.origin, *also).withColumn("level", F.greatest(blend, F.lit(0.0)))
 
@@ -62,9 +63,8 @@ def fit(daily: DataFrame, chain: dict[dt.date, int], origin: dt.date) -> DemandM
     if first_day < rehearsal:
         outcome = (_sold_between(rehearsal, origin) / HORIZON_DAYS).alias("label")
         # Counts vary in proportion to their level, so busy pairs are weighed down to keep them from deciding alone.
-        examples = _rates(daily, first_day, rehearsal, outcome).select(
-            "label", array_to_vector(F.array(*RATE_DAYS)).alias("features"), (1 / (1 + F.col("long_rate"))).alias("weight")
-        ).persist()
+        inputs = named(features=array_to_vector(F.array(*RATE_DAYS)), weight=1 / (1 + F.col("long_rate")))
+        examples = _rates(daily, first_day, rehearsal, outcome).select("label", *inputs).persist()
         try:
             if examples.count() >= MINIMUM_PAIRS:
                 learned = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(examples)
@@ -75,13 +75,14 @@ def fit(daily: DataFrame, chain: dict[dt.date, int], origin: dt.date) -> DemandM
 
 
 def _sold_between(start: dt.date, end: dt.date) -> Column:
-    return F.sum(F.when((F.col("transaction_date") >= start) & (F.col("transaction_date") < end), F.col("sold")).otherwise(0))
+    day = F.col("transaction_date")
+    return F.sum(F.when((day >= start) & (day < end), F.col("sold")).otherwise(0))
 
 
 def _rates(daily: DataFrame, first_day: dt.date, origin: dt.date, *also: Column) -> DataFrame:
     spans = {rate: max(min(days, (origin - first_day).days), 1) for rate, days in RATE_DAYS.items()}
-    rates = [(_sold_between(origin - dt.timedelta(days=span), origin) / span).alias(rate) for rate, span in spans.items()]
-    pairs = daily.groupBy(*PAIR).agg(F.min("transaction_date").alias("first_sale"), *rates, *also)
+    rates = {rate: _sold_between(origin - dt.timedelta(days=span), origin) / span for rate, span in spans.items()}
+    pairs = daily.groupBy(*PAIR).agg(F.min("transaction_date").alias("first_sale"), *named(**rates), *also)
     return pairs.where(F.col("first_sale") < origin)
 
 
@@ -106,7 +107,7 @@ def backtest(sales_silver: DataFrame) -> DataFrame:
 
     days = [origin + dt.timedelta(days=offset) for offset in range(HORIZON_DAYS)]
     known = [
-        F.struct(F.lit(day).alias("forecast_date"), units(day).alias("actual_units"), units(day - week).alias("naive_units"))
+        F.struct(*named(forecast_date=F.lit(day), actual_units=units(day), naive_units=units(day - week)))
         for day in days
     ]
     return (

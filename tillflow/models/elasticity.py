@@ -12,7 +12,7 @@ NO_VARIATION = 1e-12
 
 
 def price_elasticity(sales_silver: DataFrame) -> DataFrame:
-    """Per department, the least-squares slope of log units on log price over weeks, each product with its own intercept.
+    """Per department, the least-squares slope of log units on log price by week, with an intercept per product.
 
     With such intercepts the fit depends only on each product's sums of squares around its means.
     These add up, so all departments are solved exactly in one pass.

@@ -34,24 +34,33 @@ PRIORITIES = {"Critical": 0.75, "High": 0.5, "Medium": 0.2, "Low": 0.0}
 _LARGEST_INT = 2**31 - 1
 
 
-def propose_orders(sales_silver: DataFrame, deliveries_silver: DataFrame, statuses: DataFrame, master: MasterData) -> DataFrame:
+def propose_orders(
+    sales_silver: DataFrame, deliveries_silver: DataFrame, statuses: DataFrame, master: MasterData
+) -> DataFrame:
     """The orders for the day after the last sale. ``statuses`` are the earlier orders as matched with deliveries."""
     daily, statuses = materialize(daily_units(sales_silver)), materialize(statuses)
     chain = demand.chain_units(daily)
     order_date = max(chain, default=dt.date.today()) + dt.timedelta(days=1)
     model = demand.fit(daily, chain, order_date)
 
-    pairs = model.levels(daily, F.sum("sold").alias("sold")).join(_supply(deliveries_silver, statuses, order_date), list(PAIR), "left")
-    terms = master.costs.where((F.col("supplier_price") > 0) & ~F.isnan("supplier_price") & (F.col("supplier_id") != PLACEHOLDER_ID))
-    terms = lookup(terms, _lead_times(statuses), ["supplier_id"]).fillna(DEFAULT_LEAD_DAYS, "lead_days")
-    catalogue = master.products.where(F.col("product_id") != PLACEHOLDER_ID).join(terms, "product_id")
-    lines = _order_lines(lookup(master.with_threshold(pairs), catalogue, ["product_id"], "inner"), order_date)
+    supply = _supply(deliveries_silver, statuses, order_date)
+    pairs = master.with_threshold(model.levels(daily, F.sum("sold").alias("sold")).join(supply, list(PAIR), "left"))
+    lines = _order_lines(lookup(pairs, _orderable(master, statuses), ["product_id"], "inner"), order_date)
     return _nest(materialize(lines), order_date)
 
 
+def _orderable(master: MasterData, statuses: DataFrame) -> DataFrame:
+    """The current products that have a supplier and a usable price, with that supplier's ``lead_days``."""
+    price = F.col("supplier_price")
+    terms = master.costs.where((price > 0) & ~F.isnan(price) & (F.col("supplier_id") != PLACEHOLDER_ID))
+    terms = lookup(terms, _lead_times(statuses), ["supplier_id"]).fillna(DEFAULT_LEAD_DAYS, "lead_days")
+    return master.products.where(F.col("product_id") != PLACEHOLDER_ID).join(terms, "product_id")
+
+
 def _supply(deliveries_silver: DataFrame, statuses: DataFrame, order_date: dt.date) -> DataFrame:
     """Per store and product, the units ever ``delivered`` and those ``on_order`` that may still come."""
-    awaited = statuses.where((F.col("status") == "MISSING") & (F.date_add("expected_delivery_date", GRACE_DAYS) >= order_date))
+    deadline = F.date_add("expected_delivery_date", GRACE_DAYS)
+    awaited = statuses.where((F.col("status") == "MISSING") & (deadline >= order_date))
     return (
         union_all(deliveries_silver.select(*PAIR, "quantity_shipped"), awaited.select(*PAIR, "ordered_quantity"))
         .groupBy(*PAIR)
@@ -87,9 +96,12 @@ def _order_lines(pairs: DataFrame, order_date: dt.date) -> DataFrame:
         }
     )
     priority = F.coalesce(*(F.when(F.col("risk") >= least, name) for name, least in PRIORITIES.items()))
+    names = ("product_id", "product_name", "category_id", "supplier_id", "store_id", "unit_of_measure")
     fields = {
-        **{name: F.col(name) for name in ("product_id", "product_name", "category_id", "supplier_id", "store_id", "unit_of_measure")},
-        "store_inventory": _struct(current_stock=_whole(F.floor(stock)), safety_stock=safety, reorder_point=_whole(reorder_point)),
+        **{name: F.col(name) for name in names},
+        "store_inventory": _struct(
+            current_stock=_whole(F.floor(stock)), safety_stock=safety, reorder_point=_whole(reorder_point)
+        ),
         "forecasted_demand": _whole(F.round(level * HORIZON_DAYS)),
         "forecast_confidence": F.round("confidence", 2),
         "recommended_quantity": F.col("quantity"),
@@ -114,6 +126,7 @@ def _nest(lines: DataFrame, order_date: dt.date) -> DataFrame:
     route = ["supplier_id", "store_id"]
     parts = lines.groupBy(*route).agg(F.ceil(F.count("*") / LINES_PER_ORDER).alias("parts"))
     part = (F.pmod(F.xxhash64("line.product_id"), "parts") + 1).alias("part")
+    stock = F.col("line.store_inventory")
     orders = lookup(lines, parts, route, "inner").groupBy(*route, part).agg(
         F.sort_array(F.collect_list("line")).alias("lines"),
         F.round(F.avg("line.forecast_confidence"), 2).alias("confidence"),
@@ -121,10 +134,13 @@ def _nest(lines: DataFrame, order_date: dt.date) -> DataFrame:
             total_line_items=F.count("*"),
             total_order_value=F.round(F.sum("line.total_cost"), 2),
             high_priority_items=F.count_if(F.col("line.priority").isin("High", "Critical")),
-            items_needing_stockout_prevention=F.count_if(F.expr("line.store_inventory.current_stock < line.store_inventory.safety_stock")),
+            items_needing_stockout_prevention=F.count_if(stock["current_stock"] < stock["safety_stock"]),
         ).alias("order_summary"),
     )
-    line_fields = lines.schema["line"].dataType.fieldNames()
+
+    def numbered(line: Column, index: Column) -> Column:
+        return F.struct(index + 1, *(line[name] for name in lines.schema["line"].dataType.fieldNames()))
+
     day = F.lit(order_date)
     nested = orders.withColumns(
         {
@@ -132,7 +148,7 @@ def _nest(lines: DataFrame, order_date: dt.date) -> DataFrame:
             "generated_date_time": day.cast("timestamp_ntz"),
             "order_date": day,
             "model_metadata": F.struct(F.lit(MODEL_VERSION), F.lit(MODEL_TYPE), F.date_sub(day, 1), "confidence"),
-            "line_items": F.transform("lines", lambda line, index: F.struct(index + 1, *(line[name] for name in line_fields))),
+            "line_items": F.transform("lines", numbered),
         }
     )
     return conform(nested, schemas.ORDER)

@@ -32,7 +32,8 @@ def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's greater neighbours to the least of its neighbourhood."""
-    return lookup(edges, _least_neighbours(edges, "low"), ["low"]).select(F.coalesce("least", "low").alias("low"), "high")
+    tied = lookup(edges, _least_neighbours(edges, "low"), ["low"])
+    return tied.select(F.coalesce("least", "low").alias("low"), "high")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -45,4 +46,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether each node that has a lesser neighbour has no other edge."""
     ends = edges.selectExpr("stack(2, low, false, high, true) AS (node, is_high)")
-    return ends.groupBy("node").agg(F.count("*").alias("n"), F.bool_or("is_high").alias("leaf")).where("leaf AND n > 1").isEmpty()
+    nodes = ends.groupBy("node").agg(F.count("*").alias("edges"), F.bool_or("is_high").alias("has_lesser"))
+    return nodes.where("has_lesser AND edges > 1").isEmpty()

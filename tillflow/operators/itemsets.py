@@ -1,54 +1,81 @@
-"""Exact counts of items that occur together, without listing all pairs of a large basket.
-
-Input is ``basket, item`` with no row twice.
-"""
+"""Exact counts of items that occur together, without gathering a large basket or listing all its pairs."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions import sums
 from tillflow.operators.joins import lookup, union_all
-from tillflow.session import materialize
+from tillflow.session import in_parallel, materialize
 
-# Up to this size a basket's pairs are simply counted, which costs a bounded amount per item.
+# Up to this many lines a basket is handled as one list, which costs a bounded amount per item.
 SMALL_BASKET = 32
 
+_PAIR = ["low", "high"]
+
+
+@dataclass(frozen=True)
+class Baskets:
+    """Baskets in the two forms that counting needs."""
+
+    count: int
+    # Each ``item`` with the number of its baskets as ``support``, and of its large ones as ``in_large``.
+    items: DataFrame
+    # One row per small basket, with its sorted items as ``tail``.
+    small: DataFrame
+    # One row per large basket and item, as ``basket, size, item``.
+    large: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame, small_basket: int = SMALL_BASKET) -> Baskets:
+        """From rows of ``basket, item``, in which repeats do not matter."""
+        lines = materialize(lines)
+        sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
+        large_ids = materialize(sizes.where(F.col("size") > small_basket))
+        listed = F.sort_array(F.collect_set("item")).alias("tail")
+        small = lookup(lines, large_ids, ["basket"], "left_anti").groupBy("basket").agg(listed).drop("basket")
+        large = lookup(lines, large_ids, ["basket"], "inner").distinct()
+        small, large = in_parallel(lines.sparkSession, partial(materialize, small), partial(materialize, large))
+        items = (
+            union_all(small.select(F.explode("tail").alias("item")), large.select("item", "size"))
+            .groupBy("item")
+            .agg(F.count("*").alias("support"), F.count("size").alias("in_large"))
+        )
+        return cls(small.count() + large_ids.count(), materialize(items), small, large)
+
 
-def frequent_pairs(members: DataFrame, items: DataFrame) -> DataFrame:
-    """The pairs ``low, high`` that share at least as many ``baskets`` as both items ``need``, with that count.
+def frequent_pairs(baskets: Baskets, need: Column) -> DataFrame:
+    """The pairs ``low, high`` that share as many ``baskets`` as both items need, with that count.
 
-    ``items`` gives each item's ``need``; items that it lacks are ignored. Pairs are proposed by small
-    baskets and by the few large ones that :func:`_proposing` keeps, and only the proposed pairs that
-    can still reach their need are looked for in the other large baskets.
+    ``need`` may depend on an item's ``support``; both supports are returned too. Pairs are proposed by
+    the small baskets and by the few large ones that :func:`_proposing` keeps. Only the proposed pairs
+    that can still reach their need are then looked for in the large baskets.
     """
-    kept = lookup(members, items.select("item"), ["item"], "left_semi")
-    sized = lookup(kept, kept.groupBy("basket").agg(F.count("*").alias("size")), ["basket"], "inner")
-    sized = materialize(sized.where("size > 1"))
-    small, large = sized.where(F.col("size") <= SMALL_BASKET), sized.where(F.col("size") > SMALL_BASKET)
-
-    in_large = large.groupBy("item").agg(F.count("*").alias("in_large"))
-    items = materialize(items.select("item", "need").join(in_large, "item", "left").fillna(0, "in_large"))
-    proposed = (
-        _pairs_within(small)
-        .withColumn("baskets", F.lit(1))
-        .unionByName(_pairs_across(_proposing(large, items)).withColumn("baskets", F.lit(0)))
-        .groupBy("low", "high")
-        .agg(F.sum("baskets").alias("baskets"))
+    items = materialize(baskets.items.withColumn("need", need).where("support >= need"))
+    proposed = union_all(
+        _extend(_single_items(baskets.small)).select(*_PAIR, F.lit(1).alias("baskets")),
+        _pairs_across(_proposing(baskets.large, items)).withColumn("baskets", F.lit(0)),
     )
-    for end in ("low", "high"):
-        facts = items.selectExpr(f"item AS {end}", f"need AS {end}_need", f"in_large AS {end}_in_large")
+    for end in _PAIR:
+        facts = items.withColumnsRenamed({name: end if name == "item" else f"{end}_{name}" for name in items.columns})
         proposed = lookup(proposed, facts, [end], "inner")
-    need = F.greatest("low_need", "high_need")
-    possible = materialize(proposed.where(F.col("baskets") + F.least("low_in_large", "high_in_large") >= need))
-
-    # Walk the large baskets of the item that is in fewer, and look for the other item in each.
-    rarer = F.when(F.col("low_in_large") <= F.col("high_in_large"), F.col("low")).otherwise(F.col("high"))
-    visits = lookup(possible.select("low", "high", rarer.alias("item")), large, ["item"], "inner")
-    other = F.when(F.col("item") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    shared = lookup(visits.withColumn("item", other), large, ["basket", "item"], "left_semi")
-    counted = possible.join(shared.groupBy("low", "high").agg(F.count("*").alias("more")), ["low", "high"], "left")
-    return counted.withColumn("baskets", F.col("baskets") + F.zeroifnull("more")).where(F.col("baskets") >= need).select("low", "high", "baskets")
+    needed = F.greatest("low_need", "high_need")
+    possible = materialize(
+        proposed.where(F.least("low_support", "high_support") >= needed)
+        .groupBy(*proposed.drop("baskets").columns)
+        .agg(*sums("baskets"))
+        .where(F.col("baskets") + F.least("low_in_large", "high_in_large") >= needed)
+    )
+    return (
+        possible.join(_shared_large_baskets(possible, baskets.large), _PAIR, "left")
+        .withColumn("baskets", F.col("baskets") + F.zeroifnull("shared"))
+        .where(F.col("baskets") >= needed)
+        .select(*_PAIR, "baskets", "low_support", "high_support")
+    )
 
 
 def _proposing(large: DataFrame, items: DataFrame) -> DataFrame:
@@ -63,61 +90,59 @@ def _proposing(large: DataFrame, items: DataFrame) -> DataFrame:
     return lookup(large, limits, ["item"], "left_semi", where=F.expr("size <= size_limit"))
 
 
-def _after(items: str, position: str) -> Column:
-    return F.slice(items, F.col(position) + 2, F.size(items))
+def _pairs_across(members: DataFrame) -> DataFrame:
+    lows, highs = (members.select("basket", F.col("item").alias(end)) for end in _PAIR)
+    return lookup(lows, highs, ["basket"], "inner", where=F.expr("low < high")).drop("basket")
 
 
-def _pairs_within(small: DataFrame) -> DataFrame:
-    baskets = small.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    firsts = baskets.select("items", F.posexplode("items").alias("position", "low"))
-    return firsts.select("low", F.explode(_after("items", "position")).alias("high"))
+def _shared_large_baskets(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """Counts them by walking the baskets of the item that is in fewer."""
+    low_is_rarer = F.col("low_in_large") <= F.col("high_in_large")
+    return _in_large_baskets(pairs, large, low_is_rarer).groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
 
-def _pairs_across(members: DataFrame) -> DataFrame:
-    lows, highs = (members.select("basket", F.col("item").alias(end)) for end in ("low", "high"))
-    return lookup(lows, highs, ["basket"], "inner", where=F.expr("low < high")).drop("basket")
+def _in_large_baskets(pairs: DataFrame, large: DataFrame, start_low: Column) -> DataFrame:
+    """``low, high, basket`` for each large basket that holds a pair."""
+    first, second = (F.when(start_low, F.col(one)).otherwise(F.col(other)) for one, other in (_PAIR, _PAIR[::-1]))
+    visits = lookup(pairs.select(*_PAIR, first.alias("item"), second.alias("sought")), large, ["item"], "inner")
+    sought = visits.select(*_PAIR, "basket", F.col("sought").alias("item"))
+    return lookup(sought, large, ["basket", "item"], "left_semi").drop("item")
 
 
-def frequent_sets(members: DataFrame, pairs: DataFrame, need: int, max_size: int) -> DataFrame:
-    """All sets of 2 to ``max_size`` sorted ``items`` in at least ``need`` ``baskets``, given the frequent pairs.
+def frequent_sets(baskets: Baskets, need: int, max_size: int) -> DataFrame:
+    """All sets of 2 to ``max_size`` sorted ``items`` that are in at least ``need`` ``baskets``.
 
-    Each basket is carried as a frequent ``prefix`` and the ``tail`` of its items that extend the prefix
-    to a frequent set. Only those are tried at the next size, and equal rows merge into one with a weight.
+    A basket is carried as one row per frequent set in it, with the ``tail`` of later items that might
+    extend that set. A large basket's tails hold only the frequent partners of a set's first item.
     """
-    sets = [pairs.select(F.array("low", "high").alias("items"), "baskets")]
-    paired = pairs.select(F.explode(F.array("low", "high")).alias("item")).distinct()
-    tails = (
-        lookup(members, paired, ["item"], "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .select(F.array().cast("array<string>").alias("prefix"), "tail", F.lit(1).alias("weight"))
+    pairs = materialize(frequent_pairs(baskets, F.lit(need)))
+    found = [pairs.select(F.array(*_PAIR).alias("items"), "baskets")]
+    from_large = (
+        _in_large_baskets(pairs, baskets.large, F.col("low_support") <= F.col("high_support"))
+        .groupBy("basket", "low")
+        .agg(F.sort_array(F.collect_list("high")).alias("tail"))
+        .select(F.array("low").alias("items"), "tail")
     )
-    partners = pairs.groupBy(F.col("low").alias("item")).agg(F.collect_list("high").alias("allowed"))
-    tails = _narrow(_extend(tails), partners, "item")
-    for size in range(3, max_size + 1):
-        tails = materialize(_merge(_narrow(_extend(_merge(tails)), partners, "item")))
-        found = (
-            tails.select("prefix", F.explode("tail").alias("item"), "weight")
-            .groupBy("prefix", "item")
-            .agg(F.sum("weight").alias("baskets"))
-            .where(F.col("baskets") >= need)
-        )
-        sets.append(found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
-        if size < max_size:
-            tails = _narrow(tails, materialize(found.groupBy("prefix").agg(F.collect_list("item").alias("allowed"))), "prefix")
-    return union_all(*sets)
+    carried = lookup(_extend(_single_items(baskets.small).unionByName(from_large)), pairs, _PAIR, "left_semi")
+    for _ in range(2, max_size):
+        candidates = lookup(_extend(carried), pairs, _PAIR, "left_semi")
+        counts = candidates.groupBy("items").agg(F.count("*").alias("baskets"))
+        found.append(materialize(counts.where(F.col("baskets") >= need)))
+        carried = lookup(candidates, found[-1], ["items"], "left_semi")
+    return union_all(*found)
 
 
-def _extend(tails: DataFrame) -> DataFrame:
-    """Move each tail item in turn to the prefix, leaving the items after it as the tail."""
-    moved = tails.where(F.size("tail") > 1).select("*", F.posexplode("tail").alias("position", "item"))
-    return moved.select(F.array_append("prefix", F.col("item")).alias("prefix"), "item", _after("tail", "position").alias("tail"), "weight")
+def _single_items(small: DataFrame) -> DataFrame:
+    return _each_of_tail(small).select(F.array("high").alias("items"), "tail")
 
 
-def _narrow(tails: DataFrame, allowed: DataFrame, key: str) -> DataFrame:
-    narrowed = lookup(tails.where(F.size("tail") > 0), allowed, [key], "inner")
-    return narrowed.select("prefix", F.array_intersect("tail", "allowed").alias("tail"), "weight")
+def _extend(carried: DataFrame) -> DataFrame:
+    """Move each tail item in turn into the set. ``low, high`` are the set's last two items."""
+    longer = F.array_append("items", F.col("high")).alias("items")
+    return _each_of_tail(carried).select(longer, F.element_at("items", -1).alias("low"), "high", "tail")
 
 
-def _merge(tails: DataFrame) -> DataFrame:
-    return tails.where(F.size("tail") > 0).groupBy("prefix", "tail").agg(F.sum("weight").alias("weight"))
+def _each_of_tail(carried: DataFrame) -> DataFrame:
+    """One row per item of ``tail``, as ``high``, with the items after it as the new tail."""
+    rows = carried.drop("high").select("*", F.posexplode("tail").alias("position", "high"))
+    return rows.withColumn("tail", F.slice("tail", F.col("position") + 2, F.size("tail")))

@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions import named
+
 REASON_SEPARATOR = "; "
 
 
@@ -45,7 +47,7 @@ def broken_count(rules: Sequence[Rule]) -> Column:
 def findings(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per input row and broken rule, with ``invalidation_type`` and ``reason`` added."""
     verdicts = [
-        F.struct(F.lit(each.invalidation_type).alias("invalidation_type"), F.when(each.broken, each.reason).alias("reason"))
+        F.struct(*named(invalidation_type=F.lit(each.invalidation_type), reason=F.when(each.broken, each.reason)))
         for each in rules
     ]
     return rows.where(broken_count(rules) > 0).select("*", F.inline(F.array(*verdicts))).where("reason IS NOT NULL")

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.feeds import SALES, Feed
-from tillflow.jobs.feed import feed_job
+from tillflow.jobs.feed import FeedStream, quarantine_job
 from tillflow.jobs.replay import REPLAYS
 from tillflow.master.dimensions import COSTS, PRODUCTS, Dimension
 from tillflow.master.lookups import MasterData, MasterDataAtLoad
 from tillflow.session import spread, work_folder
-from tillflow.sources.drops import RecordTable
+from tillflow.sources.drops import FeedSource, RecordTable
 from tillflow.sources.tables import DataFolder
+from tillflow.streaming.flows import StreamJob
 from tillflow.streaming.store import Store
-from tillflow.streaming.tables import Table
 
 
 class Dataset:
-    """Gives the same rows as the jobs would store, as lazy batch plans over the raw tables."""
+    """Runs jobs on the raw tables, or gives the rows that they would store as lazy batch plans."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -34,17 +36,17 @@ class Dataset:
     def history(self, dimension: Dimension) -> DataFrame:
         return dimension.history(self.updates(dimension))
 
-    @cached_property
-    def _master(self) -> MasterData:
-        products, costs = (dimension.current(self.updates(dimension)) for dimension in (PRODUCTS, COSTS))
-        return MasterData(products, costs, self.table("safety_thresholds"))
-
-    def master(self) -> MasterData:
-        """The master data after all its changes."""
-        return self._master
+    def master(self, feed: Feed) -> MasterData:
+        """The master data that a feed is checked against, after all its changes."""
+        return MasterData(
+            self._products,
+            self._costs if feed.checks_costs else None,
+            self.table("safety_thresholds") if feed.checks_thresholds else None,
+        )
 
-    def master_at_load(self) -> MasterData:
-        return MasterDataAtLoad(*(dimension.known_history(self.updates(dimension)) for dimension in (PRODUCTS, COSTS)))
+    def master_at_load(self, feed: Feed) -> MasterData:
+        products = PRODUCTS.known_history(self.updates(PRODUCTS))
+        return MasterDataAtLoad(products, COSTS.known_history(self.updates(COSTS)) if feed.checks_costs else None)
 
     def bronze(self, feed: Feed) -> DataFrame:
         return feed.bronze(self.table(feed.source_name))
@@ -53,7 +55,7 @@ class Dataset:
         return feed.lines(self._bronze_to_unpack(feed))
 
     def checked(self, feed: Feed) -> DataFrame:
-        return feed.check(self._bronze_to_unpack(feed), self.master())
+        return feed.check(self._bronze_to_unpack(feed), self.master(feed))
 
     def silver(self, feed: Feed) -> DataFrame:
         return feed.silver(self.checked(feed))
@@ -61,26 +63,32 @@ class Dataset:
     def gold(self, feed: Feed) -> DataFrame:
         return feed.gold(self.silver(feed))
 
-    def source(self, feed: Feed) -> RecordTable:
-        return RecordTable(self.folder[feed.source_name])
+    def stream(self, feed: Feed, source: FeedSource | None = None) -> FeedStream:
+        """A feed as it arrives from its own table, or from another source."""
+        source = source or RecordTable(self.folder[feed.source_name])
+        return FeedStream(self.spark, feed, source, self.master)
 
     def output(self, label: str) -> str:
         """A new folder for a job's tables."""
         return work_folder(self.spark, label)
 
-    def stream_into(self, feed: Feed, table: Table) -> DataFrame:
-        """Run a feed as a stream, keeping only one of its tables, and read that back."""
-        return feed_job(self.spark, feed, self.source(feed), self.master, self.output(feed.name), [table]).run().read(table)
-
-    def run_feed(self, feed: Feed) -> Store:
-        """Run a feed as a stream, keeping all its tables."""
-        return feed_job(self.spark, feed, self.source(feed), self.master, self.output(feed.name)).run()
+    def run(self, job: Callable[[FeedStream, str], StreamJob], feed: Feed, source: FeedSource | None = None) -> Store:
+        """Run one of the feed jobs into a new folder."""
+        return job(self.stream(feed, source), self.output(feed.name)).run()
 
     def replay(self, feed: Feed) -> DataFrame:
-        """Quarantine a feed by the master data known at each load, replay it by the final data, and give what recovered."""
-        kept, replay = [feed.quarantine_table], REPLAYS[feed.name]
-        store = feed_job(self.spark, feed, self.source(feed), self.master_at_load, self.output(feed.name), kept).run()
-        return replay.run(store, self.master(), kept).read(replay.recovered_table)
+        """Quarantine a feed by the master data known at each load, and give what the final data recovers."""
+        as_it_happened = replace(self.stream(feed), master=self.master_at_load)
+        store, replay = quarantine_job(as_it_happened, self.output(feed.name)).run(), REPLAYS[feed.name]
+        return replay.run(store, self.master(feed)).read(replay.recovered_table)
+
+    @cached_property
+    def _products(self) -> DataFrame:
+        return PRODUCTS.current(self.updates(PRODUCTS))
+
+    @cached_property
+    def _costs(self) -> DataFrame:
+        return COSTS.current(self.updates(COSTS))
 
     def _bronze_to_unpack(self, feed: Feed) -> DataFrame:
         """Only sales are costly to unpack, for their JSON."""

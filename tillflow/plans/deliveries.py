@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.feeds import DELIVERIES
 from tillflow.feeds.deliveries import REJECTION_COLUMNS
-from tillflow.feeds.monitors import HEALTH_METRICS, INVALID_SUMMARY, expectation_counts
+from tillflow.feeds.monitors import HEALTH_METRICS, INVALID_SUMMARY, expectation_report
 from tillflow.functions.schema import conform
+from tillflow.jobs import feed
 from tillflow.master.dimensions import COSTS
 from tillflow.plans.dataset import Dataset
 from tillflow.reports import pricing, suppliers
@@ -15,37 +16,40 @@ from tillflow.reports import pricing, suppliers
 
 def inbound_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole deliveries feed; gives its gold totals per shipment date, store, product and cost."""
-    return Dataset(spark, data_dir).run_feed(DELIVERIES).read(DELIVERIES.gold_table)
+    return Dataset(spark, data_dir).run(feed.feed_job, DELIVERIES).read(DELIVERIES.gold_table)
 
 
 def deliveries_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery rows as they came, with their London load time and source file."""
-    return Dataset(spark, data_dir).stream_into(DELIVERIES, DELIVERIES.bronze_table)
+    return Dataset(spark, data_dir).run(feed.bronze_job, DELIVERIES).read(DELIVERIES.bronze_table)
 
 
 def deliveries_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound deliveries of current products at their supplier's current price."""
-    return Dataset(spark, data_dir).stream_into(DELIVERIES, DELIVERIES.silver_table)
+    return Dataset(spark, data_dir).run(feed.silver_job, DELIVERIES).read(DELIVERIES.silver_table)
 
 
 def deliveries_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected deliveries, once per kind of failure."""
-    return conform(Dataset(spark, data_dir).stream_into(DELIVERIES, DELIVERIES.quarantine_table), REJECTION_COLUMNS)
+    store = Dataset(spark, data_dir).run(feed.quarantine_job, DELIVERIES)
+    return conform(store.read(DELIVERIES.quarantine_table), REJECTION_COLUMNS)
 
 
 def deliveries_invalid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected deliveries by day, type and reason, with an estimate of the files affected."""
-    return Dataset(spark, data_dir).stream_into(DELIVERIES, INVALID_SUMMARY.table).drop("file_sketch")
+    store = Dataset(spark, data_dir).run(feed.invalid_summary_job, DELIVERIES)
+    return store.read(INVALID_SUMMARY.table).drop("file_sketch")
 
 
 def deliveries_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily success rate of the deliveries feed."""
-    return Dataset(spark, data_dir).stream_into(DELIVERIES, HEALTH_METRICS.table).drop("refreshed_at")
+    store = Dataset(spark, data_dir).run(feed.health_metrics_job, DELIVERIES)
+    return store.read(HEALTH_METRICS.table).drop("refreshed_at")
 
 
 def deliveries_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many deliveries fail each warn-only expectation, before and after validation."""
-    return expectation_counts(DELIVERIES, Dataset(spark, data_dir).checked(DELIVERIES))
+    return expectation_report(DELIVERIES, Dataset(spark, data_dir).checked(DELIVERIES))
 
 
 def deliveries_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +80,7 @@ def deliveries_contact_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliveries_product_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product that was probably meant by each unknown product id."""
     data = Dataset(spark, data_dir)
-    return suppliers.product_suggestions(DELIVERIES.findings(data.checked(DELIVERIES)), data.master())
+    return suppliers.product_suggestions(DELIVERIES.findings(data.checked(DELIVERIES)), data.master(DELIVERIES))
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pathlib import Path
 SQL_FOLDER = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """One self-contained statement for a relation, over the input tables."""
     return with_relations(f"SELECT * FROM {name}")
 

@@ -28,7 +28,8 @@ def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def replenishment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplier orders to place on the day after the last sale, in the order feed's nested layout."""
     data = Dataset(spark, data_dir)
-    return replenishment.propose_orders(data.silver(SALES), data.silver(DELIVERIES), _statuses(data), data.master())
+    sold, delivered = data.silver(SALES), data.silver(DELIVERIES)
+    return replenishment.propose_orders(sold, delivered, _statuses(data), data.master(ORDERS))
 
 
 def _statuses(data: Dataset) -> DataFrame:

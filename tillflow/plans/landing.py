@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.feeds import DELIVERIES, SALES, Feed
+from tillflow.feeds import DELIVERIES, SALES
 from tillflow.functions.schema import column_names
 from tillflow.jobs import staging
-from tillflow.jobs.feed import feed_job
+from tillflow.jobs.feed import bronze_job, feed_job
 from tillflow.jobs.manifest import MANIFEST, manifest_job
 from tillflow.master.dimensions import COSTS, PRICES, PRODUCTS, Dimension
 from tillflow.plans.dataset import Dataset
@@ -29,12 +29,26 @@ def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze sales from the semicolon CSV files that have the right header."""
-    return _ingest(Dataset(spark, data_dir), SALES, SALES_CSV)
+    data = Dataset(spark, data_dir)
+    return data.run(bronze_job, SALES, _files(data, SALES_CSV)).read(SALES.bronze_table)
+
+
+def sales_csv_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole sales feed on raw CSV files; gives its gold totals."""
+    data = Dataset(spark, data_dir)
+    return data.run(feed_job, SALES, _files(data, SALES_CSV)).read(SALES.gold_table)
 
 
 def deliveries_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze deliveries from the comma CSV files that have the right header; malformed numbers are null."""
-    return _ingest(Dataset(spark, data_dir), DELIVERIES, DELIVERIES_CSV)
+    data = Dataset(spark, data_dir)
+    return data.run(bronze_job, DELIVERIES, _files(data, DELIVERIES_CSV)).read(DELIVERIES.bronze_table)
+
+
+def deliveries_csv_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole deliveries feed on raw CSV files; gives its gold totals."""
+    data = Dataset(spark, data_dir)
+    return data.run(feed_job, DELIVERIES, _files(data, DELIVERIES_CSV)).read(DELIVERIES.gold_table)
 
 
 def workbook_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +73,12 @@ def stage_cost_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage(Dataset(spark, data_dir), COSTS)
 
 
-def _ingest(data: Dataset, feed: Feed, layout: CsvLayout) -> DataFrame:
-    files = CsvArchive(data.folder["feed_files"], layout)
-    return feed_job(data.spark, feed, files, None, data.output(feed.name), [feed.bronze_table]).run().read(feed.bronze_table)
+def _files(data: Dataset, layout: CsvLayout) -> CsvArchive:
+    return CsvArchive(data.folder["feed_files"], layout)
 
 
 def _stage(data: Dataset, dimension: Dimension) -> DataFrame:
-    store = staging.staging_job(data.spark, dimension.name, data.folder["master_workbooks"], data.output("staging")).run()
+    uploads = data.folder["master_workbooks"]
+    store = staging.staging_job(data.spark, dimension.name, uploads, data.output("staging")).run()
     standing = staging.last_uploaded(dimension, store.read(staging.staging_table(dimension)))
     return standing.select("load_date", *column_names(dimension.columns), "source_file", "sheet_name")

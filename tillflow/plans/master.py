@@ -30,9 +30,17 @@ def supplier_cost_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbooks_to_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product history after newly uploaded workbooks are staged and merged into the stored one."""
-    data = Dataset(spark, data_dir)
-    staged = staging_job(spark, PRODUCTS.name, data.folder["master_workbooks"], data.output("staging")).run()
-    return _history(data, PRODUCTS, staged.path)
+    return _history_with_workbooks(Dataset(spark, data_dir), PRODUCTS)
+
+
+def workbooks_to_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The selling-price history after newly uploaded workbooks are staged and merged into the stored one."""
+    return _history_with_workbooks(Dataset(spark, data_dir), PRICES)
+
+
+def workbooks_to_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplier-cost history after newly uploaded workbooks are staged and merged into the stored one."""
+    return _history_with_workbooks(Dataset(spark, data_dir), COSTS)
 
 
 def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +48,11 @@ def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _current(Dataset(spark, data_dir), PRODUCTS)
 
 
+def current_selling_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's price list now."""
+    return _current(Dataset(spark, data_dir), PRICES).drop("is_active")
+
+
 def current_supplier_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's supplier and agreed cost now."""
     return _current(Dataset(spark, data_dir), COSTS)
@@ -68,6 +81,11 @@ def _history(data: Dataset, dimension: Dimension, staging: str | None = None) ->
     return job.run().read(history_table(dimension))
 
 
+def _history_with_workbooks(data: Dataset, dimension: Dimension) -> DataFrame:
+    staged = staging_job(data.spark, dimension.name, data.folder["master_workbooks"], data.output("staging")).run()
+    return _history(data, dimension, staged.path)
+
+
 def _current(data: Dataset, dimension: Dimension) -> DataFrame:
     job = current_job(data.spark, dimension, data.folder[dimension.updates_table], data.output(dimension.name))
     return dimension.existing(job.run().read(current_table(dimension)))

@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.feeds import DELIVERIES, FEEDS, ORDERS, SALES
-from tillflow.feeds.monitors import health_metrics
-from tillflow.jobs.refresh import Inputs, Warehouse
+from tillflow.feeds.monitors import health_of_checked
 from tillflow.master.dimensions import PRODUCTS
 from tillflow.operators.joins import union_all
 from tillflow.plans.dataset import Dataset
 from tillflow.reports import quality
+from tillflow.session import in_parallel
+from tillflow.warehouse import Inputs, Warehouse
+
+_FEED_LAYERS = ("bronze", "silver", "quarantine", "invalid_summary", "health_metrics")
+# The tables that a refresh writes, by the name of the query that returns the same rows.
+_REFRESHED_TABLES = {
+    "product_master_job": "product_master",
+    "product_price_history_job": "product_price_history",
+    "supplier_cost_history_job": "supplier_costprice_history",
+    "daily_sales_job": "sales_gold",
+    "inbound_deliveries_job": "deliveries_gold",
+    "supplier_orders_job": "orders_gold",
+    "daily_profits_job": "daily_profits",
+    "stock_movements_sales_job": "stock_movements_sales",
+    "stock_movements_deliveries_job": "stock_movements_deliveries",
+    **{f"{feed}_{layer}": f"{feed}_{layer}" for feed in FEEDS for layer in _FEED_LAYERS},
+}
 
 
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +37,11 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, Inputs.from_folder(data.folder), data.output("warehouse"))
     warehouse.refresh()
-    return warehouse.row_counts()
+
+    def row_count(dataset: str, table: str) -> DataFrame:
+        return warehouse.table(table).agg(F.lit(dataset).alias("dataset"), F.count("*").alias("row_count"))
+
+    return union_all(*in_parallel(spark, *(partial(row_count, *names) for names in _REFRESHED_TABLES.items())))
 
 
 def unaccounted_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +59,7 @@ def feed_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_target_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a feed missed its target success rate."""
     data = Dataset(spark, data_dir)
-    return quality.target_breaches({name: health_metrics(feed, data.checked(feed)) for name, feed in FEEDS.items()})
+    return quality.target_breaches({name: health_of_checked(feed, data.checked(feed)) for name, feed in FEEDS.items()})
 
 
 def invalid_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +71,5 @@ def invalid_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product ids that the feeds use but the master lacks."""
     data = Dataset(spark, data_dir)
-    return quality.unknown_products(data.lines(SALES), data.lines(DELIVERIES), data.lines(ORDERS), data.history(PRODUCTS))
+    sold, delivered, ordered = (data.lines(feed) for feed in (SALES, DELIVERIES, ORDERS))
+    return quality.unknown_products(sold, delivered, ordered, data.history(PRODUCTS))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.feeds import DELIVERIES, ORDERS, SALES
-from tillflow.feeds.monitors import HEALTH_METRICS, INVALID_SUMMARY, expectation_counts
+from tillflow.feeds.monitors import HEALTH_METRICS, INVALID_SUMMARY, expectation_report
 from tillflow.feeds.orders import LINE_COLUMNS
 from tillflow.functions.schema import conform
+from tillflow.jobs import feed
 from tillflow.jobs.order_matching import STATUSES, order_matching_job
 from tillflow.jobs.order_sheets import SHEETS, export_sheets
 from tillflow.plans.dataset import Dataset
@@ -16,12 +17,12 @@ from tillflow.reports import suppliers
 
 def supplier_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole order feed; gives its gold order lines."""
-    return Dataset(spark, data_dir).run_feed(ORDERS).read(ORDERS.gold_table)
+    return Dataset(spark, data_dir).run(feed.feed_job, ORDERS).read(ORDERS.gold_table)
 
 
 def orders_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested orders as they came, with their London load time and source file."""
-    return Dataset(spark, data_dir).stream_into(ORDERS, ORDERS.bronze_table)
+    return Dataset(spark, data_dir).run(feed.bronze_job, ORDERS).read(ORDERS.bronze_table)
 
 
 def orders_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,27 +32,29 @@ def orders_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines with a current product, the agreed price and a quantity within the safety limit."""
-    return Dataset(spark, data_dir).stream_into(ORDERS, ORDERS.silver_table)
+    return Dataset(spark, data_dir).run(feed.silver_job, ORDERS).read(ORDERS.silver_table)
 
 
 def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected orders and order lines, once per kind of failure."""
-    return Dataset(spark, data_dir).stream_into(ORDERS, ORDERS.quarantine_table)
+    return Dataset(spark, data_dir).run(feed.quarantine_job, ORDERS).read(ORDERS.quarantine_table)
 
 
 def orders_invalid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected orders by day, type and reason, with an estimate of the files affected."""
-    return Dataset(spark, data_dir).stream_into(ORDERS, INVALID_SUMMARY.table).drop("first_seen", "file_sketch")
+    store = Dataset(spark, data_dir).run(feed.invalid_summary_job, ORDERS)
+    return store.read(INVALID_SUMMARY.table).drop("first_seen", "file_sketch")
 
 
 def orders_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily success rate of the order feed."""
-    return Dataset(spark, data_dir).stream_into(ORDERS, HEALTH_METRICS.table).drop("refreshed_at")
+    store = Dataset(spark, data_dir).run(feed.health_metrics_job, ORDERS)
+    return store.read(HEALTH_METRICS.table).drop("refreshed_at")
 
 
 def orders_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many order lines fail each warn-only expectation, before and after validation."""
-    return expectation_counts(ORDERS, Dataset(spark, data_dir).checked(ORDERS))
+    return expectation_report(ORDERS, Dataset(spark, data_dir).checked(ORDERS))
 
 
 def orders_supplier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +82,7 @@ def order_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_delivery_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ordered item came on time, late or not at all."""
     data = Dataset(spark, data_dir)
-    job = order_matching_job(spark, data.source(ORDERS), data.source(DELIVERIES), data.master, data.output("matching"))
+    job = order_matching_job(data.stream(ORDERS), data.stream(DELIVERIES), data.output("matching"))
     return job.run().read(STATUSES)
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.feeds import SALES
-from tillflow.feeds.monitors import HEALTH_METRICS, INVALID_SUMMARY, expectation_counts
+from tillflow.feeds.monitors import HEALTH_METRICS, INVALID_SUMMARY, expectation_report
 from tillflow.feeds.sales import LINE_COLUMNS
 from tillflow.functions.schema import conform
-from tillflow.jobs import change_feed, range_sketches, sales_streams
+from tillflow.jobs import change_feed, feed, range_sketches, sales_streams
 from tillflow.master.dimensions import COSTS, PRICES, PRODUCTS
 from tillflow.plans.dataset import Dataset
 from tillflow.reports import baskets, pricing, quality, sales
@@ -16,12 +16,12 @@ from tillflow.reports import baskets, pricing, quality, sales
 
 def daily_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole sales feed; gives its gold totals per day, store, product and price."""
-    return Dataset(spark, data_dir).run_feed(SALES).read(SALES.gold_table)
+    return Dataset(spark, data_dir).run(feed.feed_job, SALES).read(SALES.gold_table)
 
 
 def sales_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions as they came, with their date, London load time and source file."""
-    return Dataset(spark, data_dir).stream_into(SALES, SALES.bronze_table)
+    return Dataset(spark, data_dir).run(feed.bronze_job, SALES).read(SALES.bronze_table)
 
 
 def sales_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,27 +31,29 @@ def sales_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound lines of current products, with the product's details."""
-    return Dataset(spark, data_dir).stream_into(SALES, SALES.silver_table)
+    return Dataset(spark, data_dir).run(feed.silver_job, SALES).read(SALES.silver_table)
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected transactions and lines, once per kind of failure."""
-    return Dataset(spark, data_dir).stream_into(SALES, SALES.quarantine_table)
+    return Dataset(spark, data_dir).run(feed.quarantine_job, SALES).read(SALES.quarantine_table)
 
 
 def sales_invalid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected sales by day, type and reason, with an estimate of the files affected."""
-    return Dataset(spark, data_dir).stream_into(SALES, INVALID_SUMMARY.table).drop("file_sketch")
+    store = Dataset(spark, data_dir).run(feed.invalid_summary_job, SALES)
+    return store.read(INVALID_SUMMARY.table).drop("file_sketch")
 
 
 def sales_health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily success rate of the sales feed."""
-    return Dataset(spark, data_dir).stream_into(SALES, HEALTH_METRICS.table).drop("refreshed_at")
+    store = Dataset(spark, data_dir).run(feed.health_metrics_job, SALES)
+    return store.read(HEALTH_METRICS.table).drop("refreshed_at")
 
 
 def sales_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sales lines fail each warn-only expectation, before and after validation."""
-    return expectation_counts(SALES, Dataset(spark, data_dir).checked(SALES))
+    return expectation_report(SALES, Dataset(spark, data_dir).checked(SALES))
 
 
 def sales_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +73,7 @@ def sales_gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction once, with the number of times that it arrived."""
-    data = Dataset(spark, data_dir)
-    return sales_streams.dedup_job(spark, data.source(SALES), data.output("dedup")).run().read(sales_streams.UNIQUE_SALES)
+    return Dataset(spark, data_dir).run(sales_streams.dedup_job, SALES).read(sales_streams.UNIQUE_SALES)
 
 
 def sales_load_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,8 @@ def sales_load_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_changing_master_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold sales with each line validated and named by the master as it stood at its load."""
     data = Dataset(spark, data_dir)
-    job = sales_streams.changing_master_job(spark, data.source(SALES), data.folder[PRODUCTS.updates_table], data.output("gold"))
+    updates = data.folder[PRODUCTS.updates_table]
+    job = sales_streams.changing_master_job(data.stream(SALES), updates, data.output("gold"))
     return job.run().read(SALES.gold_table).drop("processing_date")
 
 
@@ -117,6 +119,11 @@ def load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.load_delay_quantiles(Dataset(spark, data_dir).bronze(SALES))
 
 
+def sales_late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each store's day was first and last loaded, and how much of its takings came in on later days."""
+    return sales.late_revisions(Dataset(spark, data_dir).silver(SALES))
+
+
 def store_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily takings, trend and rank."""
     return sales.store_daily_performance(Dataset(spark, data_dir).silver(SALES))

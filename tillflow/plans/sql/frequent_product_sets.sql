@@ -14,7 +14,7 @@ seen_2 AS (
     FROM seen_3 a JOIN seen_1 b USING (basket) WHERE b.products[1] > a.products[-1]
     QUALIFY count(*) OVER (PARTITION BY a.products, b.products) >= greatest(10, (SELECT n FROM totals) / 5000)
 )
-SELECT products, len(products)::INTEGER AS set_size, count(*) AS baskets, baskets / (SELECT n FROM totals) AS support,
-       support / min(share) AS lift
-FROM (SELECT * FROM seen_2 UNION ALL SELECT * FROM seen_3 UNION ALL SELECT * FROM seen_4)
-GROUP BY products
+SELECT products, len(products)::INTEGER AS set_size, baskets, support, support / share AS lift
+FROM (SELECT products, count(*) AS baskets, count(*) / (SELECT n FROM totals) AS support, min(share) AS share
+      FROM (SELECT * FROM seen_2 UNION ALL SELECT * FROM seen_3 UNION ALL SELECT * FROM seen_4)
+      GROUP BY products)

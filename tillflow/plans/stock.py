@@ -16,7 +16,8 @@ from tillflow.sources.side_tables import FolderTable
 def daily_profits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the profit per day, product and store; gives it as read back."""
     data = Dataset(spark, data_dir)
-    return store_profits(data.gold(SALES), data.gold(DELIVERIES), data.output("profits")).read(PROFITS).drop("run_timestamp")
+    store = store_profits(data.gold(SALES), data.gold(DELIVERIES), data.output("profits"))
+    return store.read(PROFITS).drop("run_timestamp")
 
 
 def stock_movements_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def stock_movements_deliveries_job(spark: SparkSession, data_dir: str) -> DataFr
 def inventory_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock on hand per store and product, kept from both streams."""
     data = Dataset(spark, data_dir)
-    job = inventory_job(spark, data.source(SALES), data.source(DELIVERIES), data.master, data.output("inventory"))
+    job = inventory_job(data.stream(SALES), data.stream(DELIVERIES), data.output("inventory"))
     return job.run().read(INVENTORY)
 
 
@@ -44,7 +45,8 @@ def stock_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def low_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which stock stayed under its safety threshold."""
-    return stock.low_stock_spells(stock_daily_balance(spark, data_dir), Dataset(spark, data_dir).table("safety_thresholds"))
+    thresholds = Dataset(spark, data_dir).table("safety_thresholds")
+    return stock.low_stock_spells(stock_daily_balance(spark, data_dir), thresholds)
 
 
 def fifo_cost_of_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.components import connected_components
-from tillflow.operators.itemsets import frequent_pairs, frequent_sets
+from tillflow.operators.itemsets import Baskets, frequent_pairs, frequent_sets
 from tillflow.operators.joins import lookup
 from tillflow.reports.sales import BASKET
 from tillflow.session import materialize
@@ -25,46 +25,48 @@ LINK_RARITY = 20
 LINK_LIFT = 2
 
 
-def _baskets(silver: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The memberships ``basket, item``, each item's number of baskets as ``support``, and the number of baskets."""
-    members = materialize(silver.select(F.struct(*BASKET).alias("basket"), F.col("product_id").alias("item")).distinct())
-    supports = materialize(members.groupBy("item").agg(F.count("*").alias("support")))
-    return members, supports, members.select("basket").distinct().count()
+def _baskets(silver: DataFrame) -> Baskets:
+    return Baskets.of(silver.select(F.struct(*BASKET).alias("basket"), F.col("product_id").alias("item")))
 
 
 def frequent_product_sets(silver: DataFrame) -> DataFrame:
     """The frequent sets of two to four products, with their support and their lift over independent buying."""
-    members, supports, total = _baskets(silver)
-    need = max(SET_MINIMUM, math.ceil(total / SET_RARITY))
-    frequent = supports.where(F.col("support") >= need)
-    pairs = materialize(frequent_pairs(members, frequent.withColumn("need", F.lit(need))))
-    sets = frequent_sets(members, pairs, need, LARGEST_SET)
-    support = F.col("baskets") / total
+    baskets = _baskets(silver)
+    need = max(SET_MINIMUM, math.ceil(baskets.count / SET_RARITY))
+    members = frequent_sets(baskets, need, LARGEST_SET).withColumn("item", F.explode("items"))
+    support = F.col("baskets") / baskets.count
     return (
-        lookup(sets.select("*", F.explode("items").alias("item")), frequent, ["item"], "inner")
+        lookup(members, baskets.items.where(F.col("support") >= need), ["item"], "inner")
         .groupBy(F.col("items").alias("products"), "baskets")
-        .agg(F.product(F.col("support") / total).alias("by_chance"))
-        .select("products", F.size("products").alias("set_size"), "baskets", support.alias("support"), (support / F.col("by_chance")).alias("lift"))
+        .agg(F.product(F.col("support") / baskets.count).alias("by_chance"))
+        .select(
+            "products",
+            F.size("products").alias("set_size"),
+            "baskets",
+            support.alias("support"),
+            (support / F.col("by_chance")).alias("lift"),
+        )
     )
 
 
 def affinity_groups(silver: DataFrame) -> DataFrame:
     """Every sold product with the group that chains of links put it in; one without links is a group alone."""
-    members, supports, total = _baskets(silver)
-    need = F.greatest(F.lit(LINK_MINIMUM), F.ceil(F.col("support") / LINK_RARITY))
-    pairs = frequent_pairs(members, supports.withColumn("need", need).where("support >= need"))
-    for end in ("low", "high"):
-        # Decimals, since a product of two counts can pass the range of a long.
-        counts = supports.select(F.col("item").alias(end), F.col("support").cast("decimal(18,0)").alias(f"{end}_support"))
-        pairs = lookup(pairs, counts, [end], "inner")
-    beyond_chance = F.col("baskets").cast("decimal(18,0)") * total >= F.col("low_support") * F.col("high_support") * LINK_LIFT
-    links = materialize(pairs.where(beyond_chance).select("low", "high"))
-
-    degrees = links.select(F.explode(F.array("low", "high")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    products = (
-        supports.select(F.col("item").alias("node"))
-        .join(degrees.join(connected_components(links), "node"), "node", "left")
-        .select(F.col("node").alias("product_id"), F.coalesce("component", "node").alias("group_id"), F.zeroifnull("links").alias("link_count"))
+    baskets = _baskets(silver)
+    links = materialize(_links(baskets))
+    degrees = links.select(F.explode(F.array("low", "high")).alias("node")).groupBy("node").count()
+    linked = degrees.join(connected_components(links), "node")
+    sizes = linked.groupBy("component").agg(F.count("*").alias("members"))
+    grouped = lookup(linked, sizes, ["component"], "inner").withColumnRenamed("node", "item")
+    return baskets.items.join(grouped, "item", "left").select(
+        F.col("item").alias("product_id"),
+        F.coalesce("component", "item").alias("group_id"),
+        F.coalesce("members", F.lit(1)).alias("group_size"),
+        F.zeroifnull("count").alias("link_count"),
     )
-    sizes = products.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(products, sizes, ["group_id"], "inner").select("product_id", "group_id", "group_size", "link_count")
+
+
+def _links(baskets: Baskets) -> DataFrame:
+    pairs = frequent_pairs(baskets, F.greatest(F.lit(LINK_MINIMUM), F.ceil(F.col("support") / LINK_RARITY)))
+    # Decimals, since a product of two counts can pass the range of a long.
+    shared, low, high = (F.col(count).cast("decimal(18,0)") for count in ("baskets", "low_support", "high_support"))
+    return pairs.where(shared * baskets.count >= low * high * LINK_LIFT).select("low", "high")

@@ -12,7 +12,7 @@ from tillflow.functions.dates import strict_date
 from tillflow.functions.text import ascii_upper
 from tillflow.master.dimensions import Dimension
 from tillflow.operators.joins import lookup, union_all
-from tillflow.operators.rules import all_present, broken_count
+from tillflow.operators.rules import broken_count
 from tillflow.operators.runs import by_day, consecutive_days_id
 
 # A feed should accept more than this percentage of its rows every day.
@@ -25,7 +25,8 @@ SPIKE_LOOKBACK_DAYS = 7
 
 def _dated(by_feed: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     """The rows of all feeds whose ``date_category`` is a real date, with it as ``day``."""
-    frames = (rows.select(F.lit(name).alias("feed"), strict_date("date_category").alias("day"), *columns) for name, rows in by_feed.items())
+    day = strict_date("date_category").alias("day")
+    frames = (rows.select(F.lit(name).alias("feed"), day, *columns) for name, rows in by_feed.items())
     return union_all(*frames).where("day IS NOT NULL")
 
 
@@ -60,7 +61,7 @@ def target_breaches(health_metrics: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def spike_alerts(quarantines: Mapping[str, DataFrame]) -> DataFrame:
-    """The days on which one kind of rejection jumped. A feed's first days have nothing to compare with and never alert."""
+    """The days on which one kind of rejection jumped. A feed's first days have no past and never alert."""
     kind = ("feed", "invalidation_type")
     counts = _dated(quarantines, "invalidation_type").groupBy(*kind, "day").agg(F.count("*").alias("invalid_count"))
     prior = F.sum("invalid_count").over(by_day(kind, "day").rangeBetween(-SPIKE_LOOKBACK_DAYS, -1))
@@ -83,13 +84,21 @@ def unknown_products(
         union_all(*(rows.select("product_id", "load_timestamp", F.lit(1).alias(name)) for name, rows in uses.items()))
         .where("product_id IS NOT NULL")
         .groupBy("product_id")
-        .agg(*(F.count(name).alias(name) for name in uses), F.min("load_timestamp").alias("first_seen"), F.max("load_timestamp").alias("last_seen"))
+        .agg(
+            *(F.count(name).alias(name) for name in uses),
+            F.min("load_timestamp").alias("first_seen"),
+            F.max("load_timestamp").alias("last_seen"),
+        )
     )
     listed = product_history.groupBy("product_id").agg(F.bool_or(F.isnull("end_at")).alias("is_current"))
     tidy_id = ascii_upper(F.trim("product_id")).alias("tidy_id")
     spellings = listed.where("is_current").groupBy(tidy_id).agg(F.min("product_id").alias("lookalike"))
     unknown = used.join(listed, "product_id", "left").where("is_current IS NOT TRUE").select("*", tidy_id)
-    status = F.when(F.isnotnull("is_current"), "DELETED").when(F.isnotnull("lookalike"), "MISTYPED").otherwise("NEVER_LISTED")
+    status = (
+        F.when(F.isnotnull("is_current"), "DELETED")
+        .when(F.isnotnull("lookalike"), "MISTYPED")
+        .otherwise("NEVER_LISTED")
+    )
     intended = F.when(status == "MISTYPED", F.col("lookalike"))
     return lookup(unknown, spellings, ["tidy_id"]).select(
         "product_id", status.alias("status"), intended.alias("intended_product_id"), *uses, "first_seen", "last_seen"
@@ -98,7 +107,7 @@ def unknown_products(
 
 def sales_feed_gaps(sales_bronze: DataFrame) -> DataFrame:
     """The runs of days on which a store that had traded before sent no sale at all, a sign of lost files."""
-    active = sales_bronze.where(all_present("store_id", "transaction_date")).select("store_id", "transaction_date").distinct()
+    active = sales_bronze.select("store_id", "transaction_date").dropna().distinct()
     resumed = F.col("resumed")
     last_day = F.coalesce(F.date_sub(resumed, 1), active.agg(F.max("transaction_date")).scalar())
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.feeds import sales
+from tillflow.functions import sums
 from tillflow.functions.dates import month_start, seconds_between, week_start
 from tillflow.operators.intervals import as_of
 from tillflow.operators.runs import by_day
@@ -39,6 +40,25 @@ def store_daily_performance(silver: DataFrame) -> DataFrame:
     )
 
 
+def late_revisions(silver: DataFrame) -> DataFrame:
+    """How far each store's day was revised after its first load, which tells how soon gold can be relied on."""
+    store_day = ("transaction_date", "store_id")
+    loads = silver.groupBy(*store_day, "processing_date").agg(
+        F.min("load_timestamp").alias("first"), F.max("load_timestamp").alias("last"), *sums("total_amount")
+    )
+    return (
+        loads.groupBy(*store_day)
+        .agg(
+            F.min("first").alias("first_load_timestamp"),
+            F.max("last").alias("last_load_timestamp"),
+            F.count("*").alias("load_days"),
+            F.sum("total_amount").alias("revenue"),
+            (F.sum("total_amount") - F.min_by("total_amount", "processing_date")).alias("late_revenue"),
+        )
+        .withColumn("late_share", F.col("late_revenue") / F.col("revenue"))
+    )
+
+
 def top_products_by_store(silver: DataFrame, top: int = 10) -> DataFrame:
     """Each store's best sellers by revenue in every week, with their share of its takings."""
     store_week = ("week_start", "store_id")
@@ -66,7 +86,11 @@ def department_subtotals(silver: DataFrame) -> DataFrame:
     return (
         silver.withColumn("month_start", month_start("transaction_date"))
         .groupingSets(groupings, "month_start", *hierarchy)
-        .agg(F.lit(levels)[rolled_up].alias("total_level"), *_units_and_revenue(), F.count_distinct(*BASKET).alias("baskets"))
+        .agg(
+            F.lit(levels)[rolled_up].alias("total_level"),
+            *_units_and_revenue(),
+            F.count_distinct(*BASKET).alias("baskets"),
+        )
         .select("month_start", "total_level", *hierarchy, "units", "revenue", "baskets")
     )
 
@@ -91,13 +115,13 @@ def price_points(silver: DataFrame) -> DataFrame:
 def category_as_of(lines: DataFrame, product_history: DataFrame) -> DataFrame:
     """Sound sales lines under the department and category that their product had on the day of sale."""
     counted = lines.where(sales.sound()).groupBy("product_id", "transaction_date").agg(
-        F.count("*").alias("line_count"), F.sum("quantity").alias("total_quantity"), F.sum("total_amount").alias("total_amount")
+        F.count("*").alias("line_count"), F.sum("quantity").alias("total_quantity"), *sums("total_amount")
     )
     versions = product_history.select("product_id", "department_id", "category_id", "start_at", "end_at")
     return (
         as_of(counted, versions, ["product_id"], "transaction_date")
         .groupBy("transaction_date", F.col("start_at").isNotNull().alias("has_version"), "department_id", "category_id")
-        .agg(*(F.sum(name).alias(name) for name in ("line_count", "total_quantity", "total_amount")))
+        .agg(*sums("line_count", "total_quantity", "total_amount"))
     )
 
 

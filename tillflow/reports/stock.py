@@ -30,7 +30,7 @@ def _daily_movements(sales_silver: DataFrame, deliveries: DataFrame) -> DataFram
 
 
 def daily_balance(sales_silver: DataFrame, deliveries_silver: DataFrame) -> DataFrame:
-    """The stock ledger: each day's deliveries and sales and the running balance, which starts at 0 and may go negative."""
+    """The stock ledger: daily deliveries and sales, and a running balance that starts at 0 and may go negative."""
     so_far = by_day(PAIR, "stock_date")
     return (
         _daily_movements(sales_silver, deliveries_silver)
@@ -45,7 +45,8 @@ def low_stock_spells(ledger: DataFrame, thresholds: DataFrame) -> DataFrame:
     low = F.col("balance") < F.col("threshold_quantity")
     return (
         ledger.join(limits, list(PAIR))
-        .withColumns({"spell": spell_id(PAIR, "stock_date", low), "next_date": F.lead("stock_date").over(by_day(PAIR, "stock_date"))})
+        .withColumn("spell", spell_id(PAIR, "stock_date", low))
+        .withColumn("next_date", F.lead("stock_date").over(by_day(PAIR, "stock_date")))
         .where(low)
         .groupBy(*PAIR, "spell", "threshold_quantity")
         .agg(
@@ -64,8 +65,9 @@ def fifo_cost_of_sales(sales_silver: DataFrame, lots: DataFrame) -> DataFrame:
     Lots and sales days are both laid end to end along a line of units. Between two neighbouring end
     points the units belong to one lot and one day, so a sort replaces any pairing of lots with days.
     """
+    by_day_and_cost = lots.groupBy(*PAIR, F.col("processing_date").alias("day"), "unit_cost")
     queue = union_all(
-        lots.groupBy(*PAIR, F.col("processing_date").alias("day"), "unit_cost").agg(F.sum("quantity_shipped").alias("shipped")),
+        by_day_and_cost.agg(F.sum("quantity_shipped").alias("shipped")),
         daily_units(sales_silver).withColumn("day", F.col("transaction_date")),
     )
     in_order = Window.partitionBy(*PAIR).orderBy("day", "unit_cost")

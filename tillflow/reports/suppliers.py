@@ -94,9 +94,11 @@ def product_suggestions(deliveries_quarantine: DataFrame, master: MasterData) ->
         .agg(F.count("*").alias("row_count"))
         .select("*", name)
     )
-    catalogue = master.products.join(master.costs, "product_id").select("supplier_id", name, F.col("product_id").alias("id"))
-    closest = closest_names(unknown, catalogue, "supplier_id", SUGGESTION_DISTANCE)
-    return lookup(unknown, closest, ["supplier_id", "name"]).drop("name").withColumnRenamed("id", "suggested_product_id")
+    catalogue = master.products.join(master.costs, "product_id")
+    listed = catalogue.select("supplier_id", name, F.col("product_id").alias("id"))
+    closest = closest_names(unknown, listed, "supplier_id", SUGGESTION_DISTANCE)
+    suggestions = closest.withColumnRenamed("id", "suggested_product_id")
+    return lookup(unknown, suggestions, ["supplier_id", "name"]).drop("name")
 
 
 def supplier_scorecard(checked_deliveries: DataFrame) -> DataFrame:
@@ -127,11 +129,15 @@ def fill_rate(orders_silver: DataFrame, deliveries_silver: DataFrame) -> DataFra
     route = ("supplier_id", "store_id", "product_id")
     both = union_all(
         orders_silver.select(*route, F.col("expected_delivery_date").alias("day"), "recommended_quantity"),
-        deliveries_silver.select(*route, deliveries.shipment_day().alias("day"), "quantity_shipped").where("day IS NOT NULL"),
+        deliveries_silver.select(*route, deliveries.shipment_day().alias("day"), "quantity_shipped"),
     )
     return (
-        both.groupBy(*route, week_start("day").alias("week_start"))
-        .agg(F.zeroifnull(F.sum("recommended_quantity")).alias("ordered"), F.zeroifnull(F.sum("quantity_shipped")).alias("delivered"))
+        both.where("day IS NOT NULL")
+        .groupBy(*route, week_start("day").alias("week_start"))
+        .agg(
+            F.zeroifnull(F.sum("recommended_quantity")).alias("ordered"),
+            F.zeroifnull(F.sum("quantity_shipped")).alias("delivered"),
+        )
         .groupBy("supplier_id", "week_start")
         .agg(
             F.sum("ordered").alias("ordered_quantity"),

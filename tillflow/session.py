@@ -19,6 +19,10 @@ RECOMMENDED_SETTINGS = {
     # Judged on a side's measured size, so it can be more generous than the planner's estimate.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The jobs of one refresh share far more generated code than the default of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every batch builds its rules anew, and recording a call site for each expression doubles the time that takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -30,12 +34,12 @@ def build_session(app_name: str = "tillflow", settings: Mapping[str, str] | None
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may go without that setting; it is then given a temporary folder.
+    Only a session on a single machine may go without that setting; it is then given a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
         root = context.getCheckpointDir()
@@ -54,9 +58,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files out to all cores before costly parsing; larger scans stay as they are."""
+    """Deal a scan of a few small files out to all cores before costly parsing; larger scans stay as they are.
+
+    Rows are dealt by their first column, which should be an id. Unlike dealing in turn, that needs no sort.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, scan.columns[0]) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def in_parallel(spark: SparkSession, *tasks: Callable[[], object]) -> list:

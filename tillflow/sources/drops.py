@@ -129,11 +129,10 @@ class CsvArchive:
         return self.table.stream(spark).where(self.layout.holds("path"))
 
     def records(self, batch: DataFrame, commit: Commit) -> DataFrame:
-        files = check_headers(batch)
-        commit.append(REFUSED_FILES, files.where("status != 'OK'"))
-        lines = files.where("status = 'OK'").select(
+        commit.append(REFUSED_FILES, check_headers(batch).where("status != 'OK'"))
+        lines = check_headers(spread(batch)).where("status = 'OK'").select(
             F.col("path").alias("source_file"),
             "arrived_at",
             F.posexplode(F.split("content", LINE_END)).alias("position", "line"),
         )
-        return self.layout.parse(spread(lines.where("position > 0")))
+        return self.layout.parse(lines.where("position > 0"))

@@ -34,7 +34,8 @@ ORDER = f"""
         total_line_items: int, total_order_value: double, high_priority_items: int,
         items_needing_stockout_prevention: int>"""
 
-PRODUCT_DETAILS = "product_name string, category_id string, department_id string, description string, unit_of_measure string"
+PRODUCT_DETAILS = """
+    product_name string, category_id string, department_id string, description string, unit_of_measure string"""
 
 PRODUCT_UPDATE = f"product_id string, {PRODUCT_DETAILS}, start_date date, delete_flag string"
 PRICE_UPDATE = "product_id string, store_id string, selling_price double, is_active string, updated_on timestamp_ntz"

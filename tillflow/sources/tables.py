@@ -31,6 +31,9 @@ class ParquetTable:
     columns: str
     files_per_batch: int | None = None
 
+    def exists(self, spark: SparkSession) -> bool:
+        return Files(spark, self.path).exists(self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.columns).parquet(self.path)
 

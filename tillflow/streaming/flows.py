@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.session import overridden
 from tillflow.streaming.store import Commit, Store
 
+# Stages what one micro-batch changes.
+BatchStep = Callable[[DataFrame, Commit], object]
+
 # These apply to the session that Spark clones for a stream, never to the caller's.
 _BATCH_SETTINGS = {
     # Spark switches it off for stateful streams, but a batch's writes rely on it to split hot partitions.
@@ -21,13 +24,15 @@ _BATCH_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }
 
-# State is kept off the heap, unless the session has chosen otherwise.
+# What a stateful stream starts with, unless the session has chosen otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # In update mode a batch without input emits nothing; closed windows are released by the next one that has some.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -37,7 +42,7 @@ class Flow:
 
     name: str
     stream: DataFrame
-    apply: Callable[[DataFrame, Commit], object]
+    step: BatchStep
     stateful: bool = False
 
 
@@ -68,7 +73,7 @@ class StreamJob:
                     # State only advances if every partition is computed, also for a batch that is already committed.
                     batch.persist().count()
                 with overridden(session, _BATCH_SETTINGS):
-                    self.store.commit(lambda commit: flow.apply(batch, commit), f"{flow.name}-{batch_id}", session)
+                    self.store.commit(lambda commit: flow.step(batch, commit), f"{flow.name}-{batch_id}", session)
             finally:
                 batch.unpersist()
 

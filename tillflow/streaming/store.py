@@ -16,16 +16,19 @@ One process writes to a store at a time.
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.streaming.files import Files
 from tillflow.streaming.tables import Table
 
+log = logging.getLogger(__name__)
+
 _RETIRE, _PUBLISH = "retire", "publish"
 
 
@@ -42,42 +45,53 @@ class Store:
         self.files = Files(spark, path)
         self._lock = threading.RLock()
 
-    def read(self, table: Table, where: Column | None = None) -> DataFrame:
+    def folder(self, table: Table) -> str:
+        return f"{self.path}/{table.name}"
+
+    def keeps(self, table: Table) -> bool:
+        """Whether the table has been written here, if only with no rows."""
+        return self.files.exists(self.folder(table))
+
+    def read(self, table: Table) -> DataFrame:
         """A table's rows; none if it has not been written yet."""
         with self._lock:
             if unfinished := self.files.children(f"{self.path}/_commits/open"):
                 raise UnfinishedCommitError(f"{self.path} is in the middle of commit {unfinished[0]}")
-            path = f"{self.path}/{table.name}"
-            return table.read(self.spark, path, where=where) if self.files.exists(path) else table.empty(self.spark)
+            return table.read(self.spark, self.folder(table)) if self.keeps(table) else table.empty(self.spark)
 
     def stream(self, table: Table) -> DataFrame:
         """The rows of a table that is only ever appended to, as a stream."""
-        path = f"{self.path}/{table.name}"
-        self.files.make_folder(path)
-        return self.spark.readStream.schema(table.columns).parquet(path)
+        self.files.make_folder(self.folder(table))
+        return self.spark.readStream.schema(table.columns).parquet(self.folder(table))
 
     def partitions(self, table: Table) -> list[str]:
         """The names of a table's partition folders."""
-        return _partitions(self.files, table, f"{self.path}/{table.name}")
+        return _partitions(self.files, table, self.folder(table))
 
-    def commit(self, write: Callable[[Commit], object], name: str | None = None, spark: SparkSession | None = None) -> None:
+    def commit(
+        self, write: Callable[[Commit], object], name: str | None = None, spark: SparkSession | None = None
+    ) -> None:
         """Apply all that ``write`` stages, or nothing. A commit with a ``name`` is applied only once."""
         name = name or f"run-{uuid.uuid4().hex}"
         with self._lock:
             self.recover()
             if self.files.exists(f"{self.path}/_commits/done/{name}"):
+                log.info("%s: %s was committed before", self.path, name)
                 return
             commit = Commit(self, spark or self.spark, name)
             try:
                 write(commit)
+            except Exception:
+                commit.remove_staging()
+                raise
             finally:
                 commit.release()
             plan = f"{commit.staging}/moves.json"
             self.files.write_text(plan, json.dumps(commit.moves))
             self.files.move(plan, f"{self.path}/_commits/open/{name}.{_RETIRE}")
             self.recover()
-            # The staging folder was made by this call, and its rows are now in the tables.
-            self.files.remove(commit.staging)
+            commit.remove_staging()
+            log.info("%s: committed %s", self.path, name)
 
     def recover(self) -> None:
         """Make the moves of a commit that was decided but not completed."""
@@ -112,7 +126,7 @@ class Staged:
 
 
 class Commit:
-    """The changes of one batch. Each table may be changed once; different tables may be staged from different threads."""
+    """The changes of one batch. Each table may be changed once, and different tables from different threads."""
 
     def __init__(self, store: Store, spark: SparkSession, name: str):
         self.store = store
@@ -124,7 +138,7 @@ class Commit:
 
     def stored(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """What a table, or the given partitions of it, held before this commit."""
-        return table.read(self.spark, f"{self.store.path}/{table.name}", self._existing(table, partitions))
+        return table.read(self.spark, self.store.folder(table), self._existing(table, partitions))
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that several tables are made from, until the commit ends."""
@@ -135,6 +149,10 @@ class Commit:
         for rows in self._cached:
             rows.unpersist()
 
+    def remove_staging(self) -> None:
+        """Remove the folder that this commit made for itself. Nothing else in a store is ever removed."""
+        self.store.files.remove(self.staging)
+
     def append(self, table: Table, rows: DataFrame) -> Staged:
         staged = self._stage(table, rows)
         self._publish(staged)

@@ -25,6 +25,10 @@ class Partition:
     def folder(self, day: dt.date) -> str:
         return f"{self.column}={day.isoformat()}"
 
+    def folders_of(self, rows: DataFrame) -> list[str]:
+        """The folders of the days that dated rows fall on. The calendar bounds their number."""
+        return [self.folder(day) for (day,) in rows.select(self.column).distinct().collect()]
+
 
 def bucketed(*keys: str) -> Partition:
     """Folders by a hash of the keys, for tables without a date. A bucket holds as many files as its size needs."""
@@ -55,18 +59,15 @@ class Table:
         rows = rows.repartitionByRange(*order) if self.ordered else rows.hint("rebalance", *folders)
         (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*folders).parquet(path)
 
-    def read(
-        self, spark: SparkSession, path: str, folders: Collection[str] | None = None, where: Column | None = None
-    ) -> DataFrame:
-        """The rows under ``path``, or only in the named partition folders. ``where`` may use the partition column."""
+    def read(self, spark: SparkSession, path: str, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows under ``path``, or only those in the named partition folders."""
         if folders is not None and not folders:
             return self.empty(spark)
         stored = self.columns
         if self.partition and self.partition.derive:
             stored += f", {self.partition.column} {self.partition.data_type}"
         paths = [path] if folders is None else [f"{path}/{folder}" for folder in folders]
-        rows = spark.read.schema(stored).option("basePath", path).parquet(*paths)
-        return (rows if where is None else rows.where(where)).select(*column_names(self.columns))
+        return spark.read.schema(stored).option("basePath", path).parquet(*paths).select(*column_names(self.columns))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame([], self.columns).limit(0)
