@@ -1,4 +1,4 @@
-"""Compares query results with reference SQL or with other results, whatever the order of their rows."""
+"""Compares query results with plain SQL or with other results, whatever the order of their rows."""
 
 from __future__ import annotations
 
@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from tillflow.plans.expected_sql import with_relations
 from tillflow.sources.schemas import TABLES
 
+Rows = DataFrame | pa.Table | Iterable[tuple]
+
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a SELECT over the input tables of a folder and the relations of the reference SQL."""
+    """Run a SELECT over the input tables of a folder and the relations in ``plans/sql``."""
     with duckdb.connect() as database:
         for name in TABLES:
             path = f"{data_dir}/{name}.parquet"
@@ -25,25 +27,37 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(with_relations(statement)).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def rows_of(result: Rows) -> list[tuple]:
+    if isinstance(result, DataFrame):
+        result = result.toArrow()
+    if isinstance(result, pa.Table):
+        result = zip(*(column.to_pylist() for column in result.columns))
+    return list(result)
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, relation: str) -> None:
     expected = run_sql(data_dir, f"SELECT * FROM {relation}")
-    assert result.columns == expected.column_names
+    assert result.columns == expected.column_names, f"columns {result.columns}, expected {expected.column_names}"
     assert_same_rows(result, expected)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_summary_matches_sql(summary: DataFrame, data_dir: str, feed: str) -> None:
+    """An invalid summary is exact but for ``affected_files``, which may be off by a fifth plus two."""
+    columns = [name for name in summary.columns if name not in ("affected_files", "file_sketch")] + ["affected_files"]
+    expected = run_sql(data_dir, f"SELECT {', '.join(columns)} FROM exact_invalid_summaries WHERE feed = '{feed}'")
+    got, wanted = sorted(rows_of(summary.select(*columns))), sorted(rows_of(expected))
+    assert_same_rows([row[:-1] for row in got], [row[:-1] for row in wanted])
+    for row, exact in zip(got, wanted):
+        assert abs(row[-1] - exact[-1]) <= 0.2 * exact[-1] + 2, f"{row} has {exact[-1]} files"
+
+
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Equal as multisets; doubles may differ by the noise that the order of a sum causes."""
-    got, wanted = (
-        sorted(rows_of(side) if isinstance(side, DataFrame | pa.Table) else side, key=_order) for side in (actual, expected)
-    )
+    got, wanted = (sorted(rows_of(side), key=_order) for side in (actual, expected))
+    sizes = f"{len(got)} rows, expected {len(wanted)}"
     for index, (one, other) in enumerate(zip(got, wanted)):
-        assert _close(one, other), f"row {index} of {len(got)} (expected {len(wanted)}):\n got    {one}\n wanted {other}"
-    assert len(got) == len(wanted), f"unmatched rows, such as {(got[len(wanted):] or wanted[len(got):])[:3]}"
+        assert _close(one, other), f"{sizes}; row {index}:\n got    {one}\n wanted {other}"
+    assert len(got) == len(wanted), f"{sizes}; unmatched: {(got[len(wanted):] or wanted[len(got):])[:3]}"
 
 
 def _order(row: tuple) -> tuple[str, str]:
