@@ -130,7 +130,9 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(TABLES[name], rows), table / f"{len(list(table.iterdir()))}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(arrow_table(TABLES[name], rows), table / "_arriving")
+        (table / "_arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 

@@ -12,7 +12,7 @@ from tillflow.functions.dates import strict_date
 from tillflow.functions.text import ascii_upper
 from tillflow.master.dimensions import Dimension
 from tillflow.operators.joins import lookup, union_all
-from tillflow.operators.rules import broken_count
+from tillflow.operators.rules import all_present, broken_count
 from tillflow.operators.runs import by_day, consecutive_days_id
 
 # A feed should accept more than this percentage of its rows every day.
@@ -107,7 +107,8 @@ def unknown_products(
 
 def sales_feed_gaps(sales_bronze: DataFrame) -> DataFrame:
     """The runs of days on which a store that had traded before sent no sale at all, a sign of lost files."""
-    active = sales_bronze.select("store_id", "transaction_date").dropna().distinct()
+    store_day = ("store_id", "transaction_date")
+    active = sales_bronze.where(all_present(*store_day)).select(*store_day).distinct()
     resumed = F.col("resumed")
     last_day = F.coalesce(F.date_sub(resumed, 1), active.agg(F.max("transaction_date")).scalar())
     return (
