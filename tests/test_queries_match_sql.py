@@ -6,10 +6,13 @@ import inspect
 
 import pytest
 
+from tests.builders import write_tables
 from tests.compare import assert_matches_sql
+from tests.odd_tables import odd_tables
 from tests.side_by_side import start_cases
 from tillflow.plans import deliveries, forecasts, landing, master, operations, orders, sales, stock
 from tillflow.plans.expected_sql import SQL_FOLDER
+from tillflow.sources.schemas import TABLES
 
 QUERIES = {
     name: query
@@ -29,6 +32,12 @@ def on_typical_tables(request, spark, small_dir):
     yield from start_cases(request, lambda name: assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, name))
 
 
+def test_a_refresh_of_empty_tables_writes_empty_tables(spark, tmp_path):
+    tables = dict.fromkeys(TABLES, []) | {"process_watermarks": odd_tables()["process_watermarks"]}
+    counts = operations.full_refresh_job(spark, write_tables(tmp_path, **tables)).collect()
+    assert [row.row_count for row in counts] == [0] * 24
+
+
 @pytest.mark.parametrize("case", QUERIES)
 def test_on_odd_tables(on_odd_tables, case):
     on_odd_tables[case].result()

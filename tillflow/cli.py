@@ -15,7 +15,7 @@ from tillflow.master.dimensions import DIMENSIONS
 from tillflow.session import build_session
 from tillflow.streaming.flows import StreamJob
 from tillflow.streaming.store import UnfinishedCommitError
-from tillflow.warehouse import MissingTableError, Warehouse
+from tillflow.warehouse import MissingMasterError, Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -27,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         environment = Environment.load(arguments.config)
         spark = build_session(f"tillflow {arguments.command}", environment.spark)
         _run(environment.open(spark), arguments)
-    except (ConfigError, MissingMarkError, MissingTableError, UnfinishedCommitError) as problem:
+    except (ConfigError, MissingMarkError, MissingMasterError, UnfinishedCommitError) as problem:
         parser.exit(1, f"tillflow: {problem}\n")
 
 

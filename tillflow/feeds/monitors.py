@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tillflow.feeds.base import Feed
 from tillflow.functions import named, sums
-from tillflow.functions.dates import london_now
+from tillflow.functions.dates import london_now, month_start, strict_date
 from tillflow.operators.rules import broken_count, holds
 from tillflow.streaming.store import Commit
-from tillflow.streaming.tables import Table
+from tillflow.streaming.tables import Partition, Table
 
 _SUMMARY_KEYS = ("date_category", "invalidation_type", "reason")
 
@@ -127,7 +127,9 @@ INVALID_SUMMARY = Monitor(
         "invalid_summary",
         """date_category string, invalidation_type string, reason string, invalid_count bigint,
            first_seen timestamp_ntz, last_seen timestamp_ntz, affected_files bigint, file_sketch binary""",
-        cluster_by=_SUMMARY_KEYS,
+        # Reasons can quote prices, so this table grows with the feed and must not be rewritten whole.
+        Partition("month", derive=lambda: month_start(strict_date("date_category"))),
+        _SUMMARY_KEYS,
     ),
     lambda rows: _summarize(rows, F.hll_union_agg("file_sketch")),
 )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
@@ -61,7 +60,7 @@ def fit(examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def backtest(statuses: DataFrame) -> DataFrame:
     """Score two weeks of matched order items, having learned only from those that were due before the first of them."""
     examples = materialize(statuses.select(*ITEM, (F.col("status") != "ON_TIME").alias("missed")))
-    last_order = examples.agg(F.max("order_date")).first()[0] or dt.date.today()
-    cut, end = (last_order - dt.timedelta(days=days) for days in SCORED_DAYS_BACK)
+    last_order = examples.agg(F.max("order_date")).scalar()
+    cut, end = (F.date_sub(last_order, days) for days in SCORED_DAYS_BACK)
     add_risk = fit(examples.where(F.col("expected_delivery_date") < cut))
     return add_risk(examples.where(F.col("order_date").between(cut, end)))

@@ -7,7 +7,6 @@ known week from the weeks before it. The chain's weekday pattern then spreads th
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -30,89 +29,79 @@ _RIDGE = 1e-4
 
 
 @dataclass(frozen=True)
-class DemandModel:
-    """Forecasts for the days from ``origin`` on, learned from those before it, back to ``first_day``."""
-
-    first_day: dt.date
-    origin: dt.date
-    intercept: float
-    weights: tuple[float, ...]
-    # From Monday on; their mean is 1.
-    weekday_factors: tuple[float, ...]
-
-    def levels(self, daily: DataFrame, *also: Column) -> DataFrame:
-        """Per pair that sold before the origin: its rates, expected units per day as ``level``, and ``also``."""
-        blend = sum((weight * F.col(rate) for weight, rate in zip(self.weights, RATE_DAYS)), F.lit(self.intercept))
-        return _rates(daily, self.first_day, self.origin, *also).withColumn("level", F.greatest(blend, F.lit(0.0)))
-
-    def units_on(self, day: Column) -> Column:
-        return F.col("level") * F.lit(list(self.weekday_factors))[F.weekday(day)]
-
-
-def chain_units(daily: DataFrame) -> dict[dt.date, int]:
-    """The whole chain's units per day: one number for each day of the calendar."""
-    return dict(daily.groupBy("transaction_date").agg(F.sum("sold")).collect())
-
-
-def fit(daily: DataFrame, chain: dict[dt.date, int], origin: dt.date) -> DemandModel:
-    """Learn from the rows of ``daily`` (see ``daily_units``) before ``origin``. A day without a row sold nothing."""
-    past = {day: units for day, units in chain.items() if day < origin}
-    first_day = min(past, default=origin)
-    intercept, weights = 0.0, (0.0, 0.0, 1.0)
-    rehearsal = origin - dt.timedelta(days=HORIZON_DAYS)
-    if first_day < rehearsal:
-        outcome = (_sold_between(rehearsal, origin) / HORIZON_DAYS).alias("label")
-        # Counts vary in proportion to their level, so busy pairs are weighed down to keep them from deciding alone.
-        inputs = named(features=array_to_vector(F.array(*RATE_DAYS)), weight=1 / (1 + F.col("long_rate")))
-        examples = _rates(daily, first_day, rehearsal, outcome).select("label", *inputs).persist()
-        try:
-            if examples.count() >= MINIMUM_PAIRS:
-                learned = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(examples)
-                intercept, weights = learned.intercept, tuple(map(float, learned.coefficients))
-        finally:
-            examples.unpersist()
-    return DemandModel(first_day, origin, intercept, weights, _weekday_factors(past))
-
-
-def _sold_between(start: dt.date, end: dt.date) -> Column:
-    day = F.col("transaction_date")
-    return F.sum(F.when((day >= start) & (day < end), F.col("sold")).otherwise(0))
-
-
-def _rates(daily: DataFrame, first_day: dt.date, origin: dt.date, *also: Column) -> DataFrame:
-    spans = {rate: max(min(days, (origin - first_day).days), 1) for rate, days in RATE_DAYS.items()}
-    rates = {rate: _sold_between(origin - dt.timedelta(days=span), origin) / span for rate, span in spans.items()}
-    pairs = daily.groupBy(*PAIR).agg(F.min("transaction_date").alias("first_sale"), *named(**rates), *also)
-    return pairs.where(F.col("first_sale") < origin)
-
-
-def _weekday_factors(chain: dict[dt.date, int]) -> tuple[float, ...]:
-    by_weekday = [[units for day, units in chain.items() if day.weekday() == weekday] for weekday in range(7)]
-    if not all(by_weekday):
-        return (1.0,) * 7
-    means = [sum(units) / len(units) for units in by_weekday]
-    return tuple(7 * mean / sum(means) for mean in means)
+class SalesHistory:
+    """Units ``sold`` per store, product and ``day``. Days are numbered from 1970; one without a row sold nothing."""
+
+    daily: DataFrame
+    # The whole chain's units: one number for each day of the calendar.
+    chain: dict[int, int]
+
+    @classmethod
+    def of(cls, sales_silver: DataFrame) -> SalesHistory:
+        daily = materialize(daily_units(sales_silver)).withColumn("day", F.unix_date("transaction_date"))
+        return cls(daily, dict(daily.groupBy("day").agg(F.sum("sold")).collect()))
+
+    @property
+    def end(self) -> int:
+        """The day after the last sale."""
+        return max(self.chain, default=0) + 1
+
+    def rates(self, origin: int, *also: Column) -> DataFrame:
+        """Per pair that sold before ``origin``, its rates up to then and further aggregates."""
+        known_days = max(origin - min(self.chain, default=origin), 1)
+        spans = {rate: min(days, known_days) for rate, days in RATE_DAYS.items()}
+        rates = {rate: _sold(origin - span, span) / span for rate, span in spans.items()}
+        pairs = self.daily.groupBy(*PAIR).agg(F.min("day").alias("first_sale"), *named(**rates), *also)
+        return pairs.where(F.col("first_sale") < origin)
+
+    def weekly_pattern(self, origin: int) -> list[float]:
+        """How busy each of the seven weekdays from ``origin`` on has been before it. Their mean is 1."""
+        past = {day - origin: units for day, units in self.chain.items() if day < origin}
+        by_weekday = [[units for day, units in past.items() if day % 7 == weekday] for weekday in range(7)]
+        if not all(by_weekday):
+            return [1.0] * 7
+        means = [sum(units) / len(units) for units in by_weekday]
+        return [7 * mean / sum(means) for mean in means]
+
+
+def _sold(first_day: int, days: int = 1) -> Column:
+    return F.sum(F.when(F.col("day").between(first_day, first_day + days - 1), F.col("sold")).otherwise(0))
+
+
+def forecast_levels(history: SalesHistory, origin: int, *also: Column) -> DataFrame:
+    """:meth:`SalesHistory.rates` with ``level``, the units per day to expect in the week from ``origin`` on."""
+    intercept, weights = _learn_blend(history, origin)
+    blend = sum((weight * F.col(rate) for weight, rate in zip(weights, RATE_DAYS)), F.lit(intercept))
+    return history.rates(origin, *also).withColumn("level", F.greatest(blend, F.lit(0.0)))
+
+
+def _learn_blend(history: SalesHistory, origin: int) -> tuple[float, list[float]]:
+    """The intercept and the weights of the rates that best foretold the week before ``origin``."""
+    rehearsal = origin - HORIZON_DAYS
+    outcome = (_sold(rehearsal, HORIZON_DAYS) / HORIZON_DAYS).alias("label")
+    # Counts vary in proportion to their level, so busy pairs are weighed down to keep them from deciding alone.
+    inputs = named(features=array_to_vector(F.array(*RATE_DAYS)), weight=1 / (1 + F.col("long_rate")))
+    examples = materialize(history.rates(rehearsal, outcome).select("label", *RATE_DAYS))
+    if examples.count() < MINIMUM_PAIRS:
+        return 0.0, [0.0, 0.0, 1.0]
+    learner = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+    model = learner.fit(examples.select("label", *inputs))
+    return model.intercept, model.coefficients.toArray().tolist()
 
 
 def backtest(sales_silver: DataFrame) -> DataFrame:
     """Forecast the last week of sales from the earlier ones, beside what sold then and a week before."""
-    daily = materialize(daily_units(sales_silver))
-    chain = chain_units(daily)
-    week = dt.timedelta(days=HORIZON_DAYS)
-    origin = max(chain, default=dt.date.today()) - week + dt.timedelta(days=1)
-    model = fit(daily, chain, origin)
-
-    def units(day: dt.date) -> Column:
-        return _sold_between(day, day + dt.timedelta(days=1))
-
-    days = [origin + dt.timedelta(days=offset) for offset in range(HORIZON_DAYS)]
-    known = [
-        F.struct(*named(forecast_date=F.lit(day), actual_units=units(day), naive_units=units(day - week)))
-        for day in days
+    history = SalesHistory.of(sales_silver)
+    origin = history.end - HORIZON_DAYS
+    week = [
+        F.struct(*named(day=F.lit(day), factor=F.lit(factor), actual_units=_sold(day), naive_units=_sold(day - 7)))
+        for day, factor in enumerate(history.weekly_pattern(origin), origin)
     ]
-    return (
-        model.levels(daily, F.array(*known).alias("known"))
-        .select(*PAIR, F.inline("known"), "level")
-        .withColumn("forecast_units", model.units_on(F.col("forecast_date")))
-        .drop("level")
+    days = forecast_levels(history, origin, F.array(*week).alias("week")).select(*PAIR, "level", F.inline("week"))
+    return days.select(
+        *PAIR,
+        F.date_from_unix_date("day").alias("forecast_date"),
+        "actual_units",
+        "naive_units",
+        (F.col("level") * F.col("factor")).alias("forecast_units"),
     )

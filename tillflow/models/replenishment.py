@@ -6,20 +6,19 @@ the demand over the supplier's lead time, the store is topped up to that point p
 
 from __future__ import annotations
 
-import datetime as dt
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.feeds.orders import PLACEHOLDER_ID, THRESHOLD_MULTIPLE
+from tillflow.functions import named
 from tillflow.functions.schema import conform
 from tillflow.jobs.order_matching import GRACE_DAYS
 from tillflow.master.lookups import MasterData
-from tillflow.models import demand
-from tillflow.models.demand import HORIZON_DAYS, PAIR
+from tillflow.models.demand import HORIZON_DAYS, PAIR, SalesHistory, forecast_levels
 from tillflow.operators.joins import lookup, union_all
-from tillflow.reports.sales import daily_units
-from tillflow.session import materialize
+from tillflow.session import in_parallel, materialize
 from tillflow.sources import schemas
 
 MODEL_VERSION = "1.0"
@@ -38,13 +37,12 @@ def propose_orders(
     sales_silver: DataFrame, deliveries_silver: DataFrame, statuses: DataFrame, master: MasterData
 ) -> DataFrame:
     """The orders for the day after the last sale. ``statuses`` are the earlier orders as matched with deliveries."""
-    daily, statuses = materialize(daily_units(sales_silver)), materialize(statuses)
-    chain = demand.chain_units(daily)
-    order_date = max(chain, default=dt.date.today()) + dt.timedelta(days=1)
-    model = demand.fit(daily, chain, order_date)
-
-    supply = _supply(deliveries_silver, statuses, order_date)
-    pairs = master.with_threshold(model.levels(daily, F.sum("sold").alias("sold")).join(supply, list(PAIR), "left"))
+    history, statuses = in_parallel(
+        statuses.sparkSession, partial(SalesHistory.of, sales_silver), partial(materialize, statuses)
+    )
+    order_date = F.date_from_unix_date(F.lit(history.end))
+    demand = forecast_levels(history, history.end, F.sum("sold").alias("sold"))
+    pairs = master.with_threshold(demand.join(_supply(deliveries_silver, statuses, order_date), list(PAIR), "left"))
     lines = _order_lines(lookup(pairs, _orderable(master, statuses), ["product_id"], "inner"), order_date)
     return _nest(materialize(lines), order_date)
 
@@ -57,7 +55,7 @@ def _orderable(master: MasterData, statuses: DataFrame) -> DataFrame:
     return master.products.where(F.col("product_id") != PLACEHOLDER_ID).join(terms, "product_id")
 
 
-def _supply(deliveries_silver: DataFrame, statuses: DataFrame, order_date: dt.date) -> DataFrame:
+def _supply(deliveries_silver: DataFrame, statuses: DataFrame, order_date: Column) -> DataFrame:
     """Per store and product, the units ever ``delivered`` and those ``on_order`` that may still come."""
     deadline = F.date_add("expected_delivery_date", GRACE_DAYS)
     awaited = statuses.where((F.col("status") == "MISSING") & (deadline >= order_date))
@@ -78,7 +76,7 @@ def _whole(units: Column) -> Column:
     return F.least(F.ceil(units), F.lit(_LARGEST_INT)).cast("int")
 
 
-def _order_lines(pairs: DataFrame, order_date: dt.date) -> DataFrame:
+def _order_lines(pairs: DataFrame, order_date: Column) -> DataFrame:
     """The pairs that need ordering, each with its order ``line``."""
     level, lead_demand = F.col("level"), F.col("level") * F.col("lead_days")
     stock = F.greatest(F.zeroifnull("delivered") - F.col("sold"), F.lit(0.0))
@@ -107,7 +105,7 @@ def _order_lines(pairs: DataFrame, order_date: dt.date) -> DataFrame:
         "recommended_quantity": F.col("quantity"),
         "unit_cost": F.col("supplier_price"),
         "total_cost": F.round(F.col("quantity") * F.col("supplier_price"), 2),
-        "expected_delivery_date": F.date_add(F.lit(order_date), "lead_days"),
+        "expected_delivery_date": F.date_add(order_date, "lead_days"),
         "priority": priority,
         "historical_metrics": _struct(
             avg_daily_sales=F.round("long_rate", 3),
@@ -119,10 +117,10 @@ def _order_lines(pairs: DataFrame, order_date: dt.date) -> DataFrame:
 
 
 def _struct(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.struct(*named(**fields))
 
 
-def _nest(lines: DataFrame, order_date: dt.date) -> DataFrame:
+def _nest(lines: DataFrame, order_date: Column) -> DataFrame:
     route = ["supplier_id", "store_id"]
     parts = lines.groupBy(*route).agg(F.ceil(F.count("*") / LINES_PER_ORDER).alias("parts"))
     part = (F.pmod(F.xxhash64("line.product_id"), "parts") + 1).alias("part")
@@ -141,13 +139,12 @@ def _nest(lines: DataFrame, order_date: dt.date) -> DataFrame:
     def numbered(line: Column, index: Column) -> Column:
         return F.struct(index + 1, *(line[name] for name in lines.schema["line"].dataType.fieldNames()))
 
-    day = F.lit(order_date)
     nested = orders.withColumns(
         {
-            "order_id": F.concat_ws("-", F.lit(f"{order_date:%Y%m%d}"), *route, "part"),
-            "generated_date_time": day.cast("timestamp_ntz"),
-            "order_date": day,
-            "model_metadata": F.struct(F.lit(MODEL_VERSION), F.lit(MODEL_TYPE), F.date_sub(day, 1), "confidence"),
+            "order_id": F.concat_ws("-", F.date_format(order_date, "yyyyMMdd"), *route, "part"),
+            "generated_date_time": order_date.cast("timestamp_ntz"),
+            "order_date": order_date,
+            "model_metadata": F.struct(F.lit(MODEL_VERSION), F.lit(MODEL_TYPE), order_date - 1, "confidence"),
             "line_items": F.transform("lines", numbered),
         }
     )

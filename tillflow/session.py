@@ -25,6 +25,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FEW_SPLITS = 4
+_MOST_THREADS = 16
+
 
 def build_session(app_name: str = "tillflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; master and sizing come from ``settings`` or spark-submit."""
@@ -58,17 +61,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files out to all cores before costly parsing; larger scans stay as they are.
+    """Deal a scan of a few megabytes out to all cores before costly parsing; larger scans stay as they are.
 
-    Rows are dealt by their first column, which should be an id. Unlike dealing in turn, that needs no sort.
+    Rows are dealt by their first column, which should be an id. Unlike dealing in turn that needs no
+    sort, and so little data cannot hold a key that is too hot for one task.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, scan.columns[0]) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    is_small = scan.rdd.getNumPartitions() <= _FEW_SPLITS < cores
+    return scan.repartition(cores, scan.columns[0]) if is_small else scan
 
 
 def in_parallel(spark: SparkSession, *tasks: Callable[[], object]) -> list:
-    """Submit independent Spark actions side by side. All run to their end, then the first failure is raised."""
-    with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
+    """Run independent actions side by side. All run to their end, then the first failure is raised."""
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(_MOST_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 16
+
 
 class Files:
     """Hadoop file system calls on paths given as text."""
@@ -55,5 +60,10 @@ class Files:
             for name in self.children(source):
                 self.move(f"{source}/{name}", f"{target}/{name}")
 
+    def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        """Make independent moves side by side, since each waits for a remote file system."""
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(lambda move: self.move(*move), moves))
+
     def remove(self, folder: str) -> None:
         self._fs.delete(self._path(folder), True)

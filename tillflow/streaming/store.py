@@ -30,6 +30,8 @@ from tillflow.streaming.tables import Table
 log = logging.getLogger(__name__)
 
 _RETIRE, _PUBLISH = "retire", "publish"
+# In place of a partition's name, the table's own folder.
+_WHOLE_TABLE = ""
 
 
 class UnfinishedCommitError(RuntimeError):
@@ -105,8 +107,8 @@ class Store:
 
     def _make_moves(self, plan: str, phase: str, then: str) -> None:
         if self.files.exists(plan):
-            for source, target in json.loads(self.files.read_text(plan))[phase]:
-                self.files.move(f"{self.path}/{source}", f"{self.path}/{target}")
+            moves = json.loads(self.files.read_text(plan))[phase]
+            self.files.move_all([(f"{self.path}/{source}", f"{self.path}/{target}") for source, target in moves])
             self.files.move(plan, then)
 
 
@@ -155,7 +157,7 @@ class Commit:
 
     def append(self, table: Table, rows: DataFrame) -> Staged:
         staged = self._stage(table, rows)
-        self._publish(staged)
+        self._publish(staged, staged.partitions() if self.store.keeps(table) else [_WHOLE_TABLE])
         return staged
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> Staged:
@@ -169,14 +171,14 @@ class Commit:
         ``merge(stored, changes)`` gives the new rows of those partitions. Where a partition is new,
         the changes are taken as they are, so they must already be in the table's final form.
         """
+        if not self.store.keeps(table):
+            self.append(table, changes)
+            return
         staged = self._stage(table, changes)
-        existing = set(self.store.partitions(table))
-        touched = set(staged.partitions()) if existing else set()
-        if shared := sorted(touched & existing):
+        touched = staged.partitions()
+        if shared := self._existing(table, touched):
             self.replace(table, merge(self.stored(table, shared), staged.read(shared)), shared)
-            self._publish(staged, touched - existing)
-        else:
-            self._publish(staged)
+        self._publish(staged, set(touched).difference(shared))
 
     def _existing(self, table: Table, partitions: Collection[str] | None) -> list[str]:
         existing = self.store.partitions(table)
@@ -187,7 +189,7 @@ class Commit:
         table.write(rows, staged.path)
         return staged
 
-    def _publish(self, staged: Staged, partitions: Collection[str] = ("",)) -> None:
+    def _publish(self, staged: Staged, partitions: Collection[str]) -> None:
         source = staged.path.removeprefix(f"{self.store.path}/")
         self.moves[_PUBLISH] += [(_join(source, each), _join(staged.table.name, each)) for each in partitions]
 
@@ -197,10 +199,10 @@ class Commit:
 
 
 def _partitions(files: Files, table: Table, path: str) -> list[str]:
-    """An unpartitioned table counts as one partition with an empty name."""
+    """An unpartitioned table counts as one partition."""
     if table.partition:
         return files.children(path)
-    return [""] if files.exists(path) else []
+    return [_WHOLE_TABLE] if files.exists(path) else []
 
 
 def _join(folder: str, partition: str) -> str:
