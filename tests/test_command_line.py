@@ -159,7 +159,7 @@ def test_the_example_settings_take_their_secrets_from_the_environment(monkeypatc
 
 @pytest.mark.parametrize(
     "text, complaint",
-    [('tables = "t"', "warehouse"), ('warehouse = "w"\nlanding = "l"', "uploads and database"), ("tabels = 1", "tabels")],
+    [('tables = "t"', "warehouse"), ('warehouse = "w"\nlanding = "l"', "uploads and database"), ("typo = 1", "typo")],
 )
 def test_incomplete_settings_are_refused(tmp_path, text, complaint):
     put(tmp_path / "settings.toml", text)

@@ -54,8 +54,8 @@ def test_decimal_numbers(spark):
 
 
 def test_headers_are_cleaned(spark):
-    headers = {" Product ID\n": "Product_ID", "Price (GBP)": "Price_GBP", "Start\nDate": "StartDate", "{a}=b;\tc": "abc"}
-    assert_maps(spark, text.clean_header, headers)
+    headers = {" Product ID\n": "Product_ID", "Price (GBP)": "Price_GBP", "Start\nDate": "StartDate"}
+    assert_maps(spark, text.clean_header, {**headers, "{a}=b;\tc": "abc"})
 
 
 def test_folder_dates(spark):

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 
 from tests.builders import write_tables
 from tests.compare import assert_matches_sql
 from tests.odd_tables import odd_tables
 from tests.side_by_side import start_cases
-from tillflow.plans import deliveries, forecasts, landing, master, operations, orders, sales, stock
+from tillflow.plans import operations
+from tillflow.plans.catalog import QUERIES
 from tillflow.plans.expected_sql import SQL_FOLDER
 from tillflow.sources.schemas import TABLES
 
-QUERIES = {
-    name: query
-    for module in (landing, master, sales, deliveries, orders, stock, operations, forecasts)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and (SQL_FOLDER / f"{name}.sql").exists()
-}
+WITH_SQL = [name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").exists()]
 
 
 @pytest.fixture(scope="module")
@@ -38,11 +32,11 @@ def test_a_refresh_of_empty_tables_writes_empty_tables(spark, tmp_path):
     assert [row.row_count for row in counts] == [0] * 24
 
 
-@pytest.mark.parametrize("case", QUERIES)
+@pytest.mark.parametrize("case", WITH_SQL)
 def test_on_odd_tables(on_odd_tables, case):
     on_odd_tables[case].result()
 
 
-@pytest.mark.parametrize("case", QUERIES)
+@pytest.mark.parametrize("case", WITH_SQL)
 def test_on_typical_tables(on_typical_tables, case):
     on_typical_tables[case].result()

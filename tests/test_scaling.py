@@ -62,6 +62,12 @@ def test_all_rules_of_a_feed_take_one_scan_and_force_no_broadcast(spark, small_d
     assert "Broadcast" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("feed", FEEDS.values(), ids=FEEDS)
+def test_small_master_data_is_broadcast_so_that_lines_are_not_shuffled(spark, small_dir, plan_of, feed):
+    plan = plan_of(Dataset(spark, small_dir).checked(feed))
+    assert "LeftOuter, BuildRight" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_basket_is_parsed_once_on_its_way_to_gold(spark, small_dir, plan_of):
     assert plan_of(Dataset(spark, small_dir).gold(SALES)).count("from_json") == 1
 

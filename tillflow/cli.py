@@ -7,15 +7,18 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from tillflow.config import ConfigError, Environment
 from tillflow.feeds import FEEDS
 from tillflow.jobs.replay import REPLAYS
 from tillflow.jobs.stock import PROCESSES, MissingMarkError
 from tillflow.master.dimensions import DIMENSIONS
+from tillflow.plans.catalog import QUERIES
 from tillflow.session import build_session
 from tillflow.streaming.flows import StreamJob
 from tillflow.streaming.store import UnfinishedCommitError
-from tillflow.warehouse import MissingMasterError, Warehouse
+from tillflow.warehouse import MissingMasterError
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -24,9 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillflow").setLevel(logging.INFO)
     try:
-        environment = Environment.load(arguments.config)
-        spark = build_session(f"tillflow {arguments.command}", environment.spark)
-        _run(environment.open(spark), arguments)
+        _run(Environment.load(arguments.config), arguments)
     except (ConfigError, MissingMarkError, MissingMasterError, UnfinishedCommitError) as problem:
         parser.exit(1, f"tillflow: {problem}\n")
 
@@ -40,6 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     every.add_argument("--every", help="keep running, and look for input at this interval, such as '5 minutes'")
     day = argparse.ArgumentParser(add_help=False)
     day.add_argument("--day", type=dt.date.fromisoformat, help="only this day (yyyy-mm-dd) rather than all")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    result.add_argument("--output", help="write the whole result to this new Parquet folder instead")
 
     def command(name: str, purpose: str, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         return commands.add_parser(name, help=purpose, description=purpose, parents=options)
@@ -62,14 +66,17 @@ def _parser() -> argparse.ArgumentParser:
     command("inventory", "keep the stock on hand per store and product", every)
     command("matching", "keep whether each ordered item came on time, late or not at all", every)
     command("tables", "list the tables that sql can read")
-    sql = command("sql", "show the result of a SQL statement over the warehouse's tables")
+    sql = command("sql", "run a SQL statement over the warehouse's tables", result)
     sql.add_argument("statement")
     sql.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="fills :NAME")
-    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    command("queries", "list the ready-made queries")
+    query = command("query", "run a ready-made query over the folder of input tables", result)
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
     return parser
 
 
-def _run(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+def _run(environment: Environment, arguments: argparse.Namespace) -> None:
+    warehouse = environment.open(build_session(f"tillflow {arguments.command}", environment.spark))
     match arguments.command:
         case "refresh":
             warehouse.refresh()
@@ -96,7 +103,20 @@ def _run(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
         case "tables":
             print("\n".join(warehouse.table_names()))
         case "sql":
-            warehouse.sql(arguments.statement, **dict(arguments.set)).show(arguments.rows, truncate=False)
+            _deliver(warehouse.sql(arguments.statement, **dict(arguments.set)), arguments)
+        case "queries":
+            print("\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items()))
+        case "query":
+            if environment.tables is None:
+                raise ConfigError("ready-made queries read the folder named by tables, which is not set")
+            _deliver(QUERIES[arguments.name](warehouse.spark, environment.tables), arguments)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(arguments.rows, truncate=False)
 
 
 def _stream(job: StreamJob, every: str | None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.master.dimensions import PRODUCTS
 from tillflow.operators.intervals import as_of
-from tillflow.operators.joins import lookup
+from tillflow.operators.joins import lookup, union_all
 
 # How far a unit cost may lie from the agreed supplier price.
 PRICE_TOLERANCE = 0.01
@@ -38,35 +38,42 @@ class MasterData:
 
     def with_product(self, lines: DataFrame) -> DataFrame:
         """Add ``product_known`` and the struct ``product``."""
-        return _flag_known(lookup(lines, self._products(), ["product_id"]))
+        return _flag_known(lookup(lines, _nest_details(self._listed()), ["product_id"]))
 
     def with_product_and_price(self, lines: DataFrame) -> DataFrame:
         """Also add ``supplier_price``: the agreed cost if the line names the product's supplier, else null."""
-        # Both sets are keyed by product, so joining them first sends the lines through one join instead of two.
-        catalogue = self._products().join(self._terms(), "product_id", "full")
+        # Both sets are keyed by product, so merging them first sends the lines through one join instead of two.
+        # They are stacked rather than joined, because the planner takes a join to be as large as the product of
+        # its sides, and would then never broadcast the result.
+        both = union_all(self._listed(), self._terms())
+        fields = [F.first(name, ignorenulls=True).alias(name) for name in both.columns if name != "product_id"]
+        catalogue = _nest_details(both.groupBy("product_id").agg(*fields))
         return _own_supplier_price(_flag_known(lookup(lines, catalogue, ["product_id"])))
 
     def with_threshold(self, lines: DataFrame) -> DataFrame:
         """Add ``threshold_quantity``."""
         return lookup(lines, greatest_thresholds(self.thresholds), ["product_id", "store_id"])
 
-    def _products(self, *carried: str) -> DataFrame:
-        details = F.struct(*PRODUCTS.values).alias("product")
-        return self.products.select("product_id", details, F.lit(True).alias("product_known"), *carried)
+    def _listed(self) -> DataFrame:
+        return self.products.withColumn("product_known", F.lit(True))
 
-    def _terms(self, *carried: str) -> DataFrame:
-        supplier = F.col("supplier_id").alias("agreed_supplier_id")
-        return self.costs.select("product_id", supplier, "supplier_price", *carried)
+    def _terms(self) -> DataFrame:
+        return self.costs.withColumnRenamed("supplier_id", "agreed_supplier_id")
 
 
 class MasterDataAtLoad(MasterData):
     """Master data as it was known when each line was loaded; ``products`` and ``costs`` are known histories."""
 
     def with_product(self, lines: DataFrame) -> DataFrame:
-        return _flag_known(_at_load(lines, self._products("start_at", "end_at")))
+        return _flag_known(_at_load(lines, _nest_details(self._listed())))
 
     def with_product_and_price(self, lines: DataFrame) -> DataFrame:
-        return _own_supplier_price(_at_load(self.with_product(lines), self._terms("start_at", "end_at")))
+        return _own_supplier_price(_at_load(self.with_product(lines), self._terms()))
+
+
+def _nest_details(products: DataFrame) -> DataFrame:
+    """Put the details in a struct, as the feeds have columns of the same names."""
+    return products.withColumn("product", F.struct(*PRODUCTS.values)).drop(*PRODUCTS.values)
 
 
 def _at_load(lines: DataFrame, versions: DataFrame) -> DataFrame:

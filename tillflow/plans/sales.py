@@ -76,6 +76,13 @@ def sales_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).run(sales_streams.dedup_job, SALES).read(sales_streams.UNIQUE_SALES)
 
 
+def sales_duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much repeated and resent transactions overstate each store's day in gold."""
+    data = Dataset(spark, data_dir)
+    unique = sales_streams.without_copies(data.table(SALES.source_name))
+    return quality.duplicate_impact(SALES.check(SALES.bronze(unique), data.master(SALES)))
+
+
 def sales_load_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted sales per hour of arrival."""
     data = Dataset(spark, data_dir)

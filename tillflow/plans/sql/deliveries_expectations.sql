@@ -1,6 +1,8 @@
 SELECT rule_name,
-       count(*) FILTER (NOT in_silver) AS rows_checked, count(*) FILTER (NOT in_silver AND passed IS NOT TRUE) AS rows_failed,
-       count(*) FILTER (in_silver) AS silver_checked, count(*) FILTER (in_silver AND passed IS NOT TRUE) AS silver_failed
+       count(*) FILTER (NOT in_silver) AS rows_checked,
+       count(*) FILTER (NOT in_silver AND passed IS NOT TRUE) AS rows_failed,
+       count(*) FILTER (in_silver) AS silver_checked,
+       count(*) FILTER (in_silver AND passed IS NOT TRUE) AS silver_failed
 FROM (SELECT in_silver, unnest([
           {rule_name: 'valid_receipt_id', passed: receipt_id IS NOT NULL},
           {rule_name: 'valid_product', passed: product_id IS NOT NULL},

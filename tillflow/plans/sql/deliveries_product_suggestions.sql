@@ -6,7 +6,8 @@ WITH unknown AS (
     SELECT DISTINCT u.supplier_id, u.product_name, p.product_id AS suggested_product_id,
            translate(trim(u.product_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS sought,
            translate(trim(p.product_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS listed
-    FROM unknown u JOIN current_supplier_costs c USING (supplier_id) JOIN current_products p ON p.product_id = c.product_id
+    FROM unknown u JOIN current_supplier_costs c USING (supplier_id)
+    JOIN current_products p ON p.product_id = c.product_id
     WHERE abs(length(sought) - length(listed)) <= 3
 ), closest AS (
     SELECT supplier_id, product_name, suggested_product_id, distance

@@ -1,4 +1,5 @@
-SELECT feed, source_file, count(*) FILTER (layer = 'bronze') AS raw_rows, count(*) FILTER (layer = 'lines') AS line_rows,
+SELECT feed, source_file, count(*) FILTER (layer = 'bronze') AS raw_rows,
+       count(*) FILTER (layer = 'lines') AS line_rows,
        count(*) FILTER (layer = 'silver') AS silver_rows, count(*) FILTER (layer = 'quarantine') AS quarantine_rows,
        min(load_timestamp) AS load_timestamp
 FROM (SELECT 'sales' AS feed, 'bronze' AS layer, source_file, load_timestamp FROM sales_bronze

@@ -4,7 +4,8 @@ SELECT model_version, date_trunc('week', order_date)::DATE AS week_start, count(
        sum(abs(forecast - actual)) / nullif(sum(actual), 0) AS weighted_error
 FROM (SELECT model_version, order_date, forecast,
              (SELECT coalesce(sum(sold), 0) FROM daily_units_sold s
-              WHERE s.store_id = f.store_id AND s.product_id = f.product_id AND s.stock_date - f.order_date BETWEEN 0 AND 6) AS actual
+              WHERE s.store_id = f.store_id AND s.product_id = f.product_id AND s.stock_date - f.order_date BETWEEN 0
+                  AND 6) AS actual
       FROM (SELECT model_version, order_date, line.store_id, line.product_id, line.forecasted_demand AS forecast
             FROM (SELECT model_metadata.model_version, order_date, unnest(line_items) AS line FROM supplier_orders)) f
       WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND forecast IS NOT NULL

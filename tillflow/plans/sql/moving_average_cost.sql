@@ -15,5 +15,6 @@ WITH RECURSIVE days AS MATERIALIZED (
                 ELSE (c.stock * c.average_cost + worth) / (c.stock + shipped) END
     FROM closings c JOIN days d ON d.store_id = c.store_id AND d.product_id = c.product_id AND d.step = c.step + 1
 )
-SELECT store_id, product_id, stock_date, sold, round(stock, 6) AS stock, average_cost, sold * average_cost AS cost_of_sales
+SELECT store_id, product_id, stock_date, sold, round(stock, 6) AS stock, average_cost,
+       sold * average_cost AS cost_of_sales
 FROM closings

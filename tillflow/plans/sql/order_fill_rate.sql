@@ -7,5 +7,6 @@ FROM (SELECT supplier_id, store_id, product_id, date_trunc('week', expected_deli
       FROM orders_silver GROUP BY ALL)
 FULL JOIN (SELECT supplier_id, store_id, product_id, date_trunc('week', shipment_day)::DATE AS week_start,
                   sum(quantity_shipped) AS delivered
-           FROM dated_deliveries WHERE shipment_day IS NOT NULL GROUP BY ALL) USING (supplier_id, store_id, product_id, week_start)
+           FROM dated_deliveries
+           WHERE shipment_day IS NOT NULL GROUP BY ALL) USING (supplier_id, store_id, product_id, week_start)
 GROUP BY 1, 2

@@ -12,7 +12,8 @@ FROM (
                       if(abs(unit_cost - supplier_price) > 0.01::DOUBLE, 'PRICE_MISMATCH', NULL),
                       if(unit_cost < 0, 'NEGATIVE_UNIT_PRICE', NULL),
                       if(abs(unit_cost - supplier_price) <= 0.01::DOUBLE AND unit_cost >= 0
-                         AND recommended_quantity > 3 * threshold_quantity::BIGINT, 'EXCEEDS_THRESHOLD', NULL)]) AS invalidation_type
+                         AND recommended_quantity > 3 * threshold_quantity::BIGINT, 'EXCEEDS_THRESHOLD',
+                         NULL)]) AS invalidation_type
     FROM screened_order_lines WHERE stopped_at IS NULL
 )
 JOIN (VALUES ('MISSING_ITEMS', 'LineItems array null/empty'),

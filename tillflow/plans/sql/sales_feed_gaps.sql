@@ -1,5 +1,6 @@
 WITH active AS (
-    SELECT DISTINCT store_id, transaction_date AS day FROM sales_bronze WHERE store_id IS NOT NULL AND transaction_date IS NOT NULL
+    SELECT DISTINCT store_id, transaction_date AS day FROM sales_bronze
+    WHERE store_id IS NOT NULL AND transaction_date IS NOT NULL
 )
 SELECT store_id, day + 1 AS first_day, coalesce(resumed - 1, final_day) AS last_day,
        (last_day - day)::INTEGER AS day_count, resumed IS NULL AS still_open

@@ -20,7 +20,8 @@ FROM (
     SELECT *, 'QUALITY_VIOLATION' AS invalidation_type,
            concat_ws('; ', if(coalesce(product_id, '') = '', 'ProductID null', NULL),
                            if(quantity IS NULL, 'Quantity null', NULL), if(quantity <= 0, 'Quantity <=0', NULL),
-                           if(unit_price IS NULL, 'UnitPrice null', NULL), if(unit_price <= 0, 'UnitPrice <=0', NULL)) AS reason
+                           if(unit_price IS NULL, 'UnitPrice null', NULL),
+                           if(unit_price <= 0, 'UnitPrice <=0', NULL)) AS reason
     FROM sales_basket_lines
 )
 WHERE reason <> ''

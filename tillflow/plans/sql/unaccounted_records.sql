@@ -1,4 +1,5 @@
-SELECT 'sales' AS feed, 'EMPTY_LIST' AS cause, transaction_id AS record_id, store_id, NULL::VARCHAR AS product_id, source_file
+SELECT 'sales' AS feed, 'EMPTY_LIST' AS cause, transaction_id AS record_id, store_id, NULL::VARCHAR AS product_id,
+       source_file
 FROM sales_baskets
 WHERE len(basket) = 0 AND transaction_id || transaction_date_time || store_id || payment_method IS NOT NULL
 UNION ALL

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.feeds import DELIVERIES, SALES, Feed, deliveries
 from tillflow.jobs.inventory import INVENTORY, inventory_job
 from tillflow.jobs.profits import PROFITS, store_profits
-from tillflow.jobs.stock import MOVEMENT_COLUMNS, process_named, stage_movements
+from tillflow.jobs.stock import MOVEMENT_COLUMNS, PROCESSES, overlap_with_stock, process_named, stage_movements
+from tillflow.operators.joins import union_all
 from tillflow.plans.dataset import Dataset
 from tillflow.reports import stock
 from tillflow.sources.side_tables import FolderTable
@@ -30,6 +32,13 @@ def stock_movements_deliveries_job(spark: SparkSession, data_dir: str) -> DataFr
     return _movements(Dataset(spark, data_dir), DELIVERIES)
 
 
+def stock_movement_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of the staged stock movements that was loaded before the mark, and so is in stock already."""
+    data = Dataset(spark, data_dir)
+    marks = data.table("process_watermarks")
+    return union_all(*(overlap_with_stock(data.silver(each.feed), marks, each) for each in PROCESSES.values()))
+
+
 def inventory_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock on hand per store and product, kept from both streams."""
     data = Dataset(spark, data_dir)
@@ -52,13 +61,25 @@ def low_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def fifo_cost_of_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales costed from the oldest deliveries first, whatever their supplier or price."""
     data = Dataset(spark, data_dir)
-    return stock.fifo_cost_of_sales(data.silver(SALES), data.bronze(DELIVERIES).where(deliveries.sound()))
+    return stock.fifo_cost_of_sales(data.silver(SALES), _lots(data))
 
 
 def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock valued day by day at an average cost that every delivery updates."""
     data = Dataset(spark, data_dir)
-    return stock.moving_average_cost(data.silver(SALES), data.bronze(DELIVERIES).where(deliveries.sound()))
+    return stock.moving_average_cost(data.silver(SALES), _lots(data))
+
+
+def expiring_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unsold goods that are past their date on the last day of sales, or will be within two weeks."""
+    data = Dataset(spark, data_dir)
+    today = data.bronze(SALES).agg(F.max("transaction_date")).scalar()
+    return stock.expiring_stock(data.silver(SALES), _lots(data), today)
+
+
+def _lots(data: Dataset) -> DataFrame:
+    """Goods are on the shelf whether or not their price is in dispute, so every sound delivery counts."""
+    return data.bronze(DELIVERIES).where(deliveries.sound())
 
 
 def _movements(data: Dataset, feed: Feed) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.feeds import Feed
+from tillflow.feeds import SALES, Feed
 from tillflow.functions.dates import strict_date
 from tillflow.functions.text import ascii_upper
 from tillflow.master.dimensions import Dimension
@@ -41,6 +41,25 @@ def file_reconciliation(feed: Feed, checked: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_impact(checked_sales: DataFrame) -> DataFrame:
+    """Per store and day, how much of gold comes from repeated and resent transactions.
+
+    It takes the checked lines of deduplicated sales, each with its transaction's number of ``copies``.
+    """
+    copies, amount = F.col("copies"), F.col("total_amount")
+    return (
+        checked_sales.where(SALES.accepted())
+        .groupBy("transaction_date", "store_id")
+        .agg(
+            F.sum(copies).alias("line_count"),
+            F.sum(copies * amount).alias("revenue"),
+            F.sum(copies - 1).alias("repeated_lines"),
+            F.sum((copies - 1) * amount).alias("repeated_revenue"),
+        )
+        .withColumn("repeated_share", F.col("repeated_revenue") / F.col("revenue"))
+    )
+
+
 def target_breaches(health_metrics: Mapping[str, DataFrame]) -> DataFrame:
     """The stretches of consecutive days on which a feed missed its target, from each feed's health metrics."""
     return (

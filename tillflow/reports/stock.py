@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.dates import strict_date
 from tillflow.master.lookups import greatest_thresholds
 from tillflow.operators.joins import union_all
 from tillflow.operators.runs import by_day, spell_id
 from tillflow.reports.sales import daily_units
 
 PAIR = ("store_id", "product_id")
+EXPIRY_WARNING_DAYS = 14
 
 
 def _daily_movements(sales_silver: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -96,6 +98,29 @@ def fifo_cost_of_sales(sales_silver: DataFrame, lots: DataFrame) -> DataFrame:
     )
 
 
+def expiring_stock(sales_silver: DataFrame, lots: DataFrame, today: Column) -> DataFrame:
+    """Per store, product and expiry date, the units left and their cost if that date is near or past.
+
+    The oldest deliveries are taken to sell first; within a day, those that expire first.
+    """
+    queue = union_all(
+        lots.groupBy(*PAIR, "processing_date", strict_date("expiry_date").alias("expires_on")).agg(
+            F.sum("quantity_shipped").alias("units"),
+            F.sum(F.col("quantity_shipped") * F.col("unit_cost")).alias("cost"),
+        ),
+        # Without a date, all that was sold stands at the front of the queue, as a debt that the lots pay off.
+        sales_silver.groupBy(*PAIR).agg((-F.sum("quantity")).alias("units")),
+    )
+    in_order = Window.partitionBy(*PAIR).orderBy(F.asc_nulls_first("processing_date"), F.asc_nulls_last("expires_on"))
+    unsold = F.round(F.least("units", F.sum("units").over(in_order)), 6)
+    return (
+        queue.withColumns({"unsold": unsold, "days_left": F.datediff("expires_on", today)})
+        .where((F.col("unsold") > 0) & (F.col("days_left") <= EXPIRY_WARNING_DAYS))
+        .groupBy(*PAIR, "expires_on", "days_left")
+        .agg(F.sum("unsold").alias("units"), F.expr("sum(unsold * cost / units)").alias("stock_value"))
+    )
+
+
 def moving_average_cost(sales_silver: DataFrame, lots: DataFrame) -> DataFrame:
     """Closing stock and its average cost per day. Stock stops at 0, and a shortfall is not carried forward.
 

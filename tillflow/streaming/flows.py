@@ -20,8 +20,6 @@ _BATCH_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A write by date pays per file rather than per byte, so even a small one gains from all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    # A year of date folders is listed faster than a job to list them is scheduled.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }
 
 # What a stateful stream starts with, unless the session has chosen otherwise.
