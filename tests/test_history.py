@@ -9,9 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.builders import at, frame
+from tests.builders import at, day, frame, product, write_tables
 from tests.compare import assert_same_rows
+from tillflow.jobs.history import history_job, open_versions
+from tillflow.master.dimensions import PRODUCTS
 from tillflow.operators import history, intervals
+from tillflow.sources.tables import DataFolder
 
 CHANGE = "key string, value int, effective timestamp_ntz, staged timestamp_ntz, is_delete boolean"
 VERSION = "key string, value int, start_at timestamp_ntz, end_at timestamp_ntz"
@@ -77,6 +80,20 @@ def test_known_versions_equal_a_replay_in_staging_order(spark, hours):
     assert_same_rows(known, periods(steps))
 
 
+def test_a_batch_rewrites_only_the_months_in_which_versions_differ(spark, tmp_path):
+    def merge(*named: tuple[str, str]):
+        changes = [product(product_name=name, start_date=day(start), ingested_at=at(start)) for name, start in named]
+        updates = DataFolder(write_tables(tmp_path, product_updates=changes))["product_updates"]
+        return history_job(spark, PRODUCTS, updates, f"{tmp_path}/master").run()
+
+    merge(("Tea", "2024-01-01"), ("Chai", "2024-02-10"), ("Mate", "2024-03-10"))
+    merge(("Mate", "2024-04-01"))
+    store = merge(("Matcha", "2024-03-05"))
+    rewritten = [folder.name for folder in tmp_path.glob("master/_replaced/*/history/*")]
+    assert rewritten == ["end_month=2024-03-01"]
+    assert_same_rows(open_versions(store, PRODUCTS).select("product_name"), [("Mate",)])
+
+
 @pytest.fixture(scope="module", params=[100, 1500], ids=["few versions", "a crowded key"])
 def versions(request) -> list[tuple]:
     made = replayed_versions(random_changes(random.Random(7), request.param, hours=3000, values=50))

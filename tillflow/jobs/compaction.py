@@ -29,7 +29,7 @@ def compact(store: Store, table: Table, since: dt.date | None = None) -> None:
 
 def silver_sales_days(store: Store) -> DataFrame:
     """Each day of a sales job's silver table: its lines, stores, products, takings and data files."""
-    file = F.col("_metadata.file_name") if store.keeps(SALES.silver_table) else F.lit(None)
+    file = F.col("_metadata.file_path") if store.partitions(SALES.silver_table) else F.lit(None)
     lines = store.read(SALES.silver_table).withColumn("file", file)
     return lines.groupBy("transaction_date").agg(
         F.count("*").alias("line_count"),

@@ -136,8 +136,3 @@ def dimension_named(name: str) -> Dimension:
     if name not in DIMENSIONS:
         raise ValueError(f"unknown master-data set {name!r}; expected one of {', '.join(DIMENSIONS)}")
     return DIMENSIONS[name]
-
-
-def open_versions(versions: DataFrame) -> DataFrame:
-    """The current rows of a history."""
-    return versions.where("end_at IS NULL").drop("start_at", "end_at")

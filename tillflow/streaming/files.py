@@ -57,8 +57,7 @@ class Files:
             if not self._fs.rename(self._path(source), self._path(target)):
                 raise OSError(f"could not move {source} to {target}")
         elif not self.is_file(source):
-            for name in self.children(source):
-                self.move(f"{source}/{name}", f"{target}/{name}")
+            self.move_all((f"{source}/{name}", f"{target}/{name}") for name in self.children(source))
 
     def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
         """Make independent moves side by side, since each waits for a remote file system."""

@@ -54,21 +54,23 @@ class Store:
         """Whether the table has been written here, if only with no rows."""
         return self.files.exists(self.folder(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's rows; none if it has not been written yet."""
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """A table's rows, or those of the given partitions; none if it has not been written yet."""
         with self._lock:
             if unfinished := self.files.children(f"{self.path}/_commits/open"):
                 raise UnfinishedCommitError(f"{self.path} is in the middle of commit {unfinished[0]}")
-            return table.read(self.spark, self.folder(table)) if self.keeps(table) else table.empty(self.spark)
+            folders = self.partitions(table, partitions)
+        return table.read(self.spark, self.folder(table), folders)
 
     def stream(self, table: Table) -> DataFrame:
         """The rows of a table that is only ever appended to, as a stream."""
         self.files.make_folder(self.folder(table))
         return self.spark.readStream.schema(table.columns).parquet(self.folder(table))
 
-    def partitions(self, table: Table) -> list[str]:
-        """The names of a table's partition folders."""
-        return _partitions(self.files, table, self.folder(table))
+    def partitions(self, table: Table, among: Collection[str] | None = None) -> list[str]:
+        """The names of a table's partition folders, or of those of the given ones that exist."""
+        existing = _partitions(self.files, table, self.folder(table))
+        return existing if among is None else sorted(set(among).intersection(existing))
 
     def commit(
         self, write: Callable[[Commit], object], name: str | None = None, spark: SparkSession | None = None
@@ -140,7 +142,7 @@ class Commit:
 
     def stored(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """What a table, or the given partitions of it, held before this commit."""
-        return table.read(self.spark, self.store.folder(table), self._existing(table, partitions))
+        return table.read(self.spark, self.store.folder(table), self.store.partitions(table, partitions))
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that several tables are made from, until the commit ends."""
@@ -162,7 +164,7 @@ class Commit:
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> Staged:
         """Let ``rows`` take the place of the given partitions, or of the whole table."""
-        self._retire(table, self._existing(table, partitions))
+        self._retire(table, self.store.partitions(table, partitions))
         return self.append(table, rows)
 
     def upsert(self, table: Table, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -176,14 +178,10 @@ class Commit:
             return
         staged = self._stage(table, changes)
         touched = staged.partitions()
-        if shared := self._existing(table, touched):
+        if shared := self.store.partitions(table, touched):
             self.replace(table, merge(self.stored(table, shared), staged.read(shared)), shared)
         self._publish(staged, set(touched).difference(shared))
 
-    def _existing(self, table: Table, partitions: Collection[str] | None) -> list[str]:
-        existing = self.store.partitions(table)
-        return existing if partitions is None else sorted(set(partitions).intersection(existing))
-
     def _stage(self, table: Table, rows: DataFrame) -> Staged:
         staged = Staged(self, table, f"{self.staging}/{table.name}-{uuid.uuid4().hex}")
         table.write(rows, staged.path)

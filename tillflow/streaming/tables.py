@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.schema import column_names, conform
 
-KEY_BUCKETS = 8
-
 
 @dataclass(frozen=True)
 class Partition:
@@ -22,17 +20,19 @@ class Partition:
     data_type: str = "date"
     derive: Callable[[], Column] | None = None
 
+    def value(self) -> Column:
+        return self.derive() if self.derive else F.col(self.column)
+
     def folder(self, day: dt.date) -> str:
         return f"{self.column}={day.isoformat()}"
 
-    def folders_of(self, rows: DataFrame) -> list[str]:
-        """The folders of the days that dated rows fall on. The calendar bounds their number."""
-        return [self.folder(day) for (day,) in rows.select(self.column).distinct().collect()]
-
+    def own_folder(self) -> Column:
+        """The name of the folder that a row with a date belongs in."""
+        return F.concat(F.lit(f"{self.column}="), self.value().cast("string"))
 
-def bucketed(*keys: str) -> Partition:
-    """Folders by a hash of the keys, for tables without a date. A bucket holds as many files as its size needs."""
-    return Partition("bucket", "int", lambda: F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int"))
+    def folders_of(self, rows: DataFrame) -> list[str]:
+        """The folders that rows with a date belong in. The calendar bounds their number."""
+        return [folder for (folder,) in rows.select(self.own_folder()).distinct().collect()]
 
 
 @dataclass(frozen=True)
@@ -52,9 +52,9 @@ class Table:
     def write(self, rows: DataFrame, path: str) -> None:
         """Write ``rows`` to a new folder. Small partitions share a task and large ones are split over several."""
         rows = conform(rows, self.columns)
-        folders = [self.partition.column] if self.partition else []
-        if self.partition and self.partition.derive:
-            rows = rows.withColumn(self.partition.column, self.partition.derive())
+        folders = []
+        if self.partition:
+            folders, rows = [self.partition.column], rows.withColumn(self.partition.column, self.partition.value())
         order = [*folders, *self.cluster_by]
         rows = rows.repartitionByRange(*order) if self.ordered else rows.hint("rebalance", *folders)
         (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*folders).parquet(path)
