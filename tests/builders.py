@@ -140,19 +140,19 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], shared_text: bool = True)
     """An xlsx file of sheets given as rows of text, numbers, booleans, dates, times and None."""
     strings: list[str] = []
 
-    def cell(reference: str, value: object) -> str:
+    def cell(address: str, value: object) -> str:
         if isinstance(value, str):
             text = f'<t xml:space="preserve">{escape(value)}</t>'
             if not shared_text:
-                return f'<c r="{reference}" t="inlineStr"><is>{text}</is></c>'
+                return f'<c r="{address}" t="inlineStr"><is>{text}</is></c>'
             strings.append(f"<si>{text}</si>")
-            return f'<c r="{reference}" t="s"><v>{len(strings) - 1}</v></c>'
+            return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
         if isinstance(value, bool):
-            return f'<c r="{reference}" t="b"><v>{int(value)}</v></c>'
+            return f'<c r="{address}" t="b"><v>{int(value)}</v></c>'
         if isinstance(value, dt.date):
             days = (at(value.isoformat()) - at("1899-12-30")) / dt.timedelta(days=1)
-            return f'<c r="{reference}" s="{1 + isinstance(value, dt.datetime)}"><v>{days}</v></c>'
-        return "" if value is None else f'<c r="{reference}"><v>{value}</v></c>'
+            return f'<c r="{address}" s="{1 + isinstance(value, dt.datetime)}"><v>{days}</v></c>'
+        return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
     def row(number: int, values: Sequence) -> str:
         cells = (cell(f"{chr(ord('A') + column)}{number}", value) for column, value in enumerate(values))

@@ -119,15 +119,32 @@ def test_a_failed_job_stops_those_that_depend_on_it(spark, tmp_path):
     assert not (tmp_path / "warehouse/sales").exists()
 
 
-def test_a_feed_is_not_loaded_before_there_is_master_data(spark, tmp_path, capsys):
+@pytest.fixture
+def only_a_sale(spark, tmp_path) -> str:
+    """The settings of an environment that has one sale and nothing else."""
     tables, zone = write_tables(tmp_path, daily_sales=[sale()]), spark.conf.get("spark.sql.session.timeZone")
     text = f'warehouse = "{tmp_path}/warehouse"\ntables = "{tables}"\nspark."spark.sql.session.timeZone" = "{zone}"'
     put(tmp_path / "settings.toml", text)
+    return str(tmp_path / "settings.toml")
+
+
+def test_a_feed_is_not_loaded_before_there_is_master_data(only_a_sale, capsys):
     with pytest.raises(SystemExit, match="1"):
-        main(["--config", f"{tmp_path}/settings.toml", "feed", "sales"])
+        main(["--config", only_a_sale, "feed", "sales"])
     assert "product_master/history has not been written yet" in capsys.readouterr().err
 
 
+def test_a_query_writes_to_a_new_folder_only(spark, only_a_sale, tmp_path, capsys):
+    main(["queries"])
+    assert "sales_line_items: One row per" in capsys.readouterr().out
+    command = ["--config", only_a_sale, "query", "sales_line_items", "--output", f"{tmp_path}/lines"]
+    main(command)
+    with pytest.raises(SystemExit, match="1"):
+        main(command)
+    assert "already exists" in capsys.readouterr().err
+    assert spark.read.parquet(f"{tmp_path}/lines").first().total_amount == 10
+
+
 def test_a_running_feed_picks_up_new_files_and_new_products(spark, tmp_path):
     tables = write_tables(tmp_path, daily_sales=[sale()], product_updates=[product()])
     warehouse = Environment(f"{tmp_path}/warehouse", tables).open(spark)

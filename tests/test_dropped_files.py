@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -47,6 +48,16 @@ def test_a_landing_folder_gives_the_same_rows_as_a_table_of_its_files(spark, odd
     assert_same_rows(listed, run_sql(odd_dir, refused))
 
 
+def test_a_late_file_with_an_old_date_is_loaded_once(spark, tmp_path):
+    job = bronze_job(Dataset(spark, "unused").stream(SALES, CsvDrops(f"{tmp_path}/in", SALES_CSV)), f"{tmp_path}/out")
+    drop(tmp_path / "in/new.csv", f"{SALES_CSV.header}\nT1")
+    job.run()
+    drop(tmp_path / "in/old.csv", f"{SALES_CSV.header}\nT2")
+    os.utime(tmp_path / "in/old.csv", (1e9, 1e9))
+    job.run()
+    assert_same_rows(job.run().read(SALES.bronze_table).select("transaction_id"), [("T1",), ("T2",)])
+
+
 def test_a_table_of_files_lists_those_that_it_refuses(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     store = data.run(bronze_job, SALES, CsvArchive(data.folder["feed_files"], SALES_CSV))

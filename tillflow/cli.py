@@ -7,6 +7,7 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillflow.config import ConfigError, Environment
@@ -24,17 +25,22 @@ from tillflow.warehouse import MissingMasterError
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
+    if arguments.command == "queries":
+        print("\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items()))
+        return
+    if arguments.config is None:
+        parser.error(f"{arguments.command} needs --config")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillflow").setLevel(logging.INFO)
     try:
         _run(Environment.load(arguments.config), arguments)
-    except (ConfigError, MissingMarkError, MissingMasterError, UnfinishedCommitError) as problem:
+    except (AnalysisException, ConfigError, MissingMarkError, MissingMasterError, UnfinishedCommitError) as problem:
         parser.exit(1, f"tillflow: {problem}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillflow", description="Keeps a retail warehouse up to date.")
-    parser.add_argument("--config", required=True, help="the environment's TOML file")
+    parser.add_argument("--config", help="the environment's TOML file")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     every = argparse.ArgumentParser(add_help=False)
@@ -104,8 +110,6 @@ def _run(environment: Environment, arguments: argparse.Namespace) -> None:
             print("\n".join(warehouse.table_names()))
         case "sql":
             _deliver(warehouse.sql(arguments.statement, **dict(arguments.set)), arguments)
-        case "queries":
-            print("\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items()))
         case "query":
             if environment.tables is None:
                 raise ConfigError("ready-made queries read the folder named by tables, which is not set")

@@ -1,7 +1,7 @@
 """Connected components by alternating large and small stars.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014. Even a long chain folds in
-few rounds, and a node's neighbours are only ever reduced to their minimum, never gathered.
+few passes, and a node's neighbours are only ever reduced to their minimum, never gathered.
 """
 
 from __future__ import annotations

@@ -19,7 +19,9 @@ class Streamable(Protocol):
 
 def file_stream(spark: SparkSession, columns: str | None, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes each file once, those already there included, oldest first."""
-    reader = spark.readStream.schema(columns) if columns else spark.readStream
+    # By default Spark would skip a file that was last modified over a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = reader.schema(columns) if columns else reader
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

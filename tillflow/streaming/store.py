@@ -59,8 +59,7 @@ class Store:
         with self._lock:
             if unfinished := self.files.children(f"{self.path}/_commits/open"):
                 raise UnfinishedCommitError(f"{self.path} is in the middle of commit {unfinished[0]}")
-            folders = self.partitions(table, partitions)
-        return table.read(self.spark, self.folder(table), folders)
+            return _stored(self, self.spark, table, partitions)
 
     def stream(self, table: Table) -> DataFrame:
         """The rows of a table that is only ever appended to, as a stream."""
@@ -142,7 +141,7 @@ class Commit:
 
     def stored(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """What a table, or the given partitions of it, held before this commit."""
-        return table.read(self.spark, self.store.folder(table), self.store.partitions(table, partitions))
+        return _stored(self.store, self.spark, table, partitions)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that several tables are made from, until the commit ends."""
@@ -196,6 +195,11 @@ class Commit:
         self.moves[_RETIRE] += [(folder, f"_replaced/{self.name}/{folder}") for folder in folders]
 
 
+def _stored(store: Store, spark: SparkSession, table: Table, partitions: Collection[str] | None) -> DataFrame:
+    whole = partitions is None and store.keeps(table)
+    return table.read(spark, store.folder(table), None if whole else store.partitions(table, partitions))
+
+
 def _partitions(files: Files, table: Table, path: str) -> list[str]:
     """An unpartitioned table counts as one partition."""
     if table.partition:
