@@ -132,7 +132,7 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
         table.mkdir(parents=True, exist_ok=True)
         # A running stream must not see the file before it is whole.
         pq.write_table(arrow_table(TABLES[name], rows), table / "_arriving")
-        (table / "_arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
+        (table / "_arriving").rename(table / f"{len(list(table.glob('*.parquet')))}.parquet")
     return str(folder)
 
 

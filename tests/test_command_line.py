@@ -103,7 +103,10 @@ def test_a_day_in_an_environment(spark, settings, tmp_path, capsys):
     expect("SELECT product_id, profit FROM daily_profits WHERE profit > 0", ("P1", 10.0), ("P2", 7.0))
     expect("SELECT product_id, delta_quantity FROM stock_movements_sales", ("P1", -2), ("P2", -1))
 
-    run("sheets", "dedup", "inventory", "matching")
+    loaded_on = warehouse.gold(SALES).first().processing_date
+    run("sheets", "dedup", "inventory", "matching", "manifest", f"changes --day {loaded_on}")
+    expect("SELECT origin, count(*) FROM file_manifest GROUP BY 1", ("feed_files", 3), ("master_workbooks", 3))
+    expect("SELECT product_id, change_type FROM gold_changes", ("P1", "insert"), ("P2", "insert"))
     expect("SELECT supplier_id, quantity FROM order_sheets", ("V1", 10))
     expect("SELECT transaction_id, copies FROM unique_sales", ("T1", 1))
     expect("SELECT status FROM order_statuses", ("ON_TIME",))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import basket
@@ -15,12 +16,13 @@ from tests.odd_tables import odd_tables
 from tillflow.feeds import DELIVERIES, ORDERS, SALES
 from tillflow.functions.schema import column_names
 from tillflow.jobs.feed import bronze_job
+from tillflow.jobs.sales_streams import LOAD_WINDOWS, load_windows_job
 from tillflow.plans import landing
 from tillflow.plans.dataset import Dataset
 from tillflow.session import overridden
 from tillflow.sources import schemas
 from tillflow.sources.csv_files import DELIVERIES_CSV, SALES_CSV
-from tillflow.sources.drops import REFUSED_FILES, CsvArchive, CsvDrops, ParquetDrops
+from tillflow.sources.drops import REFUSED_FILES, CsvArchive, CsvDrops, CsvRecords, ParquetDrops
 
 
 def drop(path: Path, text: str) -> None:
@@ -49,8 +51,8 @@ def test_a_landing_folder_gives_the_same_rows_as_a_table_of_its_files(spark, odd
 
 
 def test_a_late_file_with_an_old_date_is_loaded_once(spark, tmp_path):
-    job = bronze_job(Dataset(spark, "unused").stream(SALES, CsvDrops(f"{tmp_path}/in", SALES_CSV)), f"{tmp_path}/out")
     drop(tmp_path / "in/new.csv", f"{SALES_CSV.header}\nT1")
+    job = bronze_job(Dataset(spark, "unused").stream(SALES, CsvDrops(f"{tmp_path}/in", SALES_CSV)), f"{tmp_path}/out")
     job.run()
     drop(tmp_path / "in/old.csv", f"{SALES_CSV.header}\nT2")
     os.utime(tmp_path / "in/old.csv", (1e9, 1e9))
@@ -58,6 +60,18 @@ def test_a_late_file_with_an_old_date_is_loaded_once(spark, tmp_path):
     assert_same_rows(job.run().read(SALES.bronze_table).select("transaction_id"), [("T1",), ("T2",)])
 
 
+def test_a_plain_stream_of_csv_records_can_be_windowed_and_fails_on_a_wrong_header(spark, odd_dir, tmp_path):
+    line = f"T1;2024-10-01 10:00:00;S1;{basket(('P1', 2, 5))};Card"
+    drop(tmp_path / "in/2024-10-01/a.csv", "\N{BYTE ORDER MARK}" + "\r\n".join([SALES_CSV.header, line, "", line]))
+    records, master = CsvRecords(f"{tmp_path}/in", SALES_CSV), Dataset(spark, odd_dir).master
+    job = load_windows_job(spark, records, master, f"{tmp_path}/out")
+    assert_same_rows(job.run().read(LOAD_WINDOWS).select("product_id", "total_amount"), [("P1", 20)])
+
+    drop(tmp_path / "in/2024-10-01/b.csv", ";".join(reversed(SALES_CSV.header.split(";"))) + f"\n{line}")
+    with pytest.raises(StreamingQueryException, match="CSV header does not conform"):
+        job.run()
+
+
 def test_a_table_of_files_lists_those_that_it_refuses(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     store = data.run(bronze_job, SALES, CsvArchive(data.folder["feed_files"], SALES_CSV))

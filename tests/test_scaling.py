@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import os
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.builders import at, sale, write_tables
 from tillflow.feeds import FEEDS, SALES
+from tillflow.jobs.sales_streams import LOAD_WINDOWS, load_windows_job
 from tillflow.operators.joins import lookup
 from tillflow.plans import orders, sales
 from tillflow.plans.dataset import Dataset
 from tillflow.session import materialize, overridden, work_folder
+from tillflow.sources.tables import DataFolder
 from tillflow.streaming.tables import Partition, Table
 
 # These make a few megabytes behave like a large input.
@@ -83,6 +87,21 @@ def test_top_products_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(sales.top_products_by_store(spark, small_dir))
 
 
+def test_closed_hours_leave_the_state_but_stay_in_the_table(spark, odd_dir, tmp_path):
+    for hour in (0, 4, 8, 12):
+        write_tables(tmp_path, daily_sales=[sale(arrived_at=at(f"2024-10-02 {hour:02}:30"))])
+        os.utime(tmp_path / f"daily_sales.parquet/{hour // 4}.parquet", (1e9 + hour, 1e9 + hour))
+    records = DataFolder(str(tmp_path), files_per_batch=1)["daily_sales"]
+    job = load_windows_job(spark, records, Dataset(spark, odd_dir).master, f"{tmp_path}/windows")
+    (query,) = job.start(every="0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    released = [batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress if batch.numInputRows]
+    assert released == [0, 0, 1, 1] and job.store.read(LOAD_WINDOWS).count() == 4
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())

@@ -71,6 +71,8 @@ def _parser() -> argparse.ArgumentParser:
     command("dedup", "keep each sales transaction once, however often it is resent", every)
     command("inventory", "keep the stock on hand per store and product", every)
     command("matching", "keep whether each ordered item came on time, late or not at all", every)
+    command("manifest", "list every dropped file and workbook, and mark the copies", every)
+    command("changes", "log the inserts and updates that each finished day's load made in gold sales", day)
     command("tables", "list the tables that sql can read")
     sql = command("sql", "run a SQL statement over the warehouse's tables", result)
     sql.add_argument("statement")
@@ -106,6 +108,10 @@ def _run(environment: Environment, arguments: argparse.Namespace) -> None:
             _stream(warehouse.inventory_job(), arguments.every)
         case "matching":
             _stream(warehouse.order_matching_job(), arguments.every)
+        case "manifest":
+            _stream(warehouse.manifest_job(), arguments.every)
+        case "changes":
+            warehouse.publish_changes(arguments.day)
         case "tables":
             print("\n".join(warehouse.table_names()))
         case "sql":

@@ -86,7 +86,7 @@ class Environment:
             }
         else:
             thresholds, marks, staging = self._folder["safety_thresholds"], self._folder["process_watermarks"], {}
-        inputs = Inputs(self._feeds(), self._updates(spark), thresholds, marks, uploads, staging)
+        inputs = Inputs(self._feeds(), self._updates(spark), thresholds, marks, uploads, staging, self._files())
         return Warehouse(spark, inputs, self.warehouse)
 
     @property
@@ -103,6 +103,13 @@ class Environment:
             ORDERS.name: ParquetDrops(orders, schemas.ORDER, self.sender_names, self.files_per_batch),
         }
 
+    def _files(self) -> Mapping[str, Streamable]:
+        folders = {"feed_files": self.landing, "master_workbooks": self.uploads}
+        return {
+            origin: UploadFolder(folder, self.files_per_batch) if folder else self._folder[origin]
+            for origin, folder in folders.items()
+        }
+
     def _updates(self, spark: SparkSession) -> Mapping[str, Streamable]:
         """With uploads, change tables are optional: those that exist seed the histories."""
         if self.tables is None:

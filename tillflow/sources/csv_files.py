@@ -28,6 +28,15 @@ class CsvLayout:
     def header(self) -> str:
         return self.separator.join(map(schemas.sender_name, column_names(self.columns)))
 
+    @property
+    def text_columns(self) -> str:
+        """The DDL of the fields as a file has them: under their header names, and all as text."""
+        return ", ".join(f"{name} string" for name in self.header.split(self.separator))
+
+    @property
+    def options(self) -> dict[str, str]:
+        return {"sep": self.separator, "quote": '"', "escape": '"'}
+
     def holds(self, path: str) -> Column:
         """Whether a path lies in this feed's landing folder."""
         return F.col(path).startswith(f"{LANDING_ROOT}/{self.feed}/")
@@ -52,15 +61,14 @@ class CsvLayout:
         are dropped, and text in a number field nulls that field alone. A quote only has meaning
         at the start of a field, which is what lets the sales feed carry bare JSON.
         """
+        record = F.from_csv("line", self.text_columns, self.options)
+        return self.typed(lines.where("line != ''").select(F.inline(F.array(record)), "source_file", "arrived_at"))
+
+    def typed(self, texts: DataFrame) -> DataFrame:
+        """The declared columns from :attr:`text_columns`."""
         fields = parse_columns(self.columns)
-        as_text = ", ".join(f"{field.name} string" for field in fields)
-        record = F.from_csv("line", as_text, {"sep": self.separator, "quote": '"', "escape": '"'})
         numbers = {field.name: decimal_number(field.name) for field in fields if field.dataType == DoubleType()}
-        return (
-            lines.where("line != ''")
-            .select(F.inline(F.array(record)), "source_file", "arrived_at")
-            .withColumns(numbers)
-        )
+        return texts.withColumnsRenamed({schemas.sender_name(name): name for name in fields.names}).withColumns(numbers)
 
 
 SALES_CSV = CsvLayout("daily_sales", ";", schemas.SALE)

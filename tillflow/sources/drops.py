@@ -15,7 +15,7 @@ from tillflow.operators.joins import lookup
 from tillflow.session import spread
 from tillflow.sources import schemas
 from tillflow.sources.csv_files import LINE_END, CsvLayout, check_headers
-from tillflow.sources.tables import ParquetTable, file_stream
+from tillflow.sources.tables import ParquetTable, Streamable, file_stream
 from tillflow.streaming.store import Commit
 from tillflow.streaming.tables import Table
 
@@ -37,9 +37,9 @@ def _lineage() -> list[Column]:
 
 @dataclass(frozen=True)
 class RecordTable:
-    """A table of records that already carry their lineage."""
+    """A stream of records that already carry their lineage."""
 
-    table: ParquetTable
+    table: Streamable
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return self.table.stream(spark)
@@ -118,6 +118,23 @@ class CsvDrops:
         return self.layout.parse(data)
 
 
+@dataclass(frozen=True)
+class CsvRecords:
+    """A folder of CSV files as a plain stream of records, which is what stateful jobs need.
+
+    Unlike :class:`CsvDrops` it cannot set a file aside, so a wrong header fails the stream.
+    """
+
+    path: str
+    layout: CsvLayout
+    files_per_batch: int | None = None
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        reader = file_stream(spark, self.layout.text_columns, self.files_per_batch).options(**self.layout.options)
+        texts = reader.csv(self.path, header=True, enforceSchema=False, recursiveFileLookup=True)
+        return self.layout.typed(texts.select("*", *_lineage()))
+
+
 @dataclass(frozen=True)
 class CsvArchive:
     """A table of whole CSV files, as ``path, arrived_at, content``, which may hold other feeds too."""
