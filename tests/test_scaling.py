@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import at, sale, write_tables
+from tests.builders import at, product, sale, write_tables
 from tillflow.feeds import FEEDS, SALES
 from tillflow.jobs.sales_streams import LOAD_WINDOWS, load_windows_job
-from tillflow.operators.joins import lookup
+from tillflow.operators.joins import BROADCAST_LIMIT_SETTING, lookup
 from tillflow.plans import orders, sales
 from tillflow.plans.dataset import Dataset
 from tillflow.session import materialize, overridden, work_folder
@@ -72,6 +72,15 @@ def test_small_master_data_is_broadcast_so_that_lines_are_not_shuffled(spark, sm
     assert "LeftOuter, BuildRight" in plan and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("limit, join", [(3_000_000, "BroadcastHashJoin"), (2_000_000, "SortMergeJoin")])
+def test_a_master_beyond_the_planners_limit_is_broadcast_by_its_measured_size(spark, tmp_path, plan_of, limit, join):
+    # Over two megabytes of text, which take a fraction of that in their file.
+    products = [product(product_id=f"P{number}", description="x" * 2000) for number in range(1000)]
+    data = Dataset(spark, write_tables(tmp_path, product_updates=products, daily_sales=[sale()]))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "100", BROADCAST_LIMIT_SETTING: str(limit)}):
+        assert join in plan_of(data.checked(SALES))
+
+
 def test_a_basket_is_parsed_once_on_its_way_to_gold(spark, small_dir, plan_of):
     assert plan_of(Dataset(spark, small_dir).gold(SALES)).count("from_json") == 1
 

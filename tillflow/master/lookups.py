@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.master.dimensions import PRODUCTS
 from tillflow.operators.intervals import as_of
-from tillflow.operators.joins import lookup, union_all
+from tillflow.operators.joins import broadcast_if_small, lookup, union_all
 
 # How far a unit cost may lie from the agreed supplier price.
 PRICE_TOLERANCE = 0.01
@@ -38,7 +38,7 @@ class MasterData:
 
     def with_product(self, lines: DataFrame) -> DataFrame:
         """Add ``product_known`` and the struct ``product``."""
-        return _flag_known(lookup(lines, _nest_details(self._listed()), ["product_id"]))
+        return _by_product(lines, self._listed())
 
     def with_product_and_price(self, lines: DataFrame) -> DataFrame:
         """Also add ``supplier_price``: the agreed cost if the line names the product's supplier, else null."""
@@ -47,8 +47,7 @@ class MasterData:
         # its sides, and would then never broadcast the result.
         both = union_all(self._listed(), self._terms())
         fields = [F.first(name, ignorenulls=True).alias(name) for name in both.columns if name != "product_id"]
-        catalogue = _nest_details(both.groupBy("product_id").agg(*fields))
-        return _own_supplier_price(_flag_known(lookup(lines, catalogue, ["product_id"])))
+        return _own_supplier_price(_by_product(lines, both.groupBy("product_id").agg(*fields)))
 
     def with_threshold(self, lines: DataFrame) -> DataFrame:
         """Add ``threshold_quantity``."""
@@ -76,6 +75,10 @@ def _nest_details(products: DataFrame) -> DataFrame:
     return products.withColumn("product", F.struct(*PRODUCTS.values)).drop(*PRODUCTS.values)
 
 
+def _by_product(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    return _flag_known(lookup(lines, broadcast_if_small(_nest_details(catalogue)), ["product_id"]))
+
+
 def _at_load(lines: DataFrame, versions: DataFrame) -> DataFrame:
     return as_of(lines, versions, ["product_id"], "load_timestamp").drop("start_at", "end_at")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import ColumnOrName, as_column
 from tillflow.functions.dates import epoch_seconds
-from tillflow.operators.joins import lookup
+from tillflow.operators.joins import broadcast_if_small, lookup
 from tillflow.session import materialize
 
 CROWDED_VERSIONS = 64
@@ -35,7 +35,7 @@ def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: ColumnO
         versions = _once_per_cell(versions, grid, keys).drop("_first_cell")
         keys = [*keys, "_cell"]
     in_force = F.expr("start_at <= _at AND (end_at IS NULL OR _at < end_at)")
-    return lookup(rows, versions, keys, where=in_force).drop("_at", "_cell")
+    return lookup(rows, broadcast_if_small(versions), keys, where=in_force).drop("_at", "_cell")
 
 
 def overlaps(periods: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,7 +53,7 @@ def overlaps(periods: DataFrame, versions: DataFrame, keys: Sequence[str]) -> Da
         keys = [*keys, "_cell"]
     other = versions.withColumnsRenamed({"start_at": "_start", "end_at": "_end", "_first_cell": "_other_first_cell"})
     return (
-        lookup(periods, other, keys, "inner", where=F.expr(shared))
+        lookup(periods, broadcast_if_small(other), keys, "inner", where=F.expr(shared))
         .withColumns({"start_at": F.greatest("start_at", "_start"), "end_at": F.least("end_at", "_end")})
         .drop("_start", "_end", "_cell", "_first_cell", "_other_first_cell")
     )

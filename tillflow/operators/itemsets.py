@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import sums
-from tillflow.operators.joins import lookup, union_all
+from tillflow.operators.joins import broadcast_if_small, lookup, union_all
 from tillflow.session import in_parallel, materialize
 
 # Up to this many lines a basket is handled as one list, which costs a bounded amount per item.
@@ -55,7 +55,7 @@ def frequent_pairs(baskets: Baskets, need: Column) -> DataFrame:
     the small baskets and by the few large ones that :func:`_proposing` keeps. Only the proposed pairs
     that can still reach their need are then looked for in the large baskets.
     """
-    items = materialize(baskets.items.withColumn("need", need).where("support >= need"))
+    items = broadcast_if_small(materialize(baskets.items.withColumn("need", need).where("support >= need")))
     proposed = union_all(
         _extend(_single_items(baskets.small)).select(*_PAIR, F.lit(1).alias("baskets")),
         _pairs_across(_proposing(baskets.large, items)).withColumn("baskets", F.lit(0)),

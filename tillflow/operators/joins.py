@@ -8,6 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most bytes that a dimension may take in an executor's memory to be broadcast, and the setting that changes it.
+BROADCAST_LIMIT = 256 * 2**20
+BROADCAST_LIMIT_SETTING = "spark.tillflow.broadcastLimitBytes"
+# What a row takes in a broadcast hash table beside its values.
+_ROW_OVERHEAD_BYTES = 128
+
 
 def lookup(
     rows: DataFrame,
@@ -18,11 +24,10 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``dimension`` on equal ``keys`` so that a hot key in ``rows`` can be split.
 
-    There is no broadcast hint, as dimensions grow with the business: Spark broadcasts one while
-    its size allows. Beyond that, adaptive execution splits a skewed partition only if both sides
-    come straight from the join's own shuffle and no later step counts on its partitioning, and a
-    dimension grouped by the key, or a following aggregate on it, silently rules that out. Joining
-    on a hash of the keys as well gives the join a partitioning of its own, whatever is around it.
+    That matters once the dimension is too large to broadcast. Adaptive execution splits a skewed
+    partition only if both sides come straight from the join's own shuffle and no later step counts on
+    its partitioning, so a dimension grouped by the key, or a following aggregate on it, silently rules
+    it out. Joining on a hash of the keys as well gives the join a partitioning of its own.
 
     ``where`` is a further condition on the other columns of both sides. Null keys never match.
     """
@@ -36,6 +41,24 @@ def lookup(
     return left.join(right, conditions, how).drop("_route", *names.values())
 
 
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """Mark a dimension for broadcast if its measured size allows; a larger one is left to a shuffle join.
+
+    The planner judges a dimension by the files that it is made from, so it gives up on broadcasting
+    long before a hot key's partition is large enough to be split. Only a dimension in that middle
+    range is measured. A session that has switched broadcasts off gets none.
+    """
+    spark = dimension.sparkSession
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
+    planners_limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = int(str(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if not 0 <= planners_limit < estimate <= 4 * limit:
+        return dimension
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    (measured,) = dimension.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return F.broadcast(dimension) if measured <= limit else dimension
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
