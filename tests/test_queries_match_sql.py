@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tests.builders import write_tables
+from tests.builders import cost, day, delivery, order, order_line, product, write_tables
 from tests.compare import assert_matches_sql
 from tests.odd_tables import odd_tables
 from tests.side_by_side import start_cases
-from tillflow.plans import operations
+from tillflow.plans import operations, orders
 from tillflow.plans.catalog import QUERIES
 from tillflow.plans.expected_sql import SQL_FOLDER
 from tillflow.sources.schemas import TABLES
@@ -32,6 +32,19 @@ def test_a_refresh_of_empty_tables_writes_empty_tables(spark, tmp_path):
     assert [row.row_count for row in counts] == [0] * 24
 
 
+def test_orders_and_deliveries_may_be_dated_at_the_ends_of_the_calendar(spark, tmp_path):
+    days = ["0001-01-01", "1582-10-10", "9999-12-31"]
+    data_dir = write_tables(
+        tmp_path,
+        supplier_orders=[order(order_line(expected_delivery_date=day(each)), order_date=day(each)) for each in days],
+        inbound_deliveries=[delivery(shipment_date=each) for each in days],
+        product_updates=[product()],
+        supplier_cost_updates=[cost()],
+        safety_thresholds=[],
+    )
+    assert_matches_sql(orders.order_delivery_match_stream(spark, data_dir), data_dir, "order_delivery_match_stream")
+
+
 @pytest.mark.parametrize("case", WITH_SQL)
 def test_on_odd_tables(on_odd_tables, case):
     on_odd_tables[case].result()

@@ -9,14 +9,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import at, product, sale, write_tables
+from tests.builders import at, dropped_file, product, sale, write_tables
 from tillflow.feeds import FEEDS, SALES
 from tillflow.jobs.sales_streams import LOAD_WINDOWS, load_windows_job
 from tillflow.operators.joins import BROADCAST_LIMIT_SETTING, lookup
 from tillflow.plans import orders, sales
 from tillflow.plans.dataset import Dataset
 from tillflow.session import materialize, overridden, work_folder
+from tillflow.sources.csv_files import SALES_CSV
+from tillflow.sources.drops import CsvArchive
 from tillflow.sources.tables import DataFolder
+from tillflow.streaming.store import Commit, Store
 from tillflow.streaming.tables import Partition, Table
 
 # These make a few megabytes behave like a large input.
@@ -24,6 +27,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     "spark.sql.shuffle.partitions": "64",
 }
@@ -96,6 +100,23 @@ def test_top_products_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(sales.top_products_by_store(spark, small_dir))
 
 
+def test_a_large_file_in_a_table_of_files_is_parsed_by_several_tasks(spark, tmp_path):
+    def sales_file(name: str, lines: int) -> dict:
+        text = SALES_CSV.header + f"\nT1;2024-10-01 10:00:00;S1;{'x' * 100};Card" * lines
+        return dropped_file(f"/landing/daily_sales/{name}", text)
+
+    files = DataFolder(write_tables(tmp_path, feed_files=[sales_file("large", 100_000), sales_file("small", 5)]))
+    source, per_task = CsvArchive(files["feed_files"], SALES_CSV), []
+
+    def count_per_task(commit: Commit) -> None:
+        records = source.records(source.table.read(spark), commit)
+        per_task.extend(row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect())
+
+    with overridden(spark, AS_IF_LARGE):
+        Store(spark, f"{tmp_path}/store").commit(count_per_task)
+    assert sum(per_task) == 100_005 and max(per_task) < 50_000
+
+
 def test_closed_hours_leave_the_state_but_stay_in_the_table(spark, odd_dir, tmp_path):
     for hour in (0, 4, 8, 12):
         write_tables(tmp_path, daily_sales=[sale(arrived_at=at(f"2024-10-02 {hour:02}:30"))])

@@ -43,8 +43,8 @@ def propose_orders(
     order_date = F.date_from_unix_date(F.lit(history.end))
     demand = forecast_levels(history, history.end, F.sum("sold").alias("sold"))
     pairs = master.with_threshold(demand.join(_supply(deliveries_silver, statuses, order_date), list(PAIR), "left"))
-    lines = _order_lines(lookup(pairs, _orderable(master, statuses), ["product_id"], "inner"), order_date)
-    return _nest(materialize(lines), order_date)
+    top_ups = _top_ups(lookup(pairs, _orderable(master, statuses), ["product_id"], "inner"))
+    return _nest(materialize(_order_lines(top_ups, order_date)), order_date)
 
 
 def _orderable(master: MasterData, statuses: DataFrame) -> DataFrame:
@@ -76,23 +76,30 @@ def _whole(units: Column) -> Column:
     return F.least(F.ceil(units), F.lit(_LARGEST_INT)).cast("int")
 
 
-def _order_lines(pairs: DataFrame, order_date: Column) -> DataFrame:
-    """The pairs that need ordering, each with its order ``line``."""
+def _top_ups(pairs: DataFrame) -> DataFrame:
+    """The pairs that need ordering, with the ``quantity`` and the figures that it follows from."""
     level, lead_demand = F.col("level"), F.col("level") * F.col("lead_days")
     stock = F.greatest(F.zeroifnull("delivered") - F.col("sold"), F.lit(0.0))
     position = stock + F.zeroifnull("on_order")
     safety = F.coalesce("threshold_quantity", F.lit(0))
     reorder_point = safety + lead_demand
     limit = THRESHOLD_MULTIPLE * F.col("threshold_quantity").cast("long")
-    planned = pairs.where(position < reorder_point).withColumns(
-        {
-            "quantity": _whole(F.least(reorder_point + level * HORIZON_DAYS - position, limit)),
-            # A logistic curve in place of the normal one, for demand over the lead time with Poisson spread.
-            "risk": 1 / (1 + F.exp(1.7 * (stock + 0.5 - lead_demand) / F.sqrt(lead_demand + 0.25))),
-            # The share of the forecast that is signal rather than counting noise.
-            "confidence": F.col("sold") / (F.col("sold") + F.sqrt("sold")),
-        }
-    )
+    figures = {
+        "stock": stock,
+        "safety": safety,
+        "reorder_point": reorder_point,
+        "quantity": _whole(F.least(reorder_point + level * HORIZON_DAYS - position, limit)),
+        # A logistic curve in place of the normal one, for demand over the lead time with Poisson spread.
+        "risk": 1 / (1 + F.exp(1.7 * (stock + 0.5 - lead_demand) / F.sqrt(lead_demand + 0.25))),
+        # The share of the forecast that is signal rather than counting noise.
+        "confidence": F.col("sold") / (F.col("sold") + F.sqrt("sold")),
+    }
+    return pairs.where(position < reorder_point).withColumns(figures).where("quantity > 0")
+
+
+def _order_lines(top_ups: DataFrame, order_date: Column) -> DataFrame:
+    """Each top-up as an order ``line``, beside its supplier and store."""
+    level, stock, safety, reorder_point = map(F.col, ("level", "stock", "safety", "reorder_point"))
     priority = F.coalesce(*(F.when(F.col("risk") >= least, name) for name, least in PRIORITIES.items()))
     names = ("product_id", "product_name", "category_id", "supplier_id", "store_id", "unit_of_measure")
     fields = {
@@ -113,7 +120,7 @@ def _order_lines(pairs: DataFrame, order_date: Column) -> DataFrame:
             seasonality_factor=F.round(F.coalesce(F.try_divide(level, "long_rate"), F.lit(1.0)), 2),
         ),
     }
-    return planned.where("quantity > 0").select("supplier_id", "store_id", _struct(**fields).alias("line"))
+    return top_ups.select("supplier_id", "store_id", _struct(**fields).alias("line"))
 
 
 def _struct(**fields: Column) -> Column:

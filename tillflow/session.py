@@ -21,7 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The jobs of one refresh share far more generated code than the default of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Every batch builds its rules anew, and recording a call site for each expression doubles the time that takes.
+    # Every batch builds its rules anew, and recording a call site costs each expression extra calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

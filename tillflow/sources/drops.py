@@ -21,6 +21,8 @@ from tillflow.streaming.tables import Table
 
 REFUSED_FILES = Table("refused_files", "path string, arrived_at timestamp_ntz, status string, column_count int")
 
+_LARGE_FILE_BYTES = 8 * 2**20
+
 
 class FeedSource(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -147,9 +149,13 @@ class CsvArchive:
 
     def records(self, batch: DataFrame, commit: Commit) -> DataFrame:
         commit.append(REFUSED_FILES, check_headers(batch).where("status != 'OK'"))
-        lines = check_headers(spread(batch)).where("status = 'OK'").select(
-            F.col("path").alias("source_file"),
-            "arrived_at",
-            F.posexplode(F.split("content", LINE_END)).alias("position", "line"),
-        )
-        return self.layout.parse(lines.where("position > 0"))
+        accepted = check_headers(spread(batch)).where("status = 'OK'")
+        # A file is a single row here, so a large one would otherwise be parsed by a single task.
+        is_large = F.octet_length("content") > _LARGE_FILE_BYTES
+        dealt_out = _data_lines(accepted.where(is_large)).repartition("position")
+        return self.layout.parse(_data_lines(accepted.where(~is_large)).unionByName(dealt_out))
+
+
+def _data_lines(files: DataFrame) -> DataFrame:
+    lines = F.posexplode(F.split("content", LINE_END)).alias("position", "line")
+    return files.select(F.col("path").alias("source_file"), "arrived_at", lines).where("position > 0")
