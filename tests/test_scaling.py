@@ -94,6 +94,7 @@ def test_scans_read_only_the_fields_that_are_used(spark, small_dir, plan_of):
     assert "ReadSchema: struct<transaction_date_time:string,store_id:string>" in gaps and "IsNotNull(store_id)" in gaps
     headers = plan_of(orders.orders_header_check(spark, small_dir), "formatted")
     assert "line_items:array<struct<total_cost:double>>" in headers
+    assert "description" not in plan_of(Dataset(spark, small_dir).gold(SALES), "formatted")
 
 
 def test_top_products_are_cut_before_the_shuffle(spark, small_dir, plan_of):

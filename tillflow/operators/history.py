@@ -18,10 +18,13 @@ from tillflow.operators.rules import all_present
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, null being a value, the whole row that comes last in ``order``."""
-    others = [name for name in rows.columns if name not in keys]
-    last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
-    return rows.groupBy(*keys).agg(last).select(*keys, "_last.*").select(*rows.columns)
+    """Per key, null being a value, the row that comes last in ``order``, which must tell a key's rows apart.
+
+    Each column is picked on its own, so that those which go unused are never read.
+    """
+    rank = F.struct(*order)
+    last = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*last).select(*rows.columns)
 
 
 def deciding_changes(changes: DataFrame, keys: Sequence[str], sequence: str, precedence: Sequence[str]) -> DataFrame:
