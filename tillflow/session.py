@@ -11,6 +11,11 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.streaming.files import Files
+
+# Computes rows once and gives them back as read from where they were written.
+Keep = Callable[[DataFrame], DataFrame]
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -54,10 +59,37 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and tells the planner the real size.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, "step")
+    return _written(rows, work_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder, which is removed with all it holds when the block ends."""
+    folder = work_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        Files(spark, folder).remove(folder)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Gives a ``materialize`` for the steps of a long job, whose tables last until the block ends.
+
+    The shuffle files of a step are released as soon as its table is written, since nothing reads them again.
+    """
+    with scratch_folder(spark) as folder:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+                return _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+        yield keep
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def spread(scan: DataFrame) -> DataFrame:
