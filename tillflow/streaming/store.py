@@ -139,6 +139,11 @@ class Commit:
         self.moves: dict[str, list[tuple[str, str]]] = {_RETIRE: [], _PUBLISH: []}
         self._cached: list[DataFrame] = []
 
+    @property
+    def batch_id(self) -> int:
+        """The number of the micro-batch, for a commit that a stream makes."""
+        return int(self.name.rpartition("-")[2])
+
     def stored(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """What a table, or the given partitions of it, held before this commit."""
         return _stored(self.store, self.spark, table, partitions)
