@@ -23,7 +23,8 @@ def by_best_segment_first(scores: list[int], first: int, end: int) -> list[tuple
     low, high = max(spans, key=lambda span: (sum(scores[span[0] : span[1]]), span[0] - span[1]), default=(0, 0))
     if (total := sum(scores[low:high])) <= 0:
         return []
-    return [*by_best_segment_first(scores, first, low), (low, high - 1, total), *by_best_segment_first(scores, high, end)]
+    before, after = by_best_segment_first(scores, first, low), by_best_segment_first(scores, high, end)
+    return [*before, (low, high - 1, total), *after]
 
 
 @pytest.fixture(scope="module")
@@ -72,12 +73,14 @@ def test_clean_and_odd_texts_are_left_alone(spark, model):
 def test_the_query_is_right_on_held_out_samples(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).where("held_out")
     judged = scored.join(queries.read_labels(spark, large_dir, "toxic"), "doc_id").collect()
-    for label in (0, 1):
-        assert np.mean([row.predicted == label for row in judged if row.label == label]) > 0.95
+    # One in twenty of the samples labelled toxic has no toxic word in its text.
+    for label, least in ((0, 0.99), (1, 0.95)):
+        assert np.mean([row.predicted == label for row in judged if row.label == label]) >= least
 
 
 def test_odd_ids_no_labels_and_an_empty_table(spark, model):
     docs = table(spark, [(1, "gribble"), (1, "gribble"), (None, None)])
     untrained = toxicity.train(docs, spark.createDataFrame([], LABELS))
-    assert [(row.doc_id, round(row.score, 2)) for row in by_id(toxicity.score(docs, untrained))] == [(1, 0), (1, 0), (None, 0)]
+    found = by_id(toxicity.score(docs, untrained))
+    assert [(row.doc_id, round(row.score, 2)) for row in found] == [(1, 0), (1, 0), (None, 0)]
     assert toxicity.score(table(spark, []), model).count() == 0

@@ -11,7 +11,8 @@ import numpy as np
 from tillflow.llm.attention import sigmoid
 
 _NEWTON_STEPS = 50
-_RIDGE = 0.1
+# The intercept and slope that hold until examples say otherwise, and how hard the fit is pulled towards them.
+_PRIOR_CURVE, _RIDGE = np.array([-5.0, 3.0]), 0.1
 
 
 class Segment(NamedTuple):
@@ -66,27 +67,34 @@ class ExtremeValues:
     decay: float
     intercept: float = 0.0
     slope: float = 0.0
+    floor: float = 0.0
 
     @classmethod
     def fit(cls, scores: np.ndarray, sequences: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> ExtremeValues:
-        """Fit the law to the sequences with label 0, and the curve to all."""
+        """Fit the law to the sequences with label 0, and the curve to those and to the others that have a segment.
+
+        The rest say nothing about segments. Their share becomes the ``floor`` under all probabilities.
+        """
         background = scores[labels[sequences] == 0]
         # One made-up segment in a thousand tokens gives the decay of 1 that exact log-odds would have.
         count = len(background) + 1
         law = cls(density=count / (lengths[labels == 0].sum() + 1000), decay=count / (background.sum() + 1))
-        inputs, curve = np.column_stack([np.ones(len(labels)), law._evidence(scores, sequences, lengths)]), np.zeros(2)
+        unexplained = (labels == 1) & (np.bincount(sequences, minlength=len(labels)) == 0)
+        inputs = np.column_stack([np.ones(len(labels)), law._evidence(scores, sequences, lengths)])
+        inputs, labels, curve = inputs[~unexplained], labels[~unexplained], _PRIOR_CURVE.copy()
         for _ in range(_NEWTON_STEPS):
             chances = sigmoid(inputs @ curve)
             curvature = (inputs.T * chances * (1 - chances)) @ inputs + _RIDGE * np.eye(2)
-            step = np.linalg.solve(curvature, inputs.T @ (chances - labels) + _RIDGE * curve)
+            step = np.linalg.solve(curvature, inputs.T @ (chances - labels) + _RIDGE * (curve - _PRIOR_CURVE))
             curve -= step / max(1, np.abs(step).max())
-        return replace(law, intercept=curve[0], slope=curve[1])
+        return replace(law, intercept=curve[0], slope=curve[1], floor=unexplained.mean())
 
     def surprises(self, scores: np.ndarray, sequences: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return self.decay * scores - np.log(self.density * lengths[sequences])
 
     def probabilities(self, scores: np.ndarray, sequences: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return sigmoid(self.intercept + self.slope * self._evidence(scores, sequences, lengths))
+        explained = sigmoid(self.intercept + self.slope * self._evidence(scores, sequences, lengths))
+        return self.floor + (1 - self.floor) * explained
 
     def _evidence(self, scores: np.ndarray, sequences: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return np.log1p(np.bincount(sequences, np.maximum(self.surprises(scores, sequences, lengths), 0), len(lengths)))

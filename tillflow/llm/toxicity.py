@@ -45,25 +45,26 @@ _COUNTING_BYTES = 4 * CHUNK_BYTES
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The terms that go with toxicity, as ``term, toxic, uses``, and the share of all uses that are in toxic texts.
+    """The terms that go with toxicity, as ``term, toxic, clean``, and the share of all uses that are in toxic texts.
 
-    A term is a stem, or a word followed by a space.
+    A term is a stem, or a word followed by a space. ``forms`` has the same for the words that such terms begin,
+    by which a harmless word is told from the insult that it shares a stem with.
     """
 
     terms: pa.Table
+    forms: pa.Table
     base_rate: float
 
     def log_odds(self, words: pa.Array) -> np.ndarray:
         """By how much each word raises the log-odds that its text is toxic."""
+        ended = pc.binary_join_element_wise(words, b"", b" ")
         stems = (pc.binary_slice(words, 0, length) for length in reversed(STEM_BYTES))
-        levels = []
-        for terms in (pc.binary_join_element_wise(words, b"", b" "), *stems):
-            known = self.terms.take(pc.index_in(terms, self.terms["term"]))
-            levels.append([known[name].fill_null(0).to_numpy() for name in ("toxic", "uses")])
+        levels = [_counts_in(self.terms, terms) for terms in (ended, *stems)]
+        levels.insert(0, _counts_in(self.forms, ended) * np.any(levels, axis=(0, 1)))
         # A use counts once, for the longest term that has it.
         own_uses, rates = np.diff(np.maximum.accumulate(levels), axis=0, prepend=0), self.base_rate
-        for toxic, uses in reversed(own_uses):
-            rates = (toxic + PRIOR_STRENGTH * rates) / (uses + PRIOR_STRENGTH)
+        for toxic, clean in reversed(own_uses):
+            rates = (toxic + PRIOR_STRENGTH * rates) / (toxic + clean + PRIOR_STRENGTH)
         return np.log(rates / (1 - rates) * (1 - self.base_rate) / self.base_rate)
 
     def segments(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,6 +78,11 @@ class Lexicon:
         return firsts.astype(np.int64), lasts.astype(np.int64), totals.copy()
 
 
+def _counts_in(table: pa.Table, terms: pa.Array) -> np.ndarray:
+    known = table.select(["toxic", "clean"]).take(pc.index_in(terms, table["term"]))
+    return np.array([column.fill_null(0).to_numpy() for column in known.columns])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     lexicon: Lexicon
@@ -95,13 +101,14 @@ def train(
         sample = _one_per_family(keep(labelled(docs, labels, most=documents)), keep)
         uses = keep(_word_uses(sample))
         clean, toxic = uses.agg(*(F.zeroifnull(F.sum(_uses(label, range(_FOLDS)))) for label in (0, 1))).first()
-        whole, *without_fold = _lexicons(keep(_term_uses(uses)), (toxic + 1) / (clean + toxic + 2), terms)
+        whole, *without_fold = _lexicons(uses, (toxic + 1) / (clean + toxic + 2), terms, keep)
         found = _segments_out_of_fold(sample, without_fold).toArrow().sort_by("doc_id")
     if not toxic:
         return ToxicityModel(whole, ExtremeValues(density=1.0, decay=1.0, intercept=-np.log(len(found) + 1000)))
     scores, lengths = found["scores"].combine_chunks(), found["n_words"].to_numpy()
     texts = owners(bounds_of(scores.value_lengths().to_numpy()))
-    return ToxicityModel(whole, ExtremeValues.fit(scores.flatten().to_numpy(), texts, lengths, found["label"].to_numpy()))
+    calibration = ExtremeValues.fit(scores.flatten().to_numpy(), texts, lengths, found["label"].to_numpy())
+    return ToxicityModel(whole, calibration)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -168,38 +175,56 @@ def _word_uses(sample: DataFrame) -> DataFrame:
 
 def _term_uses(words: DataFrame) -> DataFrame:
     """The same counts for each ``term`` that is used in toxic texts more than once."""
-    terms = F.array(*(F.substring("word", 1, length) for length in STEM_BYTES), F.concat("word", F.lit(b" ")))
-    by_term = words.withColumn("term", F.explode(F.array_distinct(terms))).groupBy("term")
+    by_term = words.withColumn("term", F.explode(_terms_of_word())).groupBy("term")
     return by_term.agg(*(F.sum(cell).alias(cell) for cell in _CELLS)).where(_uses(1, range(_FOLDS)) > 1)
 
 
+def _terms_of_word() -> Column:
+    """The word's own term, and then its stems."""
+    stems = (F.substring("word", 1, length) for length in STEM_BYTES)
+    return F.array_distinct(F.array(F.concat("word", F.lit(b" ")), *stems))
+
+
 def _uses(label: int, folds: Iterable[int]) -> Column:
     return sum(F.col(_CELLS[2 * fold + label]) for fold in folds)
 
 
-def _lexicons(counts: DataFrame, base_rate: float, most_terms: int) -> list[Lexicon]:
+def _lexicons(words: DataFrame, base_rate: float, most_terms: int, keep: Keep) -> list[Lexicon]:
     """The lexicon of all folds, and then one without each fold.
 
     A term must be likelier under a rate of its own than under the base rate by a factor of the number of terms tried.
     """
+    counts = keep(_term_uses(words))
     least_evidence = float(np.log(counts.count() + 1))
     views = [_seen_in([fold for fold in range(_FOLDS) if fold != out], base_rate) for out in (None, *range(_FOLDS))]
-    terms = counts.select(*(view.alias(f"view{number}") for number, view in enumerate(views)))
+    views = [view.alias(f"view{number}") for number, view in enumerate(views)]
+    terms = counts.select(*views)
     best = F.greatest(*terms.columns)
-    strongest = terms.where(best["evidence"] > least_evidence).orderBy(best.desc()).limit(most_terms).toArrow()
-    tables = (pa.Table.from_struct_array(view.combine_chunks()) for view in strongest.columns)
-    return [Lexicon(table.filter(pc.greater(table["evidence"], least_evidence)), base_rate) for table in tables]
+    strongest = keep(terms.where(best["evidence"] > least_evidence).orderBy(best.desc()).limit(most_terms))
+
+    begun = words.withColumn("term", F.explode(_terms_of_word()))
+    begun = begun.join(broadcast_if_small(strongest.select("view0.term")), "term", "left_semi")
+    commonest = begun.withColumn("term", _terms_of_word()[0]).distinct().orderBy(-sum(map(F.col, _CELLS)), "term")
+    forms = commonest.limit(most_terms).select(*views)
+    return [
+        Lexicon(terms.filter(pc.greater(terms["evidence"], least_evidence)), forms, base_rate)
+        for terms, forms in zip(_per_view(strongest), _per_view(forms))
+    ]
+
+
+def _per_view(views: DataFrame) -> list[pa.Table]:
+    return [pa.Table.from_struct_array(view.combine_chunks()) for view in views.toArrow().columns]
 
 
 def _seen_in(folds: list[int], base_rate: float) -> Column:
-    """A term's log-likelihood ratio as ``evidence``, and ``term, toxic, uses``, as far as the given folds show them."""
+    """A term's log-likelihood ratio as ``evidence``, and ``term, toxic, clean``, in the given folds."""
     clean, toxic = _uses(0, folds), _uses(1, folds)
     uses = clean + toxic
     ratio = toxic * F.log(toxic / uses / base_rate) + F.zeroifnull(clean * F.log(clean / uses / (1 - base_rate)))
     is_strong = toxic * (1 - base_rate) > LEAST_ODDS_RATIO * clean * base_rate
     in_several_folds = F.greatest(*(_uses(1, [fold]) for fold in folds)) < toxic
     evidence = F.when(is_strong & in_several_folds, ratio).otherwise(0.0)
-    return F.struct(evidence.alias("evidence"), "term", toxic.alias("toxic"), uses.alias("uses"))
+    return F.struct(evidence.alias("evidence"), "term", toxic.alias("toxic"), clean.alias("clean"))
 
 
 def _segments_out_of_fold(sample: DataFrame, lexicons: list[Lexicon]) -> DataFrame:
