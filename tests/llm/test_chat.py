@@ -39,7 +39,8 @@ def test_control_strings_survive_the_round_trip(spark):
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, "x"), (None, 0, "user", None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, "x")]
+    rows.append((None, 0, "user", None))
     turns = spark.createDataFrame(rows + [(1, 2, "assistant", None), (1, 3, "assistant", "ok")] * 2, COLUMNS)
     turns = turns.withColumns(dict.fromkeys(["turns", "n_turns", "written", "replies"], F.lit(0)))
     ordered = [("user", "a"), ("user", "b"), ("", "x"), *[("assistant", "")] * 2, *[("assistant", "ok")] * 2]

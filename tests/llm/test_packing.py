@@ -44,7 +44,8 @@ def test_sequences_give_back_the_documents_however_those_are_partitioned(spark,
     arrays = {row.sequence_id: row for row in sequences(packed, pad_id=70_000, window=24).collect()}
     pieces, restored = sorted(packed.collect()), [[] for _ in texts]
     for piece in pieces:
-        restored[piece.doc_id] += np.frombuffer(arrays[piece.sequence_id].ids, "<u4", piece.length, 4 * piece.offset).tolist()
+        sequence = np.frombuffer(arrays[piece.sequence_id].ids, "<u4")
+        restored[piece.doc_id] += sequence[piece.offset : piece.offset + piece.length].tolist()
     assert restored == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
     for row in arrays.values():
         padding = np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist()

@@ -31,7 +31,8 @@ def measures(text: str | None) -> tuple:
 
 
 def test_measures_of_odd_and_long_texts(spark):
-    texts = [*ODD_TEXTS, *JUNK.values(), "a b c", "a b c", prose(1, 49), prose(1, 50), prose(2, 300_000, vocabulary=100)]
+    texts = [*ODD_TEXTS, *JUNK.values(), "a b c", "a b c", prose(1, 49), prose(1, 50)]
+    texts.append(prose(2, 300_000, vocabulary=100))
     assert [row[1:7] for row in by_id(apply_rules(documents(spark, texts)))] == list(map(measures, texts))
 
 
@@ -46,7 +47,8 @@ def test_rules_are_ordered_by_further_rejections_per_cost(spark):
     rules = {"idle": "false", "slow": f"{slow} AND n_words >= 60", "lesser": f"{slow} AND n_words >= 80"}
     docs = documents(spark, [prose(seed, 50 + seed) for seed in range(40)])
     plan = plan_cascade(docs, rules | {"cheap": "n_words >= 70"})
-    assert [(each.rule, each.rejected_share) for each in plan] == [("cheap", 0.5), ("slow", 0.5), ("idle", 0), ("lesser", 0)]
+    assert [each.rule for each in plan] == ["cheap", "slow", "idle", "lesser"]
+    assert [each.rejected_share for each in plan] == [0.5, 0.5, 0, 0]
 
 
 def test_a_rejected_text_is_not_shown_to_later_rules(spark):
@@ -59,7 +61,8 @@ def test_a_rejected_text_is_not_shown_to_later_rules(spark):
 def test_the_query_tells_the_samples_apart(spark, medium_dir):
     verdicts = queries.rule_verdicts(spark, medium_dir)
     assert [row[1:7] for row in by_id(verdicts)] == list(map(measures, sample_texts(medium_dir)))
-    judged = verdicts.where("NOT base_failed").join(queries.read_labels(spark, medium_dir, "quality"), "doc_id").collect()
+    labels = queries.read_labels(spark, medium_dir, "quality")
+    judged = verdicts.where("NOT base_failed").join(labels, "doc_id").collect()
     assert sum(row.kept == row.label for row in judged) > 0.98 * len(judged)
 
 

@@ -18,7 +18,8 @@ from tillflow.llm.suffix_arrays import common_prefixes, suffix_array
 def by_every_window(texts: list[str | None], window: int) -> list[tuple]:
     seen, results = set(), []
     for doc_id, data in enumerate((text or "").encode() for text in texts):
-        windows, covered = [data[start : start + window] for start in range(len(data) - window + 1)], bytearray(len(data))
+        windows = [data[start : start + window] for start in range(len(data) - window + 1)]
+        covered = bytearray(len(data))
         for start, each in enumerate(windows):
             if each in seen:
                 covered[start : start + window] = b"x" * window

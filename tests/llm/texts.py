@@ -31,8 +31,8 @@ ODD_TEXTS = [
 
 def prose(seed: int, length: int, vocabulary: int = 5000) -> str:
     """So many random words, a dozen to a line."""
-    draw = random.Random(seed)
-    spelled = ("".join("aeinorstlu"[int(digit)] for digit in str(100 + draw.randrange(vocabulary))) for _ in range(length))
+    draw, letters = random.Random(seed), str.maketrans("0123456789", "aeinorstlu")
+    spelled = (str(100 + draw.randrange(vocabulary)).translate(letters) for _ in range(length))
     return "".join(word + (" " if number % 12 else "\n") for number, word in enumerate(spelled, 1)).strip()
 
 

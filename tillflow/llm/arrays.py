@@ -1,4 +1,4 @@
-"""Ragged arrays inside a task: flat values, and ``bounds`` such that row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
+"""Ragged arrays inside a task, whose row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
 
 from __future__ import annotations
 

@@ -135,7 +135,8 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     terms = partial.drop("absent").unionByName(joined)
     totals = terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in joined.columns[1:]))
     base_score = F.col("base_score") - F.col("n_tokens") * F.log10(F.lit(model.tokens + model.distinct_tokens + 1))
-    return totals.withColumns({"base_score": base_score, "perplexity": F.pow(10.0, -F.col("score") / F.col("n_tokens"))})
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
+    return totals.withColumns({"base_score": base_score, "perplexity": perplexity})
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ _LOCATOR = "struct<file: string, row: long>"
 ARRIVALS = Table("arrivals", f"batch long, doc_id long, locator {_LOCATOR}, text_sha256 string")
 # ``other_text`` is null unless the row's text turned out to differ from that of the first row with its digest.
 VERDICTS = Table(
-    "verdicts", f"doc_id long, locator {_LOCATOR}, text_sha256 string, first_id long, first {_LOCATOR}, other_text string"
+    "verdicts",
+    f"doc_id long, locator {_LOCATOR}, text_sha256 string, first_id long, first {_LOCATOR}, other_text string",
 )
 
 # Matches every run of ASCII white space but a lone space, which needs no replacing.

@@ -111,7 +111,7 @@ def _groups(members: DataFrame, docs: DataFrame, similarity: Similarity, block_s
 
 
 def _overlapping_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """Seats that deal each neighbourhood into blocks twice over, so that what one block unites is tied to the others."""
+    """Seats that deal each neighbourhood into blocks twice over, so that the blocks tie each other together."""
     sizes = members.groupBy("hub").agg(F.count("*").alias("members"), _blocks(F.sum("weight"), block_size, "blocks"))
     dealt = lookup(members, sizes.where("members > 1"), ["hub"], "inner")
     blocks = F.array_distinct(F.array(*(lot(F.col("blocks"), "doc_id", F.lit(deal)) for deal in range(2))))
