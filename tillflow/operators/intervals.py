@@ -1,25 +1,28 @@
 """Joins against version histories, whose rows hold from ``start_at`` up to ``end_at`` (null while open).
 
-A plain join on the key compares each row with every version of its key. That is the cheapest
-plan while keys have few versions, and quadratic once one has many. The time of such a *crowded*
-key is therefore cut into as many cells as it has versions, and the cell joins the key.
+A plain join on the key compares each row with every version of its key. That is the cheapest plan while keys have few
+versions, and quadratic once one has many. The time of such a *crowded* key is therefore cut into cells, and the cell
+joins the key. The cuts are a sample of the versions' own starts, so cells are about equally full however those lie,
+and each version is in exactly one. As in a skip list, a row finds its cell through ever denser samples.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import ColumnOrName, as_column
-from tillflow.functions.dates import epoch_seconds
 from tillflow.operators.joins import broadcast_if_small, lookup
 from tillflow.session import materialize
 
 CROWDED_VERSIONS = 64
 
-_GRID_COLUMNS = ("_cells", "_origin", "_width")
+# On average, the versions in a cell, and the cells that a cell of the level above is cut into.
+_FAN_OUT = 16
 
 
 def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: ColumnOrName) -> DataFrame:
@@ -28,14 +31,11 @@ def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: ColumnO
     The versions of a key must not overlap, so no row is multiplied.
     """
     versions = materialize(versions)
-    rows = rows.withColumn("_at", as_column(at))
-    grid = _grid(versions, keys)
-    if grid is not None:
-        rows = lookup(rows, grid, keys).withColumn("_cell", _cell("_at")).drop(*_GRID_COLUMNS)
-        versions = _once_per_cell(versions, grid, keys).drop("_first_cell")
-        keys = [*keys, "_cell"]
+    cells = Cells.of(versions, keys)
+    rows = cells.locate(rows.withColumn("_at", as_column(at)), "_at")
     in_force = F.expr("start_at <= _at AND (end_at IS NULL OR _at < end_at)")
-    return lookup(rows, broadcast_if_small(versions), keys, where=in_force).drop("_at", "_cell")
+    located = broadcast_if_small(cells.locate(versions, "start_at"))
+    return lookup(rows, located, [*keys, "_cell"], where=in_force).drop("_at", "_cell")
 
 
 def overlaps(periods: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,46 +44,52 @@ def overlaps(periods: DataFrame, versions: DataFrame, keys: Sequence[str]) -> Da
     Periods of a key may overlap one another; its versions must not.
     """
     versions = materialize(versions)
-    shared = "(end_at IS NULL OR _start < end_at) AND (_end IS NULL OR start_at < _end)"
-    grid = _grid(versions, keys)
-    if grid is not None:
-        periods, versions = _once_per_cell(periods, grid, keys), _once_per_cell(versions, grid, keys)
-        # A pair meets in every cell that both cover, and is kept in the first of them.
-        shared += " AND _cell = greatest(_first_cell, _other_first_cell)"
-        keys = [*keys, "_cell"]
-    other = versions.withColumnsRenamed({"start_at": "_start", "end_at": "_end", "_first_cell": "_other_first_cell"})
+    cells = Cells.of(versions, keys)
+    other = cells.locate(versions, "start_at").withColumnsRenamed({"start_at": "_start", "end_at": "_end"})
+    shared = F.expr("(end_at IS NULL OR _start < end_at) AND (_end IS NULL OR start_at < _end)")
     return (
-        lookup(periods, broadcast_if_small(other), keys, "inner", where=F.expr(shared))
+        lookup(cells.cover(periods), broadcast_if_small(other), [*keys, "_cell"], "inner", where=shared)
         .withColumns({"start_at": F.greatest("start_at", "_start"), "end_at": F.least("end_at", "_end")})
-        .drop("_start", "_end", "_cell", "_first_cell", "_other_first_cell")
+        .drop("_start", "_end", "_cell")
     )
 
 
-def _grid(versions: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Number, origin and width in seconds of the cells of each crowded key; None if no key is crowded."""
-    start = epoch_seconds("start_at").cast("double")
-    crowded = (
-        versions.groupBy(*keys)
-        .agg(
-            F.count("*").alias("_cells"),
-            F.min(start).alias("_origin"),
-            ((F.max(start) - F.min(start)) / F.count("*")).alias("_width"),
-        )
-        .where(F.col("_cells") > CROWDED_VERSIONS)
-    )
-    return None if crowded.isEmpty() else materialize(crowded)
-
-
-def _cell(moment: str) -> Column:
-    """The cell of a moment: clamped to the grid, the last one for null, and 0 for a key without a grid."""
-    position = F.floor(F.try_divide(epoch_seconds(moment).cast("double") - F.col("_origin"), F.col("_width")))
-    return F.greatest(F.least(position, F.col("_cells")), F.lit(0))
-
-
-def _once_per_cell(periods: DataFrame, grid: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
-        lookup(periods, grid, keys)
-        .withColumn("_first_cell", _cell("start_at"))
-        .withColumn("_cell", F.explode(F.sequence("_first_cell", _cell("end_at"))))
-        .drop(*_GRID_COLUMNS)
-    )
+@dataclass(frozen=True)
+class Cells:
+    """The cells of all crowded keys. Each level lists the ``_cuts`` within each ``_cell`` of the level before."""
+
+    keys: Sequence[str]
+    levels: tuple[DataFrame, ...] = ()
+
+    @classmethod
+    def of(cls, versions: DataFrame, keys: Sequence[str]) -> Cells:
+        crowded = versions.groupBy(*keys).count().where(F.col("count") > CROWDED_VERSIONS)
+        most = crowded.agg(F.max("count")).first()[0] or CROWDED_VERSIONS
+        starts, cells = lookup(versions.select(*keys, "start_at"), crowded, keys, "left_semi"), cls(keys)
+        for depth in range(math.ceil(math.log(most / CROWDED_VERSIONS, _FAN_OUT)), 0, -1):
+            sample = cells.locate(starts.where(F.xxhash64("start_at") % _FAN_OUT**depth == 0), "start_at")
+            cuts = sample.groupBy(*keys, "_cell").agg(F.collect_set("start_at").alias("_cuts"))
+            cells = cls(keys, (*cells.levels, broadcast_if_small(materialize(cuts))))
+        return cells
+
+    def locate(self, rows: DataFrame, moment: str) -> DataFrame:
+        """Add the ``_cell`` that a moment lies in."""
+        return self._descend(rows, _cell_at(moment))
+
+    def cover(self, periods: DataFrame) -> DataFrame:
+        """Each period once for every ``_cell`` that it reaches into."""
+        inside = F.expr("filter(_cuts, cut -> cut > start_at AND (end_at IS NULL OR cut < end_at))")
+        later_cells = F.coalesce(F.transform(inside, lambda cut: F.xxhash64(cut)), F.array())
+        return self._descend(periods, F.explode(F.array_union(later_cells, F.array(_cell_at("start_at")))))
+
+    def _descend(self, rows: DataFrame, next_cell: Column) -> DataFrame:
+        rows = rows.withColumn("_cell", F.lit(0).cast("long"))
+        for cuts in self.levels:
+            rows = lookup(rows, cuts, [*self.keys, "_cell"]).withColumn("_cell", next_cell).drop("_cuts")
+        return rows
+
+
+def _cell_at(moment: str) -> Column:
+    """A cell is named after the cut that it begins with, so the first within another keeps that one's name."""
+    last_cut = F.array_max(F.filter("_cuts", lambda cut: cut <= F.col(moment)))
+    return F.when(F.array_min("_cuts") <= F.col(moment), F.xxhash64(last_cut)).otherwise(F.col("_cell"))
