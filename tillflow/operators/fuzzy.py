@@ -3,6 +3,9 @@
 Cut a listed name into ``distance + 2`` pieces. ``distance`` edits leave two of them intact, so they
 appear in the sought name, moved by no more than the edits before them. Joining on those two pieces
 finds every close name and few others (after the partition filter of Li et al., "Pass-Join", 2011).
+
+Names with a common stem all share the pieces that lie in it. Such a *family* is cut anew where its
+names differ, and whatever met it is looked up again. Any cuts are right; they only decide what is compared.
 """
 
 from __future__ import annotations
@@ -10,13 +13,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.joins import lookup
+from tillflow.operators.joins import lookup, union_all
 from tillflow.operators.rules import all_present
 from tillflow.session import materialize
 
+# More listed names than this under one signature make a family.
+CROWDED_NAMES = 32
+
+_RECUTS = 2
 _PROBE_FIELDS = ("first", "second", "first_shift", "second_shift", "growth")
 
 
@@ -30,12 +37,8 @@ def closest_names(sought: DataFrame, listed: DataFrame, group: str, distance: in
     listed = materialize(listed.where(all_present(*keys)).groupBy(*keys).agg(F.min("id").alias("id")))
     exact = names.join(listed, keys).withColumn("distance", F.lit(0))
 
-    pieces = distance + 2
-    unmoved = [(*pair, 0, 0, 0) for pair in combinations(range(pieces), 2)]
-    index = _signatures(listed, unmoved, pieces).withColumnRenamed("name", "listed_name")
-    probes = _signatures(names.join(listed, keys, "left_anti"), list(_probes(distance)), pieces)
     near = (
-        lookup(probes, index, [group, "signature"], "inner")
+        candidates(names.join(listed, keys, "left_anti"), listed, group, distance)
         .withColumn("distance", F.levenshtein("name", "listed_name", distance))
         .where("distance >= 0")
         .groupBy(*keys)
@@ -44,6 +47,52 @@ def closest_names(sought: DataFrame, listed: DataFrame, group: str, distance: in
     return exact.unionByName(near.select(*keys, "best.*"))
 
 
+def candidates(sought: DataFrame, listed: DataFrame, group: str, distance: int) -> DataFrame:
+    """``group, name, listed_name, id``: the pairs that have to be compared, each once."""
+    pieces, length = distance + 2, F.col("length")
+    unmoved, moved = [(*pair, 0, 0, 0) for pair in combinations(range(pieces), 2)], list(_probes(distance))
+    even_cuts = F.array(*(F.floor(length * cut / pieces).cast("int") for cut in range(pieces + 1)))
+    by_length = {"family": F.xxhash64(group, length), "cuts": even_cuts}
+    lengths = F.sequence(F.greatest(F.length("name") - distance, F.lit(0)), F.length("name") + distance)
+    members = listed.withColumn("length", F.length("name")).withColumns(by_length).drop("length")
+    askers = sought.withColumn("length", F.explode(lengths)).withColumns(by_length).drop("length")
+
+    def pairs(probes: DataFrame, index: DataFrame) -> DataFrame:
+        return lookup(probes, index.withColumnRenamed("name", "listed_name"), [group, "signature"], "inner")
+
+    found = []
+    index, probes = _signatures(members, unmoved), _signatures(askers, moved)
+    for _ in range(_RECUTS):
+        # A family is named after its members, so signatures that the same names share make just one.
+        sizes = index.groupBy("signature").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64(group, "name")))
+        families = materialize(sizes.where(F.col("size") > CROWDED_NAMES).drop("size").toDF("signature", "family"))
+        if families.isEmpty():
+            break
+        found.append(pairs(probes, lookup(index, families, ["signature"], "left_anti")))
+        members, askers = (
+            materialize(lookup(side, families, ["signature"], "inner").drop("signature").distinct())
+            for side in (index, probes)
+        )
+        cuts = materialize(_telling_cuts(members, pieces))
+        index = _signatures(lookup(members, cuts, ["family"], "inner"), unmoved)
+        probes = _signatures(lookup(askers, cuts, ["family"], "inner"), moved)
+    return union_all(*found, pairs(probes, index)).drop("signature").distinct()
+
+
+def _telling_cuts(members: DataFrame, pieces: int) -> DataFrame:
+    """Per family, whose names are of one length, the ``cuts`` into pieces that tell its names apart equally well."""
+    positions = members.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("name"))))
+    letters = positions.groupBy("family", "position", F.substring("name", F.col("position"), 1)).count()
+    # Minus the log of the chance that two of the names agree at a position.
+    information = F.log(F.sum("count") ** 2 / F.sum(F.col("count") ** 2)).alias("information")
+    family = Window.partitionBy("family")
+    up_to_middle = F.sum("information").over(family.orderBy("position")) - F.col("information") / 2
+    shares = letters.groupBy("family", "position").agg(information)
+    shares = shares.withColumn("share", up_to_middle / F.sum("information").over(family))
+    cuts = F.array(*(F.count_if(F.col("share") < cut / pieces) for cut in range(pieces)), F.count("*"))
+    return shares.groupBy("family").agg(cuts.cast("array<int>").alias("cuts"))
+
+
 def _probes(distance: int) -> Iterator[tuple[int, ...]]:
     """Every way in which ``first`` and ``second`` can be the first two intact pieces, as ``_PROBE_FIELDS``."""
     last = distance + 1
@@ -56,19 +105,17 @@ def _probes(distance: int) -> Iterator[tuple[int, ...]]:
             yield first, second, changes[0], changes[0] + changes[1], sum(changes)
 
 
-def _signatures(names: DataFrame, probes: list[tuple[int, ...]], pieces: int) -> DataFrame:
-    """One row per name and probe, with a hash of the listed name's length and the two pieces."""
+def _signatures(names: DataFrame, probes: list[tuple[int, ...]]) -> DataFrame:
+    """One row per name and probe that fits its length, with a hash of its family and the two pieces."""
     table = ", ".join(f"struct({', '.join(map(str, probe))})" for probe in probes)
-    length = F.length("name") - F.col("growth")
+    cuts, first, second = F.col("cuts"), F.col("first"), F.col("second")
 
     def piece(index: Column, shift: str) -> Column:
-        start, end = (F.floor(length * boundary / pieces).cast("int") for boundary in (index, index + 1))
-        return F.substr(F.col("name"), start + F.col(shift) + 1, end - start)
+        return F.substr(F.col("name"), cuts[index] + F.col(shift) + 1, cuts[index + 1] - cuts[index])
 
-    first, second = F.col("first"), F.col("second")
-    signature = F.xxhash64(length, first, second, piece(first, "first_shift"), piece(second, "second_shift"))
+    signature = F.xxhash64("family", first, second, piece(first, "first_shift"), piece(second, "second_shift"))
     return (
         names.select("*", F.inline(F.expr(f"array({table})")).alias(*_PROBE_FIELDS))
-        .where(length >= 0)
-        .select(*names.columns, signature.alias("signature"))
+        .where(F.length("name") - F.col("growth") == F.element_at(cuts, -1))
+        .select(*names.drop("family", "cuts").columns, signature.alias("signature"))
     )
