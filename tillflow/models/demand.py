@@ -2,15 +2,15 @@
 
 Most pairs sell a few units a month, far too little for a model of their own. So one regression,
 shared by all, learns how to weigh a pair's recent and long-run sales rates, by predicting the last
-known week from the weeks before it. The chain's weekday pattern then spreads that level over the days.
+known week from the weeks before it. The less there is to learn from, the nearer it stays to the
+long-run rate. The chain's weekday pattern then spreads that level over the days.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +22,11 @@ PAIR = ("store_id", "product_id")
 HORIZON_DAYS = 7
 # Each rate is the mean units per day over this many past days, or as many of them as there are.
 RATE_DAYS = {"week_rate": 7, "month_rate": 28, "long_rate": 364}
-# With fewer pairs to learn from, the long-run rate is taken as it is.
-MINIMUM_PAIRS = 50
 
-_RIDGE = 1e-4
+# The intercept and weights that the regression is pulled towards, and by how much they are expected to be off.
+_PRIOR_BLEND, _PRIOR_SPREAD = np.array([0.0, 0.0, 0.0, 1.0]), 0.25
+# How many days of average business each weekday is credited with beforehand.
+_PRIOR_DAYS = 0.05
 
 
 @dataclass(frozen=True)
@@ -56,12 +57,12 @@ class SalesHistory:
 
     def weekly_pattern(self, origin: int) -> list[float]:
         """How busy each of the seven weekdays from ``origin`` on has been before it. Their mean is 1."""
-        past = {day - origin: units for day, units in self.chain.items() if day < origin}
-        by_weekday = [[units for day, units in past.items() if day % 7 == weekday] for weekday in range(7)]
-        if not all(by_weekday):
-            return [1.0] * 7
-        means = [sum(units) / len(units) for units in by_weekday]
-        return [7 * mean / sum(means) for mean in means]
+        past = {day - origin: units for day, units in self.chain.items() if day < origin} or {-1: 1}
+        # Every day since the first sale counts, so a weekday on which the chain is closed comes out next to 0.
+        days = np.bincount(np.arange(min(past), 0) % 7, minlength=7)
+        units = np.bincount([day % 7 for day in past], list(past.values()), minlength=7)
+        means = (units + _PRIOR_DAYS * units.sum() / days.sum()) / (days + _PRIOR_DAYS)
+        return (means / means.mean()).tolist()
 
 
 def _sold(first_day: int, days: int = 1) -> Column:
@@ -79,14 +80,16 @@ def _learn_blend(history: SalesHistory, origin: int) -> tuple[float, list[float]
     """The intercept and the weights of the rates that best foretold the week before ``origin``."""
     rehearsal = origin - HORIZON_DAYS
     outcome = (_sold(rehearsal, HORIZON_DAYS) / HORIZON_DAYS).alias("label")
+    terms = [F.lit(1.0), *map(F.col, RATE_DAYS), F.col("label") - F.col("long_rate")]
     # Counts vary in proportion to their level, so busy pairs are weighed down to keep them from deciding alone.
-    inputs = named(features=array_to_vector(F.array(*RATE_DAYS)), weight=1 / (1 + F.col("long_rate")))
-    examples = materialize(history.rates(rehearsal, outcome).select("label", *RATE_DAYS))
-    if examples.count() < MINIMUM_PAIRS:
-        return 0.0, [0.0, 0.0, 1.0]
-    learner = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
-    model = learner.fit(examples.select("label", *inputs))
-    return model.intercept, model.coefficients.toArray().tolist()
+    moments = (F.zeroifnull(F.sum(one * other / (1 + F.col("long_rate")))) for one in terms for other in terms)
+    pairs, *totals = history.rates(rehearsal, outcome).agg(F.count("*"), *moments).first()
+    products = np.reshape(totals, (len(terms), len(terms)))
+    # A Bayesian ridge: the noisier the week, as with a mistyped quantity in it, the less it moves the weights.
+    noise = (products[-1, -1] + 1) / (pairs + 1)
+    pull = noise / _PRIOR_SPREAD**2 * np.eye(len(_PRIOR_BLEND))
+    intercept, *weights = (_PRIOR_BLEND + np.linalg.solve(products[:-1, :-1] + pull, products[:-1, -1])).tolist()
+    return intercept, weights
 
 
 def backtest(sales_silver: DataFrame) -> DataFrame:
