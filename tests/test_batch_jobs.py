@@ -48,56 +48,87 @@ def test_profits_of_one_day_replace_only_that_day(data, sales_silver, odd_dir, t
     assert_matches_sql(stored_after(ONE_DAY), odd_dir, "daily_profits_job")
 
 
-def test_stock_movements_are_staged_once(spark, data, sales_silver, odd_dir, tmp_path):
-    staging = FolderTable(str(tmp_path), stock.PROCESSES["daily_sales"].staging_table)
+def test_only_the_days_whose_gold_has_changed_get_new_profits(data, sales_silver, odd_dir, tmp_path):
+    sold, delivered = materialize(SALES.gold(sales_silver)), materialize(data.gold(DELIVERIES))
+    one_store = sold.where(F.col("transaction_date") == ONE_DAY).first().store_id
+    lacking = sold.where((F.col("transaction_date") != ONE_DAY) | (F.col("store_id") != one_store))
+    for gold in (lacking, sold, sold):
+        store = profits.update_profits(gold, delivered, str(tmp_path))
+    assert_matches_sql(store.read(profits.PROFITS).drop("run_timestamp"), odd_dir, "daily_profits_job")
+    assert [folder.name for folder in tmp_path.glob("_replaced/*/daily_profits/*")] == [f"load_date={ONE_DAY}"]
+
+
+class StopsHalfway(FolderTable):
+    def append(self, rows) -> None:
+        super().append(rows.limit(3))
+        raise Stopped("made-up crash")
 
-    def staged_after(only_day):
-        marks = data.table("process_watermarks")
-        stock.stage_movements("daily_sales", SALES.gold(sales_silver), marks, staging, only_day)
-        return staging.read(spark).select(*stock.MOVEMENT_COLUMNS)
 
-    alone = run_sql(odd_dir, f"SELECT * FROM stock_movements_sales_job WHERE movement_date = '{ONE_DAY}'")
-    assert_same_rows(staged_after(ONE_DAY), alone)
-    assert_matches_sql(staged_after(None), odd_dir, "stock_movements_sales_job")
-    assert_matches_sql(staged_after(None), odd_dir, "stock_movements_sales_job")
+def test_stock_movements_are_staged_once(spark, data, sales_silver, odd_dir, tmp_path):
+    def staged_after(only_day, kind=FolderTable):
+        staging, marks = kind(f"{tmp_path}/staging", stock.STAGING_COLUMNS), data.table("process_watermarks")
+        stock.stage_movements("daily_sales", SALES.gold(sales_silver), marks, staging, f"{tmp_path}/ledger", only_day)
+        return staging.read(spark).drop("update_timestamp")
+
+    due = "SELECT product_id, store_id, delta_quantity::DOUBLE FROM stock_movements_sales_job"
+    assert_same_rows(staged_after(ONE_DAY), run_sql(odd_dir, f"{due} WHERE movement_date = '{ONE_DAY}'"))
+    with pytest.raises(Stopped):
+        staged_after(None, StopsHalfway)
+    assert_same_rows(staged_after(None), run_sql(odd_dir, due))
+    assert_same_rows(staged_after(None), run_sql(odd_dir, due))
 
 
 def test_a_movement_whose_gold_row_has_grown_is_cancelled(spark, data, tmp_path):
-    staging = FolderTable(str(tmp_path), stock.PROCESSES["inbound_deliveries"].staging_table)
+    staging, marks = FolderTable(f"{tmp_path}/staging", stock.STAGING_COLUMNS), data.table("process_watermarks")
     loaded = {"processing_date": day("2024-11-01"), "load_timestamp": at("2024-11-01")}
     for quantities in ([2.0, math.nan], [5.0, math.nan], [5.0, math.nan]):
         gold = frame(spark, DELIVERIES.gold_table.columns, [{**loaded, "delivered_quantity": q} for q in quantities])
-        stock.stage_movements("inbound_deliveries", gold, data.table("process_watermarks"), staging)
+        stock.stage_movements("inbound_deliveries", gold, marks, staging, f"{tmp_path}/ledger")
     assert_same_rows(staging.read(spark).select("delta_quantity"), [(2.0,), (-2.0,), (5.0,), (math.nan,)])
 
 
 def test_without_a_mark_nothing_is_staged(spark, sales_silver, tmp_path):
     marks = frame(spark, "process_watermarks", [("Daily Sales", None), ("daily sales", at("2024-01-01"))])
-    staging = FolderTable(str(tmp_path), stock.PROCESSES["daily_sales"].staging_table)
+    staging = FolderTable(f"{tmp_path}/staging", stock.STAGING_COLUMNS)
     with pytest.raises(stock.MissingMarkError, match="Daily Sales"):
-        stock.stage_movements("daily_sales", SALES.gold(sales_silver), marks, staging)
+        stock.stage_movements("daily_sales", SALES.gold(sales_silver), marks, staging, f"{tmp_path}/ledger")
     assert not list(tmp_path.iterdir())
 
 
-def test_sheets_lie_in_order_in_their_suppliers_folder(data, odd_dir, tmp_path):
+def test_sheets_lie_in_order_in_their_suppliers_folder_and_a_day_is_exported_alone(data, odd_dir, tmp_path):
     silver = materialize(data.silver(ORDERS))
     for only_day in (None, ONE_DAY):
         store = order_sheets.export_sheets(silver, str(tmp_path), only_day)
         assert_matches_sql(store.read(order_sheets.SHEETS), odd_dir, "orders_supplier_sheets")
     for folder in tmp_path.glob("sheets/supplier=*"):
-        files = sorted(folder.glob("*.parquet"))
+        files = sorted(folder.glob("*/*.parquet"))
         entries = [row[:3] for file in files for row in rows_of(pq.ParquetFile(file).read())]
         assert entries == sorted(entries) and entries[0][0] == entries[-1][0]
+    assert {folder.name for folder in tmp_path.glob("_replaced/*/sheets/*/*")} == {f"sheet={ONE_DAY}"}
+
+
+def test_a_supplier_id_may_be_longer_than_a_folders_name(data, tmp_path):
+    silver = data.silver(ORDERS).withColumn("supplier_id", F.lit("供应商/" * 100))
+    sheets = order_sheets.export_sheets(silver, str(tmp_path), ONE_DAY).read(order_sheets.SHEETS)
+    assert sheets.first().supplier_id == "供应商/" * 100
 
 
 def test_loads_may_be_applied_in_several_calls_and_twice(sales_silver, odd_dir, tmp_path):
     load = F.col("processing_date")
-    for loads in (load <= DAYS[3], load.between(DAYS[2], DAYS[7]), load > DAYS[7], load == DAYS[-1]):
+    for loads in (load <= DAYS[3], load > DAYS[7], load.between(DAYS[2], DAYS[7]), load == DAYS[-1]):
         store = change_feed.apply_loads(sales_silver.where(loads), str(tmp_path))
     assert_matches_sql(store.read(change_feed.CHANGE_LOG), odd_dir, "sales_gold_change_feed")
     assert_matches_sql(store.read(SALES.gold_table), odd_dir, "daily_sales_job")
 
 
+def test_loads_that_have_gained_and_lost_lines_are_restated(sales_silver, odd_dir, tmp_path):
+    stray = sales_silver.limit(5).withColumn("transaction_date", F.lit(day("2020-01-01")))
+    change_feed.apply_loads(sales_silver.where("quantity % 2 = 0").unionByName(stray), str(tmp_path))
+    store = change_feed.apply_loads(sales_silver, str(tmp_path))
+    assert_matches_sql(store.read(change_feed.CHANGE_LOG), odd_dir, "sales_gold_change_feed")
+    assert_matches_sql(store.read(SALES.gold_table), odd_dir, "daily_sales_job")
+
+
 def test_sketches_of_a_day_replace_the_earlier_ones(sales_silver, tmp_path):
     range_sketches.store_sketches(sales_silver, str(tmp_path))
     store = range_sketches.store_sketches(sales_silver.where(F.col("transaction_date") == ONE_DAY), str(tmp_path))

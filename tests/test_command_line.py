@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows
 from tillflow.cli import main
 from tillflow.config import ConfigError, Environment
 from tillflow.feeds import SALES
-from tillflow.jobs.stock import PROCESSES
+from tillflow.jobs.stock import PROCESSES, STAGING_COLUMNS
 from tillflow.master.dimensions import PRODUCTS
 from tillflow.sources import schemas
 from tillflow.sources.csv_files import DELIVERIES_CSV, SALES_CSV
@@ -74,7 +74,7 @@ def settings(spark, tmp_path) -> str:
     create_in_database(spark, "thresholds", schemas.SAFETY_THRESHOLD, [("P1", "S1", 4)])
     marks = [(process.process_type, at("2024-09-01")) for process in PROCESSES.values()]
     create_in_database(spark, "marks", schemas.PROCESS_WATERMARK, marks)
-    create_in_database(spark, "staging", PROCESSES["inbound_deliveries"].staging_table.columns, [])
+    create_in_database(spark, "staging", STAGING_COLUMNS, [])
 
     zone = spark.conf.get("spark.sql.session.timeZone")
     put(tmp_path / "settings.toml", SETTINGS.format(root=tmp_path, database=DATABASE, zone=zone))
@@ -102,6 +102,12 @@ def test_a_day_in_an_environment(spark, settings, tmp_path, capsys):
     expect("SELECT count(*) FROM sales_quarantine", (0,))
     expect("SELECT product_id, profit FROM daily_profits WHERE profit > 0", ("P1", 10.0), ("P2", 7.0))
     expect("SELECT product_id, delta_quantity FROM stock_movements_sales", ("P1", -2), ("P2", -1))
+    assert_same_rows(warehouse.inventory_staging().read(spark).select("delta_quantity"), [(10.0,), (-2.0,), (-1.0,)])
+
+    run("current product_master", "windows", "as-loaded", "backout sales")
+    expect("SELECT product_id FROM product_master_current WHERE NOT is_delete", ("P1",), ("P2",))
+    expect("SELECT sum(total_amount) FROM sales_load_windows", (17,))
+    expect("SELECT sum(total_amount) FROM sales_as_loaded", (17,))
 
     loaded_on = warehouse.gold(SALES).first().processing_date
     run("sheets", "dedup", "inventory", "matching", "manifest", f"changes --day {loaded_on}")

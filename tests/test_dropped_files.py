@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import basket
@@ -16,13 +15,13 @@ from tests.odd_tables import odd_tables
 from tillflow.feeds import DELIVERIES, ORDERS, SALES
 from tillflow.functions.schema import column_names
 from tillflow.jobs.feed import bronze_job
-from tillflow.jobs.sales_streams import LOAD_WINDOWS, load_windows_job
+from tillflow.jobs.load_windows import LOAD_WINDOWS, load_windows_job
 from tillflow.plans import landing
 from tillflow.plans.dataset import Dataset
 from tillflow.session import overridden
 from tillflow.sources import schemas
 from tillflow.sources.csv_files import DELIVERIES_CSV, SALES_CSV
-from tillflow.sources.drops import REFUSED_FILES, CsvArchive, CsvDrops, CsvRecords, ParquetDrops
+from tillflow.sources.drops import REFUSED_FILES, CsvArchive, CsvDrops, ParquetDrops
 
 
 def drop(path: Path, text: str) -> None:
@@ -44,8 +43,8 @@ def test_a_landing_folder_gives_the_same_rows_as_a_table_of_its_files(spark, odd
     fields = column_names(layout.columns)
     loaded = run_sql(odd_dir, f"SELECT {', '.join(fields)}, source_file FROM {feed.name}_csv_ingest")
     assert_same_rows(store.read(feed.bronze_table).select(*fields, within_landing("source_file")), loaded)
-    refused = f"""SELECT path, status, column_count FROM landing_header_check JOIN feed_files USING (path)
-                  WHERE feed = '{feed.source_name}' AND status <> 'OK' AND content <> ''"""
+    refused = f"""SELECT path, status, column_count FROM landing_header_check
+                  WHERE feed = '{feed.source_name}' AND status <> 'OK'"""
     listed = store.read(REFUSED_FILES).select(within_landing("path"), "status", "column_count")
     assert_same_rows(listed, run_sql(odd_dir, refused))
 
@@ -60,16 +59,17 @@ def test_a_late_file_with_an_old_date_is_loaded_once(spark, tmp_path):
     assert_same_rows(job.run().read(SALES.bronze_table).select("transaction_id"), [("T1",), ("T2",)])
 
 
-def test_a_plain_stream_of_csv_records_can_be_windowed_and_fails_on_a_wrong_header(spark, odd_dir, tmp_path):
+def test_csv_drops_can_be_windowed_and_wrong_or_empty_files_are_reported_once(spark, odd_dir, tmp_path):
     line = f"T1;2024-10-01 10:00:00;S1;{basket(('P1', 2, 5))};Card"
     drop(tmp_path / "in/2024-10-01/a.csv", "\N{BYTE ORDER MARK}" + "\r\n".join([SALES_CSV.header, line, "", line]))
-    records, master = CsvRecords(f"{tmp_path}/in", SALES_CSV), Dataset(spark, odd_dir).master
-    job = load_windows_job(spark, records, master, f"{tmp_path}/out")
+    stream = Dataset(spark, odd_dir).stream(SALES, CsvDrops(f"{tmp_path}/in", SALES_CSV))
+    job = load_windows_job(stream, f"{tmp_path}/out")
+    drop(tmp_path / "in/2024-10-01/no bytes.csv", "")
     assert_same_rows(job.run().read(LOAD_WINDOWS).select("product_id", "total_amount"), [("P1", 20)])
 
     drop(tmp_path / "in/2024-10-01/b.csv", ";".join(reversed(SALES_CSV.header.split(";"))) + f"\n{line}")
-    with pytest.raises(StreamingQueryException, match="CSV header does not conform"):
-        job.run()
+    refused = job.run().read(REFUSED_FILES).select(F.substring_index("path", "/", -1), F.col("status") == "EMPTY")
+    assert_same_rows(refused, [("no%20bytes.csv", True), ("b.csv", False)])
 
 
 def test_a_table_of_files_lists_those_that_it_refuses(spark, odd_dir):

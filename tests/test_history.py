@@ -89,7 +89,7 @@ def test_a_batch_rewrites_only_the_months_in_which_versions_differ(spark, tmp_pa
     merge(("Tea", "2024-01-01"), ("Chai", "2024-02-10"), ("Mate", "2024-03-10"))
     merge(("Mate", "2024-04-01"))
     store = merge(("Matcha", "2024-03-05"))
-    rewritten = [folder.name for folder in tmp_path.glob("master/_replaced/*/history/*")]
+    rewritten = [folder.name for folder in tmp_path.glob("master/_replaced/*/history/*/*")]
     assert rewritten == ["end_month=2024-03-01"]
     assert_same_rows(open_versions(store, PRODUCTS).select("product_name"), [("Mate",)])
 
@@ -115,6 +115,21 @@ def test_as_of_finds_the_one_version_in_force(spark, versions):
     assert_same_rows(joined, [(*row, *in_force(*row)) for row in rows])
 
 
+def test_far_off_dates_do_not_crowd_the_other_versions_into_one_cell(spark):
+    starts = [at("0001-01-01"), *map(hour, range(0, 20_000, 2)), at("9999-01-01")]
+    made = [("hot", number, *times) for number, times in enumerate(zip(starts, [*starts[1:], None]))]
+    stored = frame(spark, "key string, value int, start_at timestamp_ntz, end_at timestamp_ntz", made)
+    cells = intervals.Cells.of(stored, ["key"])
+    assert max(size for _, size in cells.locate(stored, "start_at").groupBy("_cell").count().collect()) < 200
+    assert all(level.where("size(_cuts) >= 200").isEmpty() for level in cells.levels)
+
+    moments = frame(spark, "key string, time timestamp_ntz", [("hot", hour(each)) for each in range(-2, 20_000)])
+    found = intervals.as_of(moments, stored, ["key"], "time").select("time", "value")
+    assert_same_rows(found, [(hour(each), each // 2 + 1) for each in range(-2, 20_000)])
+    period = frame(spark, "key string, start_at timestamp_ntz, end_at timestamp_ntz", [("hot", hour(1), hour(9000))])
+    assert_same_rows(intervals.overlaps(period, stored, ["key"]).select("value"), zip(range(1, 4501)))
+
+
 def test_overlaps_pair_each_period_and_version_once(spark, versions):
     others = replayed_versions(random_changes(random.Random(8), 200, hours=3000)) + versions[::3]
     expected = []

@@ -8,18 +8,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, day, frame
+from tests.builders import at, basket, cost, day, delivery, frame, product, sale, write_tables
 from tests.compare import assert_same_rows, run_sql
 from tillflow.feeds import ORDERS, SALES
 from tillflow.jobs.order_matching import ITEM, STATUSES
 from tillflow.master.lookups import MasterData
 from tillflow.models import delivery_risk, demand, elasticity, replenishment
-from tillflow.plans import forecasts
+from tillflow.plans import forecasts, stock
 from tillflow.plans.dataset import Dataset
 from tillflow.reports.suppliers import order_header_mismatches
 from tillflow.session import materialize
 from tillflow.sources import schemas
 
+SOLD = "store_id string, product_id string, transaction_date date, quantity int"
 HELD_OUT_WEEK = """
     SELECT p.store_id, p.product_id, day, coalesce(now.sold, 0), coalesce(earlier.sold, 0)
     FROM (SELECT store_id, product_id, last_day - unnest(range(7))::INTEGER AS day
@@ -57,6 +58,41 @@ def test_the_demand_forecast_copes_with_few_and_odd_rows(spark, odd_dir):
     assert forecast.toPandas().forecast_units.between(0, 1e6).all()
 
 
+@pytest.mark.parametrize("products", [10, 1500])
+def test_a_chain_that_is_closed_on_sundays_is_forecast_alike_at_every_size(spark, products):
+    dice, days = np.random.default_rng(0), [day("2024-09-02") + dt.timedelta(days=offset) for offset in range(83)]
+    rates = dice.gamma(2, 5, products)
+    lines = [
+        ("S1", f"P{number}", each, int(units))
+        for each in days
+        for number, units in enumerate(dice.poisson(rates))
+        if units and each.isoweekday() < 7
+    ]
+    rows = demand.backtest(frame(spark, SOLD, lines)).toPandas()
+    model, naive = (((rows.actual_units - guess) ** 2).sum() for guess in (rows.forecast_units, rows.naive_units))
+    assert model <= 0.8 * naive
+    assert rows.forecast_units[rows.forecast_date == day("2024-11-17")].mean() < 0.1
+
+
+def test_a_misdated_sale_does_not_move_today_and_a_huge_one_is_flagged(spark, tmp_path):
+    tables = write_tables(
+        tmp_path,
+        daily_sales=[sale(), sale(transaction_date_time="2042-10-01 10:00:00")],
+        inbound_deliveries=[delivery(expiry_date="2024-10-05")],
+        supplier_orders=[],
+        product_updates=[product()],
+        supplier_cost_updates=[cost()],
+        safety_thresholds=[],
+    )
+    assert stock.expiring_stock(spark, tables).first().days_left == 3
+    assert stock.expiring_stock(spark, tables, as_of=day("2024-10-06")).first().days_left == -1
+    assert forecasts.replenishment_orders(spark, tables).first().order_date == day("2024-10-03")
+
+    write_tables(tmp_path, daily_sales=[sale(product_details_json=basket(("P1", 2**31 - 1, 5)))])
+    (line,) = forecasts.replenishment_orders(spark, tables).first().line_items
+    assert (line.priority, line.forecasted_demand) == (replenishment.TO_BE_REVIEWED, None)
+
+
 def test_elasticity_recovers_a_known_slope(spark):
     lines = [
         ("D1", product, day("2024-10-14") + dt.timedelta(weeks=week), base // price**2, base // price)
@@ -108,7 +144,7 @@ def test_only_what_stock_and_open_orders_do_not_cover_is_ordered(spark):
         ("O2", days[-2], days[-1], "V1", "awaiting", "P1", 30, None, "MISSING"),
     ]
     orders = replenishment.propose_orders(
-        frame(spark, "store_id string, product_id string, transaction_date date, quantity int", sold),
+        frame(spark, SOLD, sold),
         frame(spark, "store_id string, product_id string, quantity_shipped double", delivered),
         frame(spark, STATUSES.columns, statuses),
         MasterData(
@@ -116,6 +152,7 @@ def test_only_what_stock_and_open_orders_do_not_cover_is_ordered(spark):
             frame(spark, "product_id string, supplier_id string, supplier_price double", [("P1", "V1", 3.0)]),
             frame(spark, "safety_thresholds", [("P1", "short", 10), ("P1", "limited", 2)]),
         ),
+        as_of=days[-1],
     )
     lines = orders.select(F.inline("line_items")).select("store_id", "recommended_quantity", "expected_delivery_date")
     # The safety stock of 10, plus 2 a day over 3 days of lead time and a week, less the 2 in stock.

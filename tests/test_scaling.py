@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import os
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import at, dropped_file, product, sale, write_tables
-from tillflow.feeds import FEEDS, SALES
-from tillflow.jobs.sales_streams import LOAD_WINDOWS, load_windows_job
+from tests.builders import dropped_file, product, sale, write_tables
+from tillflow.feeds import FEEDS, ORDERS, SALES
+from tillflow.jobs.feed import health_metrics_job
 from tillflow.operators.joins import BROADCAST_LIMIT_SETTING, lookup
 from tillflow.plans import orders, sales
 from tillflow.plans.dataset import Dataset
-from tillflow.session import materialize, overridden, work_folder
+from tillflow.session import materialize, overridden, scratch_tables, spread, work_folder
 from tillflow.sources.csv_files import SALES_CSV
 from tillflow.sources.drops import CsvArchive
 from tillflow.sources.tables import DataFolder
@@ -118,19 +119,33 @@ def test_a_large_file_in_a_table_of_files_is_parsed_by_several_tasks(spark, tmp_
     assert sum(per_task) == 100_005 and max(per_task) < 50_000
 
 
-def test_closed_hours_leave_the_state_but_stay_in_the_table(spark, odd_dir, tmp_path):
-    for hour in (0, 4, 8, 12):
-        write_tables(tmp_path, daily_sales=[sale(arrived_at=at(f"2024-10-02 {hour:02}:30"))])
-        os.utime(tmp_path / f"daily_sales.parquet/{hour // 4}.parquet", (1e9 + hour, 1e9 + hour))
-    records = DataFolder(str(tmp_path), files_per_batch=1)["daily_sales"]
-    job = load_windows_job(spark, records, Dataset(spark, odd_dir).master, f"{tmp_path}/windows")
-    (query,) = job.start(every="0 seconds")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    released = [batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress if batch.numInputRows]
-    assert released == [0, 0, 1, 1] and job.store.read(LOAD_WINDOWS).count() == 4
+def test_a_running_stream_reads_only_the_fields_that_its_job_uses(spark, small_dir, tmp_path, capsys):
+    job = health_metrics_job(Dataset(spark, small_dir).stream(ORDERS), str(tmp_path))
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        (query,) = job.start(every="0 seconds")
+        try:
+            query.processAllAvailable()
+            query.explain()
+        finally:
+            query.stop()
+    read = capsys.readouterr().out.partition("ReadSchema")[2]
+    assert "unit_cost" in read and "arrived_at" in read
+    assert not any(name in read for name in ("model_metadata", "store_inventory", "product_name", "total_cost"))
+
+
+@pytest.mark.parametrize("splits", [1, 5])
+def test_only_a_scan_of_few_splits_is_dealt_out_and_its_rows_stay_the_same(spark, monkeypatch, splits):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    dealt = spread(spark.range(100, numPartitions=splits))
+    assert dealt.rdd.getNumPartitions() == {1: 8, 5: 5}[splits]
+    assert sorted(row.id for row in dealt.collect()) == list(range(100))
+
+
+def test_scratch_tables_are_gone_when_their_block_ends(spark):
+    with scratch_tables(spark) as keep:
+        files = [Path(urlparse(file).path) for file in keep(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):

@@ -1,15 +1,22 @@
 from __future__ import annotations
 
+import shutil
+import threading
 import shutil
 from itertools import count
 
 import pytest
 
-from tests.builders import day, frame
+from tests.builders import day, frame, sale, write_tables
 from tests.compare import assert_same_rows
 from tests.stops import Stopped, StopsAtMove
 from tillflow.functions import sums
-from tillflow.streaming.store import Commit, Store, UnfinishedCommitError
+from tillflow.feeds import SALES
+from tillflow.jobs.feed import bronze_job
+from tillflow.plans.dataset import Dataset
+from tillflow.session import overridden
+from tillflow.streaming.flows import LostCheckpointError
+from tillflow.streaming.store import COMMIT_WAIT_SETTING, Commit, Store, UnfinishedCommitError
 from tillflow.streaming.tables import Partition, Table
 
 COLUMNS = "day date, amount bigint"
@@ -53,15 +60,23 @@ def test_a_stop_before_any_move_is_made_good_by_the_next_run(spark, store, tmp_p
     assert move_number > 5
 
 
-def test_readers_are_told_of_a_half_made_commit(spark, store):
+def test_readers_wait_for_a_half_made_commit_but_not_for_ever(spark, store):
     with pytest.raises(Stopped):
         StopsAtMove(spark, store.path).commit(adding(SECOND))
-    with pytest.raises(UnfinishedCommitError):
+    with overridden(spark, {COMMIT_WAIT_SETTING: "0.2"}), pytest.raises(UnfinishedCommitError):
         store.read(TOTALS)
-    store.recover()
+    threading.Timer(0.5, Store(spark, store.path).recover).start()
     assert_has_both_batches(store)
 
 
+def test_tables_without_their_checkpoint_take_no_more_batches(spark, tmp_path):
+    stream = Dataset(spark, write_tables(tmp_path, daily_sales=[sale()])).stream(SALES)
+    bronze_job(stream, f"{tmp_path}/original").run()
+    shutil.copytree(tmp_path / "original", tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(LostCheckpointError):
+        bronze_job(stream, f"{tmp_path}/copy").run()
+
+
 def test_a_failed_batch_changes_nothing_and_leaves_nothing_behind(store, tmp_path):
     def fail_halfway(commit: Commit) -> None:
         adding(SECOND)(commit)

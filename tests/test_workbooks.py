@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import random
+import zipfile
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from tests.builders import at, cost, day, dropped_file, price, product, workbook, write_tables
 from tests.compare import assert_same_rows, rows_of
 from tillflow.jobs import history, staging
 from tillflow.master.dimensions import PRODUCTS
 from tillflow.plans import landing, master
+from tillflow.sources import xlsx
 from tillflow.sources.tables import DataFolder
+from tillflow.sources.workbooks import cell_as
 
 PRODUCT_FOLDER = "/master/product/product_excel"
 PRICE_FOLDER = "/master/product/product_price_history_excel"
@@ -138,3 +144,50 @@ def test_each_kind_of_workbook_reaches_its_own_history(spark, tmp_path):
     assert_same_rows(master.workbooks_to_price_history(spark, data_dir), [("P1", "S1", 5.0, "true", start, change)])
     costs = [("P1", "V1", 3.0, start, change), ("P1", "V2", None, change, None)]
     assert_same_rows(master.workbooks_to_cost_history(spark, data_dir), costs)
+
+
+def edited(content: bytes, part: str, old: str, new: str) -> bytes:
+    """A workbook with one of its parts deliberately altered."""
+    result = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as source, zipfile.ZipFile(result, "w") as target:
+        for name in source.namelist():
+            target.writestr(name, source.read(name).decode().replace(old, new) if part in name else source.read(name))
+    return result.getvalue()
+
+
+def test_a_bad_cell_is_empty_and_a_bad_sheet_sets_its_whole_workbook_aside():
+    content = workbook({"First": [["ProductID", "Note"]], "Second": [["ProductID"]]})
+    rows = list(xlsx.read_rows(edited(content, "sheet0", "<v>1</v>", "<v>99</v>")))
+    assert [cells for _, _, (_, cells) in rows] == [[(1, "text", "ProductID")]] * 2
+    with pytest.raises(xlsx.UnreadableWorkbook):
+        next(xlsx.read_rows(edited(content, "sheet1", "</sheetData>", "")))
+
+
+def test_an_iso_date_cell_is_rounded_to_the_second(spark):
+    cell = F.expr("named_struct('kind', 'iso_date', 'value', '2024-10-01T23:59:59.600')")
+    assert_same_rows(spark.range(1).select(cell_as(cell, TimestampNTZType())), [(at("2024-10-02"),)])
+
+
+def test_further_columns_open_versions_of_their_own(spark, tmp_path):
+    def upload(date: str, **further) -> dict:
+        sheet = [["ProductID", "SupplierID", "SupplierPrice", "UpdatedOn", *further], ["P1", "V1", 3, at(date)]]
+        sheet[1] += further.values()
+        return dropped_file(f"{COST_FOLDER}/{date}", workbook({"Costs": sheet}), f"{date} 12:00")
+
+    uploads = [
+        upload("2024-02-01", Origin="Kenya", Organic=True),
+        upload("2024-03-01", Organic="true", Origin="Kenya", Note=None),
+        upload("2024-04-01", **{"Lead (days)": "two"}),
+        upload("2024-05-01"),
+    ]
+    others = {"product_updates": [product()], "product_price_updates": []}
+    tables = write_tables(tmp_path, master_workbooks=uploads, supplier_cost_updates=[cost()], **others)
+    found = master.master_schema_evolution_job(spark, tables)
+    assert found.columns == ["dataset", "product_id", "store_id", "start_at", "end_at", "column_name", "column_value"]
+    costs = found.where("dataset = 'supplier_cost_updates'")
+    assert_same_rows(
+        costs.select(F.month("start_at"), F.month("end_at"), "column_name", "column_value"),
+        [(1, 2, None, None), (2, 4, "Organic", "true"), (2, 4, "Origin", "Kenya"), (4, 5, "Lead_days", "two")]
+        + [(5, None, None, None)],
+    )
+    assert master.workbooks_to_cost_history(spark, tables).count() == 1

@@ -17,10 +17,23 @@ from tillflow.jobs.stock import PROCESSES, MissingMarkError
 from tillflow.master.dimensions import DIMENSIONS
 from tillflow.plans.catalog import QUERIES
 from tillflow.session import build_session
-from tillflow.streaming.flows import StreamJob
-from tillflow.streaming.store import UnfinishedCommitError
+from tillflow.streaming.flows import LostCheckpointError, StreamJob
+from tillflow.streaming.periods import OverlappingPeriodError
+from tillflow.streaming.store import LayoutError, UnfinishedCommitError
 from tillflow.warehouse import MissingMasterError
 
+# Problems that the user can put right, and that are reported without a traceback.
+_MISTAKES = (
+    AnalysisException,
+    ConfigError,
+    LayoutError,
+    LostCheckpointError,
+    MissingMarkError,
+    MissingMasterError,
+    OverlappingPeriodError,
+    UnfinishedCommitError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -34,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillflow").setLevel(logging.INFO)
     try:
         _run(Environment.load(arguments.config), arguments)
-    except (AnalysisException, ConfigError, MissingMarkError, MissingMasterError, UnfinishedCommitError) as problem:
+    except _MISTAKES as problem:
         parser.exit(1, f"tillflow: {problem}\n")
 
 
@@ -54,7 +67,11 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, purpose: str, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         return commands.add_parser(name, help=purpose, description=purpose, parents=options)
 
-    command("refresh", "run master, feed, profits and stock for everything, in dependency order")
+    command("refresh", "run master, feed, profits and stock for everything, in dependency order", day)
+    backfill = command("backfill", "refresh from the recorded input that arrived before a day")
+    backfill.add_argument("before", type=dt.date.fromisoformat)
+    advance = command("advance", "refresh from the recorded input of one day, and publish only that day")
+    advance.add_argument("day", type=dt.date.fromisoformat)
     master = command("master", "stage new workbooks and merge all changes into a version history")
     master.add_argument("dataset", choices=DIMENSIONS)
     feed = command("feed", "load new files into bronze, silver, quarantine, gold and the monitors", every)
@@ -65,9 +82,15 @@ def _parser() -> argparse.ArgumentParser:
     command("sheets", "export an order sheet per supplier and order date", day)
     replay = command("replay", "recover quarantined rows that pass against today's master data")
     replay.add_argument("feed", choices=REPLAYS)
+    backout = command("backout", "take the files that were loaded twice out of a feed's tables")
+    backout.add_argument("feed", choices=FEEDS)
     compact = command("compact", "rewrite a feed's many small files into few clustered ones")
     compact.add_argument("feed", choices=FEEDS)
     compact.add_argument("--since", type=dt.date.fromisoformat, help="only the days from this one on")
+    current = command("current", "keep each key's newest state, for readers that need no history", every)
+    current.add_argument("dataset", choices=DIMENSIONS)
+    command("windows", "keep the sales totals per hour of arrival", every)
+    command("as-loaded", "keep gold sales as named by the product master at the time of each load", every)
     command("dedup", "keep each sales transaction once, however often it is resent", every)
     command("inventory", "keep the stock on hand per store and product", every)
     command("matching", "keep whether each ordered item came on time, late or not at all", every)
@@ -87,7 +110,11 @@ def _run(environment: Environment, arguments: argparse.Namespace) -> None:
     warehouse = environment.open(build_session(f"tillflow {arguments.command}", environment.spark))
     match arguments.command:
         case "refresh":
-            warehouse.refresh()
+            warehouse.refresh(arguments.day)
+        case "backfill":
+            warehouse.backfill(arguments.before)
+        case "advance":
+            warehouse.advance(arguments.day)
         case "master":
             warehouse.update_master(DIMENSIONS[arguments.dataset])
         case "feed":
@@ -100,8 +127,16 @@ def _run(environment: Environment, arguments: argparse.Namespace) -> None:
             warehouse.export_sheets(arguments.day)
         case "replay":
             warehouse.replay(FEEDS[arguments.feed])
+        case "backout":
+            warehouse.back_out(FEEDS[arguments.feed])
         case "compact":
             warehouse.compact(FEEDS[arguments.feed], arguments.since)
+        case "current":
+            _stream(warehouse.current_job(DIMENSIONS[arguments.dataset]), arguments.every)
+        case "windows":
+            _stream(warehouse.load_windows_job(), arguments.every)
+        case "as-loaded":
+            _stream(warehouse.changing_master_job(), arguments.every)
         case "dedup":
             _stream(warehouse.dedup_job(), arguments.every)
         case "inventory":

@@ -12,14 +12,15 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tillflow.feeds import DELIVERIES, ORDERS, SALES
-from tillflow.jobs.stock import PROCESSES
+from tillflow.jobs.stock import STAGING_COLUMNS
 from tillflow.master.dimensions import DIMENSIONS
 from tillflow.sources import schemas
 from tillflow.sources.csv_files import DELIVERIES_CSV, SALES_CSV
 from tillflow.sources.drops import CsvDrops, FeedSource, ParquetDrops
-from tillflow.sources.side_tables import DatabaseTable
+from tillflow.sources.side_tables import DatabaseTable, FolderTable
 from tillflow.sources.tables import DataFolder, Streamable
 from tillflow.sources.workbooks import UploadFolder
+from tillflow.streaming.tables import KEY_BUCKETS
 from tillflow.warehouse import Inputs, Warehouse
 
 
@@ -47,7 +48,7 @@ class Environment:
     """Where one environment reads and writes.
 
     ``tables`` is a folder of Parquet input tables. It stands in for ``landing``, ``uploads`` and
-    ``database`` where they are not set.
+    ``database`` where they are not set. ``inventory_staging`` is a Parquet folder that takes the stock movements.
     """
 
     warehouse: str
@@ -55,6 +56,10 @@ class Environment:
     landing: str | None = None
     uploads: str | None = None
     database: Database | None = None
+    inventory_staging: str | None = None
+    schema: str | None = None
+    key_buckets: int = KEY_BUCKETS
+    track_further_columns: bool = False
     sender_names: bool = False
     files_per_batch: int | None = None
     spark: Mapping[str, str] = field(default_factory=dict)
@@ -80,14 +85,13 @@ class Environment:
         if database := self.database:
             thresholds = database.table(database.thresholds, schemas.SAFETY_THRESHOLD)
             marks = database.table(database.marks, schemas.PROCESS_WATERMARK)
-            staging = {
-                name: database.table(database.staging, process.staging_table.columns)
-                for name, process in PROCESSES.items()
-            }
+            staging = database.table(database.staging, STAGING_COLUMNS)
         else:
-            thresholds, marks, staging = self._folder["safety_thresholds"], self._folder["process_watermarks"], {}
+            thresholds, marks, staging = self._folder["safety_thresholds"], self._folder["process_watermarks"], None
+        if self.inventory_staging:
+            staging = FolderTable(self.inventory_staging, STAGING_COLUMNS, self.sender_names)
         inputs = Inputs(self._feeds(), self._updates(spark), thresholds, marks, uploads, staging, self._files())
-        return Warehouse(spark, inputs, self.warehouse)
+        return Warehouse(spark, inputs, self.warehouse, self.schema, self.key_buckets, self.track_further_columns)
 
     @property
     def _folder(self) -> DataFolder:

@@ -20,6 +20,7 @@ from tillflow.functions.text import folder_date
 from tillflow.master.lookups import MasterData
 from tillflow.operators import rules
 from tillflow.operators.joins import union_all
+from tillflow.session import Keep, materialize
 from tillflow.streaming.tables import Table
 
 FINDING = "invalidation_type string, reason string, date_category string"
@@ -48,6 +49,10 @@ class Feed(ABC):
     silver_table: ClassVar[Table]
     quarantine_table: ClassVar[Table]
     gold_table: ClassVar[Table]
+    # The gold column that counts units.
+    gold_quantity: ClassVar[str]
+    # The fields of a record, nested ones too, that unpacking and the rules read.
+    checked_fields: ClassVar[tuple[str, ...]]
     # Which master data the rules need beside the products.
     checks_costs: ClassVar[bool] = False
     checks_thresholds: ClassVar[bool] = False
@@ -107,7 +112,7 @@ class Feed(ABC):
         """One row per checked row and broken rule."""
         return rules.findings(checked, self.rules()).withColumn("date_category", self.date_category())
 
-    def quarantine(self, checked: DataFrame, bronze: DataFrame) -> DataFrame:
+    def quarantine(self, checked: DataFrame, bronze: DataFrame, keep: Keep = materialize) -> DataFrame:
         """The findings as they are stored. ``bronze`` can supply what was too bulky to keep on every line."""
         return conform(self.findings(checked), self.quarantine_table.columns)
 

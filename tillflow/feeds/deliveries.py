@@ -46,9 +46,11 @@ class DeliveriesFeed(TotalledFeed):
     name = "deliveries"
     source_name = "inbound_deliveries"
     record_id = "receipt_id"
+    gold_quantity = "delivered_quantity"
+    checked_fields = (*_REQUIRED, "supplier_id")
     checks_costs = True
 
-    bronze_table = Table("bronze", f"{schemas.DELIVERY}, {schemas.LOAD}", _BY_DAY, ("store_id",))
+    bronze_table = Table("bronze", f"{schemas.DELIVERY}, {schemas.BRONZE_LOAD}", _BY_DAY, ("store_id",))
     silver_table = Table(
         "silver",
         f"{_RECEIPT}, {schemas.PRODUCT_DETAILS}, {_AMOUNTS}, {schemas.LOAD}",

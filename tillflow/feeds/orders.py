@@ -19,6 +19,7 @@ THRESHOLD_MULTIPLE = 3
 PLACEHOLDER_ID = "-"
 
 _BY_DAY = Partition("order_date")
+_REQUIRED = ("order_id", "store_id", "product_id", "supplier_id", "recommended_quantity")
 _FORECAST = f"""
     store_inventory {schemas.STORE_INVENTORY}, forecasted_demand int, forecast_confidence double,
     recommended_quantity int, unit_cost double, total_cost double, priority string,
@@ -31,7 +32,7 @@ LINE_COLUMNS = f"""
 
 
 def _complete() -> Column:
-    present = all_present("order_id", "store_id", "product_id", "supplier_id", "recommended_quantity")
+    present = all_present(*_REQUIRED)
     return present & (F.col("product_id") != PLACEHOLDER_ID) & (F.col("supplier_id") != PLACEHOLDER_ID)
 
 
@@ -52,11 +53,13 @@ class OrdersFeed(Feed):
     name = "orders"
     source_name = "supplier_orders"
     record_id = "order_id"
+    gold_quantity = "recommended_quantity"
+    checked_fields = (*_REQUIRED, "order_date", "line_items", "unit_cost", "expected_delivery_date")
     checks_costs = True
     checks_thresholds = True
     undated_category = ""
 
-    bronze_table = Table("bronze", f"{schemas.ORDER}, {schemas.LOAD}", _BY_DAY, ("order_id",))
+    bronze_table = Table("bronze", f"{schemas.ORDER}, {schemas.BRONZE_LOAD}", _BY_DAY, ("order_id",))
     silver_table = Table(
         "silver",
         f"""order_id string, generated_date_time timestamp_ntz, store_id string, order_date date,

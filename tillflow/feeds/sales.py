@@ -9,8 +9,9 @@ from tillflow.feeds.base import FINDING, TotalledFeed, explode_lines
 from tillflow.functions.dates import strict_timestamp
 from tillflow.functions.schema import conform
 from tillflow.master.lookups import MasterData
-from tillflow.operators.joins import lookup
+from tillflow.operators.joins import broadcast_if_small, lookup
 from tillflow.operators.rules import Rule, all_present, rule
+from tillflow.session import Keep, materialize
 from tillflow.sources import schemas
 from tillflow.streaming.tables import Partition, Table
 
@@ -28,6 +29,7 @@ _REQUIRED = {
 # Lines carry their basket's text up to this many bytes. Beyond that its copies would grow with the square of its size.
 _SHORT_BASKET_BYTES = 512
 
+PRICE_POINT = "transaction_date date, store_id string, product_id string, unit_price int"
 LINE_COLUMNS = f"{_SALE}, product_id string, {_AMOUNTS}, payment_method string, {schemas.LOAD}"
 
 
@@ -58,8 +60,12 @@ class SalesFeed(TotalledFeed):
     name = "sales"
     source_name = "daily_sales"
     record_id = "transaction_id"
+    gold_quantity = "total_quantity"
+    checked_fields = (*_REQUIRED, "product_details_json")
 
-    bronze_table = Table("bronze", f"{schemas.SALE}, transaction_date date, {schemas.LOAD}", _BY_DAY, ("store_id",))
+    bronze_table = Table(
+        "bronze", f"{schemas.SALE}, transaction_date date, {schemas.BRONZE_LOAD}", _BY_DAY, ("store_id",)
+    )
     silver_table = Table(
         "silver",
         f"{_SALE}, product_id string, {schemas.PRODUCT_DETAILS}, {_AMOUNTS}, payment_method string, {schemas.LOAD}",
@@ -148,20 +154,19 @@ class SalesFeed(TotalledFeed):
         """A transaction with a missing field is in quarantine as a whole, so its lines are not lost."""
         return F.when(all_present(*_REQUIRED), F.when(F.col("is_line"), "BAD_DATE").otherwise("EMPTY_LIST"))
 
-    def quarantine(self, checked: DataFrame, bronze: DataFrame) -> DataFrame:
-        """Every row shows its whole basket; only the long ones have to be fetched from ``bronze`` again."""
+    def quarantine(self, checked: DataFrame, bronze: DataFrame, keep: Keep = materialize) -> DataFrame:
+        """Every row shows its whole basket; only the rejected long ones are fetched from ``bronze`` again."""
         about_line = F.col("invalidation_type").isin([each.invalidation_type for each in self._line_rules()])
-        findings = (
+        findings = keep(
             self.findings(checked)
             .withColumns({name: F.when(about_line, F.col(name)) for name in _LINE_FIELDS})
             # Short baskets get a digest too, or they would all meet in the task of the null key.
             .withColumn("basket_digest", F.coalesce("basket_digest", _basket_digest()))
         )
-        long_baskets = (
-            bronze.where(_is_long_basket())
-            .select(_basket_digest().alias("basket_digest"), F.col("product_details_json").alias("long_text"))
-            .distinct()
-        )
+        rejected = findings.where("product_details_json IS NULL").select("basket_digest").distinct()
+        texts = bronze.where(_is_long_basket()).select(_basket_digest(), "product_details_json")
+        texts = texts.toDF("basket_digest", "long_text")
+        long_baskets = lookup(texts, broadcast_if_small(rejected), ["basket_digest"], "left_semi").distinct()
         text = F.coalesce("product_details_json", "long_text")
         restored = lookup(findings, long_baskets, ["basket_digest"]).withColumn("product_details_json", text)
         return conform(restored, self.quarantine_table.columns)

@@ -6,6 +6,8 @@ Nothing here depends on the session's time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ _TIME_SHAPE = r"\d\d:\d\d:\d\d"
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
+def date_literal(day: dt.date) -> Column:
+    """Unlike ``lit``, this takes every date: also those before the year 1000, and those skipped in October 1582."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def strict_date(text: ColumnOrName) -> Column:
     """The date of text that is exactly a valid ``yyyy-MM-dd``, else null."""
     text = as_column(text)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 
 @cache
@@ -17,6 +18,18 @@ def column_names(columns: str) -> list[str]:
     return parse_columns(columns).fieldNames()
 
 
+def only_fields(columns: str, names: Collection[str]) -> str:
+    """The declared columns with the given names. A list of structs keeps the fields that are named too."""
+
+    def kept(field: StructField) -> StructField:
+        if not isinstance(field.dataType, ArrayType):
+            return field
+        inner = StructType([each for each in field.dataType.elementType if each.name in names])
+        return StructField(field.name, ArrayType(inner))
+
+    return StructType([kept(field) for field in parse_columns(columns) if field.name in names]).toDDL()
+
+
 def conform(rows: DataFrame, columns: str) -> DataFrame:
     """Exactly the declared columns, in their order and with their types. A missing column is an error."""
     return rows.selectExpr(

@@ -6,17 +6,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.feeds import monitors
 from tillflow.feeds.base import Feed, TotalledFeed
+from tillflow.functions.schema import column_names
 from tillflow.master.lookups import MasterData
+from tillflow.operators.joins import broadcast_if_small, lookup
 from tillflow.session import in_parallel
 from tillflow.sources.drops import FeedSource
 from tillflow.streaming.flows import BatchStep, Flow, StreamJob
 from tillflow.streaming.store import Commit, Store
+from tillflow.streaming.tables import Table
+
+# The files that have been backed out, each with the file that it repeats. They are not loaded again.
+WITHDRAWN_FILES = Table("withdrawn_files", "source_file string, repeats string")
 
 
 @dataclass(frozen=True)
@@ -31,6 +37,10 @@ class FeedStream:
     source: FeedSource
     master: Callable[[Feed], MasterData]
 
+    def narrowed(self, *also: str) -> FeedStream:
+        """Read only the fields that the rules need, and these. Spark prunes no scan across ``foreachBatch``."""
+        return replace(self, source=self.source.narrowed({*self.feed.checked_fields, *also}))
+
     def check(self, bronze: DataFrame) -> DataFrame:
         return self.feed.check(bronze, self.master(self.feed))
 
@@ -42,9 +52,9 @@ class FeedStream:
 
         return Flow(self.feed.name, self.source.stream(self.spark), ingest)
 
-    def silver_flow(self, step: BatchStep) -> Flow:
-        """A flow that hands each batch's accepted rows to ``step``."""
-        return self.flow(lambda bronze, commit: step(self.feed.silver(self.check(bronze)), commit))
+    def accepted_flow(self, step: BatchStep) -> Flow:
+        """A flow that hands each batch's accepted lines to ``step``, with just the fields that were checked."""
+        return self.narrowed().flow(lambda bronze, commit: step(self.check(bronze).where(self.feed.accepted()), commit))
 
     def job(self, output: str, step: BatchStep) -> StreamJob:
         return StreamJob(Store(self.spark, output), [self.flow(step)])
@@ -59,12 +69,15 @@ def feed_job(stream: FeedStream, output: str) -> StreamJob:
     feed = stream.feed
 
     def load(arrived: DataFrame, commit: Commit) -> None:
+        if commit.store.keeps(WITHDRAWN_FILES):
+            arrived = lookup(arrived, broadcast_if_small(commit.stored(WITHDRAWN_FILES)), ["source_file"], "left_anti")
         bronze = commit.append(feed.bronze_table, arrived).read()
-        checked = stream.check(bronze)
+        # Kept once, so that silver and quarantine see the same master data even while it changes.
+        checked = feed.check(bronze, replace(stream.master(feed), keep=commit.keep))
         silver, quarantine = in_parallel(
             commit.spark,
             lambda: commit.append(feed.silver_table, feed.silver(checked)).read(),
-            lambda: commit.append(feed.quarantine_table, feed.quarantine(checked, bronze)).read(),
+            lambda: commit.append(feed.quarantine_table, feed.quarantine(checked, bronze, commit.keep)).read(),
         )
         in_parallel(
             commit.spark,
@@ -103,9 +116,9 @@ def quarantine_job(stream: FeedStream, output: str) -> StreamJob:
     """Keep the rejected records and lines, each with its failure type and reason."""
 
     def load(bronze: DataFrame, commit: Commit) -> None:
-        commit.append(stream.feed.quarantine_table, stream.feed.quarantine(stream.check(bronze), bronze))
+        commit.append(stream.feed.quarantine_table, stream.feed.quarantine(stream.check(bronze), bronze, commit.keep))
 
-    return stream.job(output, load)
+    return stream.narrowed(*column_names(stream.feed.quarantine_table.columns)).job(output, load)
 
 
 def invalid_summary_job(stream: FeedStream, output: str) -> StreamJob:
@@ -114,7 +127,7 @@ def invalid_summary_job(stream: FeedStream, output: str) -> StreamJob:
     def load(bronze: DataFrame, commit: Commit) -> None:
         monitors.INVALID_SUMMARY.add(commit, monitors.invalid_summary(stream.feed.findings(stream.check(bronze))))
 
-    return stream.job(output, load)
+    return stream.narrowed().job(output, load)
 
 
 def health_metrics_job(stream: FeedStream, output: str) -> StreamJob:
@@ -123,4 +136,4 @@ def health_metrics_job(stream: FeedStream, output: str) -> StreamJob:
     def load(bronze: DataFrame, commit: Commit) -> None:
         monitors.HEALTH_METRICS.add(commit, monitors.health_of_checked(stream.feed, stream.check(bronze)))
 
-    return stream.job(output, load)
+    return stream.narrowed().job(output, load)

@@ -13,6 +13,7 @@ from tillflow.operators import history
 from tillflow.operators.joins import lookup, union_all
 from tillflow.operators.rules import all_present
 from tillflow.sources import schemas
+from tillflow.streaming.tables import KEY_BUCKETS
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,9 @@ class Dimension:
     Each change row is a full new state of its ``keys``, effective from ``sequence``. It is a delete
     if ``flag`` spells ``delete_word`` in any letter case; anything else, null included, is not.
     Of rows with the same key and effective time, the one staged last counts.
+
+    Its stored tables lie in so many ``buckets`` of keys. With ``tracks_further`` its stored history also follows
+    the columns that workbooks have beyond the declared ones, as ``further_values``.
     """
 
     name: str
@@ -33,6 +37,8 @@ class Dimension:
     sequence: str
     flag: str
     delete_word: str
+    buckets: int = KEY_BUCKETS
+    tracks_further: bool = False
 
     def declared(self, *names: str) -> str:
         """The DDL of some of the change columns."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillflow.master.dimensions import PRODUCTS
 from tillflow.operators.intervals import as_of
 from tillflow.operators.joins import broadcast_if_small, lookup, union_all
+from tillflow.session import Keep
 
 # How far a unit cost may lie from the agreed supplier price.
 PRICE_TOLERANCE = 0.01
@@ -25,20 +26,26 @@ def greatest_thresholds(thresholds: DataFrame) -> DataFrame:
     return thresholds.groupBy("product_id", "store_id").agg(F.max("threshold_quantity").alias("threshold_quantity"))
 
 
+def _as_it_is(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class MasterData:
     """The current products and supplier costs, one row per product, and the safety thresholds.
 
-    A feed needs only the parts that it is checked against.
+    A feed needs only the parts that it is checked against. Whatever is about to be joined to lines first
+    passes through ``keep``, by which a job that uses the lines several times can have it worked out once.
     """
 
     products: DataFrame
     costs: DataFrame | None = None
     thresholds: DataFrame | None = None
+    keep: Keep = _as_it_is
 
     def with_product(self, lines: DataFrame) -> DataFrame:
         """Add ``product_known`` and the struct ``product``."""
-        return _by_product(lines, self._listed())
+        return _by_product(lines, self.keep(self._listed()))
 
     def with_product_and_price(self, lines: DataFrame) -> DataFrame:
         """Also add ``supplier_price``: the agreed cost if the line names the product's supplier, else null."""
@@ -47,11 +54,11 @@ class MasterData:
         # its sides, and would then never broadcast the result.
         both = union_all(self._listed(), self._terms())
         fields = [F.first(name, ignorenulls=True).alias(name) for name in both.columns if name != "product_id"]
-        return _own_supplier_price(_by_product(lines, both.groupBy("product_id").agg(*fields)))
+        return _own_supplier_price(_by_product(lines, self.keep(both.groupBy("product_id").agg(*fields))))
 
     def with_threshold(self, lines: DataFrame) -> DataFrame:
         """Add ``threshold_quantity``."""
-        return lookup(lines, greatest_thresholds(self.thresholds), ["product_id", "store_id"])
+        return lookup(lines, self.keep(greatest_thresholds(self.thresholds)), ["product_id", "store_id"])
 
     def _listed(self) -> DataFrame:
         return self.products.withColumn("product_known", F.lit(True))

@@ -6,6 +6,7 @@ the demand over the supplier's lead time, the store is topped up to that point p
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -25,26 +26,37 @@ MODEL_VERSION = "1.0"
 MODEL_TYPE = "order_up_to"
 # Assumed for a supplier none of whose orders has been delivered yet.
 DEFAULT_LEAD_DAYS = 7
-# A supplier's lines for one store are dealt out over as many orders as keep each near this size.
 LINES_PER_ORDER = 500
 # The least risk of running out before the delivery, for each priority.
 PRIORITIES = {"Critical": 0.75, "High": 0.5, "Medium": 0.2, "Low": 0.0}
+# The priority of a line that needs more units than the order feed can state. It asks for the most that it can.
+TO_BE_REVIEWED = "Review"
 
 _LARGEST_INT = 2**31 - 1
 
 
 def propose_orders(
-    sales_silver: DataFrame, deliveries_silver: DataFrame, statuses: DataFrame, master: MasterData
+    sales_silver: DataFrame,
+    deliveries_silver: DataFrame,
+    statuses: DataFrame,
+    master: MasterData,
+    as_of: dt.date,
+    lines_per_order: int = LINES_PER_ORDER,
 ) -> DataFrame:
-    """The orders for the day after the last sale. ``statuses`` are the earlier orders as matched with deliveries."""
+    """The orders for the day after ``as_of``. ``statuses`` are the earlier orders as matched with deliveries.
+
+    Sales dated later than ``as_of`` are ignored. A supplier's lines for one store are dealt out over as many orders
+    as keep each near ``lines_per_order``; the last part of an order's id numbers them.
+    """
+    so_far = sales_silver.where(F.col("transaction_date") <= as_of)
     history, statuses = in_parallel(
-        statuses.sparkSession, partial(SalesHistory.of, sales_silver), partial(materialize, statuses)
+        statuses.sparkSession, partial(SalesHistory.of, so_far), partial(materialize, statuses)
     )
-    order_date = F.date_from_unix_date(F.lit(history.end))
+    order_date = F.date_add(F.lit(as_of), 1)
     demand = forecast_levels(history, history.end, F.sum("sold").alias("sold"))
     pairs = master.with_threshold(demand.join(_supply(deliveries_silver, statuses, order_date), list(PAIR), "left"))
     top_ups = _top_ups(lookup(pairs, _orderable(master, statuses), ["product_id"], "inner"))
-    return _nest(materialize(_order_lines(top_ups, order_date)), order_date)
+    return _nest(materialize(_order_lines(top_ups, order_date)), order_date, lines_per_order)
 
 
 def _orderable(master: MasterData, statuses: DataFrame) -> DataFrame:
@@ -73,7 +85,8 @@ def _lead_times(statuses: DataFrame) -> DataFrame:
 
 
 def _whole(units: Column) -> Column:
-    return F.least(F.ceil(units), F.lit(_LARGEST_INT)).cast("int")
+    """Null where the order feed has no room for the number."""
+    return F.ceil(units).try_cast("int")
 
 
 def _top_ups(pairs: DataFrame) -> DataFrame:
@@ -84,11 +97,13 @@ def _top_ups(pairs: DataFrame) -> DataFrame:
     safety = F.coalesce("threshold_quantity", F.lit(0))
     reorder_point = safety + lead_demand
     limit = THRESHOLD_MULTIPLE * F.col("threshold_quantity").cast("long")
+    needed = _whole(F.greatest(F.least(reorder_point + level * HORIZON_DAYS - position, limit), F.lit(0)))
     figures = {
         "stock": stock,
         "safety": safety,
         "reorder_point": reorder_point,
-        "quantity": _whole(F.least(reorder_point + level * HORIZON_DAYS - position, limit)),
+        "quantity": F.coalesce(needed, F.lit(_LARGEST_INT)),
+        "is_too_large": needed.isNull(),
         # A logistic curve in place of the normal one, for demand over the lead time with Poisson spread.
         "risk": 1 / (1 + F.exp(1.7 * (stock + 0.5 - lead_demand) / F.sqrt(lead_demand + 0.25))),
         # The share of the forecast that is signal rather than counting noise.
@@ -113,7 +128,7 @@ def _order_lines(top_ups: DataFrame, order_date: Column) -> DataFrame:
         "unit_cost": F.col("supplier_price"),
         "total_cost": F.round(F.col("quantity") * F.col("supplier_price"), 2),
         "expected_delivery_date": F.date_add(order_date, "lead_days"),
-        "priority": priority,
+        "priority": F.when(F.col("is_too_large"), TO_BE_REVIEWED).otherwise(priority),
         "historical_metrics": _struct(
             avg_daily_sales=F.round("long_rate", 3),
             stockout_risk=F.round("risk", 3),
@@ -127,9 +142,9 @@ def _struct(**fields: Column) -> Column:
     return F.struct(*named(**fields))
 
 
-def _nest(lines: DataFrame, order_date: Column) -> DataFrame:
+def _nest(lines: DataFrame, order_date: Column, lines_per_order: int) -> DataFrame:
     route = ["supplier_id", "store_id"]
-    parts = lines.groupBy(*route).agg(F.ceil(F.count("*") / LINES_PER_ORDER).alias("parts"))
+    parts = lines.groupBy(*route).agg(F.ceil(F.count("*") / lines_per_order).alias("parts"))
     part = (F.pmod(F.xxhash64("line.product_id"), "parts") + 1).alias("part")
     stock = F.col("line.store_inventory")
     orders = lookup(lines, parts, route, "inner").groupBy(*route, part).agg(

@@ -62,3 +62,8 @@ def broadcast_if_small(dimension: DataFrame) -> DataFrame:
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def in_only_one(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows by which two frames differ, neither of which repeats a row."""
+    return one.unionByName(other).groupBy(*one.columns).count().where("count = 1").drop("count")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.feeds import SALES, Feed
-from tillflow.jobs.feed import FeedStream, quarantine_job
+from tillflow.jobs.feed import FeedStream, bronze_job, quarantine_job
 from tillflow.jobs.replay import REPLAYS
 from tillflow.master.dimensions import COSTS, PRODUCTS, Dimension
 from tillflow.master.lookups import MasterData, MasterDataAtLoad
@@ -63,6 +65,10 @@ class Dataset:
     def gold(self, feed: Feed) -> DataFrame:
         return feed.gold(self.silver(feed))
 
+    def last_load_date(self) -> dt.date:
+        """The day on which sales last arrived, or today if none have. No misdated sale can move it."""
+        return self.bronze(SALES).agg(F.max("processing_date")).first()[0] or dt.date.today()
+
     def stream(self, feed: Feed, source: FeedSource | None = None) -> FeedStream:
         """A feed as it arrives from its own table, or from another source."""
         source = source or RecordTable(self.folder[feed.source_name])
@@ -76,6 +82,10 @@ class Dataset:
         """Run one of the feed jobs into a new folder."""
         return job(self.stream(feed, source), self.output(feed.name)).run()
 
+    def ingest(self, feed: Feed, source: FeedSource | None = None) -> DataFrame:
+        """Load a feed into a new bronze table; gives its rows with their load time on the London clock only."""
+        return self.run(bronze_job, feed, source).read(feed.bronze_table).drop("arrived_at")
+
     def replay(self, feed: Feed) -> DataFrame:
         """Quarantine a feed by the master data known at each load, and give what the final data recovers."""
         as_it_happened = replace(self.stream(feed), master=self.master_at_load)

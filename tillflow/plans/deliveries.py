@@ -21,7 +21,7 @@ def inbound_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deliveries_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery rows as they came, with their London load time and source file."""
-    return Dataset(spark, data_dir).run(feed.bronze_job, DELIVERIES).read(DELIVERIES.bronze_table)
+    return Dataset(spark, data_dir).ingest(DELIVERIES)
 
 
 def deliveries_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.feeds import DELIVERIES, ORDERS, SALES
@@ -25,11 +27,11 @@ def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_risk.backtest(_statuses(Dataset(spark, data_dir)))
 
 
-def replenishment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The supplier orders to place on the day after the last sale, in the order feed's nested layout."""
+def replenishment_orders(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The supplier orders to place after a day, by default that of the last load, in the order feed's layout."""
     data = Dataset(spark, data_dir)
-    sold, delivered = data.silver(SALES), data.silver(DELIVERIES)
-    return replenishment.propose_orders(sold, delivered, _statuses(data), data.master(ORDERS))
+    sold, delivered, as_of = data.silver(SALES), data.silver(DELIVERIES), as_of or data.last_load_date()
+    return replenishment.propose_orders(sold, delivered, _statuses(data), data.master(ORDERS), as_of)
 
 
 def _statuses(data: Dataset) -> DataFrame:

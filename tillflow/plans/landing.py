@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.feeds import DELIVERIES, SALES
 from tillflow.functions.schema import column_names
 from tillflow.jobs import staging
-from tillflow.jobs.feed import bronze_job, feed_job
-from tillflow.jobs.manifest import MANIFEST, manifest_job
+from tillflow.jobs.feed import feed_job
+from tillflow.jobs.manifest import manifest_job, manifest_table
 from tillflow.master.dimensions import COSTS, PRICES, PRODUCTS, Dimension
 from tillflow.plans.dataset import Dataset
 from tillflow.sources.csv_files import DELIVERIES_CSV, SALES_CSV, CsvLayout, check_headers
@@ -24,13 +24,13 @@ def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dropped files and workbooks with size and digest, copies pointing to their original."""
     data = Dataset(spark, data_dir)
     origins = {name: data.folder[name] for name in ("feed_files", "master_workbooks")}
-    return manifest_job(spark, origins, data.output("manifest")).run().read(MANIFEST)
+    return manifest_job(spark, origins, data.output("manifest")).run().read(manifest_table())
 
 
 def sales_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze sales from the semicolon CSV files that have the right header."""
     data = Dataset(spark, data_dir)
-    return data.run(bronze_job, SALES, _files(data, SALES_CSV)).read(SALES.bronze_table)
+    return data.ingest(SALES, _files(data, SALES_CSV))
 
 
 def sales_csv_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def sales_csv_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliveries_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze deliveries from the comma CSV files that have the right header; malformed numbers are null."""
     data = Dataset(spark, data_dir)
-    return data.run(bronze_job, DELIVERIES, _files(data, DELIVERIES_CSV)).read(DELIVERIES.bronze_table)
+    return data.ingest(DELIVERIES, _files(data, DELIVERIES_CSV))
 
 
 def deliveries_csv_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.feeds import SALES
-from tillflow.jobs.history import current_job, current_table, history_job, history_table
+from tillflow.jobs.history import current_job, current_table, further_values, history_job, history_table
 from tillflow.jobs.staging import staging_job
 from tillflow.master.dimensions import COSTS, DIMENSIONS, PRICES, PRODUCTS, Dimension
 from tillflow.operators.joins import union_all
 from tillflow.plans.dataset import Dataset
 from tillflow.reports import pricing, quality
+from tillflow.session import in_parallel
+from tillflow.streaming.store import Store
 
 
 def product_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +49,19 @@ def workbooks_to_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history_with_workbooks(Dataset(spark, data_dir), COSTS)
 
 
+def master_schema_evolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three histories with the columns that buyers have added to their workbooks, one row per version and value."""
+    data = Dataset(spark, data_dir)
+
+    def tracked(dimension: Dimension) -> DataFrame:
+        dimension = replace(dimension, tracks_further=True)
+        values = further_values(_merge_workbooks(data, dimension), dimension)
+        return values.select(F.lit(dimension.updates_table).alias("dataset"), "*")
+
+    # Prices come first, since only they have all the columns.
+    return union_all(*in_parallel(spark, *(partial(tracked, each) for each in (PRICES, PRODUCTS, COSTS))))
+
+
 def current_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product that exists now: the list that all feeds are validated against."""
     return _current(Dataset(spark, data_dir), PRODUCTS)
@@ -76,14 +95,22 @@ def margin_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.margin_history(data.history(PRICES), data.history(COSTS))
 
 
-def _history(data: Dataset, dimension: Dimension, staging: str | None = None) -> DataFrame:
-    job = history_job(data.spark, dimension, data.folder[dimension.updates_table], data.output(dimension.name), staging)
-    return job.run().read(history_table(dimension))
+def _merge(data: Dataset, dimension: Dimension, staging: str | None = None) -> Store:
+    updates = data.folder[dimension.updates_table]
+    return history_job(data.spark, dimension, updates, data.output(dimension.name), staging).run()
 
 
-def _history_with_workbooks(data: Dataset, dimension: Dimension) -> DataFrame:
+def _merge_workbooks(data: Dataset, dimension: Dimension) -> Store:
     staged = staging_job(data.spark, dimension.name, data.folder["master_workbooks"], data.output("staging")).run()
-    return _history(data, dimension, staged.path)
+    return _merge(data, dimension, staged.path)
+
+
+def _history(data: Dataset, dimension: Dimension) -> DataFrame:
+    return _merge(data, dimension).read(history_table(dimension))
+
+
+def _history_with_workbooks(data: Dataset, dimension: Dimension) -> DataFrame:
+    return _merge_workbooks(data, dimension).read(history_table(dimension))
 
 
 def _current(data: Dataset, dimension: Dimension) -> DataFrame:

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.feeds import DELIVERIES, FEEDS, ORDERS, SALES
+from tillflow.feeds import DELIVERIES, FEEDS, ORDERS, SALES, Feed
 from tillflow.feeds.monitors import health_of_checked
-from tillflow.master.dimensions import PRODUCTS
+from tillflow.jobs.backout import IMPACT, back_out
+from tillflow.jobs.feed import feed_job
+from tillflow.master.dimensions import DIMENSIONS, PRODUCTS
 from tillflow.operators.joins import union_all
 from tillflow.plans.dataset import Dataset
 from tillflow.reports import quality
 from tillflow.session import in_parallel
 from tillflow.warehouse import Inputs, Warehouse
 
+# From this day on, the day-by-day refresh gives each day a run of its own.
+FIRST_DAILY_RUN = dt.date(2024, 11, 24)
+
 _FEED_LAYERS = ("bronze", "silver", "quarantine", "invalid_summary", "health_metrics")
 # The tables that a refresh writes, by the name of the query that returns the same rows.
 _REFRESHED_TABLES = {
@@ -44,6 +50,30 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(*in_parallel(spark, *(partial(row_count, *names) for names in _REFRESHED_TABLES.items())))
 
 
+def daily_refresh_job(
+    spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_DAILY_RUN, schema: str = "tillflow"
+) -> DataFrame:
+    """Load all that came before a day, then advance the warehouse one day at a time; gives the final profits."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse(spark, Inputs.from_folder(data.folder), data.output("warehouse"), schema=schema)
+    warehouse.backfill(before=first_day)
+    loaded = (data.bronze(feed).selectExpr("processing_date AS day") for feed in FEEDS.values())
+    staged = (data.updates(dimension).selectExpr("date(ingested_at) AS day") for dimension in DIMENSIONS.values())
+    for (day,) in sorted(union_all(*loaded, *staged).where(F.col("day") >= first_day).distinct().collect()):
+        warehouse.advance(day)
+    return warehouse.table("daily_profits").drop("run_timestamp")
+
+
+def feed_file_backout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feeds, then withdraw the files that came twice; gives what that took from each store and product."""
+    data = Dataset(spark, data_dir)
+
+    def impact(feed: Feed) -> DataFrame:
+        return back_out(data.run(feed_job, feed), feed).read(IMPACT).select(F.lit(feed.name).alias("feed"), "*")
+
+    return union_all(*in_parallel(spark, *(partial(impact, feed) for feed in FEEDS.values())))
+
+
 def unaccounted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that reach neither silver nor quarantine, and would vanish unnoticed."""
     data = Dataset(spark, data_dir)

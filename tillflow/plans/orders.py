@@ -22,7 +22,7 @@ def supplier_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested orders as they came, with their London load time and source file."""
-    return Dataset(spark, data_dir).run(feed.bronze_job, ORDERS).read(ORDERS.bronze_table)
+    return Dataset(spark, data_dir).ingest(ORDERS)
 
 
 def orders_line_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillflow.feeds import SALES
 from tillflow.feeds.monitors import HEALTH_METRICS, INVALID_SUMMARY, expectation_report
 from tillflow.feeds.sales import LINE_COLUMNS
 from tillflow.functions.schema import conform
-from tillflow.jobs import change_feed, feed, range_sketches, sales_streams
+from tillflow.jobs import change_feed, load_windows, feed, range_sketches, sales_streams
 from tillflow.master.dimensions import COSTS, PRICES, PRODUCTS
 from tillflow.plans.dataset import Dataset
 from tillflow.reports import baskets, pricing, quality, sales
@@ -21,7 +21,7 @@ def daily_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions as they came, with their date, London load time and source file."""
-    return Dataset(spark, data_dir).run(feed.bronze_job, SALES).read(SALES.bronze_table)
+    return Dataset(spark, data_dir).ingest(SALES)
 
 
 def sales_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +86,8 @@ def sales_duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_load_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted sales per hour of arrival."""
     data = Dataset(spark, data_dir)
-    job = sales_streams.load_windows_job(spark, data.folder[SALES.source_name], data.master, data.output("windows"))
-    return job.run().read(sales_streams.LOAD_WINDOWS)
+    job = load_windows.load_windows_job(spark, data.folder[SALES.source_name], data.master, data.output("windows"))
+    return job.run().read(load_windows.LOAD_WINDOWS)
 
 
 def sales_changing_master_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,6 @@ WITH lots AS (
 SELECT store_id, product_id, expires_on, (expires_on - today)::INTEGER AS days_left, sum(unsold) AS units,
        sum(unsold * worth / shipped) AS stock_value
 FROM leftovers
-JOIN (SELECT max(transaction_date) AS today FROM sales_bronze) ON expires_on - today <= 14
+JOIN (SELECT max(processing_date) AS today FROM sales_bronze) ON expires_on - today <= 14
 WHERE unsold > 0
 GROUP BY ALL

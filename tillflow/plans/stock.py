@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.feeds import DELIVERIES, SALES, Feed, deliveries
-from tillflow.jobs.inventory import INVENTORY, inventory_job
+from tillflow.jobs.inventory import inventory_job, inventory_table
 from tillflow.jobs.profits import PROFITS, store_profits
-from tillflow.jobs.stock import MOVEMENT_COLUMNS, PROCESSES, overlap_with_stock, process_named, stage_movements
+from tillflow.jobs.stock import MOVEMENT_COLUMNS, PROCESSES, STAGING_COLUMNS, overlap_with_stock, stage_movements
 from tillflow.operators.joins import union_all
 from tillflow.plans.dataset import Dataset
 from tillflow.reports import stock
@@ -43,7 +45,7 @@ def inventory_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock on hand per store and product, kept from both streams."""
     data = Dataset(spark, data_dir)
     job = inventory_job(data.stream(SALES), data.stream(DELIVERIES), data.output("inventory"))
-    return job.run().read(INVENTORY)
+    return job.run().read(inventory_table())
 
 
 def stock_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +72,10 @@ def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.moving_average_cost(data.silver(SALES), _lots(data))
 
 
-def expiring_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unsold goods that are past their date on the last day of sales, or will be within two weeks."""
+def expiring_stock(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The unsold goods that are expired on a day, by default that of the last load, or will be within two weeks."""
     data = Dataset(spark, data_dir)
-    today = data.bronze(SALES).agg(F.max("transaction_date")).scalar()
-    return stock.expiring_stock(data.silver(SALES), _lots(data), today)
+    return stock.expiring_stock(data.silver(SALES), _lots(data), F.lit(as_of or data.last_load_date()))
 
 
 def _lots(data: Dataset) -> DataFrame:
@@ -83,6 +84,6 @@ def _lots(data: Dataset) -> DataFrame:
 
 
 def _movements(data: Dataset, feed: Feed) -> DataFrame:
-    staging = FolderTable(data.output("stock"), process_named(feed.source_name).staging_table)
-    stage_movements(feed.source_name, data.gold(feed), data.table("process_watermarks"), staging)
-    return staging.read(data.spark).select(*MOVEMENT_COLUMNS)
+    staging, marks = FolderTable(data.output("staging"), STAGING_COLUMNS), data.table("process_watermarks")
+    ledger = stage_movements(feed.source_name, data.gold(feed), marks, staging, data.output("stock"))
+    return ledger.read(PROCESSES[feed.source_name].ledger_table).select(*MOVEMENT_COLUMNS)

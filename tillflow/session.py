@@ -59,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and tells the planner the real size.
     """
-    return _written(rows, work_folder(rows.sparkSession, "step"))
+    return written(rows, work_folder(rows.sparkSession, "step"))
 
 
 @contextmanager
@@ -82,12 +82,13 @@ def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
 
         def keep(rows: DataFrame) -> DataFrame:
             with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-                return _written(rows, f"{folder}/{uuid.uuid4().hex}")
+                return written(rows, f"{folder}/{uuid.uuid4().hex}")
 
         yield keep
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """The rows as read back from a new folder."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

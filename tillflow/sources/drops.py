@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from tillflow.functions.dates import utc_time
-from tillflow.functions.schema import parse_columns
-from tillflow.operators.joins import lookup
+from tillflow.functions.schema import only_fields, parse_columns
+from tillflow.operators.joins import lookup, union_all
 from tillflow.session import spread
 from tillflow.sources import schemas
 from tillflow.sources.csv_files import LINE_END, CsvLayout, check_headers
-from tillflow.sources.tables import ParquetTable, Streamable, file_stream
+from tillflow.sources.tables import ParquetTable, file_stream
 from tillflow.streaming.store import Commit
 from tillflow.streaming.tables import Table
 
@@ -31,6 +33,10 @@ class FeedSource(Protocol):
     def records(self, batch: DataFrame, commit: Commit) -> DataFrame:
         """The feed records in one micro-batch of that stream. Files that are set aside go to ``refused_files``."""
 
+    def narrowed(self, fields: Collection[str]) -> FeedSource:
+        """The same source without the other fields, if its format can skip them."""
+        return self
+
 
 def _lineage() -> list[Column]:
     """A dropped file's path and the batch's clock, which Spark keeps the same if the batch is retried."""
@@ -38,10 +44,14 @@ def _lineage() -> list[Column]:
 
 
 @dataclass(frozen=True)
-class RecordTable:
+class RecordTable(FeedSource):
     """A stream of records that already carry their lineage."""
 
-    table: Streamable
+    table: ParquetTable
+
+    def narrowed(self, fields: Collection[str]) -> FeedSource:
+        columns = only_fields(self.table.columns, {*fields, *schemas.ARRIVAL_NAMES})
+        return RecordTable(replace(self.table, columns=columns))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return self.table.stream(spark)
@@ -51,7 +61,7 @@ class RecordTable:
 
 
 @dataclass(frozen=True)
-class ParquetDrops:
+class ParquetDrops(FeedSource):
     """A folder, with any subfolders, of nested Parquet files.
 
     With ``sender_names`` the files spell their fields like ``OrderID`` rather than ``order_id``.
@@ -62,6 +72,9 @@ class ParquetDrops:
     sender_names: bool = False
     files_per_batch: int | None = None
 
+    def narrowed(self, fields: Collection[str]) -> FeedSource:
+        return replace(self, columns=only_fields(self.columns, fields))
+
     def stream(self, spark: SparkSession) -> DataFrame:
         declared = parse_columns(self.columns)
         stored = _with_sender_names(declared) if self.sender_names else declared
@@ -82,11 +95,8 @@ def _with_sender_names(data_type: DataType) -> DataType:
 
 
 @dataclass(frozen=True)
-class CsvDrops:
-    """A folder, with any subfolders, of CSV files. Large files are split over tasks like any text input.
-
-    A file of no bytes has no line to judge, and is neither loaded nor reported.
-    """
+class CsvDrops(FeedSource):
+    """A folder, with any subfolders, of CSV files. Large files are split over tasks like any text input."""
 
     path: str
     layout: CsvLayout
@@ -95,7 +105,7 @@ class CsvDrops:
     def stream(self, spark: SparkSession) -> DataFrame:
         lines = file_stream(spark, None, self.files_per_batch).text(self.path, lineSep="\n", recursiveFileLookup=True)
         return lines.select(
-            F.regexp_replace("value", r"\A\x{FEFF}|\r\z", "").alias("line"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
             (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
             *_lineage(),
         )
@@ -103,7 +113,7 @@ class CsvDrops:
     def records(self, batch: DataFrame, commit: Commit) -> DataFrame:
         # A split is always read in file order, so its least position is the same line in both passes.
         lines = batch.withColumn("position", F.monotonically_increasing_id())
-        line = F.col("line")
+        line = F.regexp_replace("line", r"\A\x{FEFF}", "")
         files = commit.cache(
             lines.where("in_first_split")
             .groupBy("source_file", "arrived_at")
@@ -114,31 +124,24 @@ class CsvDrops:
             )
             .withColumn("status", self.layout.status(F.col("column_count"), F.col("is_header")))
         )
-        commit.append(REFUSED_FILES, files.where("status != 'OK'").withColumnRenamed("source_file", "path"))
+        refused = files.where("status != 'OK'").withColumnRenamed("source_file", "path")
+        commit.append(REFUSED_FILES, union_all(refused, self._new_empty_files(commit)))
         accepted = files.where("status = 'OK'").select("source_file", "header_position")
         data = lookup(lines, accepted, ["source_file"], "inner").where("position != header_position")
         return self.layout.parse(data)
 
-
-@dataclass(frozen=True)
-class CsvRecords:
-    """A folder of CSV files as a plain stream of records, which is what stateful jobs need.
-
-    Unlike :class:`CsvDrops` it cannot set a file aside, so a wrong header fails the stream.
-    """
-
-    path: str
-    layout: CsvLayout
-    files_per_batch: int | None = None
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        reader = file_stream(spark, self.layout.text_columns, self.files_per_batch).options(**self.layout.options)
-        texts = reader.csv(self.path, header=True, enforceSchema=False, recursiveFileLookup=True)
-        return self.layout.typed(texts.select("*", *_lineage()))
+    def _new_empty_files(self, commit: Commit) -> DataFrame:
+        """Spark lists a file of no bytes but never scans it, so these are the files that a scan of names misses."""
+        scan = commit.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        listed = commit.spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
+        known = scan.select("_metadata.file_path").union(commit.stored(REFUSED_FILES).select("path")).toDF("path")
+        path = F.replace(F.col("path"), F.lit(":///"), F.lit(":/")).alias("path")
+        empty = listed.select(path).join(known.select(path), "path", "left_anti")
+        return empty.withColumns({"arrived_at": utc_time(F.current_timestamp()), "status": F.lit("EMPTY")})
 
 
 @dataclass(frozen=True)
-class CsvArchive:
+class CsvArchive(FeedSource):
     """A table of whole CSV files, as ``path, arrived_at, content``, which may hold other feeds too."""
 
     table: ParquetTable

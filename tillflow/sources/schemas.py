@@ -2,8 +2,11 @@
 
 # Which file a feed row came in, and when (UTC).
 ARRIVAL = "source_file string, arrived_at timestamp_ntz"
+ARRIVAL_NAMES = ("source_file", "arrived_at")
 # The same from bronze onwards, on the London clock.
 LOAD = "source_file string, load_timestamp timestamp_ntz, processing_date date"
+# Bronze keeps the UTC time as well, because the London clock repeats an hour in October.
+BRONZE_LOAD = f"{LOAD}, arrived_at timestamp_ntz"
 # Where a master-data change was staged from, and when (London).
 STAGING = "source_file string, sheet_name string, ingested_at timestamp_ntz, load_date date"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -29,19 +30,25 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # In update mode a batch without input emits nothing; closed windows are released by the next one that has some.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
+class LostCheckpointError(RuntimeError):
+    """A flow's tables were written under another checkpoint, so there is no telling which input they already hold."""
+
+
 @dataclass(frozen=True)
 class Flow:
-    """A stream and what to do with each of its micro-batches. A ``stateful`` one aggregates in Spark's state store."""
+    """A stream and what to do with each of its micro-batches. A ``stateful`` one aggregates in Spark's state store.
+
+    ``then`` runs after each commit, and again after a restart if it did not get to its end.
+    """
 
     name: str
     stream: DataFrame
     step: BatchStep
     stateful: bool = False
+    then: Callable[[Store], None] | None = None
 
 
 @dataclass(frozen=True)
@@ -64,8 +71,19 @@ class StreamJob:
         return [self._start(flow, processingTime=every) for flow in self.flows]
 
     def _start(self, flow: Flow, **trigger: object) -> StreamingQuery:
+        files = self.store.files
+        checkpoint, known_ids = (f"{self.store.path}/{folder}/{flow.name}" for folder in ("_checkpoints", "_flows"))
+
+        def stream_id() -> str | None:
+            metadata = f"{checkpoint}/metadata"
+            return json.loads(files.read_text(metadata))["id"] if files.exists(metadata) else None
+
+        if files.children(known_ids) not in ([], [stream_id()]):
+            raise LostCheckpointError(f"{checkpoint} is missing or was replaced; restore it or start in a new folder")
+
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             session = batch.sparkSession
+            files.make_folder(f"{known_ids}/{stream_id()}")
             try:
                 if flow.stateful:
                     # State only advances if every partition is computed, also for a batch that is already committed.
@@ -74,11 +92,13 @@ class StreamJob:
                     self.store.commit(lambda commit: flow.step(batch, commit), f"{flow.name}-{batch_id}", session)
             finally:
                 batch.unpersist()
+            if flow.then:
+                flow.then(self.store)
 
         writer = (
             flow.stream.writeStream.foreachBatch(commit_batch)
             .outputMode("update" if flow.stateful else "append")
-            .option("checkpointLocation", f"{self.store.path}/_checkpoints/{flow.name}")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
         )
         spark = flow.stream.sparkSession

@@ -7,6 +7,7 @@ nothing; after it, the next run completes the moves. Superseded partitions go to
 
     <store>/<table>/<partition>/*.parquet
     <store>/_checkpoints/<flow>     what each stream has read
+    <store>/_flows/<flow>/<id>      which checkpoint that has been
     <store>/_commits/{open,done}    lists of moves
     <store>/_replaced/<commit>      earlier contents of rewritten partitions
 
@@ -18,17 +19,24 @@ from __future__ import annotations
 import json
 import logging
 import threading
+import time
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.session import written
 from tillflow.streaming.files import Files
 from tillflow.streaming.tables import Table
 
 log = logging.getLogger(__name__)
 
+# How long a reader waits for another process's commit, and the setting that changes it.
+COMMIT_WAIT_SECONDS = 60
+COMMIT_WAIT_SETTING = "spark.tillflow.commitWaitSeconds"
+
+_POLL_SECONDS = 0.1
 _RETIRE, _PUBLISH = "retire", "publish"
 # In place of a partition's name, the table's own folder.
 _WHOLE_TABLE = ""
@@ -38,6 +46,10 @@ class UnfinishedCommitError(RuntimeError):
     """The store's tables are between two states; running its job again completes the change."""
 
 
+class LayoutError(ValueError):
+    """A table is stored in other partitions than it is declared with, as after a change to its number of buckets."""
+
+
 class Store:
     """The tables of one job under ``path``."""
 
@@ -55,10 +67,16 @@ class Store:
         return self.files.exists(self.folder(table))
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """A table's rows, or those of the given partitions; none if it has not been written yet."""
+        """A table's rows, or those of the given partitions; none if it has not been written yet.
+
+        A commit that another process is making is waited for. One that does not end was left behind by a crash.
+        """
+        deadline = time.monotonic() + float(self.spark.conf.get(COMMIT_WAIT_SETTING, str(COMMIT_WAIT_SECONDS)))
         with self._lock:
-            if unfinished := self.files.children(f"{self.path}/_commits/open"):
-                raise UnfinishedCommitError(f"{self.path} is in the middle of commit {unfinished[0]}")
+            while unfinished := self.files.children(f"{self.path}/_commits/open"):
+                if time.monotonic() >= deadline:
+                    raise UnfinishedCommitError(f"{self.path} is in the middle of commit {unfinished[0]}")
+                time.sleep(_POLL_SECONDS)
             return _stored(self, self.spark, table, partitions)
 
     def stream(self, table: Table) -> DataFrame:
@@ -71,6 +89,10 @@ class Store:
         existing = _partitions(self.files, table, self.folder(table))
         return existing if among is None else sorted(set(among).intersection(existing))
 
+    def flows(self) -> list[str]:
+        """The names of the flows that have written here."""
+        return self.files.children(f"{self.path}/_flows")
+
     def commit(
         self, write: Callable[[Commit], object], name: str | None = None, spark: SparkSession | None = None
     ) -> None:
@@ -153,6 +175,10 @@ class Commit:
         self._cached.append(rows.persist())
         return rows
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`cache`, but in files: the rows then stay the same even if their source changes."""
+        return written(rows, f"{self.staging}/kept-{uuid.uuid4().hex}")
+
     def release(self) -> None:
         for rows in self._cached:
             rows.unpersist()
@@ -207,10 +233,14 @@ def _stored(store: Store, spark: SparkSession, table: Table, partitions: Collect
 
 def _partitions(files: Files, table: Table, path: str) -> list[str]:
     """An unpartitioned table counts as one partition."""
-    if table.partition:
-        return files.children(path)
-    return [_WHOLE_TABLE] if files.exists(path) else []
+    folders = [_WHOLE_TABLE] if files.exists(path) else []
+    for level in table.levels:
+        names = [(folder, name) for folder in folders for name in files.children(_join(path, folder))]
+        if strange := [name for _, name in names if not name.startswith(f"{level.column}=")]:
+            raise LayoutError(f"{path} has the folder {strange[0]}, but is declared to be laid out by {level.column}")
+        folders = [_join(folder, name) for folder, name in names]
+    return folders
 
 
 def _join(folder: str, partition: str) -> str:
-    return f"{folder}/{partition}" if partition else folder
+    return "/".join(filter(None, (folder, partition)))

@@ -9,7 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.schema import column_names, conform
+from tillflow.functions.schema import column_names, conform, parse_columns
+
+# Suits a single machine. On a cluster, choose as many as keep a bucket within some gigabytes.
+KEY_BUCKETS = 8
 
 
 @dataclass(frozen=True)
@@ -26,13 +29,13 @@ class Partition:
     def folder(self, day: dt.date) -> str:
         return f"{self.column}={day.isoformat()}"
 
-    def own_folder(self) -> Column:
-        """The name of the folder that a row with a date belongs in."""
-        return F.concat(F.lit(f"{self.column}="), self.value().cast("string"))
 
-    def folders_of(self, rows: DataFrame) -> list[str]:
-        """The folders that rows with a date belong in. The calendar bounds their number."""
-        return [folder for (folder,) in rows.select(self.own_folder()).distinct().collect()]
+def key_buckets(count: int, *keys: str) -> Partition:
+    """Folders by a hash of some keys, so that a batch of few keys reads and rewrites few of them.
+
+    The count is part of the folders' names, by which a store notices if it is ever changed.
+    """
+    return Partition(f"bucket_of_{count}", "int", lambda: F.pmod(F.xxhash64(*keys), F.lit(count)))
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,7 @@ class Table:
 
     Rows are sorted by ``cluster_by`` within each file, which lets readers skip row groups.
     In an ``ordered`` table that order also holds from each file to the next.
+    With a ``subpartition``, a partition's name is the path of both folders.
     """
 
     name: str
@@ -48,13 +52,24 @@ class Table:
     partition: Partition | None = None
     cluster_by: tuple[str, ...] = ()
     ordered: bool = False
+    subpartition: Partition | None = None
+
+    @property
+    def levels(self) -> list[Partition]:
+        return [level for level in (self.partition, self.subpartition) if level]
+
+    def own_folder(self) -> Column:
+        """The partition that a row belongs in, where it is named after dates or numbers that are not null."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{level.column}="), level.value()) for level in self.levels))
+
+    def folders_of(self, rows: DataFrame) -> list[str]:
+        """The :meth:`own_folder` of any of the rows. The calendar and the number of buckets bound how many."""
+        return [folder for (folder,) in rows.select(self.own_folder()).distinct().collect()]
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write ``rows`` to a new folder. Small partitions share a task and large ones are split over several."""
-        rows = conform(rows, self.columns)
-        folders = []
-        if self.partition:
-            folders, rows = [self.partition.column], rows.withColumn(self.partition.column, self.partition.value())
+        folders = {level.column: level.value() for level in self.levels}
+        rows = conform(rows, self.columns).withColumns(folders)
         order = [*folders, *self.cluster_by]
         rows = rows.repartitionByRange(*order) if self.ordered else rows.hint("rebalance", *folders)
         (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(*folders).parquet(path)
@@ -63,11 +78,18 @@ class Table:
         """The rows under ``path``, or only those in the named partition folders."""
         if folders is not None and not folders:
             return self.empty(spark)
-        stored = self.columns
-        if self.partition and self.partition.derive:
-            stored += f", {self.partition.column} {self.partition.data_type}"
+        derived = (f"{level.column} {level.data_type}" for level in self.levels if level.derive)
+        stored = ", ".join([self.columns, *derived])
         paths = [path] if folders is None else [f"{path}/{folder}" for folder in folders]
         return spark.read.schema(stored).option("basePath", path).parquet(*paths).select(*column_names(self.columns))
 
+    def as_sql(self, path: str | None) -> str:
+        """A SELECT of the rows under ``path``, or of none. SQL cannot read a folder that has no file yet."""
+        values = (
+            f"CAST({field.name if path else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in parse_columns(self.columns)
+        )
+        return f"SELECT {', '.join(values)} " + (f"FROM parquet.`{path}`" if path else "LIMIT 0")
+
     def empty(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame([], self.columns).limit(0)
