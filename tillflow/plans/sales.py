@@ -86,7 +86,7 @@ def sales_duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_load_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted sales per hour of arrival."""
     data = Dataset(spark, data_dir)
-    job = load_windows.load_windows_job(spark, data.folder[SALES.source_name], data.master, data.output("windows"))
+    job = load_windows.load_windows_job(data.stream(SALES), data.output("windows"))
     return job.run().read(load_windows.LOAD_WINDOWS)
 
 
