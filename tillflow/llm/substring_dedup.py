@@ -4,7 +4,7 @@ The rule is that of Lee et al., "Deduplicating Training Data Makes Language Mode
 holder keeps its passage. No shard is compared with every other, and no task holds more than a few megabytes:
 
 1. Whole copies of a text are reduced to the first.
-2. Every window of bytes has an anchor, which equal windows share. Text whose anchors occur once in the corpus
+2. Every window of bytes has an anchor, which equal windows share. Text whose anchors no other document has
    cannot be repeated and is left out of the next steps. That is most text.
 3. The rest is cut into shards. A shard's suffix array and common prefixes settle the repeats within it.
 4. What is new to its shard is sent to the bucket of its anchor, where all its equals arrive too. The windows of
@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ _SPAN = "doc_id long, start int, end int"
 # The fields of an anchor's occurrence, which is shuffled in binary columns that hold many of them each.
 _OCCURRENCE = {"checksum": np.uint32, "weight": np.int32, "doc_id": np.int64, "start": np.int32, "length": np.int32}
 _SHARDS_PER_SHIPMENT = 32
+_BATCHES_AT_ONCE = 10
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class RepeatSearch:
             raise ValueError(f"a shard must hold a window, and at most {MAX_SHARD_BYTES} bytes")
 
     def crowd(self) -> int:
-        """The occurrences from which one anchor would take up a good part of a bucket."""
+        """The number of documents from which one anchor would take up a good part of a bucket."""
         return max(3, self.bucket_bytes // (8 * self.window))
 
 
@@ -150,7 +152,7 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 
 def _shared_anchors(stretches: DataFrame, search: RepeatSearch, buckets: int) -> DataFrame:
-    """``doc_id, start, end, crowded_anchor`` for each run of windows whose anchor occurs more than once."""
+    """``doc_id, start, end, crowded_anchor`` for each run of windows whose anchor several documents have."""
 
     def occurrences(rows: pa.RecordBatch) -> pa.RecordBatch:
         shard = Shard(rows, search.window)
@@ -161,7 +163,7 @@ def _shared_anchors(stretches: DataFrame, search: RepeatSearch, buckets: int) ->
     def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shipment in batched(map(occurrences, chunks(batches, search.shard_bytes, "bytes")), _SHARDS_PER_SHIPMENT):
             doc_ids, starts, ends, keys = (each.to_numpy() for each in pa.Table.from_batches(shipment).columns)
-            keys, weights = _combined(keys, buckets)
+            keys, weights = _combined(keys, doc_ids, buckets)
             order = np.argsort(keys >> 32, kind="stable")
             bounds = np.append(np.flatnonzero(run_starts(keys[order] >> 32)), len(keys))
             fields = zip(_OCCURRENCE.items(), (keys, weights, doc_ids, starts, ends - starts))
@@ -181,15 +183,18 @@ def _shared_anchors(stretches: DataFrame, search: RepeatSearch, buckets: int) ->
     return shipments.groupBy("bucket").applyInArrow(count, f"{_SPAN}, crowded_anchor long")
 
 
-def _combined(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and weights under which a shipment sends each anchor to its bucket only once, with its count.
+def _combined(keys: np.ndarray, doc_ids: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and weights under which a shipment tells each anchor's bucket how many documents have it.
 
-    The anchor's other occurrences are known to be shared already. They are scattered, with a weight that says so.
+    Where those are several, only one occurrence goes there. The others are known to be shared already,
+    and are scattered with a weight that says so.
     """
-    order = np.argsort(keys)
+    order = np.argsort(keys, kind="stable")
     is_first = run_starts(keys[order])
-    weights, keys, others = np.full(len(keys), 2), keys.copy(), order[~is_first]
-    weights[order[is_first]] = np.diff(np.flatnonzero(is_first), append=len(keys))
+    anchors = np.cumsum(is_first) - 1
+    holders = np.bincount(anchors, is_first | run_starts(doc_ids[order]))[anchors]
+    weights, keys, others = np.zeros(len(keys)), keys.copy(), order[~is_first & (holders > 1)]
+    weights[order[is_first]], weights[others] = holders[is_first], 2
     keys[others] = anchor_keys(scramble(keys[others].view(np.uint64)) + others.view(np.uint64), buckets)
     return keys, weights
 
@@ -226,14 +231,27 @@ def _across_shards(runs: DataFrame, crowded: DataFrame, search: RepeatSearch) ->
     )
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = earlier_shards = None
-        for batch in batches:
-            numbers = batch["bucket"].to_numpy()
-            for first, last in pairwise([*np.flatnonzero(run_starts(numbers)), len(numbers)]):
-                if numbers[first] != bucket:
-                    bucket, earlier_shards = numbers[first], FirstHolders(search.window)
-                for rows in chunks([batch[first:last]], search.shard_bytes, "bytes"):
-                    shard = Shard(rows, search.window)
+        for _, parts in groupby(_cut_at_buckets(batches), lambda part: part["bucket"][0]):
+            earlier_shards = FirstHolders(search.window)
+            for rows in map(pa.concat_batches, batched(parts, _BATCHES_AT_ONCE)):
+                is_copy = _repeats_an_earlier_run(rows)
+                copies = rows.filter(is_copy)
+                ends = pc.add(copies["start"], pc.binary_length(copies["bytes"]).cast(pa.int32()))
+                yield copies.select(["doc_id", "start"]).append_column("end", ends)
+                for stretches in chunks([rows.filter(~is_copy)], search.shard_bytes, "bytes"):
+                    shard = Shard(stretches, search.window)
                     yield pa.record_batch(shard.spans(*shard.runs(shard.repeats(earlier_shards))))
 
     return routed.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(merge, _SPAN)
+
+
+def _cut_at_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        firsts = np.flatnonzero(run_starts(batch["bucket"].to_numpy()))
+        yield from (batch[first:last] for first, last in pairwise([*firsts, len(batch)]))
+
+
+def _repeats_an_earlier_run(runs: pa.RecordBatch) -> np.ndarray:
+    """Marks the runs, given in the order of their documents, that an earlier one has whole. They need no sorting."""
+    contents, doc_ids = runs["bytes"].dictionary_encode().indices.to_numpy(), runs["doc_id"].to_numpy()
+    return doc_ids > doc_ids[run_starts(np.maximum.accumulate(contents))][contents]
