@@ -179,7 +179,9 @@ def _shared_anchors(stretches: DataFrame, search: RepeatSearch, buckets: int) ->
         spans = {"doc_id": doc_ids, "start": starts, "end": starts + lengths, "crowded_anchor": crowded}
         return pa.table(spans).filter(totals > 1)
 
-    shipments = stretches.mapInArrow(ship, "bucket long, " + ", ".join(f"{name} binary" for name in _OCCURRENCE))
+    # Where an occurrence goes depends on the order of a task's rows, so a repeated task must see the same order.
+    in_order = stretches.sortWithinPartitions("doc_id", "start")
+    shipments = in_order.mapInArrow(ship, "bucket long, " + ", ".join(f"{name} binary" for name in _OCCURRENCE))
     return shipments.groupBy("bucket").applyInArrow(count, f"{_SPAN}, crowded_anchor long")
 
 
