@@ -16,7 +16,7 @@ FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s",
 
 
 def ids_of(vocabulary: bpe.Vocabulary, texts: list[str]) -> list[list[int]]:
-    encoded = vocabulary.encoded([pa.record_batch({"text": pa.array(texts, pa.string())})])
+    encoded = vocabulary.encoded([pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string())})])
     return [tokens[first:last].tolist() for _, tokens, bounds in encoded for first, last in pairwise(bounds)]
 
 

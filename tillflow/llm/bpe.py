@@ -10,7 +10,7 @@ import json
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from tillflow.llm.arrays import bounds_of, chunks, from_binary, ranges, to_lists
-from tillflow.llm.corpus import texts_of
+from tillflow.llm.corpus import map_texts, texts_of
 from tillflow.llm.pair_index import MergeTable, PairIndex
 from tillflow.llm.words import split_words
 
-# The text of a partition that shares one pair index. The more, the fewer words are merged twice.
-BLOCK_BYTES = 32 * 2**20
+# The chunks of a partition that share one pair index. The more, the fewer words are merged twice.
+_CHUNKS_PER_INDEX = 32
 
 # What a vocabulary file must ask for: composed characters, single spaces and lower case.
 _NORMALIZERS = [
@@ -76,18 +76,20 @@ class Vocabulary:
             piece_pattern=steps[0]["pattern"]["Regex"],
         )
 
-    def encoded(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Chunks of a partition's rows, each with the token ids of its ``text`` column and their bounds."""
-        for block in chunks(batches, BLOCK_BYTES):
-            parts = []
-            for chunk in chunks([block]):
-                words = split_words(chunk["text"])
-                parts.append((chunk, words.vocabulary, words.ids, words.bounds))
+    def encoded(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """For each chunk of a partition's ``doc_id, text``: the ids of its documents, their tokens and its bounds."""
+
+        def split(chunk: pa.RecordBatch) -> tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]:
+            words = split_words(chunk["text"])
+            # A copy, since a part of the batch would keep all of its text in memory.
+            return pa.concat_arrays([chunk["doc_id"]]), words.vocabulary, words.ids, words.bounds
+
+        for parts in batched(map(split, chunks(batches)), _CHUNKS_PER_INDEX):
             distinct = pa.concat_arrays([vocabulary for _, vocabulary, _, _ in parts]).dictionary_encode()
             tokens, bounds = self._encode_words(distinct.dictionary)
             numbers = distinct.indices.to_numpy()
-            for chunk, vocabulary, ids, text_bounds in parts:
-                yield chunk, *_laid_out(tokens, bounds, numbers[ids], text_bounds)
+            for doc_ids, vocabulary, ids, text_bounds in parts:
+                yield doc_ids, *_laid_out(tokens, bounds, numbers[ids], text_bounds)
                 numbers = numbers[len(vocabulary) :]
 
     def decoded(self, ids: pa.ListArray) -> pa.Array:
@@ -143,12 +145,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False)
     """
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, tokens, bounds in vocabulary.encoded(batches):
-            rows = pa.record_batch({"doc_id": chunk["doc_id"], "ids": to_lists(tokens, bounds)})
+        for doc_ids, tokens, bounds in vocabulary.encoded(batches):
+            rows = pa.record_batch({"doc_id": doc_ids, "ids": to_lists(tokens, bounds)})
             yield rows.append_column("decoded", vocabulary.decoded(rows["ids"])) if with_decoded else rows
 
     columns = "doc_id long, ids array<int>" + (", decoded string" if with_decoded else "")
-    return texts_of(docs).mapInArrow(encode_partition, columns)
+    return map_texts(texts_of(docs), encode_partition, columns)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import CHUNK_BYTES, bounds_of, chunks, from_binary, scramble, to_lists
-from tillflow.llm.corpus import texts_of, with_unique_ids
+from tillflow.llm.corpus import map_texts, texts_of, with_unique_ids
 from tillflow.llm.exchange import BOUNDARY, cluster
 from tillflow.llm.words import LOWER_CASE, Words, split_words
 from tillflow.operators.joins import lookup
@@ -148,7 +148,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
         for tables in batched(map(counted, chunks(batches, _LOOKUP_BYTES)), _CHUNKS_PER_COUNT):
             yield from pa.concat_tables(tables).group_by("word", False).aggregate([("count", "sum")]).to_batches()
 
-    counts = docs.mapInArrow(count, "word binary, count_sum long")
+    counts = map_texts(docs, count, "word binary, count_sum long")
     return counts.groupBy("word").agg(F.sum("count_sum").alias("count"))
 
 
@@ -168,7 +168,7 @@ def _unit_bigrams(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             pairs, counts = np.unique(np.concatenate(parts), return_counts=True)
             yield pa.record_batch({"pair": pairs, "count": counts})
 
-    counts = docs.mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
+    counts = map_texts(docs, count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
     return counts.selectExpr("int(pair >> 32) AS left", f"int(pair & {2**32 - 1}) AS right", "count")
 
 
@@ -211,7 +211,8 @@ def _resident_scores(docs: DataFrame, model: ClassModel) -> DataFrame:
                 }
             )
 
-    return docs.mapInArrow(
+    return map_texts(
+        docs,
         score_chunks,
         "doc_id long, n_tokens long, n_known long, base_score double, score double, "
         "absent array<struct<word: binary, class: long>>",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +13,26 @@ from tillflow.session import materialize
 
 FIRST_STAND_IN_ID = 2**62
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4000000"
+
 
 def texts_of(docs: DataFrame, *carried: str) -> DataFrame:
     """``doc_id, text`` with null texts made empty, followed by the ``carried`` columns."""
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *carried)
 
 
+def map_texts(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: str
+) -> DataFrame:
+    """``mapInArrow`` for bulky rows. If the session has no limit on the bytes of a batch, it is given a low one.
+
+    Spark's default lets a batch of texts grow to tens of megabytes, and each is held several times outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_BYTES))
+    return rows.mapInArrow(function, columns)
+
+
 def with_unique_ids(docs: DataFrame) -> DataFrame:
     """The same documents, each in one row and under an id of its own.
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import chunks, to_lists
-from tillflow.llm.corpus import later_copies, lot, texts_of, with_unique_ids, without
+from tillflow.llm.corpus import later_copies, lot, map_texts, texts_of, with_unique_ids, without
 from tillflow.llm.minhash import Similarity, unite
 from tillflow.operators.components import connected_components
 from tillflow.operators.joins import broadcast_if_small, lookup
@@ -75,7 +75,7 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return docs.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, signature array<long>")
+    return map_texts(docs, sign, "doc_id long, n_shingles long, digest binary, signature array<long>")
 
 
 def _neighbourhoods(signed: DataFrame, similarity: Similarity) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tillflow.llm.arrays import bounds_of, owners, ranges, to_binary
 from tillflow.llm.bpe import Vocabulary
-from tillflow.llm.corpus import lot, size_of, texts_of, with_unique_ids
+from tillflow.llm.corpus import lot, map_texts, size_of, texts_of, with_unique_ids
 
 WINDOW = 2048
 POOL_PIECES = 16_384
@@ -116,14 +116,14 @@ def _pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, window: int) -
     """Each document as full windows and one remainder."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, tokens, bounds in vocabulary.encoded(batches):
+        for doc_ids, tokens, bounds in vocabulary.encoded(batches):
             sizes = np.diff(bounds) + 1
             counts = -(-sizes // window)
             documents, starts = owners(bounds_of(counts)), window * ranges(0, counts)
             lengths = np.minimum(sizes[documents] - starts, window)
             yield pa.record_batch(
                 {
-                    "doc_id": chunk["doc_id"].take(documents),
+                    "doc_id": doc_ids.take(documents),
                     "start": starts,
                     "length": lengths,
                     "ids": to_binary(np.insert(tokens, bounds[1:], end_id).astype("<u4"), bounds_of(lengths)),
@@ -131,4 +131,4 @@ def _pieces(docs: DataFrame, vocabulary: Vocabulary, end_id: int, window: int) -
                 }
             )
 
-    return docs.mapInArrow(cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
+    return map_texts(docs, cut, "doc_id long, start long, length long, ids binary, doc_tokens long")

@@ -8,6 +8,8 @@ import numpy as np
 
 from tillflow.llm.arrays import bounds_of, run_starts
 
+_POSITIONS_AT_ONCE = 2**18
+
 
 class MergeTable:
     """A vocabulary's merges as rows of ``left, right, merged`` ids, in the order of their ranks.
@@ -51,7 +53,8 @@ class PairIndex:
         self._next[bounds[1:] - 1] = self._next[outside] = self._previous[bounds] = outside
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active_ranks: list[int] = []
-        self._post(np.arange(outside, dtype=np.int32))
+        for first in range(0, outside, _POSITIONS_AT_ONCE):
+            self._post(np.arange(first, min(first + _POSITIONS_AT_ONCE, outside), dtype=np.int32))
 
     def merge_all(self) -> tuple[np.ndarray, np.ndarray]:
         """The tokens that remain when no pair is left to merge, and the bounds of the pieces among them."""

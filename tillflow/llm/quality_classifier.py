@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import bounds_of, chunks, from_binary, owners, ranges, to_binary, to_lists
 from tillflow.llm.attention import Pass, Weights, fit
-from tillflow.llm.corpus import among, labelled, texts_of
+from tillflow.llm.corpus import among, labelled, map_texts, texts_of
 from tillflow.llm.words import in_repeated_window, repeated_lines, seen_before, split_words
 from tillflow.session import scratch_tables
 
@@ -50,7 +50,7 @@ def train(
 
     with scratch_tables(docs.sparkSession) as keep:
         drawn = labelled(docs, labels, most=documents)
-        bags = keep(drawn.mapInArrow(describe, "doc_id long, label int, passages long, features binary"))
+        bags = keep(map_texts(drawn, describe, "doc_id long, label int, passages long, features binary"))
         so_far = F.sum("passages").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
         fitting = bags.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= passages)
         sample = among(bags, keep(fitting)).toArrow().sort_by("doc_id")
@@ -70,7 +70,7 @@ def score(docs: DataFrame, weights: Weights) -> DataFrame:
             attention = to_lists(judged.attention.astype(np.float32), judged.bounds)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "score": judged.scores, "attention": attention})
 
-    return texts_of(docs).mapInArrow(score_chunks, "doc_id long, score double, attention array<float>")
+    return map_texts(texts_of(docs), score_chunks, "doc_id long, score double, attention array<float>")
 
 
 def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import bounds_of, chunks, from_binary
-from tillflow.llm.corpus import lot, texts_of
+from tillflow.llm.corpus import lot, map_texts, texts_of
 from tillflow.llm.words import in_repeated_window, repeated_lines, split_words
 from tillflow.session import overridden
 
@@ -107,7 +107,7 @@ def measured(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([*chunk.columns, *measures], [*chunk.column_names, *MEASURES])
 
     columns = "doc_id long, text string, " + ", ".join(f"{name} long" for name in MEASURES)
-    return texts_of(docs).mapInArrow(measure, columns).withColumn("base_failed", F.expr(BASE_FAILURE))
+    return map_texts(texts_of(docs), measure, columns).withColumn("base_failed", F.expr(BASE_FAILURE))
 
 
 def _trial(sample: DataFrame, rules: Mapping[str, str]) -> list[Row]:

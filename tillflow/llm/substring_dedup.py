@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import chunks, from_binary, run_starts, scramble, to_binary
-from tillflow.llm.corpus import later_copies, lot, size_of, texts_of, with_unique_ids, without
+from tillflow.llm.corpus import later_copies, lot, map_texts, size_of, texts_of, with_unique_ids, without
 from tillflow.llm.shards import Shard, anchor_keys
 from tillflow.llm.suffix_arrays import MAX_SHARD_BYTES, FirstHolders
 from tillflow.operators.joins import broadcast_if_small, lookup
@@ -181,7 +181,7 @@ def _shared_anchors(stretches: DataFrame, search: RepeatSearch, buckets: int) ->
 
     # Where an occurrence goes depends on the order of a task's rows, so a repeated task must see the same order.
     in_order = stretches.sortWithinPartitions("doc_id", "start")
-    shipments = in_order.mapInArrow(ship, "bucket long, " + ", ".join(f"{name} binary" for name in _OCCURRENCE))
+    shipments = map_texts(in_order, ship, "bucket long, " + ", ".join(f"{name} binary" for name in _OCCURRENCE))
     return shipments.groupBy("bucket").applyInArrow(count, f"{_SPAN}, crowded_anchor long")
 
 
@@ -215,7 +215,7 @@ def _within_shards(stretches: DataFrame, search: RepeatSearch, anchor_buckets: i
             keys, contents = anchor_keys(anchors[positions], anchor_buckets), shard.contents(positions, lengths)
             yield pa.record_batch(shard.spans(positions, lengths) | {"anchor": keys, "bytes": contents})
 
-    return stretches.mapInArrow(settle, f"{_SPAN}, anchor long, bytes binary")
+    return map_texts(stretches, settle, f"{_SPAN}, anchor long, bytes binary")
 
 
 def _across_shards(runs: DataFrame, crowded: DataFrame, search: RepeatSearch) -> DataFrame:

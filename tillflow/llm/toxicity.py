@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import CHUNK_BYTES, bounds_of, chunks, owners, run_starts, to_lists
-from tillflow.llm.corpus import labelled, lot, texts_of
+from tillflow.llm.corpus import labelled, lot, map_texts, texts_of
 from tillflow.llm.minhash import Similarity
 from tillflow.llm.segments import ExtremeValues, maximal_segments
 from tillflow.llm.words import WITHOUT_PUNCTUATION, Words, split_words
@@ -137,7 +137,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             )
 
     passage = "struct<start: long, end: long, log_odds: double, expected: double>"
-    return texts_of(docs).mapInArrow(score_chunks, f"doc_id long, score double, passages array<{passage}>")
+    return map_texts(texts_of(docs), score_chunks, f"doc_id long, score double, passages array<{passage}>")
 
 
 def _one_per_family(sample: DataFrame, keep: Keep) -> DataFrame:
@@ -151,7 +151,7 @@ def _one_per_family(sample: DataFrame, keep: Keep) -> DataFrame:
             least = [shingles[:1].tobytes() for shingles in Similarity().shingle_sets(chunk["text"])]
             yield pa.record_batch({"doc_id": chunk["doc_id"], "label": chunk["label"], "family": least})
 
-    grouped = sample.mapInArrow(families, "doc_id long, label int, family binary").groupBy("family", "label")
+    grouped = map_texts(sample, families, "doc_id long, label int, family binary").groupBy("family", "label")
     chosen = grouped.agg(F.min("doc_id").alias("doc_id")).select("doc_id", lot(_FOLDS, "family").alias("fold"))
     return sample.join(broadcast_if_small(keep(chosen)), "doc_id")
 
@@ -169,7 +169,7 @@ def _word_uses(sample: DataFrame) -> DataFrame:
             np.add.at(counts, (cells, ids), 1)
             yield pa.record_batch([words.vocabulary, *counts], ["word", *_CELLS])
 
-    counts = sample.mapInArrow(count, "word binary, " + ", ".join(f"{cell} int" for cell in _CELLS))
+    counts = map_texts(sample, count, "word binary, " + ", ".join(f"{cell} int" for cell in _CELLS))
     return counts.groupBy("word").agg(*(F.sum(cell).alias(cell) for cell in _CELLS))
 
 
@@ -237,4 +237,4 @@ def _segments_out_of_fold(sample: DataFrame, lexicons: list[Lexicon]) -> DataFra
                 found = {"n_words": words.counts(), "scores": to_lists(scores, np.searchsorted(firsts, words.bounds))}
                 yield pa.record_batch({"doc_id": rows["doc_id"], "label": rows["label"], **found})
 
-    return sample.mapInArrow(scan, "doc_id long, label int, n_words long, scores array<double>")
+    return map_texts(sample, scan, "doc_id long, label int, n_words long, scores array<double>")
