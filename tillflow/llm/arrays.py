@@ -81,3 +81,9 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES, by: str
     for batch in batches:
         for rows in portions(pc.binary_length(batch[by]).to_numpy(), limit):
             yield batch[rows]
+
+
+def release_memory() -> None:
+    """Give back what Arrow's and numpy's allocators hold on to. Neither can reuse what the other has freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from tillflow.llm.arrays import bounds_of, chunks, from_binary, ranges, to_lists
+from tillflow.llm.arrays import bounds_of, chunks, from_binary, ranges, release_memory, to_lists
 from tillflow.llm.corpus import map_texts, texts_of
 from tillflow.llm.pair_index import MergeTable, PairIndex
 from tillflow.llm.words import split_words
@@ -87,6 +87,7 @@ class Vocabulary:
         for parts in batched(map(split, chunks(batches)), _CHUNKS_PER_INDEX):
             distinct = pa.concat_arrays([vocabulary for _, vocabulary, _, _ in parts]).dictionary_encode()
             tokens, bounds = self._encode_words(distinct.dictionary)
+            release_memory()
             numbers = distinct.indices.to_numpy()
             for doc_ids, vocabulary, ids, text_bounds in parts:
                 yield doc_ids, *_laid_out(tokens, bounds, numbers[ids], text_bounds)
@@ -104,6 +105,7 @@ class Vocabulary:
             pieces.append(pa.array(list(chain.from_iterable(found)), pa.string()))
             counts += map(len, found)
         distinct = pa.chunked_array(pieces, pa.string()).combine_chunks().dictionary_encode()
+        release_memory()
         tokens, bounds = PairIndex(*self._symbols(distinct.dictionary), self.merges).merge_all()
         return _laid_out(tokens, bounds, distinct.indices.to_numpy(), bounds_of(counts))
 

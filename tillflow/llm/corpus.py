@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.arrays import release_memory
 from tillflow.operators.joins import broadcast_if_small, lookup
 from tillflow.session import materialize
 
@@ -27,10 +28,16 @@ def map_texts(
     """``mapInArrow`` for bulky rows. If the session has no limit on the bytes of a batch, it is given a low one.
 
     Spark's default lets a batch of texts grow to tens of megabytes, and each is held several times outside the heap.
+    Python workers outlive their tasks, so each task gives its memory back when it ends.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
     settings = rows.sparkSession.conf
     settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_BYTES))
-    return rows.mapInArrow(function, columns)
+    return rows.mapInArrow(run, columns)
 
 
 def with_unique_ids(docs: DataFrame) -> DataFrame:

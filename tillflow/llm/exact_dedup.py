@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.corpus import texts_of, with_unique_ids, without
 from tillflow.operators.joins import broadcast_if_small, lookup, union_all
-from tillflow.session import materialize, scratch_folder, scratch_tables
+from tillflow.session import materialize, overridden, scratch_folder, scratch_tables
 from tillflow.sources.tables import ParquetTable
 from tillflow.streaming.flows import Flow, StreamJob
 from tillflow.streaming.store import Commit, Store
@@ -88,7 +88,9 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     with scratch_folder(docs.sparkSession) as folder:
         texts = ParquetTable(f"{folder}/texts", DOCUMENT_COLUMNS)
         texts_of(docs).write.parquet(texts.path)
-        groups = duplicate_groups(dedup_job(docs.sparkSession, texts, f"{folder}/job").run())
+        # The state is never needed again, and would otherwise stay in the executors' memory during later jobs.
+        with overridden(docs.sparkSession, {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}):
+            groups = duplicate_groups(dedup_job(docs.sparkSession, texts, f"{folder}/job").run())
         return without(docs, materialize(groups.where("NOT kept").select("doc_id")))
 
 

@@ -51,7 +51,7 @@ class PairIndex:
         self._next = np.arange(1, outside + 2, dtype=np.int32)
         self._previous = np.arange(-1, outside, dtype=np.int32)
         self._next[bounds[1:] - 1] = self._next[outside] = self._previous[bounds] = outside
-        self._positions: dict[int, list[np.ndarray]] = {}
+        self._positions: dict[int, bytearray] = {}
         self._active_ranks: list[int] = []
         for first in range(0, outside, _POSITIONS_AT_ONCE):
             self._post(np.arange(first, min(first + _POSITIONS_AT_ONCE, outside), dtype=np.int32))
@@ -60,7 +60,7 @@ class PairIndex:
         """The tokens that remain when no pair is left to merge, and the bounds of the pieces among them."""
         while self._active_ranks:
             rank = heapq.heappop(self._active_ranks)
-            self._merge(np.concatenate(self._positions.pop(rank)), *self._table.merges[rank].tolist())
+            self._merge(np.frombuffer(self._positions.pop(rank), np.int32), *self._table.merges[rank].tolist())
         remains = self._symbols != self._table.blank
         return self._symbols[remains], bounds_of(remains)[self._bounds]
 
@@ -88,10 +88,10 @@ class PairIndex:
     def _post(self, positions: np.ndarray) -> None:
         ranks = self._table.ranks(self._symbols[positions], self._symbols[self._next[positions]])
         order = np.argsort(ranks)[np.count_nonzero(ranks < 0) :]
-        ranks, positions = ranks[order], positions[order]
+        ranks, positions = ranks[order], memoryview(positions[order])
         starts = np.flatnonzero(run_starts(ranks)).tolist()
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], None]):
             if rank not in self._positions:
-                self._positions[rank] = []
+                self._positions[rank] = bytearray()
                 heapq.heappush(self._active_ranks, rank)
-            self._positions[rank].append(positions[start:end])
+            self._positions[rank] += positions[start:end]

@@ -46,7 +46,7 @@ class RepeatSearch:
 
     window: int = 50
     shard_bytes: int = 2**18
-    bucket_bytes: int = 2**22
+    bucket_bytes: int = 2**21
 
     def __post_init__(self) -> None:
         if not 0 < self.window <= self.shard_bytes <= MAX_SHARD_BYTES:
