@@ -69,7 +69,8 @@ def test_scores_are_products_of_transitions_and_emissions(spark, model):
     assert np.allclose(transitions.sum(axis=1), 1) and model.rare_words.count() > 0
 
     def emission(word: str) -> float:
-        share = counts[word] - class_lm.DISCOUNT if word in counts else class_lm.DISCOUNT * distinct[classes[word]] + 1
+        known = distinct[classes[word]]
+        share = counts[word] - class_lm.DISCOUNT if word in counts else (class_lm.DISCOUNT * known + 1) / (known + 1)
         return share / (sizes[classes[word]] + 1)
 
     for row, text in zip(by_id(class_lm.score(documents(spark, texts), model)), texts, strict=True):
@@ -99,6 +100,14 @@ def test_the_query_counts_exactly_and_beats_word_frequencies(spark, medium_dir):
     assert sum(row.score > row.base_score for row in found if row.held_out) > 0.95 * sum(held_out)
 
 
+def test_gibberish_is_more_perplexing_than_unseen_prose(spark, medium_dir):
+    texts, draw = sample_texts(medium_dir), random.Random(0)
+    gibberish = " ".join("".join(draw.choices("qwzxkvj", k=8)) for _ in range(200))
+    trained = class_lm.train(documents(spark, texts[20:]))
+    *prose, odd_one = by_id(class_lm.score(documents(spark, [*texts[:20], gibberish]), trained))
+    assert odd_one.perplexity > 5 * np.median([row.perplexity for row in prose])
+
+
 def test_odd_ids_and_an_empty_table(spark, model):
     untrained = class_lm.train(table(spark, []), SIZES)
     found = by_id(class_lm.score(table(spark, [(1, "a b"), (1, "a b"), (None, None)]), untrained))

@@ -25,8 +25,8 @@ from tillflow.llm.words import LOWER_CASE, Words, split_words
 from tillflow.operators.joins import lookup
 from tillflow.session import materialize, scratch_tables
 
-# Taken off each word's count, and left for the unknown words of its class.
-DISCOUNT = 0.6
+# Taken off each word's count, and shared by the unknown words of its class: as many as it has known ones, and one more.
+DISCOUNT = 0.5
 
 _ENDING_BYTES = 3
 _LOOKUP_BYTES = 4 * CHUNK_BYTES
@@ -118,13 +118,13 @@ def train(docs: DataFrame, sizes: Sizes = Sizes()) -> ClassModel:
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score, perplexity`` for each document.
 
-    ``score`` is the model's log10 probability of the whole text, in which the unknown words of a class count as one.
+    ``score`` is the model's log10 probability of the whole text; an unknown word is about as likely as one seen once.
     ``base_score`` is that under add-one word frequencies, for comparison. A null or empty text is just the end token.
     Ids are made unique by ``with_unique_ids``.
     """
     partial = materialize(_resident_scores(with_unique_ids(texts_of(docs)), model))
     absent = lookup(partial.select("doc_id", F.inline("absent")), model.rare_words, ["word"])
-    unknown = F.lit((DISCOUNT * model.words_per_class + 1).tolist())[F.col("class")]
+    unknown = F.lit(((DISCOUNT * model.words_per_class + 1) / (model.words_per_class + 1)).tolist())[F.col("class")]
     joined = absent.select(
         "doc_id",
         F.lit(1).alias("n_tokens"),
