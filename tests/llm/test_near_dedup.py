@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, lower_words, prose, sample_texts, table
-from tillflow.llm import queries
+from tillflow.llm import near_dedup, queries
 from tillflow.llm.minhash import PostingLists, Similarity
 from tillflow.llm.near_dedup import near_duplicates
 
@@ -43,6 +43,16 @@ def test_groups_are_those_of_comparing_all_pairs(spark, percent, block_size):
     assert by_id(found) == by_all_pairs(texts, percent)
 
 
+def test_fillings_of_a_form_that_all_fall_short_are_not_compared_pair_by_pair(spark, monkeypatch):
+    form = prose(0, 160).split()
+    texts = [
+        " ".join(f"{word}{number}" if place % 40 == 39 else word for place, word in enumerate(form))
+        for number in range(300)
+    ]
+    monkeypatch.setattr(near_dedup, "_remaining_tiles", lambda _: pytest.fail("all blocks were made to meet"))
+    assert by_id(near_duplicates(documents(spark, texts), Similarity(85), 5000)) == by_all_pairs(texts, 85)
+
+
 def test_the_query_on_the_samples(spark, medium_dir):
     assert by_id(queries.near_duplicate_groups(spark, medium_dir)) == by_all_pairs(sample_texts(medium_dir), 85)
 

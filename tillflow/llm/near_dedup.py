@@ -8,7 +8,8 @@
 4. A task counts the collisions within a neighbourhood, and confirms those that suffice on the full sets.
    It returns which groups it has united, never the pairs.
 5. A neighbourhood too large for a task is first worked on in overlapping blocks, which unites a family of copies
-   at linear cost. Whatever is then outside its largest group meets all the rest block by block, so no link is lost.
+   at linear cost. Texts with too many shingles of their own to be linked with any are then set aside. Whatever
+   is still outside the largest group meets all the rest block by block, so no link is lost.
 
 For the prefix and skip merging, see Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for Approximate
 String Searches", 2008.
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import chunks, to_lists
-from tillflow.llm.corpus import later_copies, lot, map_texts, texts_of, with_unique_ids, without
+from tillflow.llm.corpus import among, later_copies, lot, map_texts, texts_of, with_unique_ids, without
 from tillflow.llm.minhash import Similarity, unite
 from tillflow.operators.components import connected_components
 from tillflow.operators.joins import broadcast_if_small, lookup
@@ -101,10 +102,14 @@ def _groups(members: DataFrame, docs: DataFrame, similarity: Similarity, block_s
         return connected_components(keep(_links(seats, docs, similarity)))
 
     groups = united(keep(_overlapping_blocks(members, block_size)))
-    seats = keep(_remaining_tiles(members, groups, block_size, keep))
-    if seats.isEmpty():
+    members = members.join(groups.toDF("doc_id", "group"), "doc_id", "left")
+    members = members.withColumn("group", F.coalesce("group", "doc_id"))
+    unsettled = keep(_unsettled(members, block_size, heavier_than=block_size))
+    if not unsettled.isEmpty():
+        unsettled = keep(_unsettled(keep(_linkable(unsettled, docs, similarity)), block_size, heavier_than=0))
+    if unsettled.isEmpty():
         return groups
-    merged = united(seats)
+    merged = united(keep(_remaining_tiles(unsettled)))
     renamed = lookup(groups, merged.toDF("component", "merged"), ["component"])
     renamed = renamed.select("node", F.coalesce("merged", "component").alias("component"))
     return renamed.unionByName(merged).distinct()
@@ -120,22 +125,49 @@ def _overlapping_blocks(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, groups: DataFrame, block_size: int, keep: Keep) -> DataFrame:
-    """Seats at which each block outside the largest group of a split neighbourhood meets every block of it."""
-    members = members.join(groups.toDF("doc_id", "group"), "doc_id", "left")
-    members = keep(members.withColumn("group", F.coalesce("group", "doc_id")))
+def _unsettled(members: DataFrame, block_size: int, heavier_than: int) -> DataFrame:
+    """The members of heavy neighbourhoods that have several groups, with the blocks inside and outside the largest."""
     weights = members.groupBy("hub", "group").agg(F.sum("weight").alias("weight"))
     hubs = weights.groupBy("hub").agg(F.sum("weight").alias("total"), F.max(F.struct("weight", "group")).alias("main"))
-    unsettled = hubs.where(F.col("total") > F.greatest("main.weight", F.lit(block_size))).select(
+    unsettled = hubs.where(F.col("total") > F.greatest("main.weight", F.lit(heavier_than))).select(
         "hub",
         F.col("main.group").alias("main_group"),
         _blocks(F.col("total") - F.col("main.weight"), block_size, "outer_blocks"),
         _blocks(F.col("main.weight"), block_size, "main_blocks"),
     )
+    return lookup(members, unsettled, ["hub"], "inner")
+
+
+def _linkable(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could be similar enough to another, given how many of their shingles no other has.
+
+    That rules out, by counting alone, the many fillings of one form that all just fall short of each other.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            sets = similarity.shingle_sets(chunk["text"])
+            doc_ids = np.repeat(chunk["doc_id"].to_numpy(), [len(each) for each in sets])
+            yield pa.record_batch({"doc_id": doc_ids, "shingle": np.concatenate(sets).view(np.int64)})
+
+    shingles = map_texts(among(docs, members), list_shingles, "doc_id long, shingle long")
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+    unshared = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("unshared"))
+    size = F.col("weight") - similarity.coordinates
+    smallest = members.groupBy("hub").agg(F.min(size).alias("smallest"))
+    own = F.zeroifnull("unshared")
+    least_union = own + F.greatest("smallest", size - own)
+    bounded = lookup(members.join(unshared, "doc_id", "left"), smallest, ["hub"], "inner")
+    possible = bounded.where(100 * (size - own) >= similarity.percent * least_union)
+    return possible.select("hub", "doc_id", "weight", "group")
+
+
+def _remaining_tiles(unsettled: DataFrame) -> DataFrame:
+    """Seats at which each block outside the largest group of a neighbourhood meets every block of it."""
     outer, main, in_main = F.col("outer_blocks"), F.col("main_blocks"), F.col("group") == F.col("main_group")
     block = F.when(in_main, outer + lot(main, "doc_id")).otherwise(lot(outer, "doc_id"))
     partner = F.explode(F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + main) - 1))
-    seats = lookup(members, unsettled, ["hub"], "inner").withColumn("side", block).withColumn("partner", partner)
+    seats = unsettled.withColumn("side", block).withColumn("partner", partner)
     tile = F.least("side", "partner") * (outer + main) + F.greatest("side", "partner")
     return seats.select("hub", tile.alias("tile"), "side", "doc_id", "group")
 
