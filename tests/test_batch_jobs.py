@@ -148,6 +148,9 @@ def test_compaction_survives_a_stop_and_clusters_each_file(spark, sales_silver,
         compaction.compact(StopsAtMove(spark, store.path, 4), table)
     compaction.compact(store, table)
     assert_matches_sql(store.read(table), odd_dir, "sales_silver")
+    per_day = """SELECT transaction_date, count(*), count(DISTINCT store_id), count(DISTINCT product_id),
+                        sum(total_amount)::BIGINT, 1 FROM sales_silver GROUP BY 1"""
+    assert_same_rows(compaction.silver_sales_days(store), run_sql(odd_dir, per_day))
     for (file,) in map(files_of, DAYS):
         pairs = rows_of(pq.ParquetFile(file).read(["store_id", "product_id"]))
         assert pairs == sorted(pairs)
