@@ -61,11 +61,12 @@ class Lexicon:
         stems = (pc.binary_slice(words, 0, length) for length in reversed(STEM_BYTES))
         levels = [_counts_in(self.terms, terms) for terms in (ended, *stems)]
         levels.insert(0, _counts_in(self.forms, ended) * np.any(levels, axis=(0, 1)))
+        shares = np.array([[self.base_rate], [1 - self.base_rate]])
         # A use counts once, for the longest term that has it.
-        own_uses, rates = np.diff(np.maximum.accumulate(levels), axis=0, prepend=0), self.base_rate
-        for toxic, clean in reversed(own_uses):
-            rates = (toxic + PRIOR_STRENGTH * rates) / (toxic + clean + PRIOR_STRENGTH)
-        return np.log(rates / (1 - rates) * (1 - self.base_rate) / self.base_rate)
+        for uses in reversed(np.diff(np.maximum.accumulate(levels), axis=0, prepend=0)):
+            shares = (uses + PRIOR_STRENGTH * shares) / (uses.sum(axis=0) + PRIOR_STRENGTH)
+        toxic, clean = shares
+        return np.log(toxic / clean * (1 - self.base_rate) / self.base_rate)
 
     def segments(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word, the last word and the score of the maximal segments of each text, in order."""
