@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, write_tables
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tillflow.functions.schema import column_names
 from tillflow.master.dimensions import COSTS, PRICES, PRODUCTS, Dimension
 from tillflow.plans import landing, master
@@ -75,7 +75,7 @@ def sheets(medium_dir) -> list[tuple[dict, str, dict]]:
     return [(upload, *sheet) for upload in wanted for sheet in sheets_of(upload["content"]).items()]
 
 
-def staged_by_hand(sheets: list[tuple[dict, str, dict]], dimension: Dimension) -> list[dict]:
+def staged_by_hand(sheets: list[tuple[dict, str, dict]], dimension: Dimension, further: bool = False) -> list[dict]:
     standing = {}
     for upload, name, rows in sheets:
         if f"/{dimension.upload_folder}/" not in upload["path"]:
@@ -88,6 +88,8 @@ def staged_by_hand(sheets: list[tuple[dict, str, dict]], dimension: Dimension) -
                 for column in column_names(dimension.columns)
             }
             row = {"load_date": day, **fields, "source_file": upload["path"], "sheet_name": name}
+            if further:
+                row["further"] = {key: cells[key] for key in cells.keys() - set(map(sender_name, fields))}
             standing[day, *(fields[key] for key in dimension.keys)] = row
     return list(standing.values())
 
@@ -121,3 +123,22 @@ def test_merged_workbooks_count_as_changes_staged_last(spark, medium_dir, sheets
         updates.append({**row, "ingested_at": at(str(row["load_date"])) + dt.timedelta(days=36_500)})
     together = write_tables(tmp_path, product_updates=updates)
     assert_matches_sql(master.workbooks_to_product_master(spark, medium_dir), together, "product_master_job")
+
+
+def test_further_columns_are_tracked_like_any_other_value(spark, medium_dir, sheets, tmp_path):
+    updates = pq.read_table(f"{medium_dir}/product_price_updates.parquet").to_pylist()
+    for row in staged_by_hand(sheets, PRICES, further=True):
+        updates.append({**row, "ingested_at": at(str(row["load_date"])) + dt.timedelta(days=36_500)})
+    # Each combination of a price and further values is numbered, and goes through the plain history as a price.
+    numbers = {}
+    for row in updates:
+        filled = frozenset(item for item in row.get("further", {}).items() if item[1] is not None)
+        row["selling_price"] = numbers.setdefault((row["selling_price"], filled), len(numbers))
+    statement = "SELECT product_id, store_id, start_at, end_at, selling_price::INT FROM product_price_history_job"
+    versions = rows_of(run_sql(write_tables(tmp_path, product_price_updates=updates), statement))
+    values = [filled or [(None, None)] for _, filled in numbers]
+    expected = [(*version, *value) for *version, number in versions for value in values[number]]
+
+    found = master.master_schema_evolution_job(spark, medium_dir).where("dataset = 'product_price_updates'")
+    assert any(row[-1] for row in expected)
+    assert_same_rows(found.drop("dataset"), expected)

@@ -83,8 +83,8 @@ class Table:
         paths = [path] if folders is None else [f"{path}/{folder}" for folder in folders]
         return spark.read.schema(stored).option("basePath", path).parquet(*paths).select(*column_names(self.columns))
 
-    def as_sql(self, path: str | None) -> str:
-        """A SELECT of the rows under ``path``, or of none. SQL cannot read a folder that has no file yet."""
+    def as_sql(self, path: str) -> str:
+        """A SELECT of the rows under ``path``, or of none without one: SQL cannot read a folder that has no file."""
         values = (
             f"CAST({field.name if path else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in parse_columns(self.columns)
