@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
@@ -49,20 +50,28 @@ class Files:
             stream.close()
 
     def move(self, source: str, target: str) -> None:
-        """Move a file or folder, merging into a folder that exists. Repeating a move is harmless."""
-        if not self.exists(source):
-            return
-        if not self.exists(target):
+        """Move a file or folder to a place that is free. Repeating a move is harmless."""
+        if self.exists(source) and not self.exists(target):
             self.make_folder(target.rpartition("/")[0])
             if not self._fs.rename(self._path(source), self._path(target)):
                 raise OSError(f"could not move {source} to {target}")
-        elif not self.is_file(source):
-            self.move_all((f"{source}/{name}", f"{target}/{name}") for name in self.children(source))
 
-    def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
-        """Make independent moves side by side, since each waits for a remote file system."""
+    def move_all(self, moves: Sequence[tuple[str, str]]) -> None:
+        """Make independent moves side by side, since each waits for a remote file system.
+
+        A folder is merged into one that exists, level by level, so the same few threads serve any depth.
+        """
         with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-            list(pool.map(lambda move: self.move(*move), moves))
+            while moves:
+                moves = list(chain.from_iterable(pool.map(lambda move: self._move_or_enter(*move), moves)))
 
     def remove(self, folder: str) -> None:
         self._fs.delete(self._path(folder), True)
+
+    def _move_or_enter(self, source: str, target: str) -> list[tuple[str, str]]:
+        """Make a move if its target is free. Otherwise give the moves of what the source holds."""
+        if not self.exists(target):
+            self.move(source, target)
+            return []
+        names = [] if self.is_file(source) else self.children(source)
+        return [(f"{source}/{name}", f"{target}/{name}") for name in names]
