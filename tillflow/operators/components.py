@@ -10,20 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.joins import lookup
-from tillflow.session import materialize
+from tillflow.session import Keep, materialize, scratch_tables
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Keep = materialize) -> DataFrame:
     """``node, component`` for every node of edges given as ``low, high`` with ``low < high``.
 
-    A component is named after its least node.
+    A component is named after its least node. The result is stored by ``keep``; the tables of the passes are removed.
     """
     edges = edges.select("low", "high")
-    while True:
-        edges = materialize(_small_star(_large_star(edges)))
-        if _only_stars(edges):
-            roots = edges.selectExpr("low AS node", "low AS component").distinct()
-            return edges.selectExpr("high AS node", "low AS component").unionByName(roots)
+    with scratch_tables(edges.sparkSession) as keep_pass:
+        while True:
+            edges = keep_pass(_small_star(_large_star(edges)))
+            if _only_stars(edges):
+                roots = edges.selectExpr("low AS node", "low AS component").distinct()
+                return keep(edges.selectExpr("high AS node", "low AS component").unionByName(roots))
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
