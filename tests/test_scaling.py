@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import dropped_file, product, sale, write_tables
+from tests.builders import basket, dropped_file, product, sale, write_tables
 from tillflow.feeds import FEEDS, ORDERS, SALES
 from tillflow.jobs.feed import health_metrics_job
+from tillflow.operators.components import connected_components
 from tillflow.operators.joins import BROADCAST_LIMIT_SETTING, lookup
 from tillflow.plans import orders, sales
 from tillflow.plans.dataset import Dataset
@@ -83,7 +84,19 @@ def test_a_master_beyond_the_planners_limit_is_broadcast_by_its_measured_size(sp
     products = [product(product_id=f"P{number}", description="x" * 2000) for number in range(1000)]
     data = Dataset(spark, write_tables(tmp_path, product_updates=products, daily_sales=[sale()]))
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "100", BROADCAST_LIMIT_SETTING: str(limit)}):
-        assert join in plan_of(data.checked(SALES))
+        assert join in plan_of(data.checked(SALES, described=True))
+        for undescribed in (data.silver(SALES), data.stream(SALES).narrowed().check(data.bronze(SALES))):
+            assert "BroadcastHashJoin" in plan_of(undescribed)
+
+
+def test_of_the_long_baskets_only_rejected_ones_are_shuffled(spark, tmp_path, plan_of):
+    sound, faulty = (basket(*[("P1", 1, 5)] * 40, ("P1", quantity, 5)) for quantity in (1, 0))
+    sold = [sale(product_details_json=text) for text in (sound, faulty)]
+    data = Dataset(spark, write_tables(tmp_path, product_updates=[product()], daily_sales=sold))
+    quarantine = SALES.quarantine(data.checked(SALES), data.bronze(SALES))
+    from_join_to_scan = plan_of(quarantine).partition("LeftSemi")[2].partition("FileScan")[0]
+    assert "long_text" in from_join_to_scan and "Exchange" not in from_join_to_scan
+    assert [row.product_details_json for row in quarantine.collect()] == [faulty]
 
 
 def test_a_basket_is_parsed_once_on_its_way_to_gold(spark, small_dir, plan_of):
@@ -148,6 +161,14 @@ def test_scratch_tables_are_gone_when_their_block_ends(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_components_leave_only_their_result_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
+    components = connected_components(spark.range(12).selectExpr("id AS low", "id + 1 AS high"))
+    assert len(set(shared.glob("*")) - before) == 1
+    assert sorted(components.collect()) == [(node, 0) for node in range(13)]
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())

@@ -38,8 +38,12 @@ class FeedStream:
     master: Callable[[Feed], MasterData]
 
     def narrowed(self, *also: str) -> FeedStream:
-        """Read only the fields that the rules need, and these. Spark prunes no scan across ``foreachBatch``."""
-        return replace(self, source=self.source.narrowed({*self.feed.checked_fields, *also}))
+        """Read only the fields that the rules need, and these. Spark prunes no scan across ``foreachBatch``.
+
+        No rule needs a product's description either.
+        """
+        source = self.source.narrowed({*self.feed.checked_fields, *also})
+        return replace(self, source=source, master=lambda feed: self.master(feed).without_descriptions())
 
     def check(self, bronze: DataFrame) -> DataFrame:
         return self.feed.check(bronze, self.master(self.feed))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,13 @@ class MasterData:
     thresholds: DataFrame | None = None
     keep: Keep = _as_it_is
 
+    def without_descriptions(self) -> MasterData:
+        """The same with null descriptions, for jobs that never show them.
+
+        Descriptions are most of a catalogue's bytes, so a far larger one can be broadcast without them.
+        """
+        return replace(self, products=self.products.withColumn("description", F.lit(None).cast("string")))
+
     def with_product(self, lines: DataFrame) -> DataFrame:
         """Add ``product_known`` and the struct ``product``."""
         return _by_product(lines, self.keep(self._listed()))

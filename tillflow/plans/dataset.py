@@ -56,11 +56,14 @@ class Dataset:
     def lines(self, feed: Feed) -> DataFrame:
         return feed.lines(self._bronze_to_unpack(feed))
 
-    def checked(self, feed: Feed) -> DataFrame:
-        return feed.check(self._bronze_to_unpack(feed), self.master(feed))
-
-    def silver(self, feed: Feed) -> DataFrame:
-        return feed.silver(self.checked(feed))
+    def checked(self, feed: Feed, described: bool = False) -> DataFrame:
+        """A feed's lines with their master data. The bulky product descriptions are looked up only if asked for."""
+        master = self.master(feed)
+        return feed.check(self._bronze_to_unpack(feed), master if described else master.without_descriptions())
+
+    def silver(self, feed: Feed, described: bool = False) -> DataFrame:
+        silver = feed.silver(self.checked(feed, described))
+        return silver if described else silver.drop("description")
 
     def gold(self, feed: Feed) -> DataFrame:
         return feed.gold(self.silver(feed))

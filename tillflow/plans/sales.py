@@ -80,7 +80,7 @@ def sales_duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much repeated and resent transactions overstate each store's day in gold."""
     data = Dataset(spark, data_dir)
     unique = sales_streams.without_copies(data.table(SALES.source_name))
-    return quality.duplicate_impact(SALES.check(SALES.bronze(unique), data.master(SALES)))
+    return quality.duplicate_impact(SALES.check(SALES.bronze(unique), data.master(SALES).without_descriptions()))
 
 
 def sales_load_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
