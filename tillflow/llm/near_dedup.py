@@ -49,7 +49,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
         signed = keep(_signed(docs, similarity))
         copies = keep(later_copies(signed.where("n_shingles > 0")))
         members = keep(_neighbourhoods(without(signed.where("n_shingles > 0"), copies), similarity))
-        groups = keep(_groups(members, docs, similarity, block_size, keep))
+        groups = _groups(members, docs, similarity, block_size, keep)
         sizes = signed.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
         grouped = lookup(sizes.withColumn("node", F.coalesce("original_id", "doc_id")), groups, ["node"])
         result = grouped.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
@@ -99,7 +99,7 @@ def _groups(members: DataFrame, docs: DataFrame, similarity: Similarity, block_s
     """``node, component`` for the documents that are linked with another."""
 
     def united(seats: DataFrame) -> DataFrame:
-        return connected_components(keep(_links(seats, docs, similarity)))
+        return connected_components(keep(_links(seats, docs, similarity)), keep)
 
     groups = united(keep(_overlapping_blocks(members, block_size)))
     members = members.join(groups.toDF("doc_id", "group"), "doc_id", "left")
@@ -112,7 +112,7 @@ def _groups(members: DataFrame, docs: DataFrame, similarity: Similarity, block_s
     merged = united(keep(_remaining_tiles(unsettled)))
     renamed = lookup(groups, merged.toDF("component", "merged"), ["component"])
     renamed = renamed.select("node", F.coalesce("merged", "component").alias("component"))
-    return renamed.unionByName(merged).distinct()
+    return keep(renamed.unionByName(merged).distinct())
 
 
 def _overlapping_blocks(members: DataFrame, block_size: int) -> DataFrame:
