@@ -1,18 +1,32 @@
 from __future__ import annotations
 
+import json
 import os
 from hashlib import sha256
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, sample_texts, table
 from tillflow.llm import bpe, queries
 
 FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "aa", "a", "!!", " ", "\u0338"]
+WHITE_SPACE = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\u00a0", "\u3000", "à"]
+
+
+@pytest.fixture(scope="module")
+def verbatim_file() -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+@pytest.fixture(scope="module")
+def verbatim(verbatim_file) -> tuple[bpe.Vocabulary, Tokenizer]:
+    return bpe.Vocabulary.load(verbatim_file), Tokenizer.from_file(str(verbatim_file))
 
 
 def ids_of(vocabulary: bpe.Vocabulary, texts: list[str]) -> list[list[int]]:
@@ -57,6 +71,38 @@ def test_odd_rows_and_an_empty_table(spark, vocabulary):
     assert by_id(bpe.decode(broken, vocabulary)) == [(1, "a</w>"), (2, "")]
 
 
-def test_another_kind_of_tokenizer_is_refused():
-    with pytest.raises(ValueError, match="word ends"):
-        bpe.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS + WHITE_SPACE) | st.text(max_size=4)).map("".join), max_size=8))
+def test_a_verbatim_vocabulary_encodes_any_text_as_the_library_does(verbatim, texts):
+    vocabulary, tokenizer = verbatim
+    assert ids_of(vocabulary, texts) == [each.ids for each in tokenizer.encode_batch(texts)]
+
+
+def test_a_verbatim_vocabulary_with_every_character_beside_white_space(verbatim):
+    vocabulary, tokenizer = verbatim
+    texts = [f"A{chr(code)}  {chr(code)}\n\nb" for code in range(0x10000) if not 0xD800 <= code < 0xE000]
+    assert ids_of(vocabulary, texts) == [each.ids for each in tokenizer.encode_batch(texts)]
+
+
+def test_a_verbatim_vocabulary_gives_every_text_back(spark, verbatim):
+    vocabulary, tokenizer = verbatim
+    texts = [*ODD_TEXTS, "".join(FRAGMENTS + WHITE_SPACE), prose(0, 250_000)]
+    decoded = bpe.decode(bpe.encode(documents(spark, texts), vocabulary), vocabulary)
+    assert [row.decoded for row in by_id(decoded)] == [text or "" for text in texts]
+    cut_within_characters = tokenizer.encode("漢字👩").ids[1:-1]
+    assert vocabulary.decoded(pa.array([cut_within_characters]))[0].as_py() == tokenizer.decode(cut_within_characters)
+
+
+@pytest.mark.parametrize(
+    "change, complaint",
+    [
+        ({"normalizer": {"type": "NFKC"}}, "word ends"),
+        ({"model": {"type": "WordPiece"}}, "word ends"),
+        ({"added_tokens": [{"id": 50256, "content": "<mask>", "lstrip": True}]}, "white space"),
+    ],
+)
+def test_another_kind_of_tokenizer_is_refused(verbatim_file, tmp_path, change, complaint):
+    changed = tmp_path / "changed.json"
+    changed.write_text(json.dumps(json.loads(verbatim_file.read_bytes()) | change))
+    with pytest.raises(ValueError, match=complaint):
+        bpe.Vocabulary.load(changed)

@@ -8,41 +8,35 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, normalizers, pre_tokenizers
 
 from tillflow.llm.arrays import bounds_of, chunks, from_binary, ranges, release_memory, to_lists
 from tillflow.llm.corpus import map_texts, texts_of
 from tillflow.llm.pair_index import MergeTable, PairIndex
-from tillflow.llm.words import split_words
+from tillflow.llm.spellings import Spelling, Splitter, byte_symbols, spelling_of
 
 # The chunks of a partition that share one pair index. The more, the fewer words are merged twice.
 _CHUNKS_PER_INDEX = 32
-
-# What a vocabulary file must ask for: composed characters, single spaces and lower case.
-_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-# Printable Latin letters and signs, on which all Unicode versions agree and which NFC leaves alone.
-_PLAIN_WORD = re.compile("[!-~¡-ɏ]+")
 _WORDS_AT_ONCE = 50_000
+# Put before a special token to tell it from the pieces, none of which has a space after a sign.
+_SPECIAL_MARK = "! "
+
+# The options of a vocabulary file, for its model and for a special token, that would change the ids.
+_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
+_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level BPE vocabulary that lower-cases, drops white space and marks the end of each piece."""
+    """A byte-level BPE vocabulary. Its ``spelling`` either keeps texts verbatim or reduces them to lower-case words."""
 
     tokens: pa.Array
     merges: MergeTable
@@ -50,37 +44,35 @@ class Vocabulary:
     inner_ids: np.ndarray
     final_ids: np.ndarray
     special_ids: dict[str, int]
-    piece_pattern: str
+    spelling: Spelling
 
     @classmethod
     def load(cls, path: str | Path) -> Vocabulary:
         """Read a JSON file of the ``tokenizers`` library. One for another kind of tokenizer is refused."""
         file = json.loads(Path(path).read_text(encoding="utf-8"))
-        model, steps = file["model"], (file["pre_tokenizer"] or {}).get("pretokenizers", [])
-        if not (
-            model.get("end_of_word_suffix")
-            and (file["normalizer"] or {}).get("normalizers") == _NORMALIZERS
-            and [step["type"] for step in steps] == ["Split", "ByteLevel"]
-            and file["decoder"] is None
-        ):
-            raise ValueError(f"{path} is not a lower-casing, byte-level BPE vocabulary with word ends")
+        model, spelling = file["model"], spelling_of(file)
+        if not spelling or "merges" not in model or any(map(model.get, _MODEL_OPTIONS)):
+            raise ValueError(f"{path} is neither a verbatim byte-level BPE vocabulary nor one with word ends")
+        for token in file["added_tokens"]:
+            if re.search(r"\s", token["content"]) or any(map(token.get, _TOKEN_OPTIONS)):
+                raise ValueError(f"{path} has the special token {token['content']!r}, which depends on white space")
         special_ids = {token["content"]: token["id"] for token in file["added_tokens"]}
-        ids = model["vocab"] | special_ids
+        ids, word_end = model["vocab"] | special_ids, model.get("end_of_word_suffix") or ""
         merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]], np.int32)
         return cls(
-            tokens=pa.array(sorted(ids, key=ids.get)),
+            tokens=spelling.contents(sorted(ids, key=ids.get)),
             merges=MergeTable(merges, len(ids)),
-            inner_ids=np.array([ids[symbol] for symbol in _byte_symbols()], np.int32),
-            final_ids=np.array([ids[symbol + model["end_of_word_suffix"]] for symbol in _byte_symbols()], np.int32),
+            inner_ids=np.array([ids[symbol] for symbol in byte_symbols()], np.int32),
+            final_ids=np.array([ids[symbol + word_end] for symbol in byte_symbols()], np.int32),
             special_ids=special_ids,
-            piece_pattern=steps[0]["pattern"]["Regex"],
+            spelling=spelling,
         )
 
     def encoded(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For each chunk of a partition's ``doc_id, text``: the ids of its documents, their tokens and its bounds."""
 
         def split(chunk: pa.RecordBatch) -> tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]:
-            words = split_words(chunk["text"])
+            words = self.spelling.words(chunk["text"])
             # A copy, since a part of the batch would keep all of its text in memory.
             return pa.concat_arrays([chunk["doc_id"]]), words.vocabulary, words.ids, words.bounds
 
@@ -94,9 +86,9 @@ class Vocabulary:
                 numbers = numbers[len(vocabulary) :]
 
     def decoded(self, ids: pa.ListArray) -> pa.Array:
-        """The tokens of each list, with a space between them."""
+        """The text that each list of ids stands for."""
         bounds = bounds_of(ids.value_lengths().to_numpy())
-        return pc.binary_join(to_lists(self.tokens.take(ids.flatten()), bounds), " ")
+        return self.spelling.joined(to_lists(self.tokens.take(ids.flatten()), bounds))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split, pieces, counts = self._splitter(), [], []
@@ -109,22 +101,17 @@ class Vocabulary:
         tokens, bounds = PairIndex(*self._symbols(distinct.dictionary), self.merges).merge_all()
         return _laid_out(tokens, bounds, distinct.indices.to_numpy(), bounds_of(counts))
 
-    def _splitter(self) -> Callable[[str], list[str]]:
-        """Splits a word into its normalised pieces. A special token is told from these by a leading space."""
-        special = re.compile("(" + ("|".join(map(re.escape, self.special_ids)) or "(?!)") + ")")
-        plain_pieces = regex.compile(self.piece_pattern).findall
-        # Beyond plain words, Python's Unicode tables differ in places from those that the vocabulary is used with.
-        normalize = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
-        any_pieces = pre_tokenizers.Split(Regex(self.piece_pattern), "removed", invert=True).pre_tokenize_str
+    def _splitter(self) -> Splitter:
+        """Splits a word into marked special tokens, and the pieces of what lies between them."""
+        special = re.compile("(" + ("|".join(map(re.escape, sorted(self.special_ids, reverse=True))) or "(?!)") + ")")
+        pieces_of = self.spelling.splitter()
 
         def split(word: str) -> list[str]:
             if word in self.special_ids:
-                return [f" {word}"]
+                return [_SPECIAL_MARK + word]
             if special.search(word):
                 return [piece for part in special.split(word) for piece in split(part)]
-            if _PLAIN_WORD.fullmatch(word):
-                return plain_pieces(word.lower())
-            return [piece for piece, _ in any_pieces(normalize(word))]
+            return pieces_of(word)
 
         return split
 
@@ -134,14 +121,14 @@ class Vocabulary:
         symbols, used = self.inner_ids[data], np.ones(len(data), bool)
         symbols[bounds[1:] - 1] = self.final_ids[data[bounds[1:] - 1]]
         for content, special_id in self.special_ids.items():
-            if (piece := pieces.index(f" {content}").as_py()) >= 0:
+            if (piece := pieces.index(_SPECIAL_MARK + content).as_py()) >= 0:
                 symbols[bounds[piece]] = special_id
                 used[bounds[piece] + 1 : bounds[piece + 1]] = False
         return symbols[used], bounds_of(used)[bounds]
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False) -> DataFrame:
-    """``doc_id, ids`` for each row, with no token added and none cut off. Null, empty and blank texts have no ids.
+    """``doc_id, ids`` for each row, with no token added and none cut off. Null and empty texts have no ids.
 
     ``with_decoded`` adds the column ``decoded`` as :func:`decode` would, without sending the ids to Python again.
     """
@@ -156,7 +143,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id, decoded`` for each row of ``doc_id, ids``: all tokens, special ones too, with spaces between them.
+    """``doc_id, decoded`` for each row of ``doc_id, ids``: all tokens, special ones too, joined by their spelling.
 
     A null list counts as empty. Null ids and ids that the vocabulary lacks are skipped.
     """
@@ -176,9 +163,3 @@ def _laid_out(
     """From the tokens of distinct parts, and the ``parts`` that each whole consists of, the tokens of the wholes."""
     lengths = bounds[parts + 1] - bounds[parts]
     return tokens[ranges(bounds[parts], lengths)], bounds_of(lengths)[whole_bounds]
-
-
-def _byte_symbols() -> list[str]:
-    """How a vocabulary writes each byte: as its Latin-1 character if that is visible, else as one from U+0100 on."""
-    stand_ins = map(chr, range(256, 512))
-    return [each if each.isprintable() and each != " " else next(stand_ins) for each in map(chr, range(256))]

@@ -16,6 +16,10 @@ AS_WRITTEN = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 LOWER_CASE = AS_WRITTEN.lower()
 WITHOUT_PUNCTUATION = bytes(ord(" ") if chr(byte) in string.punctuation else byte for byte in LOWER_CASE)
 
+# For each byte, whether it is ASCII white space, and whether any white space of Unicode ends with it in UTF-8.
+_IS_SPACE = np.frombuffer(AS_WRITTEN, np.uint8) == ord(" ")
+_MAY_END_SPACE = np.isin(range(256), [each.encode()[-1] for each in map(chr, range(0x3001)) if each.isspace()])
+
 
 @dataclass(frozen=True)
 class Words:
@@ -61,6 +65,21 @@ def split_words(texts: pa.Array, translation: bytes | None = AS_WRITTEN, separat
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds, owners(bounds), starts, ends, text_bounds[:-1])
 
 
+def split_keeping_white_space(texts: pa.Array) -> Words:
+    """Words that each begin with the white space before them, so that together they are the whole text.
+
+    A run of white space is never cut, not even that beyond ASCII: where a byte might end such, two words stay one.
+    """
+    data, text_bounds = from_binary(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = _IS_SPACE[data[1:]] & ~_MAY_END_SPACE[data[:-1]]
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    encoded, bounds = to_binary(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
+    ids = encoded.indices.to_numpy()
+    return Words(encoded.dictionary, ids, bounds, owners(bounds), cuts[:-1], cuts[1:], text_bounds[:-1])
+
+
 def in_repeated_window(words: Words, width: int) -> np.ndarray:
     """Marks the words that lie in a window of ``width`` words which their text holds more than once."""
     firsts = np.flatnonzero(np.arange(len(words.ids)) + width <= words.bounds[1:][words.texts])
