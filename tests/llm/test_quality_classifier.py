@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, table
 from tillflow.llm import quality_classifier, queries
@@ -41,6 +42,16 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
     assert all(0 <= row.score <= 1 and sum(row.attention) == pytest.approx(1) for row in others)
 
 
+def test_a_huge_text_that_is_drawn_first_does_not_empty_the_sample(spark):
+    texts = [with_junk(seed, 2, None if seed % 2 else 0) for seed in range(40)]
+    texts[spark.range(40).orderBy(F.xxhash64("id")).first().id] = prose(0, 64 * 200)
+    labels = spark.createDataFrame([(seed, seed % 2) for seed in range(40)], LABELS)
+    weights = quality_classifier.train(documents(spark, texts), labels, passages=100)
+    unseen = documents(spark, [with_junk(50, 2, None), with_junk(51, 2, 0)])
+    good, bad = by_id(quality_classifier.score(unseen, weights))
+    assert good.score > 0.9 and bad.score < 0.1
+
+
 def test_the_query_is_right_on_held_out_samples(spark, medium_dir):
     scored = queries.quality_scores(spark, medium_dir).where("held_out")
     judged = scored.join(queries.read_labels(spark, medium_dir, "quality"), "doc_id").collect()

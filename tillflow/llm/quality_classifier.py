@@ -39,7 +39,8 @@ def train(
 ) -> Weights:
     """Fit to ``labels`` (``doc_id, label``; 1 is good) on a sample of whole texts, drawn by a hash of their ids.
 
-    The sample has at most so many ``documents`` and ``passages``. Without any labelled text, all texts score 0.5.
+    The sample has at most so many ``documents`` and ``passages``. A text that would be over half of those is not drawn,
+    as it could leave no room for any other. Without any labelled text, all texts score 0.5.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +53,8 @@ def train(
         drawn = labelled(docs, labels, most=documents)
         bags = keep(map_texts(drawn, describe, "doc_id long, label int, passages long, features binary"))
         so_far = F.sum("passages").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
-        fitting = bags.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= passages)
+        eligible = bags.where(2 * F.col("passages") <= passages)
+        fitting = eligible.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= passages)
         sample = among(bags, keep(fitting)).toArrow().sort_by("doc_id")
     features, bounds = from_binary(sample["features"], np.float32)
     return fit(features.reshape(-1, FEATURES), bounds // FEATURES, sample["label"].to_numpy())
