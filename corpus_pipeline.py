@@ -1,13 +1,16 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir`` is the folder of
-input tables. Stages are stored in the shared folder, so a lost executor costs at most a part of one of them.
+input tables. Every stage is stored, so a lost executor or a stopped run costs at most one of them.
 Null texts count as empty, an empty table stays empty, and further columns are carried along until packing.
 The first stage gives each document one row and an id of its own (see ``with_unique_ids``).
 """
 
 from __future__ import annotations
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,8 @@ from tillflow.llm.exact_dedup import drop_duplicates
 from tillflow.llm.near_dedup import drop_near_duplicates
 from tillflow.llm.queries import DECISION_THRESHOLD, END_OF_DOCUMENT_ID, read_labels, read_table, word_vocabulary
 from tillflow.llm.substring_dedup import drop_repeats
-from tillflow.session import materialize
+from tillflow.session import build_session, materialize, work_folder
+from tillflow.streaming.files import Files
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +63,37 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. ``packing.sequences`` turns the result into padded arrays."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    return build(spark, str(sf_dir), work_folder(spark, "corpus"))
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Store each stage as ``<output>/<name>`` and give the last. Run again, this goes on after the last finished one.
+
+    A stage's folder appears only when it is complete. An output belongs to the input that it was begun with:
+    another folder of tables is refused, and changed tables need a new output.
+    """
+    files, docs, staging = Files(spark, output), read_table(spark, sf_dir), f"{output}/_staging/{uuid.uuid4().hex}"
+    files.write_text(f"{staging}/_input", sf_dir)
+    files.move(f"{staging}/_input", f"{output}/_input")
+    if (begun_with := files.read_text(f"{output}/_input")) != sf_dir:
+        raise ValueError(f"{output} was begun with {begun_with}, not with {sf_dir}")
+    for name, stage in STAGES:
+        if not files.exists(f"{output}/{name}"):
+            stage(spark, docs, sf_dir).write.parquet(f"{staging}/{name}")
+            files.move(f"{staging}/{name}", f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Cleans, deduplicates and packs a corpus; resumes a stopped run.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets one table per stage")
+    given, spark = parser.parse_args(arguments), build_session("tillflow corpus")
+    build(spark, given.tables, given.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{given.output}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()
