@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, build, run
 from tests.llm.texts import by_id, edited, prose, table
 from tillflow.llm.corpus import FIRST_STAND_IN_ID
 from tillflow.session import materialize
@@ -45,3 +47,17 @@ def test_the_samples_end_up_in_sequences(spark, small_dir):
     pieces = run(spark, small_dir)
     assert 120 < pieces.select("doc_id").distinct().count() < 190
     assert pieces.groupBy("sequence_id").agg(F.sum("length").alias("filled")).where("filled > 2048").isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, small_dir, medium_dir, tmp_path, monkeypatch):
+    def build_keeping(*conditions: str) -> list[int]:
+        stages = [lambda _, docs, __, condition=condition: docs.where(condition) for condition in conditions]
+        monkeypatch.setattr("corpus_pipeline.STAGES", list(zip(["first", "second"], stages)))
+        return [row.doc_id for row in by_id(build(spark, small_dir, str(tmp_path)))]
+
+    stop = "doc_id < 3 OR raise_error('stopped') IS NULL"
+    with pytest.raises(PySparkException, match="stopped"):
+        build_keeping("doc_id BETWEEN 1 AND 5", stop)
+    assert build_keeping(stop, "doc_id > 2") == [3, 4, 5]
+    with pytest.raises(ValueError, match="was begun with"):
+        build(spark, medium_dir, str(tmp_path))
