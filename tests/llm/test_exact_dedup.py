@@ -53,6 +53,20 @@ def test_state_outlives_restarts_and_colliding_digests_lose_nothing(spark, tmp_p
     assert job.store.read(VERDICTS).where("other_text IS NOT NULL").count() > 100
 
 
+def test_the_first_text_of_a_large_group_is_asked_for_only_once(spark, tmp_path, monkeypatch):
+    texts, asked_for = [*["same"] * 200, "other"], []
+
+    def recorded(rows):
+        if rows.columns == ["file", "row"]:
+            asked_for.extend(rows.collect())
+        return rows
+
+    monkeypatch.setattr("tillflow.llm.exact_dedup.broadcast_if_small", recorded)
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    assert by_id(queries.exact_duplicate_groups(spark, str(tmp_path))) == by_dictionary(texts)
+    assert len(asked_for) == len(set(asked_for)) == 200
+
+
 def test_of_repeated_and_unnamed_rows_exactly_one_stays(spark, tmp_path):
     table(spark, [(2, "a"), (2, "a"), (None, "a"), (None, "b")]).write.parquet(f"{tmp_path}/documents.parquet")
     found = [row[:4] for row in queries.exact_duplicate_groups(spark, str(tmp_path)).collect()]

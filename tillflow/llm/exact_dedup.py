@@ -104,7 +104,8 @@ def _located(scan: DataFrame) -> DataFrame:
 def _collisions(hits: DataFrame, documents: ParquetTable) -> DataFrame:
     """``locator, other_text`` for the hits whose bytes differ from those that their entry points to."""
     spark = hits.sparkSession
-    wanted = hits.select(F.explode(F.array("locator", "first")).alias("wanted")).select("wanted.*")
+    # All copies of a text point to one row, and a hot key on this side of a semi join could not be split.
+    wanted = hits.select("locator.*").unionByName(hits.select("first.*").distinct())
     # No more names than Spark has to list in order to plan the scan.
     files = [file for (file,) in wanted.select("file").distinct().collect()]
     scan = documents.read(spark).select("*", "_metadata").where(F.col("_metadata.file_path").isin(files))
