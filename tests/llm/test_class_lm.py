@@ -100,6 +100,14 @@ def test_the_query_counts_exactly_and_beats_word_frequencies(spark, medium_dir):
     assert sum(row.score > row.base_score for row in found if row.held_out) > 0.95 * sum(held_out)
 
 
+def test_no_document_with_a_stand_in_id_is_both_trained_on_and_held_out(spark, tmp_path):
+    rows = [(None if number % 2 else 0, f"word{number}") for number in range(60)]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.language_model_scores(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows)
+    assert {(row.held_out, row.n_known) for row in found} == {(True, 1), (False, 2)}
+
+
 def test_gibberish_is_more_perplexing_than_unseen_prose(spark, medium_dir):
     texts, draw = sample_texts(medium_dir), random.Random(0)
     gibberish = " ".join("".join(draw.choices("qwzxkvj", k=8)) for _ in range(200))

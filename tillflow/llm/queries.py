@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import bpe, chat, class_lm, packing, quality_classifier, toxicity
+from tillflow.llm.corpus import texts_of, with_unique_ids
 from tillflow.llm.exact_dedup import DOCUMENT_COLUMNS, dedup_job, duplicate_groups
 from tillflow.llm.minhash import Similarity
 from tillflow.llm.near_dedup import near_duplicates
@@ -83,8 +84,11 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability under a class-based model that six sevenths of them have trained."""
-    docs, held_out = read_table(spark, data_dir), _in_fold(2, of=7)
+    """Each document's probability under a class-based model that six sevenths of them have trained.
+
+    A document that is given a stand-in id falls in the fold of that id, so none is both trained on and ``held_out``.
+    """
+    docs, held_out = with_unique_ids(texts_of(read_table(spark, data_dir))), _in_fold(2, of=7)
     model = class_lm.train(docs.where(~held_out))
     return class_lm.score(docs, model).select(
         "doc_id",
