@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
@@ -55,3 +57,17 @@ def _samples(size: str) -> str:
 def odd_dir(spark, tmp_path_factory) -> str:
     """A data folder of made-up tables, full of nulls, repeats and malformed values."""
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture
+def write_plans(monkeypatch) -> dict[str, list[str]]:
+    """The physical plans of the writes that commits make during the test, by the name of their table."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        table = os.path.basename(path).rpartition("-")[0]
+        plans[table].append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
