@@ -14,7 +14,7 @@ from tests.builders import basket, dropped_file, product, sale, write_tables
 from tillflow.feeds import FEEDS, ORDERS, SALES
 from tillflow.jobs.feed import health_metrics_job
 from tillflow.operators.components import connected_components
-from tillflow.operators.joins import BROADCAST_LIMIT_SETTING, lookup
+from tillflow.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, lookup
 from tillflow.plans import orders, sales
 from tillflow.plans.dataset import Dataset
 from tillflow.session import materialize, overridden, scratch_tables, spread, work_folder
@@ -89,6 +89,13 @@ def test_a_master_beyond_the_planners_limit_is_broadcast_by_its_measured_size(sp
             assert "BroadcastHashJoin" in plan_of(undescribed)
 
 
+def test_a_dimension_just_within_the_planners_limit_is_broadcast(spark, plan_of):
+    dimension = materialize(spark.range(1000))
+    size = sum(Path(urlparse(file).path).stat().st_size for file in dimension.inputFiles())
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": str(size)}):
+        assert "BroadcastHashJoin" in plan_of(lookup(spark.range(10**6), broadcast_if_small(dimension), ["id"]))
+
+
 def test_of_the_long_baskets_only_rejected_ones_are_shuffled(spark, tmp_path, plan_of):
     sound, faulty = (basket(*[("P1", 1, 5)] * 40, ("P1", quantity, 5)) for quantity in (1, 0))
     sold = [sale(product_details_json=text) for text in (sound, faulty)]
