@@ -13,6 +13,7 @@ from tillflow.master.lookups import greatest_thresholds
 from tillflow.operators.joins import union_all
 from tillflow.operators.runs import by_day, spell_id
 from tillflow.reports.sales import daily_units
+from tillflow.session import materialize, task_count
 
 PAIR = ("store_id", "product_id")
 EXPIRY_WARNING_DAYS = 14
@@ -66,12 +67,18 @@ def fifo_cost_of_sales(sales_silver: DataFrame, lots: DataFrame) -> DataFrame:
 
     Lots and sales days are both laid end to end along a line of units. Between two neighbouring end
     points the units belong to one lot and one day, so a sort replaces any pairing of lots with days.
+    The number of tasks follows the number of rows, so each has only so many to sum and sort.
     """
-    by_day_and_cost = lots.groupBy(*PAIR, F.col("processing_date").alias("day"), "unit_cost")
+    lines = materialize(sales_silver.select(*PAIR, "transaction_date", "quantity"))
+    lots = lots.select(*PAIR, F.col("processing_date").alias("day"), "unit_cost", "quantity_shipped")
+    # A task sorts its rows twice.
+    tasks = task_count(union_all(lines, lots), weight=2)
+    by_day_and_cost = lots.repartition(tasks, *PAIR, "day").groupBy(*PAIR, "day", "unit_cost")
+    by_day_sold = daily_units(lines.repartition(tasks, *PAIR, "transaction_date"))
     queue = union_all(
         by_day_and_cost.agg(F.sum("quantity_shipped").alias("shipped")),
-        daily_units(sales_silver).withColumn("day", F.col("transaction_date")),
-    )
+        by_day_sold.withColumn("day", F.col("transaction_date")),
+    ).repartition(tasks, *PAIR)
     in_order = Window.partitionBy(*PAIR).orderBy("day", "unit_cost")
     end = F.when(F.isnull("sold"), F.sum("shipped").over(in_order)).otherwise(F.sum("sold").over(in_order))
     backwards = Window.partitionBy(*PAIR).orderBy(F.desc("end"))
